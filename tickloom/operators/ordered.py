@@ -167,7 +167,7 @@ def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order:
 
 
 def _collected(small: DataFrame) -> DataFrame:
-    return small.sparkSession.createDataFrame(small.toArrow(), small.schema)
+    return small.sparkSession.createDataFrame(small.toArrow(), small.schema.toNullable())
 
 
 def _join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
