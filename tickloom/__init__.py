@@ -1 +1,73 @@
-"""Model-driven time-series loading and analysis on Spark."""
+"""Model-driven loading, export and analysis of time series on Spark."""
+
+from tickloom.model import Codec, Field, Model, ModelError, column, embedded
+from tickloom.operators.encoding import encode_records, encode_rows
+from tickloom.operators.parsing import parse_lines
+from tickloom.operators.payloads import pack_payloads, unpack_payloads, unpack_records
+from tickloom.operators.record_types import resolve_record_types
+from tickloom.operators.records import nest_records, select_model_columns, to_stored_form
+from tickloom.operators.validation import ValidationError
+from tickloom.plans.append import append_batch, append_records, append_rows, append_text_rows
+from tickloom.plans.export import export_records, export_table, forward_by_table
+from tickloom.plans.ingest import FeedRules, ingest_lines, screen_lines
+from tickloom.plans.lookup import latest_rows, query_records, read_records, symbol_lookup
+from tickloom.plans.merge import merge_rows, upsert_rows
+from tickloom.plans.retention import compact, expire_partitions, read_archive
+from tickloom.plans.routing import create_declared_tables, export_batches, route_batches
+from tickloom.session import build_session, configure
+from tickloom.sources.line_files import read_line_files
+from tickloom.sources.store import Store
+from tickloom.sources.table import Table
+from tickloom.streaming.feeds import stream_batches, stream_export, stream_line_folder, stream_lines, stream_records
+
+__all__ = [
+    "Codec",
+    "FeedRules",
+    "Field",
+    "Model",
+    "ModelError",
+    "Store",
+    "Table",
+    "ValidationError",
+    "append_batch",
+    "append_records",
+    "append_rows",
+    "append_text_rows",
+    "build_session",
+    "column",
+    "compact",
+    "configure",
+    "create_declared_tables",
+    "embedded",
+    "encode_records",
+    "encode_rows",
+    "expire_partitions",
+    "export_batches",
+    "export_records",
+    "export_table",
+    "forward_by_table",
+    "ingest_lines",
+    "latest_rows",
+    "merge_rows",
+    "nest_records",
+    "pack_payloads",
+    "parse_lines",
+    "query_records",
+    "read_archive",
+    "read_line_files",
+    "read_records",
+    "resolve_record_types",
+    "route_batches",
+    "screen_lines",
+    "select_model_columns",
+    "stream_batches",
+    "stream_export",
+    "stream_line_folder",
+    "stream_lines",
+    "stream_records",
+    "symbol_lookup",
+    "to_stored_form",
+    "unpack_payloads",
+    "unpack_records",
+    "upsert_rows",
+]

@@ -16,5 +16,5 @@ def to_base64(data: Column) -> Column:
 def from_base64(text: Column) -> Column:
     """The decoded bytes, or null unless `text`, CR and LF aside, is standard padded base64."""
     unbroken = F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
-    is_base64 = (F.octet_length(unbroken) % 4 == 0) & matches(unbroken, "[A-Za-z0-9+/]*+={0,2}")
+    is_base64 = (F.octet_length(unbroken) % 4 == 0) & matches(unbroken, "[A-Za-z0-9+/]*={0,2}")
     return F.when(is_base64, F.unbase64(unbroken))

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions.expressions import matches, non_empty
-from tickloom.functions.times import fits_nanos, zero_time
 
-INTEGER = "-?[0-9]++"
-NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
-UUID = "[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+INTEGER = "-?[0-9]+"
+NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+UUID = "-".join(rf"\p{{XDigit}}{{{length}}}" for length in (8, 4, 4, 4, 12))
 # One character that is no delimiter of the line protocol.
 CHARACTER = r'[^ ,="\\\r\n]'
-_UTC_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?Z"
+# A time in the years 1678 to 2261, which a line's nanoseconds can hold, or the zero time.
+_UTC_TIME = (
+    r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])-\d\d-\d\d"
+    r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?Z"
+    r"|0001-01-01T00:00:00(?:\.0{1,6})?Z"
+)
 
 # The column types that not every text fits: the pattern to match, and the type that the text is read as.
 _FORMS = {
@@ -43,10 +47,7 @@ def from_text(text: Column, column_type: str) -> Column:
     if column_type not in _FORMS:
         return non_empty(text)
     pattern, data_type = _FORMS[column_type]
-    value = F.when(matches(text, pattern), text).try_cast(data_type.simpleString())
-    if isinstance(data_type, T.TimestampType):
-        return F.when(fits_nanos(value) | (value == zero_time()), value)
-    return value
+    return F.when(matches(text, pattern), text).try_cast(data_type.simpleString())
 
 
 def misfits(text: Column, value: Column) -> Column:

@@ -79,13 +79,13 @@ def zero_filled(value: Column, data_type: T.DataType) -> Column:
 def to_stored(value: Column, input_type: T.DataType, column_type: str) -> Column:
     """An accepted input value in the form that a column of `column_type` stores."""
     if column_type == "json":
-        return to_json_text(value)
+        return to_json_text(value, input_type)
     if column_type == "char" and isinstance(input_type, T.IntegerType):
         return _character(value)
     if is_epoch_count(column_type, input_type):
         return from_epoch(value, EPOCH_UNIT_MICROS[column_type])
     stored = value.cast(STORAGE_TYPES[column_type])
-    return F.date_trunc("millisecond", stored) if column_type == "date" else stored
+    return F.timestamp_millis(F.unix_millis(stored)) if column_type == "date" else stored
 
 
 def _character(code_point: Column) -> Column:

@@ -38,14 +38,14 @@ def mixed_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each batch whether it can be written and, if not, which record and field stop it."""
     delivery = Delivery(spark, data_dir)
     types = resolve_record_types(delivery.read("record_types"))
-    return batch_verdicts(check_records(bind_records(delivery.read("batch_records"), types)))
+    return batch_verdicts(check_records(bind_records(delivery.read_spread("batch_records"), types)))
 
 
 def mixed_batch_route(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Write each record of the good batches to its own table, and count the rows and values per table and day."""
     delivery = Delivery(spark, data_dir, store)
     types = resolve_record_types(delivery.read("record_types"))
-    tables = route_batches(delivery.store, delivery.read("batch_records"), types, delivery.load())
+    tables = route_batches(delivery.store, delivery.read_spread("batch_records"), types, delivery.load())
     rows = union_all(spark, map(_value_counts, tables), "table_name string, day date, n_values int")
     return rows.groupBy("table_name", "day").agg(F.count("*").alias("n_rows"), F.sum("n_values").alias("n_values"))
 
@@ -63,5 +63,5 @@ def mixed_batch_export(spark: SparkSession, data_dir: str, store: Store | None =
     """Encode the good batches as line files, in which each batch stands together as one message."""
     delivery = Delivery(spark, data_dir, store)
     types = resolve_record_types(delivery.read("record_types"))
-    exported = export_batches(delivery.store, delivery.read("batch_records"), types, delivery.load())
+    exported = export_batches(delivery.store, delivery.read_spread("batch_records"), types, delivery.load())
     return exported.accepted.select("record_id", "batch_id", "line")

@@ -10,14 +10,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.models import ARRIVAL_ORDER
+from tickloom.jobs.models import ARRIVAL_ORDER, STREAM_SCHEMAS
 from tickloom.model import Model
 from tickloom.plans.append import append_records
 from tickloom.plans.ingest import FeedRules, ingest_lines
-from tickloom.session import configure, local_frame, spread
+from tickloom.session import configure, local_frame, parallelism, spread
 from tickloom.sources.store import Store
 from tickloom.sources.table import Table
 
+_BATCH_BYTES_PER_TASK = 512 << 20
+
 
 class Delivery:
     """The Parquet tables `<data_dir>/<name>.parquet`, each a file or a folder of files.
@@ -38,10 +40,21 @@ class Delivery:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self._data_dir}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files, including those that are added later."""
+    def read_spread(self, name: str) -> DataFrame:
+        """`read` for work that costs much per row, which should use all cores even if the table is one small file."""
+        return spread(self.read(name))
+
+    def stream(self, name: str, any_order: bool = False) -> DataFrame:
+        """The table as a stream of its files, including those that are added later.
+
+        Files that wait together may hold their rows in any order, so they form one micro-batch. A job that can take
+        rows in `any_order` gets a large backlog in several, and has less to redo after a stop.
+        """
+        reader = self.spark.readStream.schema(STREAM_SCHEMAS[name])
+        if any_order:
+            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(self.spark))
         # A file stream insists on a folder unless its path is a pattern; the braces make it one.
-        return self.spark.readStream.schema(self.read(name).schema).parquet(f"{self._data_dir}/{{{name}.parquet}}")
+        return reader.parquet(f"{self._data_dir}/{{{name}.parquet}}")
 
     def load(self, part: str = "all") -> str:
         """The name of the load that writes `part` of this delivery."""

@@ -19,7 +19,6 @@ from tickloom.operators.spool import split_spool
 from tickloom.plans.export import export_records, forward_by_table
 from tickloom.plans.ingest import FeedRules, ingest_lines, screen_lines
 from tickloom.plans.lookup import symbol_lookup
-from tickloom.session import spread
 from tickloom.sources.line_files import read_line_files
 from tickloom.sources.store import Store
 from tickloom.sources.table import Table
@@ -40,7 +39,7 @@ def _inferred_column(table: Table, name: str, column_type: str) -> Column:
 def readings_export_lines(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Export the sensor readings as line files, quarantining those whose line would be corrupt."""
     delivery = Delivery(spark, data_dir, store)
-    exported = export_records(delivery.store, spread(delivery.read("sensor_readings")), READING, delivery.load())
+    exported = export_records(delivery.store, delivery.read_spread("sensor_readings"), READING, delivery.load())
     return exported.accepted.select("reading_id", "line")
 
 
@@ -52,14 +51,15 @@ def users_export_lines(
 ) -> DataFrame:
     """Export the nested user records as line files, for the table that the last non-empty override names."""
     delivery = Delivery(spark, data_dir, store)
-    exported = export_records(delivery.store, delivery.read("user_records"), USER.into(*overrides), delivery.load())
+    records = delivery.read_spread("user_records")
+    exported = export_records(delivery.store, records, USER.into(*overrides), delivery.load())
     return exported.accepted.select("record_id", "line")
 
 
 def documents_line_round_trip(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Move long texts with line breaks through line files into a new table, and return that table."""
     delivery = Delivery(spark, data_dir, store)
-    export_records(delivery.store, spread(delivery.read("documents")), DOCUMENT, delivery.load())
+    export_records(delivery.store, delivery.read_spread("documents"), DOCUMENT, delivery.load())
     lines = read_line_files(spark, delivery.store.exports(DOCUMENT.table).find(delivery.load()).path)
     [table] = ingest_lines(delivery.store, lines, FeedRules([DOCUMENT]), load=delivery.load()).tables
     return select_model_columns(table.read(), DOCUMENT)
@@ -68,7 +68,7 @@ def documents_line_round_trip(spark: SparkSession, data_dir: str, store: Store |
 def lines_split_by_table(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Forward the raw feed into one folder of line files per table, stamping untimed lines with their arrival."""
     delivery = Delivery(spark, data_dir, store)
-    lines = spread(delivery.read("feed_lines"))
+    lines = delivery.read_spread("feed_lines")
     forwarded = forward_by_table(delivery.store, lines, "feed", arrival="received_at", load=delivery.load("forwarded"))
     return forwarded.accepted.select("line_id", "table_name", "stamped", "line")
 
@@ -142,7 +142,7 @@ def lines_widen_table(
 
 def lines_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive every table's columns and types from the raw feed alone, and count the values that disagree."""
-    lines = spread(Delivery(spark, data_dir).read("feed_lines"))
+    lines = Delivery(spark, data_dir).read_spread("feed_lines")
     first_seen = F.col("first.received_at").cast("timestamp").alias("first_seen")
     columns = infer_schema(parse_lines(lines), ARRIVAL_ORDER)
     return columns.select("table_name", "column_name", "position", "column_type", "n_values", "n_conflicts", first_seen)
@@ -151,6 +151,6 @@ def lines_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_quarantine(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Quarantine every line of the feed that could not be loaded, with the reason and the column at fault."""
     delivery = Delivery(spark, data_dir, store)
-    lines, rules = spread(delivery.read("feed_lines")), FeedRules(FEED_MODELS, infer=True)
+    lines, rules = delivery.read_spread("feed_lines"), FeedRules(FEED_MODELS, infer=True)
     rejected = screen_lines(delivery.store, lines, rules, arrival_order=ARRIVAL_ORDER, load=delivery.load("screened"))
     return rejected.select("line_id", "reason", "table_name", "column_name")

@@ -133,3 +133,29 @@ DOCUMENT = Model(
 FEED_MODELS = (READING, HTTP_REQUEST)
 # The columns of the raw feed that give the order in which its lines arrived.
 ARRIVAL_ORDER = ("received_at", "line_id")
+
+# The schemas of the inputs that are read as streams, which may start before there is a file to tell them from.
+STREAM_SCHEMAS = {
+    "sensor_readings": """
+        reading_id bigint, received_at timestamp_ntz, device string, site string, ts timestamp_ntz,
+        temperature double, humidity float, pulses bigint, rpm smallint, battery tinyint, rssi tinyint, grade int,
+        alarm boolean, note string, calibrated timestamp_ntz, booted timestamp_ntz, frame binary,
+        extra struct<fw string, retries bigint, flags array<string>>, trace string
+    """,
+    "status_reports": """
+        report_id bigint, received_at timestamp_ntz, device string, mode string, temp_offset double, uptime int,
+        built_ms bigint, net struct<carrier string, drops smallint, peer struct<address string, port int>>,
+        tags array<string>, debug string
+    """,
+    "user_records": """
+        record_id bigint, received_at timestamp_ntz, ignored_field string, name string, email string,
+        email_me_2 string, age smallint, long_number bigint, birthday timestamp_ntz, ts timestamp_ntz, body binary,
+        options struct<max_age bigint, length_max string>, json_field struct<abc bigint, xyz string>
+    """,
+    "feed_lines": "line_id bigint, received_at timestamp_ntz, sender string, line string",
+    "spool_chunks": "chunk_id bigint, conn_id bigint, content string",
+    "batch_records": """
+        record_id bigint, batch_id bigint, received_at timestamp_ntz, type_name string, overrides array<string>,
+        cells array<struct<path string, value string>>
+    """,
+}

@@ -17,12 +17,11 @@ from tickloom.operators.audits import audit_feed, audit_precision, audit_zeros
 from tickloom.operators.parsing import symbol_values, well_formed
 from tickloom.operators.payloads import inspect_payloads
 from tickloom.plans.ingest import FeedRules
-from tickloom.session import spread
 from tickloom.sources.store import Store
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Delivery(spark, data_dir).read("feed_lines"))
+    return Delivery(spark, data_dir).read_spread("feed_lines")
 
 
 def zero_suppression_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def line_precision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the older store's binary and JSON payloads that can and cannot be unpacked."""
-    payloads = inspect_payloads(Delivery(spark, data_dir).read("stored_users"), USER)
+    payloads = inspect_payloads(Delivery(spark, data_dir).read_spread("stored_users"), USER)
     outcomes = payloads.groupBy(F.to_date("ts").alias("day"), "column_name", "outcome")
     return outcomes.agg(F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes"))
 

@@ -53,7 +53,8 @@ SITE_HOUR = Model(
 
 def _stream_feed(delivery: Delivery, name: str, rules: FeedRules, follow: bool) -> None:
     options = {"arrival": "received_at", "arrival_order": ARRIVAL_ORDER, "follow": follow}
-    stream_lines(delivery.store, name, delivery.stream("feed_lines"), rules, **options).awaitTermination()
+    lines = delivery.stream("feed_lines", any_order=not rules.infer)
+    stream_lines(delivery.store, name, lines, rules, **options).awaitTermination()
 
 
 def stream_lines_ingest(
@@ -102,7 +103,7 @@ def stream_users_commit_policy(
 ) -> DataFrame:
     """Append user records under the commit lag and row cap of their model, and return the table."""
     delivery = Delivery(spark, data_dir, store)
-    records = delivery.stream("user_records")
+    records = delivery.stream("user_records", any_order=True)
     stream_records(delivery.store, "users", records, USER, arrival="received_at", follow=follow).awaitTermination()
     users = delivery.store.table(USER.table).read()
     return users.select("record_id", "email", "age", "long_num", "opts_max_age", "json_field", "ts")
@@ -128,7 +129,7 @@ def stream_status_export(
 ) -> DataFrame:
     """Encode status reports into a growing folder of line files, and return the lines that it holds."""
     delivery = Delivery(spark, data_dir, store)
-    reports = delivery.stream("status_reports")
+    reports = delivery.stream("status_reports", any_order=True)
     stream_export(delivery.store, "status_export", reports, DEVICE_STATUS, follow).awaitTermination()
     lines = parse_lines(read_line_files(spark, delivery.store.exports(DEVICE_STATUS.table).paths()))
     return lines.select(line_value(DEVICE_STATUS.field("report_id")), "line")
@@ -160,11 +161,11 @@ def stream_latest_status(
 ) -> DataFrame:
     """Keep a table of every device's newest status report and its number of reports, and return it."""
     delivery = Delivery(spark, data_dir, store)
-    reports = delivery.stream("status_reports").where("device != ''").withColumn("n_reports", F.lit(1))
+    reports = delivery.stream("status_reports", any_order=True).where("device != ''")
     stream_upserts(
         delivery.store,
         "latest_status",
-        to_stored_form(reports, CURRENT_STATUS, "received_at"),
+        to_stored_form(reports.withColumn("n_reports", F.lit(1)), CURRENT_STATUS, "received_at"),
         CURRENT_STATUS,
         keys=["device"],
         order=["reported_at", "report_id"],
@@ -180,7 +181,7 @@ def stream_window_rollup(
     """Keep hourly figures per site, revising old hours when late readings come, and return them."""
     delivery = Delivery(spark, data_dir, store)
     temperature = finite(F.col("temperature"))
-    shares = delivery.stream("sensor_readings").select(
+    shares = delivery.stream("sensor_readings", any_order=True).select(
         F.coalesce("site", F.lit("")).alias("site"),
         bucket_start(event_time(F.col("ts"), F.col("received_at")), HOUR).alias("hour"),
         F.lit(1).cast("bigint").alias("n_rows"),

@@ -181,7 +181,8 @@ class Model:
         if self.partition_by not in PARTITION_UNITS:
             raise ModelError(f"{self.partition_by!r} is not one of the partition units {PARTITION_UNITS}")
         object.__setattr__(self, "table", table.lower())
-        object.__setattr__(self, "fields", tuple(replace(field, name=field.name.lower()) for field in fields))
+        lowered = (field if field.name.islower() else replace(field, name=field.name.lower()) for field in fields)
+        object.__setattr__(self, "fields", tuple(lowered))
         require_distinct(self.columns if self.designated else [*self.columns, DEFAULT_TIME_COLUMN])
 
     @property

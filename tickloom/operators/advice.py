@@ -9,23 +9,44 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, epoch_micros, from_nanos, micros_between, time_bucket
-from tickloom.functions.tokens import from_token, token_fits
+from tickloom.functions.tokens import from_token, token_fits, token_kind
 from tickloom.model import DEFAULT_TIME_COLUMN, Field, Model, column
 from tickloom.operators.inference import MAX_COLUMNS, column_position
 from tickloom.operators.records import cached_expression
-from tickloom.operators.statistics import estimate_distinct
 from tickloom.session import collect_bounded
-
-# Narrowest and most specific first. A column gets the first type that fits as many of its values as any does.
-_CANDIDATES = "symbol boolean byte short int long timestamp date float double char uuid json binary string".split()
-# These types give a meaning to what would else be text or a number, which is worth a few broken values.
-_MEANINGFUL = ("date", "uuid", "json", "binary")
-_MEANINGFUL_SHARE = 0.97
+from tickloom.sources.folders import materialised
+
+# A value's class is the narrowest type that holds it, or the name of an ambiguous case: a `digit` or a `t or f` may
+# be a char, and a `word` is base64 without padding, as any word of four letters is.
+# These are the classes that each type takes, narrowest and most specific type first. A column gets the first type
+# that takes as many of its values as any does.
+_CLASSES_TAKEN = {
+    "symbol": ["symbol"],
+    "boolean": ["boolean", "t or f"],
+    "byte": ["byte", "digit"],
+    "short": ["short"],
+    "int": ["short", "int"],
+    "long": ["short", "int", "long"],
+    "timestamp": ["timestamp"],
+    "date": ["date"],
+    "float": ["byte", "digit", "float"],
+    "double": ["byte", "digit", "float", "date", "double"],
+    "char": ["char", "digit", "t or f"],
+    "uuid": ["uuid"],
+    "json": ["json"],
+    "binary": ["json", "binary", "word"],
+    "string": ["uuid", "json", "binary", "word", "string"],
+}
+# These types say more than text or a number would, which is worth rejecting a few broken values for.
+_SPECIFIC = ("boolean", "byte", "date", "uuid", "json", "binary")
+_SPECIFIC_SHARE = 0.98
 _PLAUSIBLE_DATES = (datetime(1990, 1, 1), datetime(2100, 1, 1))
 
 # An index pays on a symbol that most lines carry and whose values each select a small share of the rows.
 _INDEX_MIN_VALUES = 16
 _INDEX_MIN_PRESENCE = 0.5
+# A column on a smaller share of its table's lines is more likely a sender's slip than part of the model.
+_STRAY_PRESENCE = 0.002
 # The finest unit is chosen whose partitions get this much line text.
 _PARTITION_MIN_BYTES = 256 << 20
 _UNIT_HOURS = {"HOUR": 1, "DAY": 24, "MONTH": 730, "YEAR": 8766}
@@ -37,25 +58,31 @@ def advise_layout(parsed: DataFrame, arrival: str) -> DataFrame:
     """One row per table and column of the well-formed lines `parsed`, with the proposal and its evidence.
 
     For the column: `position`, `column_type`, `designated`, `indexed`, `keep_zero`, `n_values`, the `n_misfits`
-    that the type would reject, and an estimate `n_distinct` for symbols. For its table: `partition_by`; a
-    `commit_lag` that covers 95% of the lines' delays; and `max_uncommitted_rows`, twice what the busiest hour
-    sends in that time, but enough for files of a useful size.
+    that the type would reject, an estimate `n_distinct` for symbols, and perhaps a `remark`. For its table:
+    `partition_by`; a `commit_lag` that covers 95% of the lines' delays; and `max_uncommitted_rows`, twice what the
+    busiest hour sends in that time, but enough for files of a useful size.
     """
-    is_common = F.col("n_values") >= F.col("n_lines") * _INDEX_MIN_PRESENCE
+    counts = materialised(_count_classes(parsed, F.col(arrival).cast("timestamp")))
+    presence, n_distinct = F.col("n_values") / F.col("n_lines"), F.coalesce("n_distinct", F.lit(0))
+    is_varied, repeats = n_distinct >= _INDEX_MIN_VALUES, 2 * n_distinct <= F.col("n_values")
+    remark = F.when(presence < _STRAY_PRESENCE, "on very few lines").when(
+        is_varied & ~repeats, "hardly repeats, so better sent as a string"
+    )
     return (
-        _profile_columns(parsed)
-        .join(_profile_tables(parsed, F.col(arrival).cast("timestamp")), "table_name")
+        _profile_columns(counts)
+        .join(_profile_tables(counts.where("hour IS NOT NULL")), "table_name")
         .select(
             "table_name",
             column_position().alias("position"),
             "column_name",
             "column_type",
             (F.col("column_name") == DEFAULT_TIME_COLUMN).alias("designated"),
-            (is_common & (F.col("n_distinct") >= _INDEX_MIN_VALUES)).eqNullSafe(True).alias("indexed"),
+            (is_varied & repeats & (presence >= _INDEX_MIN_PRESENCE)).alias("indexed"),
             "keep_zero",
             "n_values",
             "n_misfits",
             "n_distinct",
+            remark.alias("remark"),
             "partition_by",
             "commit_lag",
             "max_uncommitted_rows",
@@ -77,19 +104,72 @@ def advised_models(advice: DataFrame) -> list[Model]:
     return [Model(options[0], tuple(map(field, columns)), *options) for options, columns in groupby(rows, key=table)]
 
 
-def _profile_columns(parsed: DataFrame) -> DataFrame:
-    names = F.posexplode(F.array_append("names", DEFAULT_TIME_COLUMN)).alias("place", "column_name")
-    is_zero = F.col("token").rlike(r'\A(?:|""|f|false|-?0+(?:\.0+)?i?)\z')
+def _count_classes(parsed: DataFrame, arrival: Column) -> DataFrame:
+    """The one pass over the feed: values per column and class, and for the time column also per hour and lag."""
+    token, is_time = F.col("token"), F.col("token").isNull()
+    # Clamped to whole seconds, lags have so few values that their counts give an exact percentile.
+    lag = _clamp(F.ceil(micros_between(from_nanos(F.col("nanos")), arrival) / 1e6), _COMMIT_LAG_SECONDS)
+    of_line = {"hour": time_bucket(arrival, HOUR), "lag": lag, "n_bytes": F.octet_length("line")}
+    values = F.posexplode(F.arrays_zip(F.array_append("names", DEFAULT_TIME_COLUMN).alias("name"), "tokens"))
     return (
-        parsed.select("table_name", "tokens", F.size("symbols").alias("n_symbols"), names)
-        .withColumns({"token": F.get("tokens", "place"), "is_symbol": F.col("place") < F.col("n_symbols")})
-        .groupBy("table_name", "column_name")
+        parsed.withColumns({**of_line, "n_symbols": F.size("symbols")})
+        .select("table_name", *of_line, "n_symbols", values.alias("place", "value"))
+        .withColumns({"column_name": F.col("value.name"), "token": F.col("value.tokens")})
+        .withColumns({"class": _value_class(), **{name: F.when(is_time, F.col(name)) for name in of_line}})
+        .groupBy("table_name", "column_name", "class", "hour", "lag")
         .agg(
-            F.count("*").alias("n_values"),
-            F.bool_or(is_zero).eqNullSafe(True).alias("keep_zero"),
-            F.bool_or(F.col("token").endswith('="')).alias("is_padded"),
-            estimate_distinct(F.when(F.col("is_symbol"), F.col("token"))).alias("n_distinct"),
-            *(F.count_if(_suits(candidate)).alias(candidate) for candidate in _CANDIDATES),
+            F.count("*").alias("n"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.bool_or(F.btrim(token, F.lit("-0.")).isin("", "i", '""', "f", "false")).alias("has_zero"),
+            F.approx_count_distinct(F.when(F.col("class") == "symbol", token)).alias("n_distinct"),
+        )
+    )
+
+
+@cached_expression
+def _value_class() -> Column:
+    token = F.col("token")
+    whole, number = from_token(token, "long"), from_token(token, "double")
+    first_date, last_date = (epoch_micros(moment) // 1000 for moment in _PLAUSIBLE_DATES)
+    quoted = (
+        F.when(token_fits(token, "uuid"), "uuid")
+        .when(~token_fits(token, "binary"), "string")
+        .when(token_fits(token, "json"), "json")
+        .when(token.endswith('="'), "binary")
+        .otherwise("word")
+    )
+    # Counters and ids grow, so half of a type's range is left free.
+    suffixed = F.when(whole.between(-(2**14), 2**14), "short").when(whole.between(-(2**30), 2**30), "int")
+    bare = (
+        F.when(number.between(-128, 127) & token_fits(token, "byte"), "byte")
+        .when(number.between(first_date, last_date) & token_fits(token, "date"), "date")
+        .when(number.cast("float").cast("string").cast("double") == number, "float")
+        .otherwise("double")
+    )
+    single = F.when(token.between("0", "9"), "digit").when(token.isin("t", "f"), "t or f").otherwise("char")
+    return (
+        F.when(token.isNull(), "timestamp")
+        .when(F.col("place") < F.col("n_symbols"), "symbol")
+        .when(token_fits(token, "string"), quoted)
+        .when(token_fits(token, "char"), single)
+        .when(token_fits(token, "long"), suffixed.otherwise("long"))
+        .when(token_fits(token, "double"), bare)
+        .otherwise(token_kind(token))
+    )
+
+
+def _profile_columns(counts: DataFrame) -> DataFrame:
+    def n_of(classes: list[str]) -> Column:
+        return F.sum(F.when(F.col("class").isin(classes), F.col("n")).otherwise(0))
+
+    return (
+        counts.groupBy("table_name", "column_name")
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.bool_or("has_zero").eqNullSafe(True).alias("keep_zero"),
+            F.max("n_distinct").alias("n_distinct"),
+            (n_of(["binary"]) > 0).alias("is_padded"),
+            *(n_of(classes).alias(candidate) for candidate, classes in _CLASSES_TAKEN.items()),
         )
         .withColumn("choice", _choice())
         .select(
@@ -98,48 +178,27 @@ def _profile_columns(parsed: DataFrame) -> DataFrame:
             "choice.column_type",
             "keep_zero",
             "n_values",
-            (F.col("n_values") - F.col("choice.n_suited")).alias("n_misfits"),
+            (F.col("n_values") - F.col("choice.n_taken")).alias("n_misfits"),
             F.when(F.col("choice.column_type") == "symbol", F.col("n_distinct")).alias("n_distinct"),
         )
     )
 
 
-@cached_expression
-def _suits(candidate: str) -> Column:
-    """Whether a token fits the type and keeps its value in it. The time column has no token."""
-    token, is_symbol = F.col("token"), F.col("is_symbol")
-    if candidate == "symbol":
-        return is_symbol
-    suits = ~is_symbol & token_fits(token, candidate)
-    if candidate == "timestamp":
-        return token.isNull() | suits
-    if candidate == "date":
-        return suits & F.unix_micros(from_token(token, "date")).between(*map(epoch_micros, _PLAUSIBLE_DATES))
-    if candidate == "float":
-        return suits & (from_token(token, "float").cast("string").cast("double") == from_token(token, "double"))
-    return suits
-
-
 def _choice() -> Column:
-    most = F.greatest(*_CANDIDATES, F.lit(1))
+    most = F.greatest(*_CLASSES_TAKEN, F.lit(1))
     choices = []
-    for candidate in _CANDIDATES:
-        is_chosen = F.col(candidate) >= (most * _MEANINGFUL_SHARE if candidate in _MEANINGFUL else most)
+    for candidate in _CLASSES_TAKEN:
+        is_chosen = F.col(candidate) >= (most * _SPECIFIC_SHARE if candidate in _SPECIFIC else most)
         if candidate == "binary":
-            # Any word of four letters is base64; padding shows that it is meant to be.
             is_chosen &= F.col("is_padded")
-        chosen = F.struct(F.lit(candidate).alias("column_type"), F.col(candidate).alias("n_suited"))
+        chosen = F.struct(F.lit(candidate).alias("column_type"), F.col(candidate).alias("n_taken"))
         choices.append(chosen if candidate == "string" else F.when(is_chosen, chosen))
     return F.coalesce(*choices)
 
 
-def _profile_tables(parsed: DataFrame, arrival: Column) -> DataFrame:
-    # Clamped to whole seconds, lags have so few values that their counts give an exact percentile.
-    lag = _clamp(F.ceil(micros_between(from_nanos(F.col("nanos")), arrival) / 1e6), _COMMIT_LAG_SECONDS)
+def _profile_tables(line_counts: DataFrame) -> DataFrame:
     tables = (
-        parsed.groupBy("table_name", time_bucket(arrival, HOUR).alias("hour"), lag.alias("lag"))
-        .agg(F.count("*").alias("n"), F.sum(F.octet_length("line")).alias("n_bytes"))
-        .withColumn("n_in_hour", F.sum("n").over(Window.partitionBy("table_name", "hour")))
+        line_counts.withColumn("n_in_hour", F.sum("n").over(Window.partitionBy("table_name", "hour")))
         .groupBy("table_name")
         .agg(
             F.sum("n").alias("n_lines"),

@@ -167,7 +167,10 @@ def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order:
 
 
 def _collected(small: DataFrame) -> DataFrame:
-    return small.sparkSession.createDataFrame(small.toArrow(), small.schema.toNullable())
+    # Arrow refuses a member that is declared not null inside a struct that is null.
+    schema = small.schema.toNullable()
+    nullable = small.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return small.sparkSession.createDataFrame(nullable.toArrow(), schema)
 
 
 def _join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,13 +9,14 @@ from tickloom.functions.expressions import evaluated_once, lower_name, matches,
 from tickloom.functions.text_form import INTEGER
 from tickloom.functions.times import from_nanos, nanos_text
 from tickloom.functions.tokens import from_token, unescape
-from tickloom.model import DEFAULT_TIME_COLUMN, NAME_PATTERN, Field, Model
+from tickloom.model import DEFAULT_TIME_COLUMN, Field, Model
 from tickloom.operators.records import cached_expression
 
-# All repetition is possessive: backtracking would overflow the stack on long values.
-_NAME = NAME_PATTERN + "+"
-_SYMBOL = r"(?:[^\\, \n]++|\\.)*+"
-_TOKEN = r'(?:"(?:[^\\"\n]++|\\.)*+"|[^\\", \n]++)'
+# Groups repeat possessively, or long values would overflow the stack. Character classes repeat greedily, which the
+# JVM runs as a tight loop at more than twice the speed.
+_NAME = r"(?!\d)\w+"
+_SYMBOL = r"(?:[^\\, \n]+|\\.)*+"
+_TOKEN = r'(?>[^\\", \n]+|"(?:[^\\"\n]+|\\.)*+")'
 _LINE = rf"(?s)\A({_NAME}(?:,{_NAME}={_SYMBOL})*+)(?: {_NAME}={_TOKEN}(?:,{_NAME}={_TOKEN})*+)?(?: {INTEGER})?\z"
 
 
@@ -31,41 +32,45 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is malformed unless its whole text has the shape, with valid names, no column twice or called
     `timestamp`, and nanos that fit 64 bits.
     """
-    # The head is the table with its symbols. It is empty, and the rest null, if the line lacks the shape.
+    parsed = lines
+    for name, value in _outline_steps().items():
+        parsed = parsed.withColumn(name, value)
     return (
-        lines.withColumn("#head", F.regexp_extract("line", _LINE, 1))
-        .withColumn("#rest", F.substr("line", F.length(non_empty(F.col("#head"))) + 1))
-        .withColumns(_outline())
-        .select("*", _checked_outline())
+        parsed.select("*", _checked_outline())
         .withColumn("symbols", F.regexp_extract_all("#head", F.lit(f"(?s)=({_SYMBOL})")))
         .withColumn("tokens", F.concat("symbols", F.regexp_extract_all("#rest", F.lit(f"(?s)=({_TOKEN})"))))
-        .drop("#head", "#rest", "#names", "#digits")
+        .drop(*_outline_steps())
     )
 
 
 @cached_expression
-def _outline() -> dict[str, Column]:
-    """What is left of a line without its values: all its names, the table's first, and the digits of its time."""
+def _outline_steps() -> dict[str, Column]:
+    """Working columns that strip a line of its values, each built on those before it."""
     head_names = F.regexp_replace("#head", f"(?s)={_SYMBOL}", "")
-    field_names = F.regexp_replace("#rest", rf"(?s)={_TOKEN}| {INTEGER}\z", "")
-    last_word = F.substring_index("#rest", " ", -1)
+    field_names = F.regexp_replace("#rest", f"(?s)={_TOKEN}", "")
+    last_word = F.element_at("#words", -1)
     return {
-        "#names": F.split(lower_name(F.concat(head_names, F.replace(field_names, F.lit(" "), F.lit(",")))), ","),
+        # The table with its symbols. It is empty, and all that follows is null, if the line lacks the shape.
+        "#head": F.regexp_extract("line", _LINE, 1),
+        "#rest": F.substr("line", F.length(non_empty(F.col("#head"))) + 1),
+        "#outline": F.concat(head_names, F.replace(field_names, F.lit(" "), F.lit(","))),
+        "#words": F.split(lower_name(F.col("#outline")), ","),
         "#digits": F.when(matches(last_word, INTEGER), last_word),
     }
 
 
 @cached_expression
 def _checked_outline() -> Column:
-    names, digits = F.col("#names"), F.col("#digits")
-    columns, nanos = F.slice(names, 2, F.size(names)), digits.try_cast("bigint")
+    words, digits = F.col("#words"), F.col("#digits")
+    n_names = F.size(words) - F.when(digits.isNull(), 1).otherwise(2)
+    names, nanos = F.slice(words, 2, n_names), digits.try_cast("bigint")
     is_well_formed = (
         F.is_valid_utf8("line")
-        & (F.size(F.array_distinct(columns)) == F.size(names) - 1)
-        & ~F.array_contains(columns, DEFAULT_TIME_COLUMN)
+        & (F.size(F.array_distinct(names)) == n_names)
+        & ~F.array_contains(names, DEFAULT_TIME_COLUMN)
         & (digits.isNull() | nanos.isNotNull())
     )
-    return evaluated_once({"table_name": F.when(is_well_formed, names[0]), "names": columns, "nanos": nanos})
+    return evaluated_once({"table_name": F.when(is_well_formed, words[0]), "names": names, "nanos": nanos})
 
 
 def well_formed(lines: DataFrame) -> DataFrame:

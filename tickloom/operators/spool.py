@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.operators.measures import Greatest, Total
 from tickloom.operators.ordered import Series
 
-_PIECE = r"(?s)(?:[^\\\n]++|\\.?)++"
-_THROUGH_LAST_LINE_END = r"(?s)\A(?:(?:[^\\\n]++|\\.)*+\n)*+"
+_PIECE = r"(?s)(?:[^\\\n]+|\\.?)++"
+_THROUGH_LAST_LINE_END = r"(?s)\A(?:(?:[^\\\n]+|\\.)*+\n)*+"
 
 
 def split_spool(chunks: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from tickloom.operators.ordered import Series
 _HLL_BITS = 14
 # With this many counters, a count is off by less than 0.1% of its group's rows.
 _TRACKED_VALUES = 4000
+# A quantile sketch of this size is off by less than 0.1% in rank, with 99% confidence.
+_KLL_SIZE = 4000
 
 
 def distinct_sketch(value: Column | str) -> Column:
@@ -57,15 +59,9 @@ def frequent_values(rows: DataFrame, keys: Sequence[str], value: str, min_share:
 
 
 def estimate_percentiles(value: Column, percents: Sequence[int]) -> dict[int, Column]:
-    """Aggregates for percentiles of an integer, from one sketch. Each is off by at most 0.01% in rank."""
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], 10_000)
-
-    def exact_at_ends(estimate: Column) -> Column:
-        # The sketch holds doubles, which blur integers beyond 2^53. Those are the extremes, which are known.
-        ends = (F.when(estimate.cast("double") == end.cast("double"), end) for end in (F.max(value), F.min(value)))
-        return F.coalesce(*ends, estimate)
-
-    return {percent: exact_at_ends(estimates[place]) for place, percent in enumerate(percents)}
+    """Aggregates for percentiles of an integer, from one sketch. `percentile_approx` would blur large integers."""
+    sketch = F.kll_sketch_agg_bigint(value, _KLL_SIZE)
+    return {percent: F.kll_sketch_get_quantile_bigint(sketch, F.lit(percent / 100)) for percent in percents}
 
 
 def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:

@@ -38,8 +38,13 @@ def _text_fields(flat: DataFrame, model: Model) -> list[Field]:
 
 
 def _failed(fields: list[Field]) -> Column:
-    checked = (field for field in fields if field.type in CHECKED_TYPES)
-    return names_where({field.name: misfits(F.col(field.name), typed_text(field.name, field.type)) for field in checked})
+    """The names of the text columns for which `_with_values` found no value."""
+    checked = (field.name for field in fields if field.type in CHECKED_TYPES)
+    return names_where({name: misfits(F.col(name), F.col(f"#value_{name}")) for name in checked})
+
+
+def _with_values(flat: DataFrame, fields: list[Field]) -> DataFrame:
+    return flat.withColumns({f"#value_{field.name}": typed_text(field.name, field.type) for field in fields})
 
 
 def convert_text_rows(rows: DataFrame, model: Model, arrival: Column | str | None = None) -> DataFrame:
@@ -49,10 +54,13 @@ def convert_text_rows(rows: DataFrame, model: Model, arrival: Column | str | Non
     """
     flat = flatten_records(rows, model, {ARRIVAL: arrival_time(arrival), RECORD: F.struct("*")})
     fields = _text_fields(flat, model)
-    typed = {field.name: typed_text(field.name, field.type) for field in fields}
-    others = [name for name in flat.columns if name not in typed]
-    converted = flat.select(*others, evaluated_once({**typed, _FAILED: _failed(fields)}))
-    return converted.withColumn(RECORD, F.when(F.size(_FAILED) > 0, F.col(RECORD)))
+    return (
+        _with_values(flat, fields)
+        .select("*", evaluated_once({_FAILED: _failed(fields)}))
+        .drop(*(field.name for field in fields))
+        .withColumnsRenamed({f"#value_{field.name}": field.name for field in fields})
+        .withColumn(RECORD, F.when(F.size(_FAILED) > 0, F.col(RECORD)))
+    )
 
 
 def split_converted(converted: DataFrame, model: Model) -> Checked:
@@ -69,7 +77,8 @@ def field_errors(rows: DataFrame, model: Model, id_column: str) -> DataFrame:
     flat = flatten_records(rows, model, {"#id": F.col(id_column)})
     fields = _text_fields(flat, model)
     name, no_text = F.col("#name"), F.lit(None).cast("string")
-    return flat.select("*", F.posexplode(_failed(fields)).alias("#rank", "#name")).select(
+    failures = _with_values(flat, fields).select("*", F.posexplode(_failed(fields)).alias("#rank", "#name"))
+    return failures.select(
         F.col("#id").alias(id_column),
         name.alias("column_name"),
         F.coalesce(*(F.when(name == field.name, field.type) for field in fields), no_text).alias("column_type"),

@@ -9,7 +9,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 
-from tickloom.model import Codec, Field, Model, ModelError
+from tickloom.model import Codec, Model, ModelError
 from tickloom.operators.records import FAILED_COLUMNS, flatten_records, to_stored_form
 from tickloom.operators.validation import ValidationError, convert_text_rows, split_converted
 from tickloom.session import persisted, run_concurrently
@@ -17,37 +17,42 @@ from tickloom.sources.store import Store
 from tickloom.sources.table import Table
 
 
-def prepare_table(store: Store, model: Model, keep_clashes: bool = False) -> tuple[Table, dict[str, str]]:
-    """Create or widen the model's table, and return it with the table's name for each of the model's columns.
-
-    Models that meet in one table share its time column and the columns of equal name and type. A column whose name
-    the table uses for another type is an error, or with `keep_clashes` is stored beside it as `<name>__<type>`.
-    """
-    table = store.create_table(model)
-    held = {field.name: field for field in table.model.fields}
-    places, added = {model.time_column: table.model.time_column}, []
-
-    def is_usable(name: str, field: Field) -> bool:
-        return name not in places.values() and held.get(name, field).type == field.type
-
+def _place(model: Model, held: Model, keep_clashes: bool) -> tuple[Model, dict[str, str]]:
+    """The table model `held`, widened to take `model`, and its name for each of that model's columns."""
+    fields = {field.name: field for field in held.fields}
+    places, added = {model.time_column: held.time_column}, []
     for field in model.fields:
         if field.designated:
             continue
         name = field.name
-        while not is_usable(name, field):
+        while name in places.values() or fields.get(name, field).type != field.type:
             if not keep_clashes:
-                raise ModelError(f"{field.source}: {table.name} already has another kind of column {name}")
+                raise ModelError(f"{field.source}: {held.table} already has another kind of column {name}")
             name += f"__{field.type}"
         places[field.name] = name
-        if name not in held:
+        if name not in fields:
             added.append(replace(field, path=(name,), name=name, codec=Codec()))
-    table.add_columns(added)
-    return table, places
+    return held.extended(added), places
+
+
+def prepare_table(store: Store, *models: Model, keep_clashes: bool = False) -> tuple[Table, list[dict[str, str]]]:
+    """Create or widen the one table of `models`, and return it with its names for each model's columns.
+
+    Models that meet in one table share its time column and the columns of equal name and type. A column whose name
+    the table uses for another type is an error, or with `keep_clashes` is stored beside it as `<name>__<type>`.
+    """
+    table = store.create_table(models[0])
+    held, placements = table.model, []
+    for model in models:
+        held, places = _place(model, held, keep_clashes)
+        placements.append(places)
+    table.add_columns(held.fields[len(table.model.fields) :])
+    return table, placements
 
 
 def append_rows(store: Store, rows: DataFrame, model: Model, load: str | None = None) -> Table:
     """Append rows that are already in stored form, creating the table if it is missing."""
-    table, places = prepare_table(store, model)
+    table, [places] = prepare_table(store, model)
     table.append(rows.toDF(*(places.get(name, name) for name in rows.columns)), load)
     return table
 

@@ -27,10 +27,9 @@ def merge_rows(
     If the event time is one of the keys, only the periods that `rows` touch are read and rewritten. Their new
     files replace the old in one step, and a named `load` is applied once, so `combine` may add up counts.
     """
-    table.recover_partitions()
+    replaced = table.committed_partitions()
     if load and table.has_load(load):
         return
-    replaced = table.partitions()
     if replaced and table.model.time_column in keys:
         labels = rows.select(period_label(F.col(table.model.time_column), table.model.partition_by)).distinct()
         incoming = {row[0] for row in collect_bounded(labels, MAX_PERIODS, "periods")}

@@ -26,8 +26,7 @@ def compact(table: Table, unit: str | None = None) -> None:
     """
     unit = unit or table.model.partition_by
     table.set_partition_unit(unit)
-    table.recover_partitions()
-    partitions = table.partitions()
+    partitions = table.committed_partitions()
     n_loads = Counter(partition.period for partition in partitions)
     if untidy := {period for period, count in n_loads.items() if count > 1 or not has_unit(period, unit)}:
         affected = overlapping(set(n_loads), untidy)
@@ -40,8 +39,7 @@ def expire_partitions(store: Store, table: Table, before: datetime) -> list[Part
     A partition is dropped only once its lines are written, and one that is already archived is not written again.
     """
     archive = store.archive(table.name)
-    table.recover_partitions()
-    expired = [partition for partition in table.partitions() if ends_by(partition.period, before)]
+    expired = [partition for partition in table.committed_partitions() if ends_by(partition.period, before)]
     if waiting := sorted(set(expired) - _archived(archive)):
         load = hashlib.sha256(repr(waiting).encode()).hexdigest()[:32]
         lines = encode_rows(table.scan(waiting), table.model)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,9 +68,12 @@ def route_batches(store: Store, records: DataFrame, types: list[RecordType], loa
     with staged_by(present, "target") as (staged, _):
         routes = collect_bounded(staged.select("target", "type_name").distinct(), MAX_ROUTES, "routes")
         places: dict[Table, dict[str, list[str]]] = {}
-        for target, type_name in sorted(routes):
-            table, names = prepare_table(store, models[type_name].into(target), keep_clashes=True)
-            places.setdefault(table, {})[type_name] = [names[name] for name in models[type_name].columns]
+        for target, of_target in groupby(sorted(routes), key=lambda route: route.target):
+            sharing = [models[route.type_name].into(target) for route in of_target]
+            table, placements = prepare_table(store, *sharing, keep_clashes=True)
+            places[table] = {
+                model.name: [names[name] for name in model.columns] for model, names in zip(sharing, placements)
+            }
 
         def append(table: Table) -> None:
             own = staged.where(F.col("target") == table.name)
@@ -88,7 +92,7 @@ def export_batches(store: Store, records: DataFrame, types: list[RecordType], lo
 
     accepted, rejected = _screen(store, records, types, load)
     part = F.when(F.col("oversized"), F.col("record_id"))
-    in_order = accepted.repartitionByRange("batch_id", part).sortWithinPartitions("batch_id", "record_id")
+    in_order = with_lines(accepted.repartitionByRange("batch_id", part)).sortWithinPartitions("batch_id", "record_id")
     files, quarantine = store.exports(BATCH_EXPORTS), store.quarantine(BATCH_QUARANTINE)
-    written = write_lines(Checked(with_lines(in_order), rejected), files, quarantine, load)
+    written = write_lines(Checked(in_order, rejected), files, quarantine, load)
     return Checked(with_lines(accepted), written.rejected)

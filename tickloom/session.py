@@ -22,13 +22,20 @@ REQUIRED_SETTINGS = {
     # Parquet keeps no usable statistics for the default INT96, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-MAX_CONCURRENT_JOBS = 8
+# Applied only where the session has no value of its own.
+PREFERRED_SETTINGS = {
+    # A small load writes a file for each of its periods, which is worth several tasks even if the rows are few.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+MAX_CONCURRENT_JOBS = 16
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on. Opening a `Store` does this too."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

@@ -65,16 +65,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class ScratchFolder(Folder):
-    """A new folder inside the shared one. It is the only kind of folder that the library removes."""
+class NewFolder(Folder):
+    """A folder of a new, random name inside `parent`. It is the only kind of folder that the library removes."""
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        super().__init__(spark, f"{shared_folder(spark)}/{purpose}-{unique_name()}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        super().__init__(spark, f"{parent}/{prefix}{unique_name()}")
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path(self.path), True)
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    return NewFolder(spark, shared_folder(spark), f"{purpose}-")
+
+
+def materialised(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, for a lazy result that reads them more than once."""
+    scratch = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(scratch.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)
+
+
 @contextmanager
 def staged_by(rows: DataFrame, key: str) -> Iterator[tuple[DataFrame, list[str]]]:
     """Compute `rows` once into scratch files divided by `key`, so that each key's rows can be read on their own.
@@ -82,7 +93,7 @@ def staged_by(rows: DataFrame, key: str) -> Iterator[tuple[DataFrame, list[str]]
     `key` is a text column of names or dates. Yields the staged rows and the keys other than null that occur.
     """
     spark = rows.sparkSession
-    scratch = ScratchFolder(spark, "staging")
+    scratch = scratch_folder(spark, "staging")
     try:
         rows.write.partitionBy(key).parquet(scratch.path)
         keys = [name.partition("=")[2] for name in scratch.glob(f"{key}=*")]

@@ -7,6 +7,7 @@ finds the records that start in its ranges. The text itself is never shuffled.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
@@ -17,12 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tickloom.session import parallelism
-
-RANGE_BYTES = 32 << 20
+_TASK_BYTES = 128 << 20
+_RANGES_PER_TASK = 4
+_MIN_RANGE_BYTES = 512 << 10
 _LOOKAHEAD_BYTES = 1 << 16
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Hadoop's URI schemes that Arrow knows by another name.
@@ -38,33 +40,35 @@ def line_writer(lines: DataFrame, *partition_by: str) -> DataFrameWriter:
     return lines.select("line", *partition_by).write.format("text").option("lineSep", "\n").partitionBy(*partition_by)
 
 
-def read_line_files(spark: SparkSession, paths: str | list[str], range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The lines of all uncompressed files under `paths`.
+def list_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The `path` and `length` of the files under `paths`. A stream reader lists each once; it must appear whole."""
+    listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", "true").load(paths)
+    return listing.select("path", "length")
 
-    Columns: `file`, the line's byte `offset`, the `line` without its LF, and `complete`, which is false for text
-    at the end of a file that no unescaped LF ends.
-    """
-    listing = spark.read.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", "true")
-    return _lines_of(listing.load(paths), range_bytes)
 
+def read_line_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of all uncompressed files under `paths`; see `lines_of_files`."""
+    return lines_of_files(list_files(spark.read, paths))
 
-def stream_line_files(spark: SparkSession, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Like `read_line_files`, but as a stream that takes up each file once. Files must appear whole."""
-    listing = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", "true")
-    if max_bytes_per_batch:
-        listing = listing.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _lines_of(listing.load(path), RANGE_BYTES)
 
+def lines_of_files(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
+    """The lines of the listed files.
 
-def _lines_of(files: DataFrame, range_bytes: int) -> DataFrame:
+    Columns: `file`, the line's byte `offset`, the `line` without its LF, and `complete`, which is false for text
+    at the end of a file that no unescaped LF ends.
+    """
+    total_bytes = files.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(math.ceil(total_bytes / _TASK_BYTES), files.sparkSession.sparkContext.defaultParallelism)
+    range_bytes = range_bytes or max(total_bytes // (n_tasks * _RANGES_PER_TASK), _MIN_RANGE_BYTES)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
-    ranges = files.where("length > 0").select("path", "length", F.explode(starts).alias("start"))
-    lines = (
-        ranges.withColumn("stop", F.col("start") + range_bytes)
-        .repartition(parallelism(files.sparkSession))
+    return (
+        files.where("length > 0")
+        .withColumn("start", F.explode(starts))
+        .withColumn("stop", F.col("start") + range_bytes)
+        .repartition(min(n_tasks, total_bytes // range_bytes + 1))
         .mapInArrow(_read_ranges, "file string, offset bigint, line binary, complete boolean")
+        .withColumn("line", F.col("line").cast("string"))
     )
-    return lines.withColumn("line", F.col("line").cast("string"))
 
 
 def open_file_system(path: str) -> tuple[FileSystem, str]:

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tickloom.sources.folders import Folder, unique_name
+from tickloom.sources.folders import Folder, NewFolder, unique_name
 
 _SUCCESS = "_SUCCESS"
 
@@ -36,9 +36,9 @@ class LoadFolder:
         markers = self.folder.glob(f"{pattern}/*/{_SUCCESS}")
         return {marker.partition("/")[0]: marker.rpartition("/")[0] for marker in markers}
 
-    def begin(self, load: str) -> Folder:
+    def begin(self, load: str) -> NewFolder:
         """A place for a new attempt at `load`."""
-        return self.folder / f"{load}/{unique_name()}"
+        return NewFolder(self.folder.spark, f"{self.folder.path}/{load}")
 
     @staticmethod
     def finish(attempt: Folder, writer: DataFrameWriter | None) -> Folder:

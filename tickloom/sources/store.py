@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.model import Model, ModelError, is_name
 from tickloom.session import configure, local_frame
-from tickloom.sources.folders import Folder, ScratchFolder
+from tickloom.sources.folders import Folder, scratch_folder
 from tickloom.sources.loads import LoadFolder, RowLog
 from tickloom.sources.table import MODEL_NOTES, Table, sql_literal
 
@@ -36,7 +36,7 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """A new, empty store in the cluster's shared folder."""
-        return cls(spark, ScratchFolder(spark, "store").path)
+        return cls(spark, scratch_folder(spark, "store").path)
 
     def create_table(self, model: Model) -> Table:
         """Create the model's table if it is missing. An existing table keeps its rows, columns and options."""

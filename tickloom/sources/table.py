@@ -63,6 +63,7 @@ class Table:
             raise FileNotFoundError(f"there is no table in {folder.path}")
         self.name = self.model.table
         self.identifier = f"`{database}`.`{self.name}`"
+        self._is_recovered = False
         if not self._is_registered():
             self._register()
 
@@ -90,28 +91,36 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         return sorted(Partition(*(part.partition("=")[2] for part in row.partition.split("/"))) for row in listed)
 
+    def committed_partitions(self) -> list[Partition]:
+        """`partitions` for a writer that will replace them, which first completes what a stopped writer left."""
+        if not self._is_recovered:
+            self.recover_partitions()
+        return self.partitions()
+
     def has_load(self, load: str) -> bool:
         return self._loads.find(load) is not None
 
     def dropped_folders(self) -> list[str]:
         """The folders of dropped and replaced partitions. The library leaves it to their owner to delete them."""
-        dropped = self._dropped(self._loads.finished())
-        written = self._written(self._loads.finished())
-        return sorted(path for partition, path in written.items() if partition in dropped)
+        finished = self._loads.finished()
+        dropped = self._dropped(finished)
+        return sorted(path for partition, path in self._written(finished).items() if partition in dropped)
 
     def append(self, rows: DataFrame, load: str | None = None, replacing: Collection[Partition] = ()) -> None:
         """Add rows in stored form; columns that they lack read as null.
 
-        Rebalancing gathers each period's rows and splits a busy period over many tasks. Files are sorted by the
-        indexed symbols, so that a lookup skips row groups and pages by their statistics and bloom filters.
+        Rebalancing gathers each period's rows and splits a busy period over many tasks; a table without periods
+        needs no shuffle. Files are sorted by the indexed symbols, so that a lookup skips row groups and pages by
+        their statistics and bloom filters.
 
         Args:
             load: Names the write. A load that is already in the table is not written again.
             replacing: Partitions that leave the table when the load is finished.
         """
+        labelled = self._labelled(rows)
+        gathered = labelled if self.model.partition_by == "NONE" else labelled.hint("rebalance", PERIOD)
         order = [PERIOD, *self.model.indexed_columns, self.model.time_column]
-        arranged = self._labelled(rows).hint("rebalance", PERIOD).sortWithinPartitions(*order)
-        self._commit(self._writer(arranged), load, replacing)
+        self._commit(self._writer(gathered.sortWithinPartitions(*order)), load, replacing)
 
     def rewrite(self, partitions: Collection[Partition]) -> None:
         """Replace `partitions` by files in time order, each with a stretch of time to itself."""
@@ -140,10 +149,12 @@ class Table:
 
     def recover_partitions(self) -> None:
         """Make the catalog list exactly the partitions of finished loads that have not been dropped since."""
-        finished = self._loads.finished()
-        dropped, listed = self._dropped(finished), set(self.partitions())
-        missing = {key: path for key, path in self._written(finished).items() if key not in dropped | listed}
-        self._update_catalog(missing, listed & dropped)
+        if finished := self._loads.finished():
+            dropped, listed = self._dropped(finished), set(self.partitions())
+            known = dropped | listed
+            missing = {partition: path for partition, path in self._written(finished).items() if partition not in known}
+            self._update_catalog(missing, listed & dropped)
+        self._is_recovered = True
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         """`rows` with all the table's columns and their period."""
@@ -175,8 +186,12 @@ class Table:
         if replacing:
             # The note takes effect with the attempt's success marker, so a stop leaves the old rows or the new.
             attempt.write_json(_REPLACES_NOTE, list(replacing))
-        self._loads.finish(attempt, writer)
-        self._update_catalog(_partitions_in(attempt, load), replacing)
+        try:
+            self._loads.finish(attempt, writer)
+            self._update_catalog(_partitions_in(attempt, load), replacing)
+        except BaseException:
+            self._is_recovered = False
+            raise
 
     def _written(self, finished: dict[str, str]) -> dict[Partition, str]:
         by_load = (_partitions_in(self._loads.folder / attempt, load) for load, attempt in finished.items())
@@ -225,8 +240,7 @@ class Table:
             f" USING parquet PARTITIONED BY (`{PERIOD}`, `{LOAD}`)"
             f" LOCATION {sql_literal(self._loads.folder.path)} TBLPROPERTIES ({self._properties()})"
         )
-        if self._loads.finished():
-            self.recover_partitions()
+        self.recover_partitions()
 
 
 def _column_list(fields: Iterable[Field]) -> str:

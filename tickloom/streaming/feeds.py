@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +15,7 @@ from tickloom.plans.export import export_records
 from tickloom.plans.ingest import INFER_ALL, FeedRules, ingest_lines
 from tickloom.plans.routing import route_batches
 from tickloom.session import spread
-from tickloom.sources.line_files import stream_line_files
+from tickloom.sources.line_files import lines_of_files, list_files
 from tickloom.sources.store import Store
 from tickloom.streaming.micro_batches import MicroBatch, start_stream
 
@@ -56,14 +56,7 @@ def stream_lines(
 
     Inferred types are kept by the tables themselves, so they hold across batches and restarts.
     """
-    for model in rules.models:
-        prepare_table(store, model)
-    interval = min((model.commit_interval for model in rules.models if model.commit_lag), default=None)
-
-    def ingest(batch: MicroBatch) -> None:
-        ingest_lines(store, spread(batch.rows), rules, arrival=arrival, arrival_order=arrival_order, load=batch.load)
-
-    return start_stream(store, name, lines, ingest, follow, interval)
+    return _stream_feed(store, name, lines, spread, rules, arrival, arrival_order, follow)
 
 
 def stream_line_folder(
@@ -77,8 +70,32 @@ def stream_line_folder(
     follow: bool = False,
 ) -> StreamingQuery:
     """Load each line file under `path` once. Text after a file's last line is quarantined as `unfinished`."""
-    lines = stream_line_files(store.spark, path, max_bytes_per_batch)
-    return stream_lines(store, name, lines, rules, arrival=arrival, arrival_order=("file", "offset"), follow=follow)
+    # By default Spark passes over files that are a week older than the newest, such as those of a restored archive.
+    reader = store.spark.readStream.option("maxFileAge", "36500d")
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    files = list_files(reader, path)
+    return _stream_feed(store, name, files, lines_of_files, rules, arrival, ("file", "offset"), follow)
+
+
+def _stream_feed(
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    to_lines: Callable[[DataFrame], DataFrame],
+    rules: FeedRules,
+    arrival: Column | str | None,
+    arrival_order: Sequence[str],
+    follow: bool,
+) -> StreamingQuery:
+    for model in rules.models:
+        prepare_table(store, model)
+    interval = min((model.commit_interval for model in rules.models if model.commit_lag), default=None)
+
+    def ingest(batch: MicroBatch) -> None:
+        ingest_lines(store, to_lines(batch.rows), rules, arrival=arrival, arrival_order=arrival_order, load=batch.load)
+
+    return start_stream(store, name, stream, ingest, follow, interval)
 
 
 def stream_batches(
@@ -87,7 +104,7 @@ def stream_batches(
     """Route mixed batches as `route_batches` does. All records of a batch must arrive in one micro-batch."""
 
     def route(batch: MicroBatch) -> None:
-        route_batches(store, batch.rows, types, batch.load)
+        route_batches(store, spread(batch.rows), types, batch.load)
 
     return start_stream(store, name, records, route, follow)
 
@@ -96,6 +113,6 @@ def stream_export(store: Store, name: str, records: DataFrame, model: Model, fol
     """Add typed records as line files to `store.exports(model.table)`."""
 
     def export(batch: MicroBatch) -> None:
-        export_records(store, batch.rows, model, batch.load)
+        export_records(store, spread(batch.rows), model, batch.load)
 
     return start_stream(store, name, records, export, follow, model.commit_interval)

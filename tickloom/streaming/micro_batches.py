@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import local_frame
-from tickloom.sources.loads import RowLog
+from tickloom.sources.folders import NewFolder
+from tickloom.sources.loads import LoadFolder
 from tickloom.sources.store import Store
 
 
@@ -53,10 +54,18 @@ class CarriedState:
 
     def __init__(self, store: Store, name: str, ddl: str) -> None:
         self._spark, self._ddl = store.spark, ddl
-        self._versions = RowLog(store.checkpoint(name) / "carried")
+        self._versions = LoadFolder(store.checkpoint(name) / "carried")
+        self._saved_here: list[NewFolder] = []
 
     def save(self, batch: MicroBatch, rows: DataFrame) -> None:
-        self._versions.append(rows, f"{batch.number:010d}")
+        """Save the state after `batch`. Of the versions that this run has saved, a replay needs only the last two."""
+        version = f"{batch.number:010d}"
+        if self._versions.find(version) is None:
+            attempt = self._versions.begin(version)
+            self._versions.finish(attempt, rows.write.format("parquet"))
+            self._saved_here.append(attempt)
+            if len(self._saved_here) > 2:
+                self._saved_here.pop(0).remove()
 
     def before(self, batch: MicroBatch) -> DataFrame:
         """What the previous batch saved. The first batch starts from no rows."""
