@@ -21,7 +21,8 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def _retyped(table: pa.Table, applies: Callable[[pa.DataType], bool], new_type: pa.DataType) -> pa.Table:
-    return table.cast(pa.schema((field.name, new_type if applies(field.type) else field.type) for field in table.schema))
+    fields = ((field.name, new_type if applies(field.type) else field.type) for field in table.schema)
+    return table.cast(pa.schema(fields))
 
 
 def _plain(table: pa.Table) -> pa.Table:
@@ -41,7 +42,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     def key(row: tuple) -> list:
         exact = [value for value in row if not isinstance(value, float)]
         inexact = [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
-        return [(type(value).__name__, repr(value) if isinstance(value, (dict, list)) else value) for value in exact + inexact]
+        comparable = (repr(value) if isinstance(value, (dict, list)) else value for value in exact + inexact)
+        return [(type(value).__name__, value) for value in comparable]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
 

@@ -21,10 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        # Hundreds of tiny jobs are quicker with a quick compiler, small memory pages and their generated code kept.
+        # Hundreds of tiny jobs are quicker with a quick compiler and small memory pages.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "3000",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

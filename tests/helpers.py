@@ -8,11 +8,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from pyarrow import Table as ArrowTable
 
 from tickloom import Store
 
@@ -20,7 +20,7 @@ from tickloom import Store
 def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
     """A DataFrame in which zoneless times mean UTC whatever zone the machine is in."""
     schema = StructType.fromDDL(ddl)
-    data = ArrowTable.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    data = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
     return spark.createDataFrame(data, schema)
 
 

@@ -27,6 +27,7 @@ DOUBLES = [*FLOATS, 999999999.9999996, 1e9 + 2**-7, 4503599627370495.5, 1e22, -1
 TIMES = [None, ZERO_TIME, datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 998500), datetime(1582, 10, 10, 1)]
 TIMES += [datetime(1677, 12, 31, 23), datetime(1678, 1, 1), datetime(2262, 1, 1), datetime.max]
 LONGS = [None, 0, 1, -1, 4325, LONG_MIN, LONG_MAX]
+LAG_SECONDS = [0, 0, 240, 1800, -60, 90000]
 DEVICES = ["dev-000000"] * 4 + ["dev-000007", "DEV-000007", "dev-000007 ", "a,b\n", "", None]
 EMAILS = ["busy@example.test"] * 3 + ["Busy@example.test", "a b@example.test", "", None]
 JSON_TEXTS = [
@@ -34,7 +35,8 @@ JSON_TEXTS = [
     *('{"abc":"1"}', '{"abc":1.0}', '{"abc":1e2}', '{"xyz":5}', '{"xyz":true}', '{"abc":[1]}', '{"abc":"x","abc":1}'),
     *('{"abc":9223372036854775807}', '{"abc":9223372036854775808}', '{"\\u0061bc":7}', '{"xyz":"s"}', '{"xyz":""}'),
     *('{"more":{"k":1,"k":[{"abc":"x"}]},"abc":3}', "[1]", "7", '"text"', "true", '{"abc":1} x', '{"abc":1}]', "1,2"),
-    *("{'abc':1}", '{"abc":01}', '{"abc":1,}', '{"more":NaN}', '{"xyz":"raw\ttab"}', '{"xyz":"\\x"}', '{"abc":1', "1,0]"),
+    *("{'abc':1}", '{"abc":01}', '{"abc":1,}', '{"more":NaN}', '{"xyz":"raw\ttab"}', '{"xyz":"\\x"}', '{"abc":1'),
+    "1,0]",
 ]
 PAYLOADS = [base64.b64encode(text.encode()).decode() for text in JSON_TEXTS] * 2
 PAYLOADS += ["aGk", "aG k=", "aGk=aGk=", "a-_k", "====", "e3\r\n0=", "e30=\n", "Iv8i", "!!!!"]
@@ -54,6 +56,7 @@ TEXT_FORMS = {
     ),
 }
 TEXT_FORMS["date"] = TEXT_FORMS["timestamp"]
+ALL_TYPES = [*TEXT_FORMS, "symbol", "string", "binary", "json"]
 TOKENS = {
     "long": ["0i", "-7i", "200i", "503i", "40000i", f"{LONG_MAX}i"],
     "double": ["0", "-0.0", "7", "1.5", "300", "1e400", "NaN", "+Inf", "-Inf", "1704164645123", "-62135596800000"],
@@ -105,7 +108,7 @@ class _Maker:
                 "received_at": (received := self.moment()),
                 "device": self.pick(DEVICES),
                 "site": self.pick(["hall a,bay 3", "Hall a,bay 3", *TEXTS[:-1]]),
-                "ts": self.sometimes(0.1, TIMES, received - timedelta(seconds=self.pick([0, 0, 240, 1800, -60, 90000]))),
+                "ts": self.sometimes(0.1, TIMES, received - timedelta(seconds=self.pick(LAG_SECONDS))),
                 "temperature": self.sometimes(0.1, FLOATS[:8] + FLOATS[-3:], round(self.random.gauss(20, 3), 1)),
                 "humidity": self.pick(FLOATS),
                 "pulses": self.pick(LONGS),
@@ -148,7 +151,7 @@ class _Maker:
                 "net": self.sometimes(
                     0.3,
                     [None, {}, {"drops": 0, "peer": {}}],
-                    {"carrier": self.pick(TEXTS), "drops": 3, "peer": {"address": self.pick(addresses), "port": number}},
+                    dict(carrier=self.pick(TEXTS), drops=3, peer={"address": self.pick(addresses), "port": number}),
                 ),
                 "tags": self.text_list(),
                 "debug": "ignored",
@@ -199,7 +202,11 @@ class _Maker:
         types = "host:symbol route:symbol status:short bytes_out:long latency_ms:double cached:boolean retries:byte"
         columns = [entry.split(":") for entry in f"{types} tier:char trace:uuid ts:timestamp".split()]
         return [
-            {"row_id": number, "received_at": self.moment(), **{name: self.text_form(kind, 0.08) for name, kind in columns}}
+            {
+                "row_id": number,
+                "received_at": self.moment(),
+                **{name: self.text_form(kind, 0.08) for name, kind in columns},
+            }
             for number in self.ids(600)
         ]
 
@@ -210,7 +217,8 @@ class _Maker:
         fields = []
         for entry in self.shuffled([*field_entries.split(), *self.sometimes(0.02, [["ts:timestamp"]], [])])[:4]:
             name, kind = entry.split(":")
-            pair = f"{self.sometimes(0.1, [name.upper()], name)}={self.pick(TOKENS[self.sometimes(0.03, list(TOKENS), kind)])}"
+            spelling = self.sometimes(0.1, [name.upper()], name)
+            pair = f"{spelling}={self.pick(TOKENS[self.sometimes(0.03, list(TOKENS), kind)])}"
             if self.random.random() < 0.8:
                 self.sometimes(0.02, [symbols], fields).append(pair)
         nanos = (self.moment() - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000 + 999
@@ -251,8 +259,8 @@ class _Maker:
 
     def batch_records(self) -> list[dict]:
         paths = {
-            "Every": [(kind, kind) for kind in [*TEXT_FORMS, "symbol", "string", "binary", "json"]] + [("At", "timestamp")],
-            "EveryKept": [(kind, kind) for kind in [*TEXT_FORMS, "symbol", "string", "binary", "json"]],
+            "Every": [*zip(ALL_TYPES, ALL_TYPES), ("At", "timestamp")],
+            "EveryKept": [*zip(ALL_TYPES, ALL_TYPES)],
             "Clashing": [("A", "string"), ("B", "timestamp"), ("C", "string")],
             "Outer": [("In.Digit", "long"), ("In.At", "timestamp")],
         }
@@ -270,7 +278,9 @@ class _Maker:
                     "received_at": self.moment(),
                     "type_name": self.sometimes(2 * bad_share, ["every", "Inner", "Loop", ""], type_name),
                     "overrides": self.sometimes(
-                        2 * bad_share, [["a b"], ["ok", "1st"], ["x\n"]], self.pick([None, [], ["a b", "Shared", "", None]])
+                        2 * bad_share,
+                        [["a b"], ["ok", "1st"], ["x\n"]],
+                        self.pick([None, [], ["a b", "Shared", "", None]]),
                     ),
                     "cells": self.sometimes(0.05, [None, []], cells),
                 }
@@ -284,11 +294,14 @@ class _Maker:
         def embeds(other: str, prefix: str | None = "p_", **options: object) -> dict:
             return field("In", "embedded", embeds=other, prefix=prefix, **options)
 
-        kinds = [*TEXT_FORMS, "symbol", "string", "binary", "json"]
         types = {
-            "Every": [*(field(kind, kind) for kind in kinds), field("At", "timestamp", designated=True, keep_zero=True)],
-            "EveryKept": [field(kind, kind, kind.upper(), keep_zero=True) for kind in kinds if kind != "timestamp"],
-            "Clashing": [field("A", "string", "long"), field("B", "timestamp", "at"), field("C", "string", "long__string")],
+            "Every": [*map(field, ALL_TYPES, ALL_TYPES), field("At", "timestamp", designated=True, keep_zero=True)],
+            "EveryKept": [field(kind, kind, kind.upper(), keep_zero=True) for kind in ALL_TYPES if kind != "timestamp"],
+            "Clashing": [
+                field("A", "string", "long"),
+                field("B", "timestamp", "at"),
+                field("C", "string", "long__string"),
+            ],
             "Inner": [field("Digit", "long", "1st"), field("At", "timestamp", "timestamp")],
             "Outer": [embeds("Inner"), field("Skip", "nonsense", "-")],
             "Loop": [field("x", "long"), embeds("Loop")],

@@ -26,7 +26,8 @@ def chain(declarations, length, prefixes):
     """Types of which each has a column and embeds the one before it under all of `prefixes`."""
 
     def fields(level):
-        inner = [{"field": p, "name": p, "type": "embedded", "embeds": f"T{level - 1}", "prefix": f"{p}{level}"} for p in prefixes]
+        embedding = {"name": "inner", "type": "embedded", "embeds": f"T{level - 1}"}
+        inner = [{**embedding, "field": prefix, "prefix": f"{prefix}{level}"} for prefix in prefixes]
         return [{"field": "x", "name": "x", "type": "long"}, *(inner if level else [])]
 
     rows = [(f"T{level}", None, None, None, None, fields(level)) for level in range(length + 1)]
@@ -52,7 +53,8 @@ def test_too_many_types_are_an_error_and_not_cut_short(declarations, monkeypatch
 def test_every_batch_is_stored_whole_or_quarantined_whole(store, declarations, records):
     tables = route_batches(store, records, resolve_record_types(declarations))
     rejected = store.quarantine("batches").read()
-    assert rows_of(rejected.select(*records.columns)) == rows_of(records.join(rejected, "batch_id", "semi").select(*records.columns))
+    whole_batches = records.join(rejected, "batch_id", "semi")
+    assert rows_of(rejected.select(*records.columns)) == rows_of(whole_batches.select(*records.columns))
     assert 0 < rejected.count() == records.count() - sum(table.read().count() for table in tables)
     shared = {field.name: field.type for field in store.table("shared").model.fields}
     assert (shared["long"], shared["long__long"]) == ("string", "long")

@@ -30,7 +30,8 @@ def test_life_of_a_table(spark, capsys, tmp_path):
     incoming.mkdir()
     (incoming / "lines").write_text("t,room=a v=1i 1000\nt,room=b v=2i 1704067200000000000\n")
     run(capsys, "load-lines", store, incoming)
-    run(capsys, "sql", store, "SELECT v FROM t WHERE room = :room", "--arg", "room", "b", "--output", tmp_path / "found")
+    statement = "SELECT v FROM t WHERE room = :room"
+    run(capsys, "sql", store, statement, "--arg", "room", "b", "--output", tmp_path / "found")
     assert rows_of(spark.read.parquet(str(tmp_path / "found"))) == [(2,)]
     run(capsys, "compact", store, "t", "--partition-by", "YEAR")
     assert run(capsys, "expire", store, "t", "2000-01-01") == "expired 1 partitions\n"

@@ -10,6 +10,7 @@ from tests.comparing import connect, dicts_of, rows_of
 from tests.helpers import lines_frame
 from tests.odd_tables import UUID
 from tickloom import FeedRules, ingest_lines
+from tickloom.functions.times import DAY
 from tickloom.jobs import JOBS
 from tickloom.jobs.sql import with_shared
 from tickloom.operators.advice import advise_layout, advised_models
@@ -86,14 +87,16 @@ def test_active_users(spark, data_dir):
 
 def usable_temperatures(data_dir):
     is_usable = "abs(epoch_us(own_ts) - epoch_us(received_at)) <= 604800000000"
-    return exact(data_dir, "temperatures", f"SELECT device, ts, received_at, temperature FROM temperatures WHERE {is_usable}")
+    statement = f"SELECT device, ts, received_at, temperature FROM temperatures WHERE {is_usable}"
+    return exact(data_dir, "temperatures", statement)
 
 
 def test_drift_fit_agrees_with_numpy(spark, sample_dir):
     rows, fits = usable_temperatures(sample_dir), rows_of(JOBS["device_drift_fit"](spark, str(sample_dir)))
     assert fits
     for device, _, *found in fits:
-        x, y = np.array([((ts - datetime(2023, 12, 25)).total_seconds() / 86400, t) for d, ts, _, t in rows if d == device]).T
+        points = [((ts - datetime(2023, 12, 25)) / DAY, value) for other, ts, _, value in rows if other == device]
+        x, y = np.array(points).T
         design = np.column_stack([np.ones_like(x), x, np.sin(2 * np.pi * x), np.cos(2 * np.pi * x)])
         (level, drift, a, b), (squares,), *_ = np.linalg.lstsq(design, y)
         assert found == pytest.approx([level, drift, np.hypot(a, b), np.sqrt(squares / len(y))])
@@ -152,13 +155,21 @@ def test_advice_picks_the_narrowest_types(spark):
     assert [name for name, row in advice.items() if row["indexed"]] == ["room"]
     assert "string" in advice["job"]["remark"]
     assert (advice["a_short"]["keep_zero"], advice["a_float"]["keep_zero"]) == (True, False)
-    assert {(row["n_misfits"], row["commit_lag"], row["partition_by"]) for row in advice.values()} == {(0, "30s", "YEAR")}
+    for row in advice.values():
+        assert (row["n_misfits"], row["commit_lag"], row["partition_by"]) == (0, "30s", "YEAR")
 
 
-def test_advised_models_reject_no_more_than_they_said(spark, store, data_dir):
-    advice = JOBS["layout_advice"](spark, data_dir)
-    lines = spark.read.parquet(f"{data_dir}/feed_lines.parquet")
+def test_advised_models_reject_no_more_than_they_said(spark, store, odd_dir):
+    advice = JOBS["layout_advice"](spark, str(odd_dir))
+    lines = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
     _, rejected = ingest_lines(store, lines, FeedRules(advised_models(advice)), arrival="received_at")
     foreseen = {(row["table_name"], row["column_name"]): row["n_misfits"] for row in dicts_of(advice)}
     misfits = rows_of(rejected.where("reason = 'misfit'").groupBy("table_name", "column_name").count())
     assert misfits and all(count <= foreseen[table, name] for table, name, count in misfits)
+
+
+def test_advised_load_accounts_for_every_line_and_keeps_nearly_all(spark, sample_dir):
+    counts = rows_of(JOBS["lines_ingest_advised"](spark, str(sample_dir)))
+    lines = exact(sample_dir, "parsed_feed", "SELECT table_name, count(*) FROM parsed_feed GROUP BY 1")
+    assert [(table, n_rows + n_rejected) for table, n_rows, n_rejected in counts] == sorted(lines)
+    assert all(n_rejected <= 0.05 * n_rows for _, n_rows, n_rejected in counts)

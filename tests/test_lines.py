@@ -15,6 +15,7 @@ from tests.odd_tables import BROKEN_LINES
 from tickloom import (
     FeedRules,
     Model,
+    Store,
     append_records,
     column,
     encode_rows,
@@ -34,8 +35,9 @@ from tickloom.sources.line_files import lines_of_files, list_files
 NOON = datetime(2024, 1, 1, 12)
 
 
-def ingest(store, *lines, rules=FeedRules(infer=True)):
-    return ingest_lines(store, lines_frame(store.spark, *lines), rules, arrival=time_literal(NOON), arrival_order=["line_id"])
+def ingest(store, *lines):
+    feed = lines_frame(store.spark, *lines)
+    return ingest_lines(store, feed, arrival=time_literal(NOON), arrival_order=["line_id"])
 
 
 def pieces_of(text):
@@ -76,7 +78,8 @@ def test_parts_of_well_formed_lines(spark):
 
 def test_malformed_lines_are_quarantined_unchanged(store):
     assert ingest(store, *BROKEN_LINES).tables == []
-    assert rows_of(store.quarantine("lines").read()) == [(*row, "malformed", None, None) for row in enumerate(BROKEN_LINES)]
+    quarantined = rows_of(store.quarantine("lines").read())
+    assert quarantined == [(*row, "malformed", None, None) for row in enumerate(BROKEN_LINES)]
 
 
 def test_first_kind_holds_in_later_sessions_and_new_columns_are_added(store):
@@ -142,8 +145,8 @@ def test_exported_table_loads_into_an_equal_one(spark, store, tmp_path, tiny_dir
     reports = spark.read.parquet(str(tiny_dir / "status_reports.parquet"))
     table = append_records(store, reports, DEVICE_STATUS, arrival="received_at")
     export_table(store, table, start=NOON)
-    other = type(store)(spark, str(tmp_path / "other"))
-    [copy], _ = ingest_lines(other, read_line_files(spark, store.exports(table.name).paths()), FeedRules([DEVICE_STATUS]))
+    lines = read_line_files(spark, store.exports(table.name).paths())
+    [copy], _ = ingest_lines(Store(spark, str(tmp_path / "other")), lines, FeedRules([DEVICE_STATUS]))
     assert rows_of(copy.read()) == rows_of(table.read(start=NOON)) != []
 
 
@@ -162,8 +165,9 @@ def test_forwarding_stamps_once_and_writes_a_folder_per_table(spark, store):
 def test_spool_splits_the_same_wherever_it_was_cut(spark, small_slices, longest_chunk):
     random = Random(longest_chunk)
     texts = ["".join(random.choices(["\\", "\n", "a", "\\" * 30], [4, 4, 2, 0.1], k=size)) for size in (3000, 40, 1)]
-    chunks = [(conn_id, chunk) for conn_id, text in enumerate(texts) for chunk in re.findall(f"(?s).{{,{longest_chunk}}}", text)]
-    rows = frame(spark, "chunk_id bigint, conn_id bigint, content string", [(n, *chunk) for n, chunk in enumerate(chunks)])
+    cut = re.compile(f"(?s).{{,{longest_chunk}}}").findall
+    chunks = enumerate((conn_id, chunk) for conn_id, text in enumerate(texts) for chunk in cut(text))
+    rows = frame(spark, "chunk_id bigint, conn_id bigint, content string", [(n, *chunk) for n, chunk in chunks])
     assert rows_of(split_spool(rows)) == [
         (conn_id, line_no, *piece)
         for conn_id, text in enumerate(texts)

@@ -50,26 +50,28 @@ def test_neighbours_and_running_measures(spark, slicing, eager):
     rows = samples(500)
     series = Series.of(frame(spark, COLUMNS, rows), ["key"], ["time", "id"], eager=eager)
     series = series.with_neighbours(F.col("value"), previous="previous", following="next")
-    series = series.with_running(before={"total": Total("value"), "high": Greatest("value")}, after={"low": Least("value")})
+    series = series.with_running({"total": Total("value"), "high": Greatest("value")}, after={"low": Least("value")})
     for row in dicts_of(series.to_frame()):
         group = sorted((time, number, value) for number, key, time, value in rows if key == row["key"])
         place = [number for _, number, _ in group].index(row["id"])
-        before, after = [None, *(entry[2] for entry in group[:place])], [*(entry[2] for entry in group[place + 1 :]), None]
+        values = [value for *_, value in group]
+        before, after = [None, *values[:place]], [*values[place + 1 :], None]
         assert (row["previous"], row["next"]) == (before[-1], after[0])
         before, after = ([value for value in side if value is not None] for side in (before, after))
-        assert (row["total"], row["high"], row["low"]) == (sum(before), max(before, default=None), min(after, default=None))
+        assert (row["total"], row["high"]) == (sum(before), max(before, default=None))
+        assert row["low"] == min(after, default=None)
 
 
 @pytest.mark.parametrize("include_end", [False, True])
 def test_trailing_moments_stay_exact_far_from_zero(spark, slicing, include_end):
     rows, probes, width = samples(600, level=1e9), samples(60, seed=1), timedelta(minutes=30)
-    summaries = summarise_trailing(
-        frame(spark, COLUMNS, probes), AXIS, frame(spark, COLUMNS, rows * 2), AXIS, width, {"m": Moments("value")}, include_end
-    )
+    asking, twice = frame(spark, COLUMNS, probes), frame(spark, COLUMNS, rows * 2)
+    summaries = summarise_trailing(asking, AXIS, twice, AXIS, width, {"m": Moments("value")}, include_end)
+    open_end = width if include_end else timedelta()
     assert len(results := dicts_of(summaries)) == len(probes)
     for probe in results:
-        ages = ((probe["time"] - time, value) for _, key, time, value in rows if key == probe["key"] and value is not None)
-        values = [value for age, value in ages if timedelta() <= age <= width and age != (width if include_end else timedelta())]
+        ages = ((probe["time"] - time, value) for _, key, time, value in rows if key == probe["key"])
+        values = [value for age, value in ages if timedelta() <= age <= width and age != open_end and value is not None]
         assert probe["m"]["n"] == len(values)
         if values:
             assert probe["m"]["mean"] == pytest.approx(statistics.fmean(values), abs=1e-5)

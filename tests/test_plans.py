@@ -6,10 +6,10 @@ import pytest
 
 from tests.helpers import plan_of
 from tickloom import encode_records, parse_lines, to_stored_form
+from tickloom.functions.times import EPOCH
 from tickloom.jobs import JOBS
 from tickloom.jobs.delivery import Delivery, split_at
 from tickloom.jobs.models import READING
-from tickloom.functions.times import EPOCH
 from tickloom.session import spread
 
 ORDERED_JOBS = [
@@ -31,7 +31,8 @@ def delivery(spark, tiny_dir):
 
 def test_conversions_need_no_shuffle_and_no_python(delivery):
     readings = delivery.read("sensor_readings")
-    conversions = [to_stored_form(readings, READING), *encode_records(readings, READING), parse_lines(delivery.read("feed_lines"))]
+    parsed = parse_lines(delivery.read("feed_lines"))
+    conversions = [to_stored_form(readings, READING), *encode_records(readings, READING), parsed]
     for converted in conversions:
         assert not re.search("Exchange|Python|Arrow", plan_of(converted))
 

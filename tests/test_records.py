@@ -127,12 +127,13 @@ def test_sql_columns_map_into_records_by_position(store, user):
 def test_designated_time_may_be_a_count_of_microseconds(spark):
     model = Model("Any", (column("ts", "timestamp", designated=True),))
     records = frame(spark, "ts bigint, received timestamp", [(1_500_000, BIRTHDAY), (0, BIRTHDAY)])
-    assert rows_of(to_stored_form(records, model, "received")) == [(datetime(1970, 1, 1, 0, 0, 1, 500000),), (BIRTHDAY,)]
+    stored = rows_of(to_stored_form(records, model, "received"))
+    assert stored == [(datetime(1970, 1, 1, 0, 0, 1, 500000),), (BIRTHDAY,)]
 
 
 @pytest.mark.parametrize(
     "given, message",
-    [("port bigint", "net.port: a int column does not take bigint"), ("port string", "net.port"), ("other int", "no such")],
+    [("port bigint", "net.port: .* does not take bigint"), ("port string", "net.port"), ("other int", "no such")],
 )
 def test_wrong_input_is_refused_before_anything_is_made(spark, store, user, given, message):
     bad = (frame(spark, f"net struct<{given}>", []), Model("Peer", embedded("net", "net_", [column("port", "int")])))

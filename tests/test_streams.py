@@ -79,7 +79,8 @@ def test_open_feed_commits_within_its_lag_in_capped_files(spark, store, tmp_path
     query = stream_records(store, "users", feed, model, arrival="received_at", follow=True)
     try:
         add_file(tmp_path / "outbox", tiny_dir, "user_records", records)
-        (tmp_path / "outbox/user_records.parquet/part-000.parquet").rename(tmp_path / "user_records.parquet/new.parquet")
+        [file] = (tmp_path / "outbox").glob("*/*")
+        file.rename(tmp_path / "user_records.parquet/new.parquet")
         deadline = time.monotonic() + 60
         while store.table("users").read().count() < len(records):
             assert time.monotonic() < deadline and query.isActive

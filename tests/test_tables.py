@@ -42,7 +42,7 @@ def points(spark, hours, n=1):
 
 def data_files(table, rows=None):
     files = (table.scan() if rows is None else rows).select("_metadata.file_path").distinct()
-    return {local_path(path) for path, in rows_of(files)}
+    return {local_path(row[0]) for row in rows_of(files)}
 
 
 @pytest.fixture
@@ -159,6 +159,15 @@ def test_stopped_merge_counts_nothing_twice(spark, store, table, step, in_new_se
     assert untouched < data_files(table)
 
 
+def test_merge_by_another_key_rewrites_only_the_partitions_that_hold_it(spark, store):
+    table = store.create_table(POINT)
+    upsert_rows(table, points(spark, [0, 25, 50]), ["key"], ["ts"])
+    untouched = data_files(table, table.scan().where("key != 'k1'"))
+    upsert_rows(table, points(spark, [1, 73]), ["key"], ["ts"])
+    assert rows_of(table.read()) == rows_of(points(spark, [0, 73, 50]))
+    assert untouched < data_files(table)
+
+
 @pytest.mark.parametrize("step", [(Table, "rewrite"), (Table, "_update_catalog")])
 def test_stopped_compaction_keeps_every_row_once(spark, store, table, step):
     table.append(points(spark, range(1, 96, 8)))

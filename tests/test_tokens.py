@@ -113,7 +113,8 @@ def test_json_decodes_into_nested_shapes(spark):
     assert (value["n"], value["items"]) == (1, [{"ok": True, "x": 2.0}, None])
     assert dict(value["by_name"]) == {"a": b"ho", "b": None}
     bad = ['{"n":"1"}', '{"n":2147483648}', '{"items":[{"ok":1}]}', '{"items":{}}', '{"by_name":{"a":"?"}}', "[]"]
-    assert apply(spark, lambda t: has_shape(t, shape), "string", [good, "null", *bad]) == [True] * 2 + [False] * len(bad)
+    fits = apply(spark, lambda t: has_shape(t, shape), "string", [good, "null", *bad])
+    assert fits == [True] * 2 + [False] * len(bad)
 
 
 @pytest.mark.parametrize("column_type", TEXT_FORMS)

@@ -49,6 +49,11 @@ def ends_by(label: str, moment: datetime) -> bool:
     return label != ALL_TIME and label < hour_label(moment)[: len(label)]
 
 
+def starts_before(label: str, moment: datetime) -> bool:
+    """Whether any of the period lies before `moment`."""
+    return label == ALL_TIME or label <= hour_label(moment - timedelta(microseconds=1))
+
+
 def overlaps_range(label: Column, start: datetime | None, end: datetime | None) -> Column:
     """Whether a period overlaps [start, end), in comparisons simple enough for a metastore to evaluate."""
     condition = F.lit(True)

@@ -58,9 +58,15 @@ def from_nanos(nanos: Column) -> Column:
     return F.timestamp_micros(floor_div(nanos, 1000))
 
 
+def in_range(time: Column, start: datetime | None, end: datetime | None) -> Column:
+    """Whether `time` lies in [start, end). Either end may be open."""
+    from_start = F.lit(True) if start is None else time >= time_literal(start)
+    return from_start if end is None else from_start & (time < time_literal(end))
+
+
 def fits_nanos(time: Column) -> Column:
     """Whether `time` lies in 1678 to 2261, the whole years that 64 bits of nanoseconds cover."""
-    return (time >= time_literal(datetime(1678, 1, 1))) & (time < time_literal(datetime(2262, 1, 1)))
+    return in_range(time, datetime(1678, 1, 1), datetime(2262, 1, 1))
 
 
 def nanos_text(time: Column) -> Column:

@@ -26,6 +26,7 @@ JOBS = {
         lines.spool_split_records,
         lines.lines_ingest_declared,
         lines.lines_ingest_inferred,
+        lines.lines_ingest_advised,
         lines.raw_write_symbol_lookup,
         lines.lines_widen_table,
         lines.lines_infer_schema,
@@ -45,6 +46,7 @@ JOBS = {
         upkeep.users_current_merge,
         upkeep.late_rows_backfill,
         upkeep.expire_old_partitions,
+        upkeep.archive_restore,
         upkeep.compact_daily_appends,
         series.newest_readings,
         series.latest_per_device,

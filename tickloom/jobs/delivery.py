@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.jobs.models import ARRIVAL_ORDER, STREAM_SCHEMAS
 from tickloom.model import Model
 from tickloom.plans.append import append_records
-from tickloom.plans.ingest import FeedRules, ingest_lines
+from tickloom.plans.ingest import FeedRules, Ingested, ingest_lines
 from tickloom.session import configure, local_frame, parallelism, spread
 from tickloom.sources.store import Store
 from tickloom.sources.table import Table
@@ -64,10 +64,10 @@ class Delivery:
         """Append typed records of this delivery. Those without a time get that of their receipt."""
         return append_records(self.store, records, model, arrival="received_at", load=self.load(part))
 
-    def ingest(self, lines: DataFrame, rules: FeedRules, part: str = "all") -> list[Table]:
+    def ingest(self, lines: DataFrame, rules: FeedRules, part: str = "all") -> Ingested:
         """Load lines of this delivery's raw feed, in the order of their receipt."""
         options = {"arrival": "received_at", "arrival_order": ARRIVAL_ORDER, "load": self.load(f"feed-{part}")}
-        return ingest_lines(self.store, spread(lines), rules, **options).tables
+        return ingest_lines(self.store, spread(lines), rules, **options)
 
 
 def received_before(moment: datetime) -> Column:

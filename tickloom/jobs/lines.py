@@ -12,8 +12,9 @@ from tickloom.jobs.delivery import Delivery, split_at, union_all
 from tickloom.jobs.models import ARRIVAL_ORDER, DOCUMENT, FEED_MODELS, HTTP_REQUEST, READING, USER
 from tickloom.jobs.records import with_frame_as_hex
 from tickloom.model import STORAGE_TYPES, Field
+from tickloom.operators.advice import advise_layout, advised_models
 from tickloom.operators.inference import infer_schema
-from tickloom.operators.parsing import parse_lines
+from tickloom.operators.parsing import parse_lines, well_formed
 from tickloom.operators.records import select_model_columns
 from tickloom.operators.spool import split_spool
 from tickloom.plans.export import export_records, forward_by_table
@@ -81,14 +82,14 @@ def spool_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_ingest_declared(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Load the feed's lines for `readings` under its model, quarantine bad lines, and return the table."""
     delivery = Delivery(spark, data_dir, store)
-    [table] = delivery.ingest(delivery.read("feed_lines"), FeedRules([READING]), READING.table)
+    [table] = delivery.ingest(delivery.read("feed_lines"), FeedRules([READING]), READING.table).tables
     return with_frame_as_hex(select_model_columns(table.read(), READING))
 
 
 def lines_ingest_inferred(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Create and load a table for every undeclared table name in the feed, and list each stored value."""
     delivery = Delivery(spark, data_dir, store)
-    tables = delivery.ingest(delivery.read("feed_lines"), UNDECLARED_TABLES, "undeclared")
+    tables = delivery.ingest(delivery.read("feed_lines"), UNDECLARED_TABLES, "undeclared").tables
     columns = (
         "table_name string, event_time timestamp, column_name string, column_type string,"
         " text_value string, long_value bigint, double_value double"
@@ -119,7 +120,7 @@ def raw_write_symbol_lookup(
 ) -> DataFrame:
     """Load the lines for `queue_stats`, a table that nobody created, and look up the depths of one queue."""
     delivery = Delivery(spark, data_dir, store)
-    tables = delivery.ingest(delivery.read("feed_lines"), FeedRules(infer=["queue_stats"]), "queue_stats")
+    tables = delivery.ingest(delivery.read("feed_lines"), FeedRules(infer=["queue_stats"]), "queue_stats").tables
     depths = (
         symbol_lookup(table, queue=queue).select("timestamp", _inferred_column(table, "depth", "long"))
         for table in tables
@@ -140,6 +141,23 @@ def lines_widen_table(
     return table.read().select("row_id", "ts", "host", "route", "status", "latency_ms", *added)
 
 
+def lines_ingest_advised(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Load the feed under the narrowest models that its lines suggest, and count each table's stored and bad lines.
+
+    Unlike with inference, one odd first line cannot fix a wrong type, and all fifteen column types are used.
+    """
+    delivery = Delivery(spark, data_dir, store)
+    models = advised_models(advise_layout(well_formed(delivery.read_spread("feed_lines")), "received_at"))
+    tables, rejected = delivery.ingest(delivery.read("feed_lines"), FeedRules(models), "advised")
+    stored = (table.read().select(F.lit(table.name).alias("table_name")) for table in tables)
+    return (
+        union_all(spark, stored, "table_name string")
+        .unionByName(rejected.where("reason = 'misfit'").select("table_name", "reason"), allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(F.count_if(F.isnull("reason")).alias("n_rows"), F.count("reason").alias("n_rejected"))
+    )
+
+
 def lines_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive every table's columns and types from the raw feed alone, and count the values that disagree."""
     lines = Delivery(spark, data_dir).read_spread("feed_lines")

@@ -49,7 +49,7 @@ def feed_health(spark: SparkSession, data_dir: str, commit_lag: timedelta = time
 def request_rollup(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Load the feed's web requests, and report their errors, hosts and tail latency per route, per day and in all."""
     delivery = Delivery(spark, data_dir, store)
-    [table] = delivery.ingest(delivery.read("feed_lines"), FeedRules([HTTP_REQUEST]), HTTP_REQUEST.table)
+    [table] = delivery.ingest(delivery.read("feed_lines"), FeedRules([HTTP_REQUEST]), HTTP_REQUEST.table).tables
     levels = F.expr("stack(3, 'route', to_date(ts), route, 'day', to_date(ts), NULL, 'total', NULL, NULL)")
     requests = (
         table.read()

@@ -38,6 +38,7 @@ CURRENT_STATUS = Model(
         column("n_reports", "long"),
     ),
     table="current_statuses",
+    partition_by="DAY",
 )
 SITE_HOUR = Model(
     "SiteHour",

@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import event_time
+from tickloom.functions.times import epoch_micros, event_time
 from tickloom.jobs.delivery import Delivery, split_at, time_span
 from tickloom.jobs.models import DEVICE_STATUS, READING, USER
 from tickloom.model import Model, column
 from tickloom.operators.records import to_stored_form
+from tickloom.plans.append import append_rows
 from tickloom.plans.merge import upsert_rows
 from tickloom.plans.retention import compact, expire_partitions, read_archive
 from tickloom.session import run_concurrently
@@ -100,6 +101,22 @@ def expire_old_partitions(
     )
 
 
+def archive_restore(
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    expire_before: datetime = datetime(2024, 1, 1),
+    start: datetime = datetime(2023, 12, 27, 12),
+    end: datetime = datetime(2023, 12, 30),
+) -> DataFrame:
+    """Bring the expired status reports of [start, end) back from their line files into a table of their own."""
+    delivery = Delivery(spark, data_dir, store)
+    table = delivery.append(delivery.read("status_reports"), DEVICE_STATUS)
+    expire_partitions(delivery.store, table, expire_before)
+    rows, load = read_archive(delivery.store, table, start, end), f"from{epoch_micros(start)}to{epoch_micros(end)}"
+    return append_rows(delivery.store, rows, table.model.into("restored_statuses"), delivery.load(load)).read()
+
+
 def compact_daily_appends(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Append the user records day by day, then rewrite the many small partitions as time-ordered months."""
     delivery = Delivery(spark, data_dir, store)

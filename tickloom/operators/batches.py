@@ -119,7 +119,7 @@ def _present_texts() -> Column:
 def _line() -> Column:
     def token(text: Column, kind: str) -> Column:
         value = to_stored(from_text(text, kind), type_from_text(kind), kind)
-        return let(value, lambda stored: to_token(stored, kind)) if kind in ("float", "double") else to_token(value, kind)
+        return let(value, lambda stored: to_token(stored, kind))
 
     def section(kinds: list[str]) -> Column:
         def pair(declared: Column, text: Column) -> Column:

@@ -55,7 +55,9 @@ class Series:
                 whose plan would otherwise double with every step.
         """
         cuts = _find_cuts(rows if guide is None else guide, keys, order)
-        return cls(rows if cuts is None else _assign_slices(rows, cuts, keys, order), keys, order, cuts is not None, eager)
+        if cuts is None:
+            return cls(rows, keys, order, is_sliced=False, eager=eager)
+        return cls(_assign_slices(rows, cuts, keys, order), keys, order, is_sliced=True, eager=eager)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE, _IS_CUT)
@@ -157,7 +159,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each row's slice, as the count of its key's cuts at or before it, by binary search."""
-    most_cuts = max(size for size, in cuts.select(F.size("#cuts")).collect())
+    most_cuts = max(row[0] for row in cuts.select(F.size("#cuts")).collect())
     sliced = _join_small(rows, cuts, keys).withColumns({_IS_CUT: F.col("#cuts").isNotNull(), _SLICE: F.lit(0)})
     for power in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + 2**power

@@ -98,7 +98,8 @@ def nest_records(rows: DataFrame, model: Model, fill_zeros: bool = False) -> Dat
     if len(rows.columns) != len(model.fields):
         raise ModelError(f"{model.name} has {len(model.fields)} columns, but the rows have {len(rows.columns)}")
     flat = rows.toDF(*model.columns)
-    decoded = flat.withColumns({field.name: _decoded(field, flat.schema[field.name].dataType) for field in model.fields})
+    given = zip(model.fields, flat.schema)
+    decoded = flat.withColumns({field.name: _decoded(field, column.dataType) for field, column in given})
     leaves = []
     for field in model.fields:
         value = F.col(field.name)
@@ -141,7 +142,7 @@ def _without_zero(name: str, input_type: DataType) -> Column:
 @cached_expression
 def _stored(field: Field, input_type: DataType) -> Column:
     if not accepts(field.type, input_type):
-        raise ModelError(f"{field.source}: a {field.type} column does not take {input_type.simpleString()}")
+        raise ModelError(f"{field.source}: the type {field.type} does not take {input_type.simpleString()}")
     return to_stored(F.col(field.name), input_type, field.type)
 
 

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import finite
+from tickloom.session import persisted
 
 # Each feature's effect is a broken line that bends at these quantiles and is flat beyond the outer two.
 _KNOT_QUANTILES = [0.005, 0.15, 0.3, 0.7, 0.995]
 _RIDGE = 0.003
-_MAX_ITERATIONS = 30
+# The ramps are on one scale, so the fit has settled by then.
+_MAX_ITERATIONS = 12
 
 
 @dataclass(frozen=True)
@@ -34,16 +36,16 @@ class RiskModel:
 
 def train_risk_model(rows: DataFrame, features: Sequence[str], label: str) -> RiskModel:
     """Learn the boolean `label` from the rows that have one. Null and non-finite features count as missing."""
-    labelled = rows.where(F.col(label).isNotNull())
-    quantiles = (F.percentile_approx(_number(name), _KNOT_QUANTILES, 1000) for name in features)
-    n_rows, n_events, *found = labelled.agg(F.count("*"), F.count_if(label), *quantiles).first()
-    knots = {name: sorted(set(values)) for name, values in zip(features, found) if values}
-    if n_events in (0, n_rows) or not knots:
-        return RiskModel({}, [], math.log((n_events + 0.5) / (n_rows - n_events + 0.5)))
-    examples = labelled.select(
-        array_to_vector(F.array(*_basis(knots))).alias("features"), F.col(label).cast("double").alias("label")
-    )
-    fitted = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(examples)
+    quantiles = [F.percentile_approx(_number(name), _KNOT_QUANTILES, 1000) for name in features]
+    with persisted(rows.where(F.col(label).isNotNull()).select(label, *features)) as labelled:
+        n_rows, n_events, *found = labelled.agg(F.count("*"), F.count_if(label), *quantiles).first()
+        knots = {name: sorted(set(values)) for name, values in zip(features, found) if values}
+        if n_events in (0, n_rows) or not knots:
+            return RiskModel({}, [], math.log((n_events + 0.5) / (n_rows - n_events + 0.5)))
+        examples = labelled.select(
+            array_to_vector(F.array(*_basis(knots))).alias("features"), F.col(label).cast("double").alias("label")
+        )
+        fitted = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS).fit(examples)
     return RiskModel(knots, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import micros, time_bucket
@@ -54,20 +54,24 @@ def summarise_trailing(
     1992). Each row is therefore entered in its own block and in the next, and a probe combines a running measure
     from either direction. The cost does not depend on how many rows a window holds.
     """
+    # At one instant, a probe stands after the rows (rank 0) if its window includes its end, and else before them.
     probe_rank = 1 if include_end else -1
+    values = [measure.value.alias(f"value_{name}") for name, measure in measures.items()]
 
-    def place(of: Axis, rank: int) -> list:
-        offset = F.pmod(F.unix_micros(of.time), F.lit(micros(width)))
-        return [F.col(of.key).alias("key"), offset.alias("offset"), F.lit(rank).alias("rank"), F.col(of.tie).alias("tie")]
+    def place(of: Axis, rank: int) -> list[Column]:
+        return [
+            F.col(of.key).alias("key"),
+            F.pmod(F.unix_micros(of.time), F.lit(micros(width))).alias("offset"),
+            F.lit(rank).alias("rank"),
+            F.col(of.tie).alias("tie"),
+        ]
 
     def marks(probe_rows: DataFrame, data_rows: DataFrame) -> DataFrame:
-        block = time_bucket(axis.time, width)
-        values = (measure.value.alias(f"value_{name}") for name, measure in measures.items())
-        entered = data_rows.select(*place(axis, 0), F.posexplode(F.array(block, block + 1)).alias("age", "block"), *values)
-        asking = probe_rows.select(
-            *place(probe_axis, probe_rank), time_bucket(probe_axis.time, width).alias("block"), F.struct("*").alias("probe")
-        )
-        return entered.unionByName(asking, allowMissingColumns=True)
+        block, probe_block = time_bucket(axis.time, width), time_bucket(probe_axis.time, width)
+        both_blocks = F.posexplode(F.array(block, block + 1)).alias("age", "block")
+        asking = [*place(probe_axis, probe_rank), probe_block.alias("block"), F.struct("*").alias("probe")]
+        entered = data_rows.select(*place(axis, 0), both_blocks, *values)
+        return entered.unionByName(probe_rows.select(*asking), allowMissingColumns=True)
 
     def of_age(age: int) -> dict[str, Measure]:
         is_of_age = F.col("age") == age
@@ -88,7 +92,8 @@ def near_probes(rows: DataFrame, axis: Axis, probes: DataFrame, probe_axis: Axis
     """Drop rows that lie in no block of a probe's trailing window. This pays when probes are few."""
     block = time_bucket(probe_axis.time, width)
     wanted = probes.select(F.col(probe_axis.key).alias("#key"), F.explode(F.array(block - 1, block)).alias("#block"))
-    return rows.join(wanted, [F.col(axis.key) == F.col("#key"), time_bucket(axis.time, width) == F.col("#block")], "semi")
+    is_wanted = (F.col(axis.key) == F.col("#key")) & (time_bucket(axis.time, width) == F.col("#block"))
+    return rows.join(wanted, is_wanted, "semi")
 
 
 def outliers(rows: DataFrame, axis: Axis, value: str, width: timedelta, min_history: int, limit: float) -> DataFrame:

@@ -101,8 +101,10 @@ def ingest_lines(
         arrival_order: The columns that say which line came first, and so sets the type of a new column.
     """
     declared, inferred = _known_columns(store, rules)
-    classified = _classify(lines, rules, declared).withColumn(ARRIVAL, arrival_time(arrival)).drop("symbols")
-    with staged_by(classified, "table_name") as (staged, found):
+    # Only a line that may yet be rejected needs its text staged beside its tokens.
+    text = F.expr("CASE WHEN table_name IS NULL OR misfit IS NOT NULL OR signature != '' THEN line END")
+    classified = _classify(lines, rules, declared).withColumns({ARRIVAL: arrival_time(arrival), "line": text})
+    with staged_by(classified.drop("symbols"), "table_name") as (staged, found):
         if any(map(rules.is_open, found)):
             inferred = _with_new_columns(staged, inferred, arrival_order)
         names = sorted({*found, *(model.table for model in rules.models)})

@@ -26,7 +26,7 @@ def query_records(
     store: Store, statement: str, model: Model, args: dict[str, Any] | list[Any] | None = None
 ) -> DataFrame:
     """Run SQL over the store's tables and map the result's columns, by position, into records of `model`."""
-    return nest_records(store.sql(statement, args), model)
+    return nest_records(store.sql(statement, args).drop(PERIOD, LOAD), model)
 
 
 def symbol_lookup(table: Table, /, **wanted: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.periods import overlapping, period_label
 from tickloom.operators.series import latest_by
 from tickloom.session import collect_bounded
-from tickloom.sources.table import Table
+from tickloom.sources.table import LOAD, PERIOD, Partition, Table
 
 MAX_PERIODS = 1_000_000
 
@@ -24,21 +24,29 @@ def merge_rows(
 ) -> None:
     """Merge `rows` into the table. `combine` reduces stored and new rows together to one row per key.
 
-    If the event time is one of the keys, only the periods that `rows` touch are read and rewritten. Their new
-    files replace the old in one step, and a named `load` is applied once, so `combine` may add up counts.
+    Only the partitions that may hold one of the new keys are rewritten. Their new files replace the old in one step,
+    and a named `load` is applied once, so `combine` may add up counts.
     """
-    replaced = table.committed_partitions()
+    partitions = table.committed_partitions()
     if load and table.has_load(load):
         return
-    if replaced and table.model.time_column in keys:
-        labels = rows.select(period_label(F.col(table.model.time_column), table.model.partition_by)).distinct()
-        incoming = {row[0] for row in collect_bounded(labels, MAX_PERIODS, "periods")}
-        touched = overlapping({partition.period for partition in replaced}, incoming)
-        replaced = [partition for partition in replaced if partition.period in touched]
+    replaced = _touched(table, partitions, rows, keys) if len(partitions) > 1 else partitions
     together = table.read_partitions(replaced).unionByName(rows, allowMissingColumns=True)
     table.append(combine(together), load, replaced)
 
 
+def _touched(table: Table, partitions: list[Partition], rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
+    """If the event time is a key, the new rows' periods tell; else the table's key columns are searched."""
+    if table.model.time_column in keys:
+        labels = rows.select(period_label(F.col(table.model.time_column), table.model.partition_by)).distinct()
+        incoming = {row[0] for row in collect_bounded(labels, MAX_PERIODS, "periods")}
+        periods = overlapping({partition.period for partition in partitions}, incoming)
+        return [partition for partition in partitions if partition.period in periods]
+    key = F.struct(*keys).alias("key")
+    holding = table.scan().select(key, PERIOD, LOAD).join(rows.select(key).distinct(), "key", "semi")
+    return [Partition(*row) for row in collect_bounded(holding.drop("key").distinct(), len(partitions), "partitions")]
+
+
 def upsert_rows(
     table: Table,
     rows: DataFrame,

@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.periods import ends_by, has_unit, overlapping
+from tickloom.functions.periods import ends_by, has_unit, overlapping, starts_before
+from tickloom.functions.times import in_range
 from tickloom.operators.encoding import encode_rows
 from tickloom.operators.parsing import typed_rows, well_formed
 from tickloom.plans.export import unwritable_rows
@@ -39,28 +40,33 @@ def expire_partitions(store: Store, table: Table, before: datetime) -> list[Part
     A partition is dropped only once its lines are written, and one that is already archived is not written again.
     """
     archive = store.archive(table.name)
-    expired = [partition for partition in table.committed_partitions() if ends_by(partition.period, before)]
-    if waiting := sorted(set(expired) - _archived(archive)):
+    expired = {partition for partition in table.committed_partitions() if ends_by(partition.period, before)}
+    if waiting := sorted(expired - _archived(archive).keys()):
         load = hashlib.sha256(repr(waiting).encode()).hexdigest()[:32]
         lines = encode_rows(table.scan(waiting), table.model)
         # The quarantine comes first: finished line files must mean that all of a partition's rows are safe.
         unwritable_rows(store, table.name).append(lines.rejected, load)
         archive.write(line_writer(lines.accepted, PERIOD, LOAD), load)
     table.drop_partitions(expired)
-    return expired
+    return sorted(expired)
 
 
-def read_archive(store: Store, table: Table) -> DataFrame:
-    """The archived rows of a table, parsed from their line files."""
-    lines = read_line_files(store.spark, store.archive(table.name).paths())
-    return typed_rows(well_formed(lines), table.model, arrival=F.lit(None))
+def read_archive(store: Store, table: Table, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """A table's archived rows with an event time in [start, end). Only the files of those periods are parsed."""
+    paths = [
+        path
+        for (period, _), path in _archived(store.archive(table.name)).items()
+        if not (start and ends_by(period, start)) and (not end or starts_before(period, end))
+    ]
+    rows = typed_rows(well_formed(read_line_files(store.spark, paths)), table.model, arrival=F.lit(None))
+    return rows.where(in_range(F.col(table.model.time_column), start, end))
 
 
-def _archived(archive: LoadFolder) -> set[Partition]:
-    finished = set(archive.finished().values())
-    folders = (path.rsplit("/", 2) for path in archive.folder.glob(f"*/*/{PERIOD}=*/{LOAD}=*"))
-    return {
-        Partition(period.partition("=")[2], load.partition("=")[2])
-        for attempt, period, load in folders
-        if attempt in finished
-    }
+def _archived(archive: LoadFolder) -> dict[Partition, str]:
+    """The folder of line files of every archived partition."""
+    finished, folders = set(archive.finished().values()), {}
+    for path in archive.folder.glob(f"*/*/{PERIOD}=*/{LOAD}=*"):
+        load, attempt, partition = path.split("/", 2)
+        if f"{load}/{attempt}" in finished:
+            folders[Partition.parse(partition)] = f"{archive.folder.path}/{path}"
+    return folders

@@ -22,11 +22,6 @@ REQUIRED_SETTINGS = {
     # Parquet keeps no usable statistics for the default INT96, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# Applied only where the session has no value of its own.
-PREFERRED_SETTINGS = {
-    # A small load writes a file for each of its periods, which is worth several tasks even if the rows are few.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-}
 MAX_CONCURRENT_JOBS = 16
 
 
@@ -34,8 +29,6 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on. Opening a `Store` does this too."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
@@ -43,8 +36,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a configured session. Without `master`, that of `spark-submit` applies."""
     defaults = {
         "spark.ui.enabled": "false",
-        # Recording the call site of every column expression triples the time to plan a wide model.
+        # Recording the call site of every column expression makes a wide model slow to plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A feed of many tables generates more classes per micro-batch than the default cache keeps.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("tickloom").config(map={**defaults, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())

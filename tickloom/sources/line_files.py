@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 _TASK_BYTES = 128 << 20
-_RANGES_PER_TASK = 4
-_MIN_RANGE_BYTES = 512 << 10
+_RANGES_PER_TASK = 16
+_MIN_RANGE_BYTES = 256 << 10
 _LOOKAHEAD_BYTES = 1 << 16
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Hadoop's URI schemes that Arrow knows by another name.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickloom.functions.periods import overlaps_range, period_label
-from tickloom.functions.times import time_literal
+from tickloom.functions.times import in_range
 from tickloom.model import Field, Model, ModelError
 from tickloom.sources.folders import Folder, unique_name
 from tickloom.sources.loads import LoadFolder
@@ -23,6 +23,7 @@ LOAD = "0_load"
 
 MODEL_NOTES = "model-*.json"
 _REPLACES_NOTE = "_replaces.json"
+_FOLDER_PROPERTY, _MODEL_PROPERTY = "tickloom.folder", "tickloom.model"
 
 
 class Partition(NamedTuple):
@@ -31,6 +32,11 @@ class Partition(NamedTuple):
     period: str
     load: str
 
+    @classmethod
+    def parse(cls, path: str) -> Partition:
+        """From Spark's spelling, `<column>=<period>/<column>=<load>`."""
+        return cls(*(part.partition("=")[2] for part in path.split("/")))
+
     @property
     def spec(self) -> str:
         return f"PARTITION (`{PERIOD}` = {sql_literal(self.period)}, `{LOAD}` = {sql_literal(self.load)})"
@@ -77,19 +83,15 @@ class Table:
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows with an event time in [start, end). Partitions outside of it are not even listed."""
-        rows = self.scan().where(overlaps_range(F.col(PERIOD), start, end))
-        if start is not None:
-            rows = rows.where(F.col(self.model.time_column) >= time_literal(start))
-        if end is not None:
-            rows = rows.where(F.col(self.model.time_column) < time_literal(end))
-        return rows.drop(PERIOD, LOAD)
+        is_wanted = overlaps_range(F.col(PERIOD), start, end) & in_range(F.col(self.model.time_column), start, end)
+        return self.scan().where(is_wanted).drop(PERIOD, LOAD)
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         return self.scan(partitions).drop(PERIOD, LOAD)
 
     def partitions(self) -> list[Partition]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        return sorted(Partition(*(part.partition("=")[2] for part in row.partition.split("/"))) for row in listed)
+        return sorted(Partition.parse(row.partition) for row in listed)
 
     def committed_partitions(self) -> list[Partition]:
         """`partitions` for a writer that will replace them, which first completes what a stopped writer left."""
@@ -139,13 +141,13 @@ class Table:
         if fields:
             self._save_model(self.model.extended(fields))
             self._alter(f"ADD COLUMNS ({_column_list(fields)})")
-            self._alter(f"SET TBLPROPERTIES ({self._properties()})")
+            self._alter(f"SET TBLPROPERTIES ({self._property_list()})")
 
     def set_partition_unit(self, unit: str) -> None:
         """Divide later writes by `unit`. Existing partitions stay readable as they are."""
         if unit != self.model.partition_by:
             self._save_model(replace(self.model, partition_by=unit))
-            self._alter(f"SET TBLPROPERTIES ({self._properties()})")
+            self._alter(f"SET TBLPROPERTIES ({self._property_list()})")
 
     def recover_partitions(self) -> None:
         """Make the catalog list exactly the partitions of finished loads that have not been dropped since."""
@@ -219,16 +221,20 @@ class Table:
         self._version += 1
         self.model = Model.from_dict(saved)
 
-    def _properties(self) -> str:
-        return f"'tickloom.model' = {sql_literal(json.dumps(self.model.to_dict()))}"
+    def _properties(self) -> dict[str, str]:
+        return {_FOLDER_PROPERTY: self.folder.path, _MODEL_PROPERTY: json.dumps(self.model.to_dict())}
+
+    def _property_list(self) -> str:
+        return ", ".join(f"{sql_literal(key)} = {sql_literal(value)}" for key, value in self._properties().items())
 
     def _is_registered(self) -> bool:
+        """Whether the catalog has the table with its current model. An outdated entry is dropped; its files stay."""
         if not self.spark.catalog.tableExists(self.identifier):
             return False
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
-        if "tickloom.model" not in properties:
+        listed = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
+        if listed.get(_FOLDER_PROPERTY) != self.folder.path:
             raise ModelError(f"the catalog already has an unrelated table {self.identifier}")
-        if properties["tickloom.model"] == json.dumps(self.model.to_dict()):
+        if self._properties().items() <= listed.items():
             return True
         self.spark.sql(f"DROP TABLE {self.identifier}")
         return False
@@ -238,7 +244,7 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.identifier}"
             f" ({_column_list(self.model.fields)}, `{PERIOD}` string, `{LOAD}` string)"
             f" USING parquet PARTITIONED BY (`{PERIOD}`, `{LOAD}`)"
-            f" LOCATION {sql_literal(self._loads.folder.path)} TBLPROPERTIES ({self._properties()})"
+            f" LOCATION {sql_literal(self._loads.folder.path)} TBLPROPERTIES ({self._property_list()})"
         )
         self.recover_partitions()
 

@@ -62,7 +62,7 @@ class CarriedState:
         version = f"{batch.number:010d}"
         if self._versions.find(version) is None:
             attempt = self._versions.begin(version)
-            self._versions.finish(attempt, rows.write.format("parquet"))
+            self._versions.finish(attempt, rows.hint("rebalance").write.format("parquet"))
             self._saved_here.append(attempt)
             if len(self._saved_here) > 2:
                 self._saved_here.pop(0).remove()
