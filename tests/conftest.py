@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tickloom import Store, build_session
-from tickloom.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tickloom.operators.ordered import BUSY_KEY_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -38,9 +38,9 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 @pytest.fixture
 def small_slices(spark: SparkSession) -> Iterator[None]:
     """Make ordered operators cut even the few rows of a test into slices, as they would a busy key."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "10")
+    spark.conf.set(BUSY_KEY_ROWS_SETTING, "10")
     yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    spark.conf.unset(BUSY_KEY_ROWS_SETTING)
 
 
 @pytest.fixture(scope="session")

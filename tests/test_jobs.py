@@ -8,7 +8,7 @@ from tests.comparing import assert_matches, dicts_of
 from tests.helpers import local_path, reopened
 from tickloom.jobs import JOBS
 from tickloom.jobs.sql import stated_jobs, statement
-from tickloom.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tickloom.operators.ordered import BUSY_KEY_ROWS_SETTING
 
 # Columns whose exact values are not part of a job's promise. They have tests of their own below.
 UNSTATED_COLUMNS = ("problem", "n_files")
@@ -28,7 +28,7 @@ def check(spark, name, data_dir):
 def checks(request, spark):
     """The selected cases, started a few at a time, as one small job leaves most cores idle."""
     slicing = spark.newSession()
-    slicing.conf.set(MIN_SLICE_ROWS_SETTING, "10")
+    slicing.conf.set(BUSY_KEY_ROWS_SETTING, "10")
     selected = [item.callspec.params["case"] for item in request.session.items if item.function is test_result]
     with ThreadPoolExecutor(4) as pool:
         yield {

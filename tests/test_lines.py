@@ -98,6 +98,13 @@ def test_existing_table_decides_the_types_of_raw_lines(store):
     assert rows_of(rejected.select("reason", "column_name")) == [("misfit", "at"), ("misfit", "level")]
 
 
+def test_quarantined_lines_load_under_a_corrected_model(spark, store, tmp_path):
+    narrow, wide = (FeedRules([Model("Gauge", (column("level", width),))]) for width in ("short", "int"))
+    ingest_lines(store, lines_frame(spark, "gauges level=1i", "gauges level=70000i"), narrow)
+    [table], rejected = ingest_lines(Store(spark, str(tmp_path / "other")), store.quarantine("lines").read(), wide)
+    assert rows_of(table.read().select("level")) == [(70000,)] and rejected.isEmpty()
+
+
 ANY_ROW = st.tuples(
     *(st.none() | values for values in [st.text(), st.text(' ,="\\\n\rx1'), st.text(' ,="\\\n\rx1'), st.binary()]),
     *(st.none() | values for values in [st.integers(-(2**63), 2**63 - 1), st.booleans(), st.datetimes()]),

@@ -1,10 +1,12 @@
 """Tables: their layout, and what a stop at any step of a write leaves behind."""
 
+import json
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
@@ -89,6 +91,25 @@ def test_files_of_an_unfinished_attempt_are_never_read(spark, store, table):
     assert table.read().count() == 13
 
 
+def test_task_that_dies_midway_doubles_nothing(spark, store):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost by the test")
+            yield batch
+
+    rows = spark.range(100_000, numPartitions=2).selectExpr("timestamp_seconds(id) AS ts", "id AS n")
+    table = store.create_table(POINT)
+    table.append(rows.mapInArrow(die_once, rows.schema))
+    assert rows_of(table.read().agg(F.count("n"), F.count_distinct("n"))) == [(100_000, 100_000)]
+
+
+def test_odd_text_in_a_model_reaches_the_catalog_unchanged(spark, store):
+    table = store.create_table(replace(POINT, name="it's \\ ${system:user.dir}"))
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table.identifier}").collect())
+    assert json.loads(properties["tickloom.model"])["name"] == table.model.name
+
+
 def test_repeating_a_load_completes_the_catalog(spark, table):
     with stopping_at(Table, "_update_catalog"):
         table.append(points(spark, [1]), "second")
@@ -135,7 +156,7 @@ def test_latest_rows_look_further_back_if_they_must(spark, table):
 
 def test_files_are_sorted_by_indexed_symbol_and_capped(spark, store):
     table = store.create_table(replace(POINT, max_uncommitted_rows=10))
-    table.append(points(spark, range(48)))
+    table.append(points(spark, range(48)), capped=True)
     for file in data_files(table):
         keys = pq.ParquetFile(file).read()["key"].to_pylist()
         assert keys == sorted(keys) and len(keys) <= 10
@@ -181,9 +202,17 @@ def test_stopped_compaction_keeps_every_row_once(spark, store, table, step):
     assert rows_of(table.read()) == before
     assert [partition.period for partition in table.partitions()] == ["2023-12", "2024-01"]
     assert len(table.dropped_folders()) == 8
+
+
+@pytest.mark.parametrize("indexed", [False, True])
+def test_compacted_files_are_in_time_order_within_the_index(spark, store, indexed):
+    table = store.create_table(replace(POINT, fields=(column("key", "symbol", indexed=indexed), *POINT.fields[1:])))
+    for first in range(2):
+        table.append(points(spark, range(first, 96, 2)))
+    compact(table, "MONTH")
     for file in data_files(table):
-        times = pq.ParquetFile(file).read()["ts"].to_pylist()
-        assert times == sorted(times)
+        order = [(indexed and row["key"], row["ts"]) for row in pq.ParquetFile(file).read().to_pylist()]
+        assert len(order) > 24 and order == sorted(order)
 
 
 def test_load_repeated_after_compaction_adds_nothing(spark, table):

@@ -77,7 +77,7 @@ def _export(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """rewrite a table's many small loads as time-ordered files"""
+    """rewrite a table's many small loads as few, ordered files"""
     compact(_store(args).table(args.table), args.partition_by)
 
 

@@ -158,7 +158,7 @@ class Model:
     Attributes:
         table: Defaults to `name` in snake case plus `s`.
         partition_by: One of `PARTITION_UNITS`.
-        max_uncommitted_rows: The most rows that one data file may hold.
+        max_uncommitted_rows: The most rows that a stream puts into one data file.
         commit_lag: The longest that a stream lets rows wait before it commits them, such as `240s`.
     """
 

@@ -8,7 +8,6 @@ without a large key gets the plain window.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,11 +17,13 @@ from pyspark.sql import functions as F
 from tickloom.operators.measures import Measure
 from tickloom.session import parallelism
 
-MIN_SLICE_ROWS_SETTING = "spark.tickloom.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+# A key with fewer rows than this is never cut.
+BUSY_KEY_ROWS_SETTING = "spark.tickloom.busyKeyRows"
+DEFAULT_BUSY_KEY_ROWS = 100_000
 # Bounds the sample, the cuts and the summaries, which is what makes it safe to collect and broadcast the latter two.
 MAX_SLICES = 50_000
-_SLICES_PER_TASK = 4
+# Slices are dealt to tasks by hash, which evens out only if each task gets several.
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
 
 _SLICE, _IS_CUT = "#slice", "#is_cut"
@@ -99,7 +100,8 @@ class Series:
         )
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([_SLICE] if self.is_sliced else [])).orderBy(*self.order)
+        # As a partition column, `_IS_CUT` lets the filter of a later step's summaries pass below this window.
+        return Window.partitionBy(*self.keys, *([_SLICE, _IS_CUT] if self.is_sliced else [])).orderBy(*self.order)
 
     def _other_slices(self, side: _Side) -> WindowSpec:
         return side.frame(Window.partitionBy(*self.keys), [_SLICE])
@@ -145,15 +147,20 @@ _AFTER = _Side(F.lead, F.min, F.desc)
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """The sorted `#cuts` of every key that has more rows than suit one slice, or None if there is no such key."""
     spark = rows.sparkSession
-    n_rows, n_slices = rows.count(), min(_SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(math.ceil(n_rows / n_slices), smallest)
-    if n_rows <= slice_rows:
+    n_rows, busy_rows = rows.count(), int(spark.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
+    if n_rows <= busy_rows:
         return None
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*keys, F.struct(*order).alias("#place")).sample(stride / slice_rows, seed=0)
-    picked = F.filter(F.sort_array(F.collect_list("#place")), lambda _, rank: rank % stride == stride - 1)
-    cuts = _collected(sample.groupBy(*keys).agg(F.array_distinct(picked).alias("#cuts")).where(F.size("#cuts") > 0))
+    n_samples = _SAMPLES_PER_SLICE * min(_SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
+    fraction = min(n_samples / n_rows, 1.0)
+    picked = F.filter(F.sort_array("#places"), lambda _, rank: (rank + 1) % _SAMPLES_PER_SLICE == 0)
+    cuts = _collected(
+        rows.select(*keys, F.struct(*order).alias("#place"))
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.collect_list("#place").alias("#places"))
+        .where(F.size("#places") >= max(busy_rows * fraction, 2 * _SAMPLES_PER_SLICE))
+        .select(*keys, F.array_distinct(picked).alias("#cuts"))
+    )
     return None if cuts.isEmpty() else cuts
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.measures import Greatest, Total
 from tickloom.operators.ordered import Series
 
 _PIECE = r"(?s)(?:[^\\\n]+|\\.?)++"
-_THROUGH_LAST_LINE_END = r"(?s)\A(?:(?:[^\\\n]+|\\.)*+\n)*+"
 
 
 def split_spool(chunks: DataFrame) -> DataFrame:
@@ -40,27 +39,51 @@ def split_spool(chunks: DataFrame) -> DataFrame:
 
 def _count_lines(chunks: DataFrame) -> DataFrame:
     """Add to each chunk `ended_length`, up to its last unescaped LF; the `n_lines` it ends; and `lines_before`."""
-    text, offset = F.col("content"), F.col("offset")
-    filled = chunks.select("conn_id", "chunk_id", "content").where(text != "")
-    series = Series.of(filled, ["conn_id"], ["chunk_id"], guide=chunks, eager=True)
+    length, plain_length, offset = F.col("length"), F.col("plain_length"), F.col("offset")
+    filled = chunks.select("conn_id", "chunk_id", "content").where("content != ''")
+    series = _measured(Series.of(filled, ["conn_id"], ["chunk_id"], guide=chunks, eager=True))
 
     # The first character is escaped if an odd run of backslashes, which may span chunks, comes before it.
-    plain_length = F.length(F.rtrim(text, F.lit("\\")))
-    series = series.with_running(before={"offset": Total(F.length(text))})
+    series = series.with_running(before={"offset": Total(length)})
     series = series.with_running(before={"run_start": Greatest(F.when(plain_length > 0, offset + plain_length))})
-    escapes = ((offset - F.coalesce("run_start", F.lit(0))) % 2).cast("int")
-    in_context = F.concat(F.repeat(F.lit("\\"), escapes), text)
+    is_escaped = (offset - F.coalesce("run_start", F.lit(0))) % 2 == 1
+    ends = F.coalesce(F.when(is_escaped, F.col("ends_if_escaped")), "ends")
 
-    ended = F.regexp_extract(in_context, _THROUGH_LAST_LINE_END, 0)
+    # An LF at the very start ends a line only if the chunk before left one open.
+    series = series.with_neighbours(ends["open_length"] > 0, previous="starts_mid_line")
+    ends_open_line = (F.col("starts_mid_line") & ends["at_start"]).eqNullSafe(True)
     series = series.with_columns(
+        {"ended_length": length - ends["open_length"], "n_lines": ends["count"] + ends_open_line.cast("int")}
+    )
+    return series.with_running(before={"lines_before": Total("n_lines")}).to_frame()
+
+
+def _measured(series: Series) -> Series:
+    """Reduce each chunk to the few numbers that the windows need, so that their summaries shuffle no text."""
+    text, backslash = F.col("content"), F.lit("\\")
+    # What came before matters only to an LF that nothing but backslashes precede.
+    is_in_doubt = F.ltrim(text, backslash).startswith("\n")
+    masked = {"masked": _masked(text), "masked_if_escaped": F.when(is_in_doubt, _masked(F.concat(backslash, text)))}
+    return series.with_columns(masked).with_columns(
         {
-            "ended_length": F.greatest(F.length(ended) - escapes, F.lit(0)),
-            "n_pieces": F.regexp_count(ended, F.lit(_PIECE)),
+            "length": F.length(text),
+            "plain_length": F.length(F.when(text.endswith("\\"), F.rtrim(text, backslash)).otherwise(text)),
+            "ends": _line_ends(F.col("masked")),
+            "ends_if_escaped": F.when(F.isnotnull("masked_if_escaped"), _line_ends(F.col("masked_if_escaped"))),
         }
     )
 
-    # An LF at the very start ends a line only if the chunk before left one open.
-    series = series.with_neighbours(F.col("ended_length") < F.length(text), previous="starts_mid_line")
-    ends_open_line = (F.col("starts_mid_line") & in_context.startswith("\n")).eqNullSafe(True)
-    series = series.with_columns({"n_lines": F.col("n_pieces") + ends_open_line.cast("int")})
-    return series.with_running(before={"lines_before": Total("n_lines")}).to_frame()
+
+def _masked(text: Column) -> Column:
+    """Text of the same length in which every LF is unescaped."""
+    return F.replace(F.replace(text, F.lit("\\\\"), F.lit("__")), F.lit("\\\n"), F.lit("__"))
+
+
+def _line_ends(masked: Column) -> Column:
+    """The `count` of pieces that an LF ends, whether one stands `at_start`, and the `open_length` after the last."""
+    n_pieces = F.size(F.array_remove(F.split(masked, "\n"), ""))
+    return F.struct(
+        (n_pieces - (~masked.endswith("\n")).cast("int")).alias("count"),
+        masked.startswith("\n").alias("at_start"),
+        F.length(F.substring_index(masked, "\n", -1)).alias("open_length"),
+    )

@@ -50,10 +50,10 @@ def prepare_table(store: Store, *models: Model, keep_clashes: bool = False) -> t
     return table, placements
 
 
-def append_rows(store: Store, rows: DataFrame, model: Model, load: str | None = None) -> Table:
-    """Append rows that are already in stored form, creating the table if it is missing."""
+def append_rows(store: Store, rows: DataFrame, model: Model, load: str | None = None, capped: bool = False) -> Table:
+    """Append rows that are already in stored form, creating the table if it is missing; see `Table.append`."""
     table, [places] = prepare_table(store, model)
-    table.append(rows.toDF(*(places.get(name, name) for name in rows.columns)), load)
+    table.append(rows.toDF(*(places.get(name, name) for name in rows.columns)), load, capped=capped)
     return table
 
 

@@ -29,6 +29,8 @@ from tickloom.sources.store import Store
 from tickloom.sources.table import Table
 
 LINE_QUARANTINE = "lines"
+# What a quarantined line gains. Lines that come back from the quarantine lose it again.
+_FINDINGS = ("reason", "table_name", "column_name")
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,7 @@ def ingest_lines(
     arrival: Column | str | None = None,
     arrival_order: Sequence[str] = ("line",),
     load: str | None = None,
+    capped: bool = False,
 ) -> Ingested:
     """Append the column `line` as typed rows to the tables that it names.
 
@@ -99,7 +102,9 @@ def ingest_lines(
     Args:
         arrival: The event time of lines that carry none. By default, now.
         arrival_order: The columns that say which line came first, and so sets the type of a new column.
+        capped: Keep files within their table's `max_uncommitted_rows`.
     """
+    lines = lines.drop(*_FINDINGS)
     declared, inferred = _known_columns(store, rules)
     # Only a line that may yet be rejected needs its text staged beside its tokens.
     text = F.expr("CASE WHEN table_name IS NULL OR misfit IS NOT NULL OR signature != '' THEN line END")
@@ -116,7 +121,7 @@ def ingest_lines(
             own = staged.where((F.col("table_name") == model.table) & F.col("misfit").isNull())
             if rules.is_open(model.table):
                 own = own.where(first_conflict({model.table: inferred.get(model.table, [])}).isNull())
-            append_rows(store, typed_rows(own, model, F.col(ARRIVAL)), model, load)
+            append_rows(store, typed_rows(own, model, F.col(ARRIVAL)), model, load, capped)
 
         quarantine = partial(_quarantine, store, staged, lines.columns, inferred, load)
         appends = (partial(append, model) for model in models if model.table in found)
@@ -132,6 +137,7 @@ def screen_lines(
     load: str | None = None,
 ) -> DataFrame:
     """Quarantine and return the lines that `ingest_lines` would reject, without touching any table."""
+    lines = lines.drop(*_FINDINGS)
     declared, inferred = _known_columns(store, rules)
     with persisted(_classify(lines, rules, declared).drop("names", "symbols", "tokens", "nanos")) as classified:
         inferred = _with_new_columns(classified, inferred, arrival_order)
@@ -180,7 +186,7 @@ def _table_model(table: str, rules: FeedRules, declared: TableFields, inferred:
 def _quarantine(
     store: Store, classified: DataFrame, given: list[str], inferred: TableFields, load: str | None
 ) -> DataFrame:
-    rejected = explain_rejections(classified, inferred).select(*given, "reason", "table_name", "column_name")
+    rejected = explain_rejections(classified, inferred).select(*given, *_FINDINGS)
     if "complete" in given:
         rejected = rejected.withColumn("reason", F.when(F.col("complete"), F.col("reason")).otherwise("unfinished"))
     return store.quarantine(LINE_QUARANTINE).append(rejected, load)

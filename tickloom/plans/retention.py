@@ -21,9 +21,10 @@ from tickloom.sources.table import LOAD, PERIOD, Partition, Table
 
 
 def compact(table: Table, unit: str | None = None) -> None:
-    """Rewrite the periods that several loads have written to as files in time order, optionally under a new unit.
+    """Rewrite the periods that several loads have written to as few files, optionally under a new unit.
 
-    The table keeps its name and rows throughout, and running this again finds nothing to do.
+    Rows are put in time order, within each value of the indexed symbols if there are any. The table keeps its name
+    and rows throughout, and running this again finds nothing to do.
     """
     unit = unit or table.model.partition_by
     table.set_partition_unit(unit)

@@ -31,6 +31,8 @@ BATCH_EXPORTS = "batches"
 MAX_ROUTES = 100_000
 # A batch with more records is exported by several tasks, into files that follow each other.
 MAX_UNSPLIT_RECORDS = 100_000
+# What a quarantined record gains. Records that come back from the quarantine lose it again.
+_FINDINGS = ("first_bad_id", "reason", "path")
 
 
 def create_declared_tables(store: Store, types: list[RecordType]) -> list[Table]:
@@ -44,6 +46,7 @@ def _screen(store: Store, records: DataFrame, types: list[RecordType], load: str
     Only the verdicts on rejected and oversized batches are joined back. They are written first, so Spark knows
     their true size: it broadcasts them while they are small, and else shuffles and splits the skewed batches.
     """
+    records = records.drop(*_FINDINGS)
     verdicts = batch_verdicts(check_records(bind_records(records, types)))
     notable = store.row_log("batch_verdicts").append(
         verdicts.withColumn("oversized", F.col("n_records") > MAX_UNSPLIT_RECORDS).where("oversized OR NOT accepted"),
@@ -52,11 +55,13 @@ def _screen(store: Store, records: DataFrame, types: list[RecordType], load: str
     with_verdict = records.join(notable, "batch_id", "left")
     return Checked(
         accepted=with_verdict.where("reason IS NULL").select(*records.columns, "oversized"),
-        rejected=with_verdict.where("reason IS NOT NULL").select(*records.columns, "first_bad_id", "reason", "path"),
+        rejected=with_verdict.where("reason IS NOT NULL").select(*records.columns, *_FINDINGS),
     )
 
 
-def route_batches(store: Store, records: DataFrame, types: list[RecordType], load: str | None = None) -> list[Table]:
+def route_batches(
+    store: Store, records: DataFrame, types: list[RecordType], load: str | None = None, capped: bool = False
+) -> list[Table]:
     """Append each record of an accepted batch to its target table, and quarantine the other batches whole.
 
     Types that meet in one table share its time column and their columns of equal name; a clashing type is stored
@@ -77,7 +82,7 @@ def route_batches(store: Store, records: DataFrame, types: list[RecordType], loa
 
         def append(table: Table) -> None:
             own = staged.where(F.col("target") == table.name)
-            table.append(stored_batch_rows(own, table.model, places[table]), load)
+            table.append(stored_batch_rows(own, table.model, places[table]), load, capped=capped)
 
         quarantine = partial(store.quarantine(BATCH_QUARANTINE).append, rejected, load)
         run_concurrently(store.spark, [quarantine, *(partial(append, table) for table in places)])
@@ -88,7 +93,7 @@ def export_batches(store: Store, records: DataFrame, types: list[RecordType], lo
     """Write the accepted batches as line files, each batch's lines together and in `record_id` order."""
 
     def with_lines(good: DataFrame) -> DataFrame:
-        return encode_batch_records(bind_records(good, types)).select(*records.columns, "line")
+        return encode_batch_records(bind_records(good, types)).select(*good.columns, "line").drop("oversized")
 
     accepted, rejected = _screen(store, records, types, load)
     part = F.when(F.col("oversized"), F.col("record_id"))

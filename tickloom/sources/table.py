@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection, Iterable
 from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickloom.functions.periods import overlaps_range, period_label
 from tickloom.functions.times import in_range
 from tickloom.model import Field, Model, ModelError
+from tickloom.session import parallelism
 from tickloom.sources.folders import Folder, unique_name
 from tickloom.sources.loads import LoadFolder
 
@@ -43,8 +45,8 @@ class Partition(NamedTuple):
 
 
 def sql_literal(text: str) -> str:
-    """Quote text for the places in DDL that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote text for the places in DDL that take no parameters, safe also from the substitution of `${...}`."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 class Table:
@@ -70,8 +72,9 @@ class Table:
         self.name = self.model.table
         self.identifier = f"`{database}`.`{self.name}`"
         self._is_recovered = False
-        if not self._is_registered():
-            self._register()
+        listed = self._catalog_properties()
+        if not notes or not self._properties().items() <= listed.items():
+            self._register(replacing=bool(listed))
 
     def scan(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of all partitions or of the given ones, with the partition columns."""
@@ -95,8 +98,7 @@ class Table:
 
     def committed_partitions(self) -> list[Partition]:
         """`partitions` for a writer that will replace them, which first completes what a stopped writer left."""
-        if not self._is_recovered:
-            self.recover_partitions()
+        self._recover_once()
         return self.partitions()
 
     def has_load(self, load: str) -> bool:
@@ -108,29 +110,33 @@ class Table:
         dropped = self._dropped(finished)
         return sorted(path for partition, path in self._written(finished).items() if partition in dropped)
 
-    def append(self, rows: DataFrame, load: str | None = None, replacing: Collection[Partition] = ()) -> None:
+    def append(
+        self, rows: DataFrame, load: str | None = None, replacing: Collection[Partition] = (), capped: bool = False
+    ) -> None:
         """Add rows in stored form; columns that they lack read as null.
 
-        Rebalancing gathers each period's rows and splits a busy period over many tasks; a table without periods
-        needs no shuffle. Files are sorted by the indexed symbols, so that a lookup skips row groups and pages by
-        their statistics and bloom filters.
+        Rebalancing gathers each period's rows and splits a busy period over many tasks. A table without periods
+        needs no shuffle.
 
         Args:
             load: Names the write. A load that is already in the table is not written again.
             replacing: Partitions that leave the table when the load is finished.
+            capped: Keep each file within the table's `max_uncommitted_rows`, as streams do.
         """
         labelled = self._labelled(rows)
-        gathered = labelled if self.model.partition_by == "NONE" else labelled.hint("rebalance", PERIOD)
-        order = [PERIOD, *self.model.indexed_columns, self.model.time_column]
-        self._commit(self._writer(gathered.sortWithinPartitions(*order)), load, replacing)
+        writer = self._writer(labelled if self.model.partition_by == "NONE" else labelled.hint("rebalance", PERIOD))
+        if capped and self.model.max_uncommitted_rows:
+            writer = writer.option("maxRecordsPerFile", self.model.max_uncommitted_rows)
+        self._commit(writer, load, replacing)
 
     def rewrite(self, partitions: Collection[Partition]) -> None:
-        """Replace `partitions` by files in time order, each with a stretch of time to itself."""
-        time = self.model.time_column
+        """Replace `partitions` by files that each have a range of indexed symbols, or else of time, to themselves."""
         # The place in the old file divides even rows that share one instant, and is the same in a retried task.
         rows = self.read_partitions(partitions).withColumn("#place", F.col("_metadata.row_index"))
-        arranged = self._labelled(rows.repartitionByRange(time, "#place").drop("#place"))
-        self._commit(self._writer(arranged.sortWithinPartitions(PERIOD, time)), None, partitions)
+        order = [self._period(), *self.model.indexed_columns, self.model.time_column, "#place"]
+        n_splits = rows.rdd.getNumPartitions()
+        ranged = rows.repartitionByRange(*([n_splits] if n_splits > parallelism(self.spark) else []), *order)
+        self._commit(self._writer(self._labelled(ranged.drop("#place"))), None, partitions)
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         if partitions:
@@ -158,6 +164,10 @@ class Table:
             self._update_catalog(missing, listed & dropped)
         self._is_recovered = True
 
+    def _recover_once(self) -> None:
+        if not self._is_recovered:
+            self.recover_partitions()
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
         """`rows` with all the table's columns and their period."""
         given = dict(rows.dtypes)
@@ -170,18 +180,21 @@ class Table:
             f"`{field.name}`" if field.name in given else f"CAST(NULL AS {field.storage_type}) AS `{field.name}`"
             for field in self.model.fields
         ]
-        period = period_label(F.col(self.model.time_column), self.model.partition_by)
-        return rows.selectExpr(*columns).withColumn(PERIOD, period)
+        return rows.selectExpr(*columns).withColumn(PERIOD, self._period())
+
+    def _period(self) -> Column:
+        return period_label(F.col(self.model.time_column), self.model.partition_by)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.model.indexed_columns}
-        if self.model.max_uncommitted_rows:
-            options["maxRecordsPerFile"] = self.model.max_uncommitted_rows
-        return rows.write.format("parquet").partitionBy(PERIOD).options(**options)
+    def _writer(self, labelled: DataFrame) -> DataFrameWriter:
+        """Sorting by the indexed symbols lets a lookup skip pages by their statistics; bloom filters skip files."""
+        indexed = self.model.indexed_columns
+        in_order = labelled.sortWithinPartitions(PERIOD, *indexed, self.model.time_column)
+        options = {f"parquet.bloom.filter.enabled#{name}": True for name in indexed}
+        return in_order.write.format("parquet").partitionBy(PERIOD).options(**options)
 
     def _commit(self, writer: DataFrameWriter | None, load: str | None, replacing: Collection[Partition]) -> None:
         if load and self.has_load(load):
-            self.recover_partitions()
+            self._recover_once()
             return
         load = load or unique_name()
         attempt = self._loads.begin(load)
@@ -227,19 +240,19 @@ class Table:
     def _property_list(self) -> str:
         return ", ".join(f"{sql_literal(key)} = {sql_literal(value)}" for key, value in self._properties().items())
 
-    def _is_registered(self) -> bool:
-        """Whether the catalog has the table with its current model. An outdated entry is dropped; its files stay."""
+    def _catalog_properties(self) -> dict[str, str]:
+        """The properties of the catalog's entry; none if there is no entry."""
         if not self.spark.catalog.tableExists(self.identifier):
-            return False
+            return {}
         listed = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
         if listed.get(_FOLDER_PROPERTY) != self.folder.path:
             raise ModelError(f"the catalog already has an unrelated table {self.identifier}")
-        if self._properties().items() <= listed.items():
-            return True
-        self.spark.sql(f"DROP TABLE {self.identifier}")
-        return False
+        return listed
 
-    def _register(self) -> None:
+    def _register(self, replacing: bool) -> None:
+        """Enter the table into the catalog. Replacing an outdated entry of an external table touches no file."""
+        if replacing:
+            self.spark.sql(f"DROP TABLE {self.identifier}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier}"
             f" ({_column_list(self.model.fields)}, `{PERIOD}` string, `{LOAD}` string)"

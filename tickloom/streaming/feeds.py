@@ -37,7 +37,7 @@ def stream_records(
     prepare_table(store, model)
 
     def append(batch: MicroBatch) -> None:
-        append_rows(store, batch.rows, model, batch.load)
+        append_rows(store, batch.rows, model, batch.load, capped=True)
 
     return start_stream(store, name, rows, append, follow, model.commit_interval)
 
@@ -93,7 +93,8 @@ def _stream_feed(
     interval = min((model.commit_interval for model in rules.models if model.commit_lag), default=None)
 
     def ingest(batch: MicroBatch) -> None:
-        ingest_lines(store, to_lines(batch.rows), rules, arrival=arrival, arrival_order=arrival_order, load=batch.load)
+        lines = to_lines(batch.rows)
+        ingest_lines(store, lines, rules, arrival=arrival, arrival_order=arrival_order, load=batch.load, capped=True)
 
     return start_stream(store, name, stream, ingest, follow, interval)
 
@@ -104,7 +105,7 @@ def stream_batches(
     """Route mixed batches as `route_batches` does. All records of a batch must arrive in one micro-batch."""
 
     def route(batch: MicroBatch) -> None:
-        route_batches(store, spread(batch.rows), types, batch.load)
+        route_batches(store, spread(batch.rows), types, batch.load, capped=True)
 
     return start_stream(store, name, records, route, follow)
 
