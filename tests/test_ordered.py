@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import dicts_of, rows_of
 from tests.helpers import frame
+from tickloom.operators import ordered
 from tickloom.operators.measures import Greatest, Least, Moments, Total
 from tickloom.operators.ordered import Series
 from tickloom.operators.series import Axis
@@ -45,6 +46,14 @@ def test_no_slice_holds_much_of_a_busy_key(spark, small_slices):
     assert max(size for *_, size in rows_of(series.rows.groupBy("key", "#slice").count())) < 6000 / 10
 
 
+def test_as_many_slices_as_a_large_cluster_needs(spark, small_slices, monkeypatch):
+    monkeypatch.setattr(ordered, "parallelism", lambda _: 100_000)
+    series = Series.of(spark.range(400_000).withColumn("key", F.lit("busy")), ["key"], ["id"])
+    counted = series.with_running(before={"n_before": Total(F.lit(1))}).rows
+    [(n_slices, n_wrong)] = rows_of(counted.agg(F.count_distinct("#slice"), F.count_if(F.expr("n_before != id"))))
+    assert 20_000 < n_slices <= ordered.MAX_SLICES and n_wrong == 0
+
+
 @pytest.mark.parametrize("eager", [False, True])
 def test_neighbours_and_running_measures(spark, slicing, eager):
     rows = samples(500)

@@ -54,8 +54,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def evaluated_once(columns: dict[str, Column]) -> Column:
     """Several named columns for a `select`, computed there and nowhere else.
 
-    Catalyst pushes a filter through a projection by copying the projected expressions into it, which would run
-    costly parsing again for every mention. A filter cannot pass a generator, even one that yields a single row.
+    Catalyst moves filters and join keys through a projection by copying the projected expressions into them, which
+    repeats costly work for every mention. They cannot pass a generator, even one that yields a single row.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 

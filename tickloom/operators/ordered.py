@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.expressions import evaluated_once
 from tickloom.operators.measures import Measure
 from tickloom.session import parallelism
 
@@ -159,20 +160,24 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         .groupBy(*keys)
         .agg(F.collect_list("#place").alias("#places"))
         .where(F.size("#places") >= max(busy_rows * fraction, 2 * _SAMPLES_PER_SLICE))
-        .select(*keys, F.array_distinct(picked).alias("#cuts"))
+        .select(*keys, picked.alias("#cuts"))
     )
     return None if cuts.isEmpty() else cuts
 
 
 def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row's slice, as the count of its key's cuts at or before it, by binary search."""
+    """Number each row's slice, as the count of its key's cuts at or before it.
+
+    The binary search is unrolled into projections. These stay in the join's generated code, which reads the list of
+    cuts in place; a higher-order function would have it copied for every row.
+    """
     most_cuts = max(row[0] for row in cuts.select(F.size("#cuts")).collect())
-    sliced = _join_small(rows, cuts, keys).withColumns({_IS_CUT: F.col("#cuts").isNotNull(), _SLICE: F.lit(0)})
+    passed = F.col("#passed")
+    searched = _join_small(rows, cuts, keys).withColumns({_IS_CUT: F.col("#cuts").isNotNull(), "#passed": F.lit(0)})
     for power in reversed(range(most_cuts.bit_length())):
-        further = F.col(_SLICE) + 2**power
-        is_past = F.get("#cuts", further - 1) <= F.struct(*order)
-        sliced = sliced.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
-    return sliced.drop("#cuts")
+        is_past = F.get("#cuts", passed + (2**power - 1)) <= F.struct(*order)
+        searched = searched.withColumn("#passed", passed + F.when(is_past, 2**power).otherwise(0))
+    return searched.select("*", evaluated_once({_SLICE: passed})).drop("#cuts", "#passed")
 
 
 def _collected(small: DataFrame) -> DataFrame:
