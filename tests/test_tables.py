@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -165,6 +166,16 @@ def test_files_are_sorted_by_indexed_symbol_and_capped(spark, store):
         symbol_lookup(table, n="1")
 
 
+def test_bloom_filters_exclude_missing_values_and_suit_the_size_of_their_file(spark, store):
+    table = store.create_table(POINT)
+    table.append(spark.range(-1, 50_000).selectExpr("concat('key-', id) AS key", "timestamp_millis(id) AS ts"))
+    one_row, many_rows = sorted(data_files(table))
+    assert one_row.stat().st_size < 10_000
+    for key, is_excluded in (("key-7", False), ("key-7x", True)):
+        probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{many_rows}', 'key', '{key}')"
+        assert duckdb.sql(probe).fetchall() == [(is_excluded,)]
+
+
 @pytest.mark.parametrize("in_new_session", [False, True])
 @pytest.mark.parametrize("step", [(Folder, "write_json"), (Table, "_update_catalog"), (Table, "_alter", 2)])
 def test_stopped_merge_counts_nothing_twice(spark, store, table, step, in_new_session):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,15 +89,19 @@ def lines_ingest_declared(spark: SparkSession, data_dir: str, store: Store | Non
 def lines_ingest_inferred(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Create and load a table for every undeclared table name in the feed, and list each stored value."""
     delivery = Delivery(spark, data_dir, store)
-    tables = delivery.ingest(delivery.read("feed_lines"), UNDECLARED_TABLES, "undeclared").tables
+    return stored_values(spark, delivery.ingest(delivery.read("feed_lines"), UNDECLARED_TABLES, "undeclared").tables)
+
+
+def stored_values(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
+    """One row per value other than null in tables of inferred columns. Booleans and times count as longs."""
     columns = (
         "table_name string, event_time timestamp, column_name string, column_type string,"
         " text_value string, long_value bigint, double_value double"
     )
-    return union_all(spark, map(_stored_values, tables), columns)
+    return union_all(spark, map(_unpivoted, tables), columns)
 
 
-def _stored_values(table: Table) -> DataFrame:
+def _unpivoted(table: Table) -> DataFrame:
     def cell(field: Field) -> str:
         value = f"`{field.name}`"
         text = value if field.storage_type == "string" else "NULL"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.expressions import finite
 from tickloom.functions.times import HOUR, event_time
 from tickloom.jobs.delivery import Delivery, time_span, union_all
-from tickloom.jobs.lines import UNDECLARED_TABLES
+from tickloom.jobs.lines import UNDECLARED_TABLES, stored_values
 from tickloom.jobs.models import ARRIVAL_ORDER, DEVICE_STATUS, FEED_MODELS, USER
 from tickloom.model import Model, column
 from tickloom.operators.parsing import line_value, parse_lines
@@ -24,7 +24,6 @@ from tickloom.operators.series import bucket_start
 from tickloom.plans.ingest import FeedRules
 from tickloom.sources.line_files import read_line_files
 from tickloom.sources.store import Store
-from tickloom.sources.table import Table
 from tickloom.streaming.feeds import stream_batches, stream_export, stream_lines, stream_records
 from tickloom.streaming.receiver import KEPT_LINE, SPOOL_LINE, spool_connections, stream_spool, stream_without_resends
 from tickloom.streaming.summaries import stream_rollup, stream_upserts
@@ -80,23 +79,8 @@ def stream_inferred_tables(
     delivery = Delivery(spark, data_dir, store)
     _stream_feed(delivery, "inferred_lines", UNDECLARED_TABLES, follow)
     tables = map(delivery.store.table, filter(UNDECLARED_TABLES.is_open, delivery.store.table_names()))
-    columns = (
-        "table_name string, column_name string, column_type string,"
-        " n_values bigint, first_ts timestamp, last_ts timestamp"
-    )
-    return union_all(spark, map(_column_summaries, tables), columns).where("n_values > 0")
-
-
-def _column_summaries(table: Table) -> DataFrame:
-    time = table.model.time_column
-    summaries = (
-        f"struct('{table.name}' AS table_name, '{field.name}' AS column_name, '{field.type}' AS column_type,"
-        f" count(`{field.name}`) AS n_values,"
-        f" min(`{time}`) FILTER (WHERE `{field.name}` IS NOT NULL) AS first_ts,"
-        f" max(`{time}`) FILTER (WHERE `{field.name}` IS NOT NULL) AS last_ts)"
-        for field in table.model.fields
-    )
-    return table.read().selectExpr(f"inline(array({', '.join(summaries)}))")
+    columns = stored_values(spark, tables).groupBy("table_name", "column_name", "column_type")
+    return columns.agg(F.count("*").alias("n_values"), *time_span("event_time"))
 
 
 def stream_users_commit_policy(

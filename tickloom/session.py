@@ -23,12 +23,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 MAX_CONCURRENT_JOBS = 16
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on. Opening a `Store` does this too."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    # Unless the session says otherwise, list many folders with a task per core and not with a task per folder.
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(parallelism(spark))))
     return spark
 
 

@@ -8,8 +8,10 @@ finds the records that start in its ranges. The text itself is never shuffled.
 from __future__ import annotations
 
 import math
+import posixpath
 import sys
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -78,10 +80,12 @@ def open_file_system(path: str) -> tuple[FileSystem, str]:
 
 
 def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    connect = cache(open_file_system)
     for batch in batches:
         for part in batch.to_pylist():
-            file_system, path = open_file_system(part["path"])
-            with file_system.open_input_file(path) as file:
+            parent, name = posixpath.split(part["path"])
+            file_system, folder = connect(parent)
+            with file_system.open_input_file(posixpath.join(folder, name)) as file:
                 start, stop = (_next_line_start(file, part[edge], part["length"]) for edge in ("start", "stop"))
                 if start < stop:
                     yield _split(part["path"], start, _read(file, start, stop))

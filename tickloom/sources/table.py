@@ -189,7 +189,11 @@ class Table:
         """Sorting by the indexed symbols lets a lookup skip pages by their statistics; bloom filters skip files."""
         indexed = self.model.indexed_columns
         in_order = labelled.sortWithinPartitions(PERIOD, *indexed, self.model.time_column)
-        options = {f"parquet.bloom.filter.enabled#{name}": True for name in indexed}
+        # A filter takes the smallest of ten sizes that holds its values, or even a one-row file would get a megabyte.
+        options = {"parquet.bloom.filter.adaptive.enabled": True}
+        for name in indexed:
+            options[f"parquet.bloom.filter.enabled#{name}"] = True
+            options[f"parquet.bloom.filter.candidates.number#{name}"] = 10
         return in_order.write.format("parquet").partitionBy(PERIOD).options(**options)
 
     def _commit(self, writer: DataFrameWriter | None, load: str | None, replacing: Collection[Partition]) -> None:
