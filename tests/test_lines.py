@@ -18,6 +18,7 @@ from tickloom import (
     Store,
     append_records,
     column,
+    encode_records,
     encode_rows,
     export_table,
     forward_by_table,
@@ -27,8 +28,9 @@ from tickloom import (
     symbol_lookup,
 )
 from tickloom.functions.times import time_literal
-from tickloom.jobs.models import DEVICE_STATUS
-from tickloom.operators.parsing import typed_rows, well_formed
+from tickloom.jobs.models import DEVICE_STATUS, READING
+from tickloom.operators.inference import classify_lines
+from tickloom.operators.parsing import parse_expecting, typed_rows, well_formed
 from tickloom.operators.spool import split_spool
 from tickloom.sources.line_files import lines_of_files, list_files
 
@@ -105,6 +107,30 @@ def test_quarantined_lines_load_under_a_corrected_model(spark, store, tmp_path):
     assert rows_of(table.read().select("level")) == [(70000,)] and rejected.isEmpty()
 
 
+def test_short_cut_reads_exactly_what_the_general_parser_reads(spark, odd_dir, tiny_dir):
+    random = Random(3)
+    odd, usual = (spark.read.parquet(f"{folder}/sensor_readings.parquet") for folder in (odd_dir, tiny_dir))
+    records = odd.union(usual)
+    written = [line for (line,) in rows_of(encode_records(records, READING).accepted.select("line").distinct())]
+
+    def damaged(line):
+        place = random.randrange(len(line) + 1)
+        return line[:place] + random.choice(["", *' ,="\\\n9-iA']) + line[place + random.choice([0, 1, 9, 999]) :]
+
+    lines = lines_frame(spark, *written, *map(damaged, [line for line in written if len(line) < 999] * 30))
+    lines = lines.repartition(4)
+
+    def loaded(parsed, expected):
+        classified = classify_lines(parsed, {READING.table: READING.fields}, F.lit(False))
+        fitting = classified.where("table_name = 'readings' AND misfit IS NULL")
+        rows = typed_rows(fitting, READING, F.timestamp_micros("line_id"), expected)
+        return rows_of(rows.select(F.to_json(F.struct("*"))))
+
+    short_cut = parse_expecting(lines, [READING])
+    assert short_cut.where("table_name IS NOT NULL AND names IS NULL").count() > 1000
+    assert loaded(short_cut, READING) == loaded(parse_lines(lines), None)
+
+
 ANY_ROW = st.tuples(
     *(st.none() | values for values in [st.text(), st.text(' ,="\\\n\rx1'), st.text(' ,="\\\n\rx1'), st.binary()]),
     *(st.none() | values for values in [st.integers(-(2**63), 2**63 - 1), st.booleans(), st.datetimes()]),

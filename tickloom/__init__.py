@@ -5,7 +5,15 @@ from tickloom.operators.encoding import encode_records, encode_rows
 from tickloom.operators.parsing import parse_lines
 from tickloom.operators.payloads import pack_payloads, unpack_payloads, unpack_records
 from tickloom.operators.record_types import resolve_record_types
-from tickloom.operators.records import nest_records, select_model_columns, to_stored_form
+from tickloom.operators.records import (
+    conform_to_model,
+    designate_timestamp,
+    flatten_records,
+    nest_records,
+    select_model_columns,
+    suppress_zeros,
+    to_stored_form,
+)
 from tickloom.operators.validation import ValidationError
 from tickloom.plans.append import append_batch, append_records, append_rows, append_text_rows
 from tickloom.plans.export import export_records, export_table, forward_by_table
@@ -37,7 +45,9 @@ __all__ = [
     "column",
     "compact",
     "configure",
+    "conform_to_model",
     "create_declared_tables",
+    "designate_timestamp",
     "embedded",
     "encode_records",
     "encode_rows",
@@ -45,6 +55,7 @@ __all__ = [
     "export_batches",
     "export_records",
     "export_table",
+    "flatten_records",
     "forward_by_table",
     "ingest_lines",
     "latest_rows",
@@ -65,6 +76,7 @@ __all__ = [
     "stream_line_folder",
     "stream_lines",
     "stream_records",
+    "suppress_zeros",
     "symbol_lookup",
     "to_stored_form",
     "unpack_payloads",

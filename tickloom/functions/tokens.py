@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.base64_text import from_base64, to_base64
 from tickloom.functions.expressions import let, matches
 from tickloom.functions.json_text import is_json
-from tickloom.functions.text_form import INTEGER, NUMBER, UUID
+from tickloom.functions.text_form import CHARACTER, INTEGER, NUMBER, UUID
 from tickloom.functions.times import from_epoch
 from tickloom.functions.values import EPOCH_UNIT_MICROS
 from tickloom.model import STORAGE_TYPES
@@ -36,6 +36,25 @@ _INTEGER_SUFFIXES = {"byte": "", "short": "i", "int": "i", "long": "i", "date":
 _SYMBOL_SPECIALS = r"[\n\r ,=\\]"
 _STRING_SPECIALS = r'[\n\r"\\]'
 
+# Patterns of everyday tokens, which fit their type without a look at their value and hold no LF. No pattern can
+# tell valid JSON.
+SURE_TOKENS = {
+    "boolean": "true|false|t|f",
+    "byte": r"-?(?:1[01]\d|\d{1,2})",
+    "short": r"-?\d{1,4}i",
+    "int": r"-?\d{1,9}i",
+    "long": r"-?\d{1,18}i",
+    "float": NUMBER,
+    "double": NUMBER,
+    "char": CHARACTER,
+    "symbol": r"(?:[^\\, \n]+|\\[^\n])++",
+    "string": r'"(?:[^\\"\n]+|\\[^\n])*+"',
+    "uuid": f'"{UUID}"',
+    "binary": r'"(?:[\p{Alnum}+/]{4})*+(?:[\p{Alnum}+/]{2}[\p{Alnum}+/=]=)?"',
+    "date": r"\d{1,14}",
+    "timestamp": r"\d{1,17}t",
+}
+
 
 def to_token(value: Column, column_type: str) -> Column:
     """The token of a value in stored form; null for null."""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import evaluated_once, lower_name, matches, non_empty
 from tickloom.functions.text_form import INTEGER
 from tickloom.functions.times import from_nanos, nanos_text
-from tickloom.functions.tokens import from_token, unescape
+from tickloom.functions.tokens import SURE_TOKENS, from_token, unescape
 from tickloom.model import DEFAULT_TIME_COLUMN, Field, Model
 from tickloom.operators.records import cached_expression
 
@@ -18,6 +20,9 @@ _NAME = r"(?!\d)\w+"
 _SYMBOL = r"(?:[^\\, \n]+|\\.)*+"
 _TOKEN = r'(?>[^\\", \n]+|"(?:[^\\"\n]+|\\.)*+")'
 _LINE = rf"(?s)\A({_NAME}(?:,{_NAME}={_SYMBOL})*+)(?: {_NAME}={_TOKEN}(?:,{_NAME}={_TOKEN})*+)?(?: {INTEGER})?\z"
+_SURE_NANOS = r"[1-8]\d{18}|\d{1,18}"
+# The matcher recurses once per column of a pattern. Lines with columns beyond these take the general way.
+_MAX_SLOTS = 200
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -32,26 +37,70 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is malformed unless its whole text has the shape, with valid names, no column twice or called
     `timestamp`, and nanos that fit 64 bits.
     """
-    parsed = lines
+    return _parse(lines.withColumn("#text", F.col("line")))
+
+
+def parse_expecting(lines: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """`parse_lines` with a short cut, four times as fast, for lines that are as one of `models` would write them.
+
+    Such a line has everyday tokens in the model's order, so a single match shows that it is well-formed and fits.
+    It gets no `names`, and `tokens` has a place for each of the model's columns. `typed_rows` reads both forms.
+    """
+    if not models:
+        return parse_lines(lines)
+    slots = F.col("#slots")
+    matched = lines.withColumn("#rewritten", F.coalesce(*map(_rewritten, models))).select(
+        "*", evaluated_once({"#slots": F.when(F.col("#rewritten").startswith("\n"), F.split("#rewritten", "\n"))})
+    )
+    parts = {
+        "table_name": F.coalesce(slots[1], "table_name"),
+        "nanos": F.coalesce(non_empty(slots[2]).cast("bigint"), "nanos"),
+        "tokens": F.coalesce(F.slice(slots, 4, F.size(slots)), "tokens"),
+    }
+    parsed = _parse(matched.withColumn("#text", F.when(slots.isNull(), F.col("line"))))
+    return parsed.withColumns(parts).drop("#rewritten", "#slots")
+
+
+def _slot_fields(model: Model) -> list[Field]:
+    """The columns that the short cut reads, in the order of a written line."""
+    fields = (field for field in model.fields if field.type in SURE_TOKENS and not field.designated)
+    return sorted(fields, key=lambda field: field.type != "symbol")[:_MAX_SLOTS]
+
+
+@cached_expression
+def _rewritten(model: Model) -> Column:
+    """A line that `model` expects as its table, nanos and tokens, each after an LF. Others stay as they are."""
+    line, slots = F.col("line"), _slot_fields(model)
+    symbols = "".join(f"(?:,{field.name}=({SURE_TOKENS['symbol']}))?+" for field in slots if field.type == "symbol")
+    fields = "".join(
+        rf"(?:{field.name}=({SURE_TOKENS[field.type]})(?:,|(?= )|\z))?+" for field in slots if field.type != "symbol"
+    )
+    pattern = rf"\A{model.table}{symbols}(?: {fields}(?<![ ,]))?+(?: ({_SURE_NANOS}))?\z"
+    groups = "".join(f"\n${number}" for number in (len(slots) + 1, *range(1, len(slots) + 1)))
+    names_table = line.startswith(f"{model.table},") | line.startswith(f"{model.table} ")
+    return F.when(names_table & F.is_valid_utf8(line), F.regexp_replace(line, pattern, f"\n{model.table}{groups}"))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
     for name, value in _outline_steps().items():
-        parsed = parsed.withColumn(name, value)
+        lines = lines.withColumn(name, value)
     return (
-        parsed.select("*", _checked_outline())
+        lines.select("*", _checked_outline())
         .withColumn("symbols", F.regexp_extract_all("#head", F.lit(f"(?s)=({_SYMBOL})")))
         .withColumn("tokens", F.concat("symbols", F.regexp_extract_all("#rest", F.lit(f"(?s)=({_TOKEN})"))))
-        .drop(*_outline_steps())
+        .drop("#text", *_outline_steps())
     )
 
 
 @cached_expression
 def _outline_steps() -> dict[str, Column]:
-    """Working columns that strip a line of its values, each built on those before it."""
+    """Working columns that strip the line `#text` of its values, each built on those before it."""
     head_names = F.regexp_replace("#head", f"(?s)={_SYMBOL}", "")
     field_names = F.regexp_replace("#rest", f"(?s)={_TOKEN}", "")
     last_word = F.element_at("#words", -1)
     return {
         # The table with its symbols. It is empty, and all that follows is null, if the line lacks the shape.
-        "#head": F.regexp_extract("line", _LINE, 1),
+        "#head": F.regexp_extract("#text", _LINE, 1),
         "#rest": F.substr("line", F.length(non_empty(F.col("#head"))) + 1),
         "#outline": F.concat(head_names, F.replace(field_names, F.lit(" "), F.lit(","))),
         "#words": F.split(lower_name(F.col("#outline")), ","),
@@ -83,12 +132,20 @@ def line_time(arrival: Column) -> Column:
     return F.coalesce(from_nanos(F.col("nanos")), arrival)
 
 
-def typed_rows(parsed: DataFrame, model: Model, arrival: Column) -> DataFrame:
-    """Lines that fit `model` as rows of its table. Explicit zeros stay; names that the model lacks are dropped."""
+def typed_rows(parsed: DataFrame, model: Model, arrival: Column, expected: Model | None = None) -> DataFrame:
+    """Lines that fit `model` as rows of its table. Explicit zeros stay; names that the model lacks are dropped.
+
+    Args:
+        expected: The model of this table that `parse_expecting` was given.
+    """
     fields = [field for field in model.fields if not field.designated]
-    tokens = parsed.select(*(_token(field.name) for field in fields), line_time(arrival).alias(model.time_column))
-    typed = tokens.withColumns({field.name: _value(field.name, field.type) for field in fields})
-    return typed.select(*model.with_time_column().columns)
+    slots = {field.name: place for place, field in enumerate(_slot_fields(expected))} if expected else {}
+    tokens = (_token(field.name, slots.get(field.name)) for field in fields)
+    return (
+        parsed.select(*tokens, line_time(arrival).alias(model.time_column))
+        .withColumns({field.name: _value(field.name, field.type) for field in fields})
+        .select(*model.with_time_column().columns)
+    )
 
 
 def line_value(field: Field) -> Column:
@@ -97,8 +154,9 @@ def line_value(field: Field) -> Column:
 
 
 @cached_expression
-def _token(name: str) -> Column:
-    return F.expr(f"get(tokens, CAST(array_position(names, '{name}') AS INT) - 1) AS `{name}`")
+def _token(name: str, slot: int | None = None) -> Column:
+    token = f"get(tokens, int(array_position(names, '{name}')) - 1)"
+    return F.expr(token if slot is None else f"if(names IS NULL, nullif(tokens[{slot}], ''), {token})").alias(name)
 
 
 @cached_expression

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.model import DEFAULT_TIME_COLUMN, Model, column
+from tickloom.model import DEFAULT_TIME_COLUMN, Model, ModelError, column
 from tickloom.operators.inference import (
     KINDS,
     MAX_COLUMNS,
@@ -20,7 +20,7 @@ from tickloom.operators.inference import (
     first_conflict,
     summarise_columns,
 )
-from tickloom.operators.parsing import parse_lines, typed_rows
+from tickloom.operators.parsing import parse_expecting, typed_rows
 from tickloom.operators.records import ARRIVAL, arrival_time
 from tickloom.plans.append import append_rows, prepare_table
 from tickloom.session import collect_bounded, persisted, run_concurrently
@@ -51,6 +51,10 @@ class FeedRules:
     skip: Collection[str] = ()
     partition_by: str = "DAY"
 
+    def __post_init__(self) -> None:
+        if len({model.table for model in self.models}) < len(self.models):
+            raise ModelError("a feed takes one model per table")
+
     def model_of(self, table: str) -> Model | None:
         return next((model for model in self.models if model.table == table), None)
 
@@ -121,7 +125,8 @@ def ingest_lines(
             own = staged.where((F.col("table_name") == model.table) & F.col("misfit").isNull())
             if rules.is_open(model.table):
                 own = own.where(first_conflict({model.table: inferred.get(model.table, [])}).isNull())
-            append_rows(store, typed_rows(own, model, F.col(ARRIVAL)), model, load, capped)
+            rows = typed_rows(own, model, F.col(ARRIVAL), expected=rules.model_of(model.table))
+            append_rows(store, rows, model, load, capped)
 
         quarantine = partial(_quarantine, store, staged, lines.columns, inferred, load)
         appends = (partial(append, model) for model in models if model.table in found)
@@ -158,7 +163,7 @@ def _known_columns(store: Store, rules: FeedRules) -> tuple[TableFields, TableFi
 
 
 def _classify(lines: DataFrame, rules: FeedRules, declared: TableFields) -> DataFrame:
-    table, parsed, is_open = F.col("table_name"), parse_lines(lines), rules.is_open_column()
+    table, parsed, is_open = F.col("table_name"), parse_expecting(lines, rules.models), rules.is_open_column()
     if "complete" in lines.columns:
         parsed = parsed.withColumn("table_name", F.when(F.col("complete"), table))
     return classify_lines(parsed.where(table.isNull() | is_open | table.isin(list(declared))), declared, is_open)
