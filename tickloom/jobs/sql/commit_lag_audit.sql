@@ -6,6 +6,7 @@ WITH lagged AS (
     WHERE device IS NOT NULL AND ts IS NOT NULL
 )
 SELECT device, count(*) AS n_rows, count(*) FILTER (ts < previous) AS n_out_of_order,
-       count(*) FILTER (lag_us > 240000000) AS n_late, count(*) FILTER (lag_us < 0) AS n_early, max(lag_us) AS max_lag_us
+       count(*) FILTER (lag_us > 240000000) AS n_late, count(*) FILTER (lag_us < 0) AS n_early,
+       max(lag_us) AS max_lag_us
 FROM lagged
 GROUP BY device

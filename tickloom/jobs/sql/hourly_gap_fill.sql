@@ -6,7 +6,8 @@ WITH means AS (
     FROM (SELECT DISTINCT device FROM means)
 )
 SELECT g.device, g.hour, CASE WHEN p.hour = g.hour THEN p.mean END AS mean_temp, p.mean AS prev_fill,
-       coalesce(mean_temp, p.mean + (n.mean - p.mean) * (epoch(g.hour - p.hour) / epoch(n.hour - p.hour))) AS linear_fill
+       coalesce(mean_temp, p.mean + (n.mean - p.mean) * (epoch(g.hour - p.hour) / epoch(n.hour - p.hour)))
+           AS linear_fill
 FROM grid g
 ASOF LEFT JOIN means p ON p.device = g.device AND p.hour <= g.hour
 ASOF LEFT JOIN means n ON n.device = g.device AND n.hour > g.hour

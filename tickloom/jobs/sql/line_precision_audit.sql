@@ -13,5 +13,6 @@ WITH errors AS (
 )
 SELECT column_name, count(error) AS n_values, count(*) FILTER (error > 0) AS n_changed,
        count(*) FILTER (error > 0 AND error = size) AS n_zeroed, coalesce(max(error), 0) AS max_error
-FROM (SELECT unnest(['temperature', 'humidity', 'calibrated', 'booted']) AS column_name) LEFT JOIN errors USING (column_name)
+FROM (SELECT unnest(['temperature', 'humidity', 'calibrated', 'booted'])
+    AS column_name) LEFT JOIN errors USING (column_name)
 GROUP BY column_name

@@ -21,7 +21,8 @@ SELECT *,
             WHEN column_type IN ('float', 'double') THEN number IS NOT NULL
             WHEN column_type = 'boolean' THEN text IN ('true', 'false')
             WHEN column_type = 'char' THEN regexp_full_match(text, '[^ ,="\\\r\n]')
-            WHEN column_type = 'uuid' THEN regexp_full_match(text, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
+            WHEN column_type = 'uuid' THEN regexp_full_match(text,
+                '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
             WHEN column_type IN ('date', 'timestamp') THEN year(moment) BETWEEN 1678 AND 2261 OR moment = '0001-01-01'
             ELSE true END IS true AS fits,
        (keep_zero AND NOT designated) OR CASE

@@ -7,7 +7,8 @@ WITH counted AS (
     FROM type_fields GROUP BY type_name
 ), named AS (
     SELECT *, coalesce(nullif(declared_table, ''), array_to_string([
-        CASE WHEN i > 1 AND regexp_matches(type_name[i - 1:i + 1], '(?s)^([a-z0-9][A-Z]|.[A-Z][a-z])') THEN '_' ELSE '' END
+        CASE WHEN i > 1 AND regexp_matches(type_name[i - 1:i + 1], '(?s)^([a-z0-9][A-Z]|.[A-Z][a-z])') THEN '_'
+            ELSE '' END
             || type_name[i]
         FOR i IN range(1, length(type_name) + 1)
     ], '') || 's') AS spelled

@@ -27,7 +27,8 @@ WHERE CASE column_type
     WHEN 'byte' THEN kind = 'double' AND whole BETWEEN -128 AND 127
     WHEN 'date' THEN kind = 'double' AND whole BETWEEN -62135596800000 AND 253402300799999
     WHEN 'char' THEN kind IS DISTINCT FROM 'symbol' AND length(token) = 1
-    WHEN 'uuid' THEN kind = 'string' AND regexp_full_match(text, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
+    WHEN 'uuid' THEN kind = 'string' AND regexp_full_match(text,
+        '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
     WHEN 'binary' THEN bytes IS NOT NULL
     WHEN 'json' THEN json_valid(json_text)
         AND NOT regexp_matches(regexp_replace(json_text, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[\]}]')

@@ -10,7 +10,8 @@ WITH pairs AS (
     FROM pairs
 )
 SELECT line_id, received_at, table_name, event_time, place, column_name, token,
-       regexp_replace(CASE WHEN is_symbol THEN token WHEN token[1] = '"' THEN token[2:-2] END, '(?s)\\(.)', '\1', 'g') AS text,
+       regexp_replace(CASE WHEN is_symbol THEN token WHEN token[1] = '"' THEN token[2:-2] END, '(?s)\\(.)', '\1', 'g')
+           AS text,
        CASE WHEN NOT is_symbol THEN try_cast(regexp_extract(token, '^(-?\d+)[it]?$', 1) AS BIGINT) END AS whole,
        CASE WHEN is_symbol THEN 'symbol'
             WHEN token[1] = '"' THEN 'string'

@@ -8,7 +8,8 @@ WITH names AS (
         reading_id = 0, device = '', site = '', ts = '0001-01-01', temperature = 0, humidity = 0, pulses = 0, rpm = 0,
         battery = 0, rssi = 0, grade = 0, NOT alarm, note = '', calibrated = '0001-01-01', booted = '0001-01-01',
         CASE WHEN frame IS NOT NULL THEN false END,
-        CASE WHEN extra IS NOT NULL THEN (extra.fw <> '' OR extra.retries <> 0 OR extra.flags IS NOT NULL) IS NOT true END,
+        CASE WHEN extra IS NOT NULL THEN (extra.fw <> '' OR extra.retries <> 0 OR extra.flags IS NOT NULL)
+            IS NOT true END,
         trace = ''
     ]) AS is_zero
     FROM sensor_readings
