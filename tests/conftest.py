@@ -21,11 +21,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        # Hundreds of tiny jobs are quicker with a quick compiler and small memory pages.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Thousands of tiny jobs need room for compiled code, small memory pages and brief plan descriptions.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "1m",
     }
-    session = build_session("local[4,2]", settings)
+    session = build_session("local[6,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

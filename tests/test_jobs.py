@@ -30,7 +30,7 @@ def checks(request, spark):
     slicing = spark.newSession()
     slicing.conf.set(BUSY_KEY_ROWS_SETTING, "10")
     selected = [item.callspec.params["case"] for item in request.session.items if item.function is test_result]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(5) as pool:
         yield {
             (name, tables): pool.submit(
                 check, slicing if tables == "odd_dir" else spark, name, request.getfixturevalue(tables)

@@ -25,7 +25,8 @@ class Delivery:
     """The Parquet tables `<data_dir>/<name>.parquet`, each a file or a folder of files.
 
     A batch job names its loads after `data_dir`, so running it again on the same folder and store adds nothing.
-    Without a `store`, a job that writes gets a new one in the cluster's shared folder.
+    Different jobs may load the same rows under different names, so give each its own store. Without a `store`, a
+    job that writes gets a new one in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: Store | None = None) -> None:

@@ -23,6 +23,9 @@ from tickloom.sources.loads import LoadFolder
 PERIOD = "0_period"
 LOAD = "0_load"
 
+# Over how many tasks a load spreads each period at least. The longer the period, the more of the load it may hold.
+_SHARES_PER_PERIOD = {"YEAR": 8, "MONTH": 8, "DAY": 4, "HOUR": 1}
+
 MODEL_NOTES = "model-*.json"
 _REPLACES_NOTE = "_replaces.json"
 _FOLDER_PROPERTY, _MODEL_PROPERTY = "tickloom.folder", "tickloom.model"
@@ -115,16 +118,12 @@ class Table:
     ) -> None:
         """Add rows in stored form; columns that they lack read as null.
 
-        Rebalancing gathers each period's rows and splits a busy period over many tasks. A table without periods
-        needs no shuffle.
-
         Args:
             load: Names the write. A load that is already in the table is not written again.
             replacing: Partitions that leave the table when the load is finished.
             capped: Keep each file within the table's `max_uncommitted_rows`, as streams do.
         """
-        labelled = self._labelled(rows)
-        writer = self._writer(labelled if self.model.partition_by == "NONE" else labelled.hint("rebalance", PERIOD))
+        writer = self._writer(self._gathered(self._labelled(rows)))
         if capped and self.model.max_uncommitted_rows:
             writer = writer.option("maxRecordsPerFile", self.model.max_uncommitted_rows)
         self._commit(writer, load, replacing)
@@ -185,6 +184,18 @@ class Table:
     def _period(self) -> Column:
         return period_label(F.col(self.model.time_column), self.model.partition_by)
 
+    def _gathered(self, labelled: DataFrame) -> DataFrame:
+        """Bring each period's rows to a few tasks, or every task would write a small file for every period.
+
+        Adaptive execution then merges small shares and splits large ones. Sharing out by an indexed symbol keeps
+        each of its values out of most files.
+        """
+        if self.model.partition_by == "NONE":
+            return labelled
+        shared_by = next(iter(self.model.indexed_columns), self.model.time_column)
+        share = F.pmod(F.xxhash64(shared_by), F.lit(_SHARES_PER_PERIOD[self.model.partition_by]))
+        return labelled.withColumn("#share", share).hint("rebalance", PERIOD, "`#share`").drop("#share")
+
     def _writer(self, labelled: DataFrame) -> DataFrameWriter:
         """Sorting by the indexed symbols lets a lookup skip pages by their statistics; bloom filters skip files."""
         indexed = self.model.indexed_columns
