@@ -136,7 +136,7 @@ def test_risk_ranks_held_out_alarms_without_having_seen_them(spark, sample_dir,
 
     readings = spark.read.parquet(str(sample_dir / "sensor_readings.parquet"))
     flipped = readings.withColumn("alarm", F.expr("if(received_at >= '2024-01-05', NOT alarm, alarm)"))
-    flipped.write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    flipped.repartition(3).write.parquet(str(tmp_path / "sensor_readings.parquet"))
     again = rows_of(JOBS["alarm_risk_model"](spark, str(tmp_path)))
     assert [row[2] for row in again] == pytest.approx([row[2] for row in scored], abs=1e-9)
 

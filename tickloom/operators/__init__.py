@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They write nothing."""
+"""Transformations from DataFrames to DataFrames. They change no store."""

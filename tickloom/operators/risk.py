@@ -17,6 +17,7 @@ from tickloom.session import persisted
 
 # Each feature's effect is a broken line that bends at these quantiles and is flat beyond the outer two.
 _KNOT_QUANTILES = [0.005, 0.15, 0.3, 0.7, 0.995]
+_GRID_STEPS = 200
 _RIDGE = 0.003
 # The ramps are on one scale, so the fit has settled by then.
 _MAX_ITERATIONS = 12
@@ -36,9 +37,8 @@ class RiskModel:
 
 def train_risk_model(rows: DataFrame, features: Sequence[str], label: str) -> RiskModel:
     """Learn the boolean `label` from the rows that have one. Null and non-finite features count as missing."""
-    quantiles = [F.percentile_approx(_number(name), _KNOT_QUANTILES, 1000) for name in features]
     with persisted(rows.where(F.col(label).isNotNull()).select(label, *features)) as labelled:
-        n_rows, n_events, *found = labelled.agg(F.count("*"), F.count_if(label), *quantiles).first()
+        n_rows, n_events, *found = labelled.agg(F.count("*"), F.count_if(label), *map(_quantiles, features)).first()
         knots = {name: sorted(set(values)) for name, values in zip(features, found) if values}
         if n_events in (0, n_rows) or not knots:
             return RiskModel({}, [], math.log((n_events + 0.5) / (n_rows - n_events + 0.5)))
@@ -53,6 +53,15 @@ def _number(feature: str) -> Column:
     return finite(F.col(feature).cast("double"))
 
 
+def _quantiles(feature: str) -> Column:
+    """Exact quantiles of the values snapped to a logarithmic grid.
+
+    The grid bounds the memory that they take, and unlike a sketch they do not depend on the order of rows.
+    """
+    snapped = (F.asinh(_number(feature)) * _GRID_STEPS).cast("int")
+    return F.transform(F.percentile(snapped, _KNOT_QUANTILES), lambda step: F.sinh(step / _GRID_STEPS))
+
+
 def _basis(knots: dict[str, list[float]]) -> list[Column]:
     """Per feature, a flag for a missing value and a ramp from 0 to 1 between each two knots."""
     terms = []
