@@ -11,8 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.functions.expressions import evaluated_once
 from tickloom.operators.measures import Measure
@@ -123,7 +125,9 @@ class Series:
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(*slice_keys, *(carry(name).alias(beyond[name]) for name in near))
         )
-        joined = _join_small(self.rows.withColumns(near), _collected(carried) if self.eager else carried, slice_keys)
+        if self.eager:
+            carried = carried.sparkSession.createDataFrame(_to_arrow(carried), carried.schema.toNullable())
+        joined = _join_small(self.rows.withColumns(near), carried, slice_keys)
         completed = joined.withColumns({name: combine(name, F.col(name), F.col(beyond[name])) for name in near})
         return replace(self, rows=completed.drop(*beyond.values()))
 
@@ -145,7 +149,7 @@ _BEFORE = _Side(F.lag, F.max, F.asc)
 _AFTER = _Side(F.lead, F.min, F.desc)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
     """The sorted `#cuts` of every key that has more rows than suit one slice, or None if there is no such key."""
     spark = rows.sparkSession
     n_rows, busy_rows = rows.count(), int(spark.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
@@ -154,7 +158,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     n_samples = _SAMPLES_PER_SLICE * min(_SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
     fraction = min(n_samples / n_rows, 1.0)
     picked = F.filter(F.sort_array("#places"), lambda _, rank: (rank + 1) % _SAMPLES_PER_SLICE == 0)
-    cuts = _collected(
+    cuts = _to_arrow(
         rows.select(*keys, F.struct(*order).alias("#place"))
         .sample(fraction, seed=0)
         .groupBy(*keys)
@@ -162,29 +166,35 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         .where(F.size("#places") >= max(busy_rows * fraction, 2 * _SAMPLES_PER_SLICE))
         .select(*keys, picked.alias("#cuts"))
     )
-    return None if cuts.isEmpty() else cuts
+    return cuts if cuts.num_rows else None
 
 
-def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row's slice, as the count of its key's cuts at or before it.
+def _assign_slices(rows: DataFrame, cuts: pa.Table, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each row's slice by the cuts at or before it, in a binary search that is unrolled into projections.
 
-    The binary search is unrolled into projections. These stay in the join's generated code, which reads the list of
-    cuts in place; a higher-order function would have it copied for every row.
+    The cuts of all keys form one constant list. A row is joined only to where its key's cuts start and stop in it,
+    so no list is ever copied into a row.
     """
-    most_cuts = max(row[0] for row in cuts.select(F.size("#cuts")).collect())
-    passed = F.col("#passed")
-    searched = _join_small(rows, cuts, keys).withColumns({_IS_CUT: F.col("#cuts").isNotNull(), "#passed": F.lit(0)})
-    for power in reversed(range(most_cuts.bit_length())):
-        is_past = F.get("#cuts", passed + (2**power - 1)) <= F.struct(*order)
-        searched = searched.withColumn("#passed", passed + F.when(is_past, 2**power).otherwise(0))
-    return searched.select("*", evaluated_once({_SLICE: passed})).drop("#cuts", "#passed")
-
-
-def _collected(small: DataFrame) -> DataFrame:
+    spark, lists = rows.sparkSession, cuts["#cuts"].combine_chunks()
+    place_type, key_type = (rows.select(*names).schema.toNullable() for names in (order, keys))
+    as_one_list = pa.table({"cuts": pa.ListArray.from_arrays([0, len(lists.values)], lists.values)})
+    all_cuts = spark.createDataFrame(as_one_list, StructType().add("cuts", ArrayType(place_type))).scalar()
+    spans = cuts.select(keys).append_column("#passed", lists.offsets[:-1]).append_column("#stop", lists.offsets[1:])
+
+    passed, stop = F.col("#passed"), F.col("#stop")
+    span_type = key_type.add("#passed", "integer").add("#stop", "integer")
+    searched = _join_small(rows, spark.createDataFrame(spans, span_type), keys)
+    searched = searched.withColumns({_IS_CUT: stop.isNotNull(), "#place": F.when(stop.isNotNull(), F.struct(*order))})
+    for power in reversed(range(max(lists.value_lengths().to_pylist()).bit_length())):
+        further = passed + 2**power
+        is_past = (further <= stop) & (F.get(all_cuts, further - 1) <= F.col("#place"))
+        searched = searched.withColumn("#passed", F.when(is_past, further).otherwise(passed))
+    return searched.select("*", evaluated_once({_SLICE: passed})).drop("#passed", "#stop", "#place")
+
+
+def _to_arrow(small: DataFrame) -> pa.Table:
     # Arrow refuses a member that is declared not null inside a struct that is null.
-    schema = small.schema.toNullable()
-    nullable = small.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-    return small.sparkSession.createDataFrame(nullable.toArrow(), schema)
+    return small.select(*(F.col(field.name).cast(field.dataType) for field in small.schema.toNullable())).toArrow()
 
 
 def _join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:

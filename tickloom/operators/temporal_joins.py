@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.expressions import evaluated_once
 from tickloom.functions.times import micros, time_bucket
 from tickloom.operators.measures import Greatest, Least, Measure, Moments
 from tickloom.operators.ordered import Series
@@ -78,13 +79,13 @@ def summarise_trailing(
         return {f"{name}_{age}": each.on(F.when(is_of_age, F.col(f"value_{name}"))) for name, each in measures.items()}
 
     order = ["offset", "rank", "tie"]
-    whole = (each.combine(F.col(f"{name}_0"), F.col(f"{name}_1")).alias(name) for name, each in measures.items())
+    whole = {name: each.combine(F.col(f"{name}_0"), F.col(f"{name}_1")) for name, each in measures.items()}
     return (
         Series.of(marks(probes.distinct(), rows.distinct()), ["key", "block"], order, guide=marks(probes, rows))
         .with_running(before=of_age(0), after=of_age(1))
         .to_frame()
         .where(F.col("rank") == probe_rank)
-        .select("probe.*", *whole)
+        .select("probe.*", evaluated_once(whole))
     )
 
 

@@ -23,15 +23,23 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 MAX_CONCURRENT_JOBS = 16
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Opening a `Store` does this too."""
+    """Apply the settings that results depend on, and two for speed unless the session has its own.
+
+    Opening a `Store` does this too.
+    """
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    # Unless the session says otherwise, list many folders with a task per core and not with a task per folder.
-    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(parallelism(spark))))
+    preferred = {
+        # A wide model can generate a method too long for the JVM to compile; such a stage is better off unfused.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
+        # List many folders with a task per core and not with a task per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+    }
+    for key, value in preferred.items():
+        spark.conf.set(key, spark.conf.get(key, str(value)))
     return spark
 
 
