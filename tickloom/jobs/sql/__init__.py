@@ -1,6 +1,6 @@
 """What each job returns, stated in plain DuckDB SQL over the input tables.
 
-The statements are written for clarity, not for scale, and the tests compare every job with its own. A file may
+The statements are written for clarity, not for scale, and the tests compare each with its job. A file may
 begin with `-- uses: a, b` to name files of `shared/` that it reads as tables.
 """
 
