@@ -60,6 +60,13 @@ def test_every_batch_is_stored_whole_or_quarantined_whole(store, declarations, r
     assert (shared["long"], shared["long__long"]) == ("string", "long")
 
 
+def test_quarantined_batch_loads_once_its_type_is_declared(store, declarations, records):
+    types, batch = resolve_record_types(declarations), records.where("batch_id = 0 AND type_name = 'Outer'")
+    assert route_batches(store, batch, [each for each in types if each.name != "Outer"]) == []
+    tables = route_batches(store, store.quarantine("batches").read(), types)
+    assert sum(table.read().count() for table in tables) == batch.count() > 0
+
+
 @pytest.mark.parametrize("largest_unsplit", [50, 10_000])
 def test_exported_batches_stand_together_in_order(spark, store, declarations, records, monkeypatch, largest_unsplit):
     monkeypatch.setattr(routing, "MAX_UNSPLIT_RECORDS", largest_unsplit)

@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow.parquet as pq
@@ -251,3 +252,10 @@ def test_staging_lies_in_the_shared_folder_and_is_removed(spark):
         assert keys == ["k0", "k1", "k2"] and staged.count() == 3
         assert len(list(shared.glob("staging-*"))) == 1
     assert list(shared.glob("staging-*")) == []
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
