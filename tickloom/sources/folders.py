@@ -74,6 +74,12 @@ class NewFolder(Folder):
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path(self.path), True)
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Name the files that Spark has written here after their format."""
+        for name in self.glob(f"*{old}"):
+            if not self._fs.rename(self._at(name), self._at(name.removesuffix(old) + new)):
+                raise OSError(f"could not rename {self.path}/{name}")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
     return NewFolder(spark, shared_folder(spark), f"{purpose}-")
