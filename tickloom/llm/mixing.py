@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,43 +52,48 @@ def mix_sources(
     weight: Column,
     epochs: float = 1.0,
     size: Column | None = None,
-    identity: Sequence[str] = ("doc_id", "text"),
     seed: int = 0,
+    numbered: bool = True,
 ) -> DataFrame:
     """Resample `docs` so that each `source` is expected to have its target share, in a global random order.
 
-    Sets `copy` (from 0) and `shuffle_key`, by which the rows are sorted; other columns stay. A hash of `seed` and
-    the `identity` columns decides both the number of copies and their places, so retries and other partitionings
-    give the same mixture. Repeated rows draw alike. The null source is a source like any other, and null or empty
-    texts are copied at the rate of their source. A source that has only such texts, or no weight, is left out.
+    A hash of `seed`, `doc_id` and `text` decides both the number of copies and their places, so retries and other
+    partitionings give the same mixture. Repeated rows draw alike, and other columns stay. The null source is a source
+    like any other, and null or empty texts are copied at the rate of their source. A source that has only such
+    texts, or no weight, is left out.
 
     Args:
         weight: The target weight as an expression of `source` and its `size`; see `fixed_weights` and
             `tempered_weights`.
         epochs: The expected size of the mixture, as a multiple of that of `docs`.
         size: What a document counts for, such as a column of token counts. The default is its characters.
+        numbered: Also set `copy` (from 0) and `shuffle_key`, by which the rows are sorted.
     """
+    origin, table, draw, n_copies, run, copy, key = (
+        spare_name(docs, name) for name in ("origin", "table", "draw", "n_copies", "run", "number", "key")
+    )
     rates = repetition_rates(docs, weight, epochs, size)
     # A struct of the source matches also when the source is null.
-    tables = stored(rates.select(F.struct("source").alias("origin"), _poisson_table(F.col("rate")).alias("table")))
-    drawn = docs.select(
-        F.struct("*").alias("row"),
-        F.struct("source").alias("origin"),
-        F.xxhash64(F.lit(seed), *identity).alias("draw"),
-    )
-    uniform = F.shiftrightunsigned("draw", 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
-    n_copies = F.col("table.least") + F.size(F.filter("table.cumulative", lambda chance: chance <= uniform))
-    counted = drawn.join(tables, "origin").select("row", "draw", n_copies.alias("n_copies")).where("n_copies > 0")
+    tables = stored(rates.select(F.struct("source").alias(origin), _poisson_table(F.col("rate")).alias(table)))
+    drawn = docs.withColumns({origin: F.struct("source"), draw: F.xxhash64(F.lit(seed), "doc_id", "text")})
+    counted = drawn.join(tables, origin).withColumn(n_copies, _inverted(F.col(table), F.col(draw))).drop(origin, table)
 
-    runs = counted.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1, F.lit(COPIES_PER_RUN))))
+    run_starts = F.sequence(F.lit(0), F.col(n_copies) - 1, F.lit(COPIES_PER_RUN))
+    runs = counted.withColumn(run, F.explode(F.when(F.col(n_copies) > 0, run_starts)))
     if not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty():
         # The few tasks that read a tiny source with a large weight would otherwise make all of its copies.
-        runs = runs.where("run = 0").union(runs.where("run > 0").repartition("draw", "run"))
-    copy, key = spare_name(docs, "number"), spare_name(docs, "key")
-    last = F.least(F.col("run") + COPIES_PER_RUN, F.col("n_copies")) - 1
-    copies = runs.withColumn(copy, F.explode(F.sequence("run", last)))
-    keyed = copies.select("row.*", copy, F.xxhash64("draw", copy).alias(key))
-    return keyed.withColumns({"copy": F.col(copy), "shuffle_key": F.col(key)}).drop(copy, key).orderBy("shuffle_key")
+        runs = runs.where(F.col(run) == 0).union(runs.where(F.col(run) > 0).repartition(draw, run))
+    copies = runs.withColumn(copy, F.explode(F.sequence(run, F.least(F.col(run) + COPIES_PER_RUN, n_copies) - 1)))
+    shuffled = copies.withColumn(key, F.xxhash64(draw, copy)).orderBy(key)
+    if numbered:
+        shuffled = shuffled.withColumns({"copy": F.col(copy), "shuffle_key": F.col(key)})
+    return shuffled.drop(draw, n_copies, run, copy, key)
+
+
+def _inverted(table: Column, draw: Column) -> Column:
+    """The least count whose cumulative chance exceeds the hash `draw`, read as a number from 0 to 1."""
+    uniform = F.shiftrightunsigned(draw, 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    return table["least"] + F.size(F.filter(table["cumulative"], lambda chance: chance <= uniform))
 
 
 def _poisson_table(rate: Column) -> Column:

@@ -77,6 +77,7 @@ _SHAPES = (
     Shape(None, "{|total |price: |$|population }", "<n1><d0-2>{ <d3> <d3>|.<d3>.<d3>|<d4-6>.<d2>|.<d6-12>}"),
     Shape(None, "", "<d1-2> <d1-3> <d1-2> <d1-3> <d1-2>{| <d1-2> <d2>}"),
     Shape(None, f"{{|||{_NUMBER}|timestamp }}", "<n1><d6-19>"),
+    Shape(None, "", "{0|<d1>}{<d14-15>|<d3> <d4> <d4> <d4>|<d3>-<d4>-<d4>-<d4>}"),
     Shape(None, f"{{{_NUMBER}}}", "{<d3>-<d7>|<d2>-<d4>-<d4>|<d4>-<d4>-<d4>-<d4>|0<d7-10>|<d9>}"),
     Shape(None, f"{{||{_NUMBER}}}", "{<u2><d10-20>|<u3>-<d4>-<u2><d6-8>}"),
     Shape(None, "{|ISBN |ISBN: }", "{978-|}<d1>-<d3>-<d5>-<d1>"),
@@ -108,7 +109,7 @@ def _sentence(shape: Shape, random: Random) -> tuple[str, list[dict]]:
     if shape.kind == "account":
         value = _with_iban_digits(value)
     closing = before[-1] if before.endswith(("'", '"')) else ""
-    after = _drawn(closing + "{| <l2-9> <l2-6>| <u1><l2-8>|, <l2-9>|\n<u1><l2-8>}", random)
+    after = _drawn(closing + "{| <l2-9> <l2-6>| <u1><l2-8>|, <l2-9>|\n<u1><l2-8>| <n1><d1>.<d1-3>}", random)
     span = {"kind": shape.kind, "start": len(before), "end": len(before) + len(value)}
     return before + value + after, [span] if shape.kind else []
 

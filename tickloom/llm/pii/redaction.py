@@ -23,17 +23,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     and lies within no other span; of two with the same extent, the likelier is. A null or empty text has no spans.
     Rows, repeated ones too, and other columns stay.
     """
-    found = {"certain": certain_spans(whole_text()), "candidates": candidate_spans(whole_text())}
-    proposed = docs.select(F.struct("*").alias("row"), evaluated_once(found))
-    probability = model.probability_sql("it.features")
-    scored = F.expr(f"transform(candidates, it -> struct(it.kind, it.start, it.end, {probability} AS probability))")
-    thresholds = constant(model.thresholds, "map<string, double>")
-    accepted = F.filter(scored, lambda span: span["probability"] >= thresholds[span["kind"]])
-    certain = F.transform("certain", lambda span: span.withField("probability", F.lit(None).cast("double")))
-
-    name = spare_name(docs, "selected")
-    selected = proposed.select("row", evaluated_once({name: _in_text_order(_outermost(F.concat(certain, accepted)))}))
-    return selected.select("row.*", name).withColumn("spans", F.col(name)).drop(name)
+    spans = spare_name(docs, "selected")
+    return _with_spans(docs, model, spans).withColumn("spans", F.col(spans)).drop(spans)
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -42,10 +33,21 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Overlapping spans become one marker, that of the first. Texts without spans, null ones too, stay as they are, and
     so do all rows and other columns.
     """
-    found = find_personal_data(docs.select(F.struct("*").alias("row"), "text"), model)
-    text = F.when(F.size("spans") > 0, _redacted(whole_text(), F.col("spans"))).otherwise(F.col("text"))
-    name = spare_name(docs, "redacted")
-    return found.select("row.*", text.alias(name)).withColumn("text", F.col(name)).drop(name)
+    spans = spare_name(docs, "selected")
+    text = F.when(F.size(spans) > 0, _redacted(whole_text(), F.col(spans))).otherwise(F.col("text"))
+    return _with_spans(docs, model, spans).withColumn("text", text).drop(spans)
+
+
+def _with_spans(docs: DataFrame, model: SpanModel, name: str) -> DataFrame:
+    by_rules, proposed = spare_name(docs, "certain"), spare_name(docs, "candidates")
+    found = evaluated_once({by_rules: certain_spans(whole_text()), proposed: candidate_spans(whole_text())})
+    probability = model.probability_sql("it.features")
+    scored = F.expr(f"transform({proposed}, it -> struct(it.kind, it.start, it.end, {probability} AS probability))")
+    thresholds = constant(model.thresholds, "map<string, double>")
+    accepted = F.filter(scored, lambda span: span["probability"] >= thresholds[span["kind"]])
+    certain = F.transform(by_rules, lambda span: span.withField("probability", F.lit(None).cast("double")))
+    selected = evaluated_once({name: _in_text_order(_outermost(F.concat(certain, accepted)))})
+    return docs.select("*", found).select("*", selected).drop(by_rules, proposed)
 
 
 def _sorted_by(spans: Column, *keys: Callable[[Column], Column]) -> Column:
