@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import llm
-from tickloom.llm.frames import stored, working_tables
+from tickloom.llm.frames import spare_name, stored, working_tables
 from tickloom.llm.jobs import MIXING_EXPONENT, checksummed_pieces
 from tickloom.session import spread
 
@@ -28,17 +28,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and count the changed texts' characters anew. Every document stays."""
     model = llm.fit_span_model(llm.example_sentences(spark))
-    redacted = llm.redact_personal_data(spread(docs).select(F.struct("*").alias("row"), "text"), model)
-    n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
-    changed = {"text": F.col("text"), "n_chars": n_chars}
-    return redacted.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+    original = spare_name(docs, "original")
+    redacted = llm.redact_personal_data(spread(docs).withColumn(original, F.col("text")), model)
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch with tempered source weights. The copies of a document keep its `doc_id`."""
-    carried = docs.select(F.struct("*").alias("row"), "doc_id", "source")
-    weights = llm.tempered_weights(MIXING_EXPONENT)
-    return llm.mix_sources(carried, weights, size=F.length("row.text"), identity=["doc_id", "row.text"]).select("row.*")
+    return llm.mix_sources(docs, llm.tempered_weights(MIXING_EXPONENT), numbered=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
