@@ -51,7 +51,7 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float], trie_nodes:
         piece_scores: Log probabilities, for example from `read_piece_scores`.
         trie_nodes: The size at which a task starts a new trie. It bounds memory and does not change results.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(_pieces_by_ending(piece_scores))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(pieces_by_ending(piece_scores))
     unknown_score = min(piece_scores.values(), default=0.0) - _UNKNOWN_PENALTY
 
     @F.arrow_udf("long")
@@ -67,7 +67,7 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float], trie_nodes:
     return docs.withColumn("n_tokens", n_tokens(whole_text()))
 
 
-def _pieces_by_ending(piece_scores: Mapping[str, float]) -> dict[str, list[tuple[int, float]]]:
+def pieces_by_ending(piece_scores: Mapping[str, float]) -> dict[str, list[tuple[int, float]]]:
     """For every beginning of a piece, the length and score of the pieces that it ends with, longest first."""
     entries = {piece: (len(piece), score) for piece, score in piece_scores.items()}
     beginnings = {"", *(piece[: end + 1] for piece in entries for end in range(len(piece)))}
