@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import islice
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,8 +20,8 @@ from tickloom.llm.words import split_words
 SEQUENCE_TOKENS = 2048
 
 _ID_BYTES = 4
-_CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 4096
+_CACHED_WORDS = 2_000_000
+_WORDS_PER_CALL = 512
 _PIECES_PER_BATCH = 1024
 
 
@@ -34,16 +36,17 @@ def tokenise_into_pieces(
 
     Args:
         tokenizer_path: A file of the `tokenizers` library. Only the machine that submits the job has to have it.
-        by_word: Encode each distinct word once per task. That is several times faster, but right only for a
+        by_word: Encode each distinct word once per worker. That is several times faster, but right only for a
             tokenizer that drops white space and lets no token cross it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A worker holds a broadcast value for as long as its tasks use it, so an encoder kept there serves them all.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
-        encode = encoder.encode_by_word if by_word else encoder.encode_whole
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = (_WordEncoder if by_word else _Encoder)(shared.value["definition"])
         for batch in batches:
-            pieces = _pieces(encode(batch["text"]), capacity, end_id)
+            pieces = _pieces(shared.value["encoder"].encode(batch["text"]), capacity, end_id)
             while some := list(islice(pieces, _PIECES_PER_BATCH)):
                 rows, numbers, starts, lengths, ids = map(list, zip(*some))
                 columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), starts, lengths, ids]
@@ -62,30 +65,55 @@ def _pieces(documents: Iterator[bytes], capacity: int, end_id: int) -> Iterator[
 
 
 class _Encoder:
-    """Gives the packed ids of texts, and remembers those of a bounded number of words."""
+    """Gives the packed ids of texts."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and each further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
 
-    def encode_whole(self, texts: pa.Array) -> Iterator[bytes]:
-        for text in texts:
-            yield from self._encode([text.as_py()])
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        return (self._ids(text.as_py()).tobytes() for text in texts)
 
-    def encode_by_word(self, texts: pa.Array) -> Iterator[bytes]:
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
+class _WordEncoder(_Encoder):
+    """Remembers the ids of a bounded number of words."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        # No word holds a line break, so as a token of its own it can part many words within one call.
+        self._tokenizer.add_special_tokens(["\n"])
+        self._break_id = self._tokenizer.token_to_id("\n")
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         for distinct, indices, bounds in split_words(texts):
-            if len(self._known) > _CACHED_WORDS:
-                self._known.clear()
-            new = [word for word in distinct if word not in self._known]
-            self._known.update(zip(new, self._encode(new)))
-            word_ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(indices)
-            yield from pc.binary_join(pa.ListArray.from_arrays(bounds, word_ids), b"").to_pylist()
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids = encoding.ids
-                yield pack(f"<{len(ids)}I", *ids)
+            places = self._learn(distinct.cast(pa.string()))
+            per_text = pa.ListArray.from_arrays(bounds, self._word_ids.take(places[indices]))
+            yield from pc.binary_join(per_text, b"").to_pylist()
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode those of `words` that are new, and return the places of all. The first words met are kept longest."""
+        known, known_ids = self._words[:_CACHED_WORDS], self._word_ids[:_CACHED_WORDS]
+        # Looking the many known words up among the few given ones keeps the hash table small.
+        given_at = pc.index_in(known, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[given_at[given_at >= 0]] = np.flatnonzero(given_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        steps = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        self._words = pa.concat_arrays([known, new])
+        self._word_ids = pa.concat_arrays([known_ids, *map(self._ids_of_each, steps)])
+        return places
+
+    def _ids_of_each(self, words: pa.Array) -> pa.Array:
+        ids = self._ids("\n".join(words.to_numpy(zero_copy_only=False)) + "\n")
+        is_break = ids == self._break_id
+        ends = _ID_BYTES * (np.flatnonzero(is_break) - np.arange(len(words)))
+        buffers = [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(ids[~is_break])]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)

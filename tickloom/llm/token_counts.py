@@ -60,7 +60,8 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float], trie_nodes:
         for texts in batches:
             totals = []
             for distinct, indices, bounds in split_words(texts):
-                counts = np.array([trie.insert(WORD_START + word) if word else 0 for word in distinct], np.int64)
+                words = distinct.to_numpy(zero_copy_only=False)
+                counts = np.array([trie.insert(WORD_START + word) if word else 0 for word in words], np.int64)
                 totals.append(np.diff(np.concatenate(([0], np.cumsum(counts[indices])))[bounds]))
             yield pa.array(np.concatenate(totals))
 

@@ -16,7 +16,7 @@ _SLICE_BYTES = 4 << 20
 class Words(NamedTuple):
     """Text `i` consists of the words `distinct[j]` for `j` in `indices[bounds[i] : bounds[i + 1]]`."""
 
-    distinct: list[str]
+    distinct: pa.Array
     indices: np.ndarray
     bounds: np.ndarray
 
@@ -28,4 +28,4 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
     for start, end in pairwise(cuts):
         lists = pc.ascii_split_whitespace(texts[start:end])
         encoded = lists.flatten().dictionary_encode()
-        yield Words(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), lists.offsets.to_numpy())
+        yield Words(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())
