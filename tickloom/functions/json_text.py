@@ -1,4 +1,4 @@
-"""JSON text as json columns hold it: written compactly, checked strictly and decoded into a declared shape."""
+"""JSON text as json columns hold it: checked strictly and decoded into a declared shape."""
 
 from __future__ import annotations
 
@@ -12,38 +12,11 @@ from pyspark.sql import types as T
 from tickloom.functions.base64_text import from_base64
 from tickloom.functions.expressions import let, matches
 
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": _TIME_FORMAT, "timestampNTZFormat": _TIME_FORMAT}
-
-# What `to_json` writes, and the lower-case, HTML-safe escape that stored JSON has in its place.
-_RESPELLINGS = {
-    "\\b": "\\u0008",
-    "\\f": "\\u000c",
-    **{f"\\u{code:04X}": f"\\u{code:04x}" for code in range(0x20) if code % 16 > 9},
-    **{character: f"\\u{ord(character):04x}" for character in "&<>\u2028\u2029"},
-}
-_NOTHING_TO_RESPELL = r"[^\\&<>\u2028\u2029]*"
-
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _STRICT_TOKENS = rf'(?:[-+.0-9eE:,{{}}\[\] \t\r\n]+|true|false|null|"{_STRING_BODY}")*+'
 _STRING_MARK = "s"
 
 
-def to_json_text(value: Column, data_type: T.DataType) -> Column:
-    """Compact JSON of any value, with members in declared order and null members written."""
-    if isinstance(data_type, (T.StructType, T.ArrayType, T.MapType, T.VariantType)):
-        return _respell(F.to_json(value, _WRITE_OPTIONS))
-    # `to_json` refuses scalars, so the value goes into a list whose brackets are cut off again.
-    return _respell(F.when(value.isNotNull(), F.btrim(F.to_json(F.array(value), _WRITE_OPTIONS), F.lit("[]"))))
-
-
-def _respell(text: Column) -> Column:
-    # Escaped backslashes hide behind a raw NUL, which JSON never holds, so that `\\b` is not taken for `\b`.
-    steps = [("\\\\", "\0"), *_RESPELLINGS.items(), ("\0", "\\\\")]
-    respelled = reduce(lambda done, step: F.replace(done, F.lit(step[0]), F.lit(step[1])), steps, text)
-    return F.when(matches(text, _NOTHING_TO_RESPELL), text).otherwise(respelled)
-
-
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one value of strict JSON in valid UTF-8.
 

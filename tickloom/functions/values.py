@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickloom.functions.json_text import to_json_text
+from tickloom.functions.json_writing import to_json_text
 from tickloom.functions.times import from_epoch, zero_time
 from tickloom.model import STORAGE_TYPES
 

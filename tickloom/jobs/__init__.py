@@ -3,7 +3,7 @@
 Those that write also take a `store`; see `Delivery`.
 """
 
-from tickloom.jobs import batches, lines, lookups, records, reports, series, streams, upkeep
+from tickloom.jobs import batches, lines, lookups, records, repairs, reports, series, streams, upkeep
 
 JOBS = {
     job.__name__: job
@@ -19,6 +19,8 @@ JOBS = {
         records.users_pack_payloads,
         records.users_read_back,
         records.narrow_model_read,
+        records.read_hook_errors,
+        records.json_canonical_pack,
         lines.readings_export_lines,
         lines.users_export_lines,
         lines.documents_line_round_trip,
@@ -48,6 +50,9 @@ JOBS = {
         upkeep.expire_old_partitions,
         upkeep.archive_restore,
         upkeep.compact_daily_appends,
+        repairs.clock_fault_repair,
+        repairs.dormant_users_erase,
+        repairs.quarantine_replay,
         series.newest_readings,
         series.latest_per_device,
         series.hourly_downsample,

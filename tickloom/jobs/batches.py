@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.delivery import Delivery, union_all
 from tickloom.operators.batches import batch_verdicts, bind_records, check_records
-from tickloom.operators.record_types import describe_record_types, resolve_record_types
+from tickloom.operators.record_types import resolve_record_types
+from tickloom.operators.type_checks import check_record_types, valid_models
 from tickloom.plans.routing import create_declared_tables, export_batches, route_batches
 from tickloom.sources.store import Store
 from tickloom.sources.table import Table
@@ -15,21 +16,17 @@ from tickloom.sources.table import Table
 
 def model_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every declared record type, through embedded types of any depth, and resolve its table."""
-    types = resolve_record_types(Delivery(spark, data_dir).read("record_types"))
-    is_valid = F.col("problem").isNull()
-    return (
-        describe_record_types(spark, types)
-        .withColumns({"valid": is_valid, "n_columns": F.when(is_valid, F.size("columns"))})
-        .select("type_name", "table_name", "valid", "n_columns", "depth", "problem")
-    )
+    types = check_record_types(Delivery(spark, data_dir).read("record_types"))
+    valid, n_columns = F.col("problem").isNull().alias("valid"), F.array_size("columns").alias("n_columns")
+    return types.select("type_name", "table_name", valid, n_columns, "depth", "problem")
 
 
 def declared_tables_create(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Create the table of every valid record type, quarantine the invalid types, and list the tables' columns."""
     delivery = Delivery(spark, data_dir, store)
-    types = resolve_record_types(delivery.read("record_types"))
-    tables = create_declared_tables(delivery.store, types)
-    invalid = describe_record_types(spark, types).where("problem IS NOT NULL").select("type_name", "problem")
+    types = check_record_types(delivery.read("record_types"))
+    tables = create_declared_tables(delivery.store, valid_models(types))
+    invalid = types.where("problem IS NOT NULL").select("type_name", "problem")
     delivery.store.quarantine("record_types").append(invalid, delivery.load())
     return delivery.store.describe(table.name for table in tables)
 
@@ -63,5 +60,4 @@ def mixed_batch_export(spark: SparkSession, data_dir: str, store: Store | None =
     """Encode the good batches as line files, in which each batch stands together as one message."""
     delivery = Delivery(spark, data_dir, store)
     types = resolve_record_types(delivery.read("record_types"))
-    exported = export_batches(delivery.store, delivery.read_spread("batch_records"), types, delivery.load())
-    return exported.accepted.select("record_id", "batch_id", "line")
+    return export_batches(delivery.store, delivery.read_spread("batch_records"), types, delivery.load()).accepted

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Iterable
 from datetime import datetime
 from functools import cached_property
@@ -19,14 +20,20 @@ from tickloom.sources.store import Store
 from tickloom.sources.table import Table
 
 _BATCH_BYTES_PER_TASK = 512 << 20
+_LISTING_LOCK = threading.Lock()
+
+
+class ChangedInputError(RuntimeError):
+    """A store has loaded a table of a folder whose files have changed since."""
 
 
 class Delivery:
     """The Parquet tables `<data_dir>/<name>.parquet`, each a file or a folder of files.
 
-    A batch job names its loads after `data_dir`, so running it again on the same folder and store adds nothing.
-    Different jobs may load the same rows under different names, so give each its own store. Without a `store`, a
-    job that writes gets a new one in the cluster's shared folder.
+    A batch job names its loads after `data_dir`, so running it again on the same folder and store adds nothing. If
+    the folder's files have changed, it raises `ChangedInputError` rather than pass over the new rows: put each
+    delivery into a folder of its own, or use a stream. Different jobs may load the same rows under different names,
+    so give each its own store. Without a `store`, a job that writes gets a new one in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: Store | None = None) -> None:
@@ -39,20 +46,37 @@ class Delivery:
         return self._store or Store.scratch(self.spark)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._data_dir}/{name}.parquet")
+        path = f"{self._data_dir}/{name}.parquet"
+        if self._store:
+            self._require_same_files(path, f"{self.load(name)}.json")
+        return self.spark.read.parquet(path)
+
+    def _require_same_files(self, path: str, note: str) -> None:
+        """Compare the table's files with those that the store saw first. They are listed, not read."""
+        checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("checksum")
+        files = self.spark.read.format("binaryFile").load(path).agg(F.count("*").alias("n_files"), checksum)
+        listing, notes = files.first().asDict(), self.store.folder / "deliveries"
+        with _LISTING_LOCK:
+            if not notes.glob(note):
+                notes.write_json(note, listing)
+        if notes.read_json(note) != listing:
+            raise ChangedInputError(f"the files of {path} have changed since {self.store.folder.path} first read them")
 
     def read_spread(self, name: str) -> DataFrame:
         """`read` for work that costs much per row, which should use all cores even if the table is one small file."""
         return spread(self.read(name))
 
-    def stream(self, name: str, any_order: bool = False) -> DataFrame:
+    def stream(self, name: str, any_order: bool = False, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, including those that are added later.
 
         Files that wait together may hold their rows in any order, so they form one micro-batch. A job that can take
-        rows in `any_order` gets a large backlog in several, and has less to redo after a stop.
+        rows in `any_order` gets a large backlog in several, and has less to redo after a stop. So does a caller who
+        gives `files_per_batch`, and thereby promises that the rows of an older file all come first.
         """
         reader = self.spark.readStream.schema(STREAM_SCHEMAS[name])
-        if any_order:
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        elif any_order:
             reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(self.spark))
         # A file stream insists on a folder unless its path is a pattern; the braces make it one.
         return reader.parquet(f"{self._data_dir}/{{{name}.parquet}}")

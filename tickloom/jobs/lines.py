@@ -40,8 +40,8 @@ def _inferred_column(table: Table, name: str, column_type: str) -> Column:
 def readings_export_lines(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Export the sensor readings as line files, quarantining those whose line would be corrupt."""
     delivery = Delivery(spark, data_dir, store)
-    exported = export_records(delivery.store, delivery.read_spread("sensor_readings"), READING, delivery.load())
-    return exported.accepted.select("reading_id", "line")
+    records = delivery.read_spread("sensor_readings")
+    return export_records(delivery.store, records, READING, delivery.load(), receipt=["reading_id"]).accepted
 
 
 def users_export_lines(
@@ -52,9 +52,8 @@ def users_export_lines(
 ) -> DataFrame:
     """Export the nested user records as line files, for the table that the last non-empty override names."""
     delivery = Delivery(spark, data_dir, store)
-    records = delivery.read_spread("user_records")
-    exported = export_records(delivery.store, records, USER.into(*overrides), delivery.load())
-    return exported.accepted.select("record_id", "line")
+    records, model = delivery.read_spread("user_records"), USER.into(*overrides)
+    return export_records(delivery.store, records, model, delivery.load(), receipt=["record_id"]).accepted
 
 
 def documents_line_round_trip(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

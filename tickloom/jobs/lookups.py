@@ -18,8 +18,8 @@ from tickloom.model import PARTITION_UNITS, Model, column
 from tickloom.plans.append import append_batch
 from tickloom.plans.lookup import query_records, symbol_lookup
 from tickloom.session import run_concurrently
+from tickloom.sources.layout import PERIOD
 from tickloom.sources.store import Store
-from tickloom.sources.table import PERIOD
 
 # A busy device, a quiet one, one that does not exist, and a site whose name needs escaping in a line.
 SYMBOL_LOOKUPS = (("device", "dev-000000"), ("device", "dev-000007"), ("device", "dev-none"), ("site", "hall a,bay 3"))
@@ -137,12 +137,14 @@ def sql_with_parameters(
 ) -> DataFrame:
     """Load readings and status reports, then run a statement with bound parameters over their tables.
 
-    By default: the readings and alarms of the devices that have reported a fault since 2024.
+    An argument `since` also limits the tables to the rows from then on, so that older partitions are not opened. By
+    default: the readings and alarms of the devices that have reported a fault since 2024.
     """
     delivery = Delivery(spark, data_dir, store)
     store = delivery.store
     run_concurrently(spark, _loads(delivery, sensor_readings=READING, status_reports=DEVICE_STATUS))
-    return store.sql(statement, FAULTY_DEVICES_ARGS if args is None else args)
+    args = FAULTY_DEVICES_ARGS if args is None else args
+    return store.sql(statement, args, start=args.get("since"))
 
 
 def caller_sql(
@@ -152,13 +154,16 @@ def caller_sql(
     statement: str = DAILY_ACTIVITY_STATEMENT,
     model: Model = DAILY_ACTIVITY,
     args: dict[str, Any] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Load all four record tables, run any statement over them, and map its columns by position into `model`.
 
-    By default: each table's rows, series and signs of trouble per day.
+    The statement sees only the partitions and rows of [start, end). By default: each table's rows, series and signs
+    of trouble per day.
     """
     delivery = Delivery(spark, data_dir, store)
     store = delivery.store
     typed = _loads(delivery, sensor_readings=READING, status_reports=DEVICE_STATUS, user_records=USER)
     run_concurrently(spark, [*typed, partial(load_requests, delivery, on_error="quarantine")])
-    return query_records(store, statement, model, args)
+    return query_records(store, statement, model, args, start, end)

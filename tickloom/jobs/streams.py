@@ -1,7 +1,8 @@
 """Jobs that read their input as a stream.
 
 Each takes the files that have arrived, stops, and returns the state of its tables. Run again on the same store, it
-resumes with the files that are new. With `follow` it keeps running until its query is stopped.
+resumes with the files that are new. With `follow` it keeps running until its query is stopped. Jobs that
+depend on the order of rows take `files_per_batch`; see `Delivery.stream`.
 """
 
 from __future__ import annotations
@@ -16,17 +17,16 @@ from tickloom.functions.times import HOUR, event_time
 from tickloom.jobs.delivery import Delivery, time_span, union_all
 from tickloom.jobs.lines import UNDECLARED_TABLES, stored_values
 from tickloom.jobs.models import ARRIVAL_ORDER, DEVICE_STATUS, FEED_MODELS, USER
-from tickloom.model import Model, column
+from tickloom.model import Model, Upsert, column
 from tickloom.operators.parsing import line_value, parse_lines
 from tickloom.operators.record_types import resolve_record_types
-from tickloom.operators.records import to_stored_form
 from tickloom.operators.series import bucket_start
 from tickloom.plans.ingest import FeedRules
 from tickloom.sources.line_files import read_line_files
 from tickloom.sources.store import Store
 from tickloom.streaming.feeds import stream_batches, stream_export, stream_lines, stream_records
-from tickloom.streaming.receiver import KEPT_LINE, SPOOL_LINE, spool_connections, stream_spool, stream_without_resends
-from tickloom.streaming.summaries import stream_rollup, stream_upserts
+from tickloom.streaming.receiver import KEPT_LINE, SPOOL_CONNECTION, SPOOL_LINE, stream_spool, stream_without_resends
+from tickloom.streaming.summaries import stream_rollup
 
 CURRENT_STATUS = Model(
     "CurrentStatus",
@@ -37,7 +37,7 @@ CURRENT_STATUS = Model(
         column("n_reports", "long"),
     ),
     table="current_statuses",
-    partition_by="DAY",
+    upsert=Upsert(keys=("device",), order=("reported_at", "report_id"), summed=("n_reports",)),
 )
 SITE_HOUR = Model(
     "SiteHour",
@@ -51,9 +51,8 @@ SITE_HOUR = Model(
 )
 
 
-def _stream_feed(delivery: Delivery, name: str, rules: FeedRules, follow: bool) -> None:
+def _stream_feed(delivery: Delivery, name: str, lines: DataFrame, rules: FeedRules, follow: bool) -> None:
     options = {"arrival": "received_at", "arrival_order": ARRIVAL_ORDER, "follow": follow}
-    lines = delivery.stream("feed_lines", any_order=not rules.infer)
     stream_lines(delivery.store, name, lines, rules, **options).awaitTermination()
 
 
@@ -62,7 +61,8 @@ def stream_lines_ingest(
 ) -> DataFrame:
     """Append the feed's lines to the two declared tables, quarantining bad ones, and list what is stored."""
     delivery = Delivery(spark, data_dir, store)
-    _stream_feed(delivery, "declared_lines", FeedRules(FEED_MODELS), follow)
+    lines = delivery.stream("feed_lines", any_order=True)
+    _stream_feed(delivery, "declared_lines", lines, FeedRules(FEED_MODELS), follow)
     return delivery.store.sql(
         """
         SELECT 'readings' AS table_name, reading_id AS id, device AS series, ts, temperature AS measure FROM readings
@@ -73,11 +73,16 @@ def stream_lines_ingest(
 
 
 def stream_inferred_tables(
-    spark: SparkSession, data_dir: str, store: Store | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    follow: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load the feed's undeclared tables, creating tables and columns as they appear, and describe every column."""
     delivery = Delivery(spark, data_dir, store)
-    _stream_feed(delivery, "inferred_lines", UNDECLARED_TABLES, follow)
+    lines = delivery.stream("feed_lines", files_per_batch=files_per_batch)
+    _stream_feed(delivery, "inferred_lines", lines, UNDECLARED_TABLES, follow)
     tables = map(delivery.store.table, filter(UNDECLARED_TABLES.is_open, delivery.store.table_names()))
     columns = stored_values(spark, tables).groupBy("table_name", "column_name", "column_type")
     return columns.agg(F.count("*").alias("n_values"), *time_span("event_time"))
@@ -95,12 +100,17 @@ def stream_users_commit_policy(
 
 
 def stream_mixed_batches(
-    spark: SparkSession, data_dir: str, store: Store | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    follow: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Route mixed batches to their tables, each batch once or not at all, and count every table's rows."""
     delivery = Delivery(spark, data_dir, store)
     store, types = delivery.store, resolve_record_types(delivery.read("record_types"))
-    stream_batches(store, "batches", delivery.stream("batch_records"), types, follow).awaitTermination()
+    records = delivery.stream("batch_records", files_per_batch=files_per_batch)
+    stream_batches(store, "batches", records, types, follow).awaitTermination()
     times = (
         table.read().select(F.lit(table.name).alias("table_name"), F.col(table.model.time_column).alias("ts"))
         for table in map(store.table, store.table_names())
@@ -121,12 +131,18 @@ def stream_status_export(
 
 
 def stream_spool_split(
-    spark: SparkSession, data_dir: str, store: Store | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    follow: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Cut the connections' chunks into a table of whole lines, and report each connection's lines and waiting tail."""
     delivery = Delivery(spark, data_dir, store)
-    stream_spool(delivery.store, "spool", delivery.stream("spool_chunks"), follow).awaitTermination()
-    tails = spool_connections(delivery.store, "spool").selectExpr("conn_id", "bigint(octet_length(tail)) AS tail_bytes")
+    chunks = delivery.stream("spool_chunks", files_per_batch=files_per_batch)
+    stream_spool(delivery.store, "spool", chunks, follow).awaitTermination()
+    connections = delivery.store.table(SPOOL_CONNECTION.table).read()
+    tails = connections.selectExpr("conn_id", "bigint(octet_length(tail)) AS tail_bytes")
     return (
         delivery.store.table(SPOOL_LINE.table)
         .read()
@@ -147,16 +163,8 @@ def stream_latest_status(
     """Keep a table of every device's newest status report and its number of reports, and return it."""
     delivery = Delivery(spark, data_dir, store)
     reports = delivery.stream("status_reports", any_order=True).where("device != ''")
-    stream_upserts(
-        delivery.store,
-        "latest_status",
-        to_stored_form(reports.withColumn("n_reports", F.lit(1)), CURRENT_STATUS, "received_at"),
-        CURRENT_STATUS,
-        keys=["device"],
-        order=["reported_at", "report_id"],
-        summed=["n_reports"],
-        follow=follow,
-    ).awaitTermination()
+    counted, options = reports.withColumn("n_reports", F.lit(1)), {"arrival": "received_at", "follow": follow}
+    stream_records(delivery.store, "latest_status", counted, CURRENT_STATUS, **options).awaitTermination()
     return delivery.store.table(CURRENT_STATUS.table).read()
 
 
@@ -182,9 +190,15 @@ def stream_window_rollup(
 
 
 def stream_drop_resends(
-    spark: SparkSession, data_dir: str, store: Store | None = None, follow: bool = False, within: timedelta = HOUR
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    follow: bool = False,
+    files_per_batch: int | None = None,
+    within: timedelta = HOUR,
 ) -> DataFrame:
     """Keep the feed's lines in a table, without those that a sender repeated in the time `within`, and return it."""
     delivery = Delivery(spark, data_dir, store)
-    stream_without_resends(delivery.store, "resends", delivery.stream("feed_lines"), within, follow).awaitTermination()
+    lines = delivery.stream("feed_lines", files_per_batch=files_per_batch)
+    stream_without_resends(delivery.store, "resends", lines, within, follow).awaitTermination()
     return delivery.store.table(KEPT_LINE.table).read()

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import epoch_micros, event_time
 from tickloom.jobs.delivery import Delivery, split_at, time_span
 from tickloom.jobs.models import DEVICE_STATUS, READING, USER
-from tickloom.model import Model, column
+from tickloom.model import Model, Upsert, column
 from tickloom.operators.records import to_stored_form
 from tickloom.plans.append import append_rows
 from tickloom.plans.merge import upsert_rows
 from tickloom.plans.retention import compact, expire_partitions, read_archive
 from tickloom.session import run_concurrently
 from tickloom.sources.folders import staged_by
+from tickloom.sources.layout import LOAD, PERIOD
 from tickloom.sources.store import Store
-from tickloom.sources.table import LOAD, PERIOD
 
 MERGED_READING = READING.extended([column("received_at", "timestamp", keep_zero=True)]).into("merged_readings")
 CURRENT_USER = Model(
@@ -34,6 +34,11 @@ CURRENT_USER = Model(
         column("max_age", "long"),
         column("n_versions", "long"),
     ),
+    upsert=Upsert(
+        keys=("email",),
+        order=("ts", "origin = 'user_records'", "record_id", "name", "age", "max_age"),
+        summed=("n_versions",),
+    ),
 )
 
 
@@ -53,12 +58,11 @@ def users_current_merge(spark: SparkSession, data_dir: str, store: Store | None
     """Start a table of each user's newest version from the older store, then merge the new records into it."""
     delivery = Delivery(spark, data_dir, store)
     table = delivery.store.create_table(CURRENT_USER)
-    order = ["ts", F.col("origin") == "user_records", "record_id", "name", "age", "max_age"]
 
     def merge(origin: str, max_age: str, arrival: str) -> None:
         shared = {"origin": F.lit(origin), "max_age": F.col(max_age), "n_versions": F.lit(1)}
-        rows = to_stored_form(delivery.read(origin).where("email != ''").withColumns(shared), CURRENT_USER, arrival)
-        upsert_rows(table, rows, ["email"], order, summed=["n_versions"], load=delivery.load(origin))
+        records = delivery.read(origin).where("email != ''").withColumns(shared)
+        table.append(to_stored_form(records, CURRENT_USER, arrival), delivery.load(origin))
 
     merge("stored_users", max_age="opts_max_age", arrival="ts")
     merge("user_records", max_age="options.max_age", arrival="received_at")
@@ -122,9 +126,8 @@ def compact_daily_appends(spark: SparkSession, data_dir: str, store: Store | Non
     delivery = Delivery(spark, data_dir, store)
     table = delivery.store.create_table(USER)
     records = delivery.read("user_records").withColumn("day", F.date_format("received_at", "yyyy-MM-dd"))
-    with staged_by(records, "day") as (staged, days):
-        appends = (partial(delivery.append, staged.where(F.col("day") == day), USER, day) for day in days)
-        run_concurrently(spark, appends)
+    with staged_by(records, "day") as staged:
+        run_concurrently(spark, (partial(delivery.append, staged.only([day]), USER, day) for day in staged.keys()))
     compact(table, "MONTH")
     return (
         table.scan()

@@ -30,11 +30,20 @@ STORAGE_TYPES = {
     "date": "timestamp",
     "timestamp": "timestamp",
 }
+# The types that a stored column can change to: they hold all its values, and Parquet readers convert to them.
+WIDER_TYPES = {
+    "byte": ("short", "int", "long", "double"),
+    "short": ("int", "long", "double"),
+    "int": ("long", "double"),
+    "float": ("double",),
+    "date": ("timestamp",),
+    **dict.fromkeys(("char", "symbol", "uuid", "json"), ("string",)),
+}
 PARTITION_UNITS = ("NONE", "YEAR", "MONTH", "DAY", "HOUR")
 NAME_PATTERN = "[A-Za-z_][A-Za-z0-9_]*"
 DEFAULT_TIME_COLUMN = "timestamp"
+WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<!^)(?=[A-Z][a-z])")
 
-_WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<!^)(?=[A-Z][a-z])")
 _LAG_UNITS = {"us": "microseconds", "ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -49,15 +58,32 @@ def is_name(text: str) -> bool:
 
 def default_table_name(type_name: str) -> str:
     """The table of a type that declares none: `DNSLookup` gives `dns_lookups`."""
-    return _WORD_BREAK.sub("_", type_name).lower() + "s"
+    return WORD_BREAK.sub("_", type_name).lower() + "s"
 
 
 @dataclass(frozen=True)
 class Codec:
-    """A caller's conversions for one column: `encode` runs before writing and `decode` after reading."""
+    """A caller's conversions for one column: `encode` runs before writing and `decode` after reading.
+
+    `fails` says which stored values, nulls included, cannot be read. `decode` is never given those.
+    """
 
     encode: Callable[[Column], Column] | None = None
     decode: Callable[[Column], Column] | None = None
+    fails: Callable[[Column], Column] | None = None
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """Makes a table read as one row per key: the last in `order` wins whole, but for the columns that are `summed`.
+
+    A write then only adds its own winners, whatever the size of the table. Reads fold them, and compaction drops
+    the losers. `order` holds SQL expressions over the table's columns.
+    """
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    summed: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -160,6 +186,7 @@ class Model:
         partition_by: One of `PARTITION_UNITS`.
         max_uncommitted_rows: The most rows that a stream puts into one data file.
         commit_lag: The longest that a stream lets rows wait before it commits them, such as `240s`.
+        upsert: Keep one row per key instead of every row.
     """
 
     name: str
@@ -168,6 +195,7 @@ class Model:
     partition_by: str = "NONE"
     max_uncommitted_rows: int | None = None
     commit_lag: str | None = None
+    upsert: Upsert | None = None
 
     def __post_init__(self) -> None:
         table, fields = self.table or default_table_name(self.name), tuple(self.fields)
@@ -184,6 +212,8 @@ class Model:
         lowered = (field if field.name.islower() else replace(field, name=field.name.lower()) for field in fields)
         object.__setattr__(self, "fields", tuple(lowered))
         require_distinct(self.columns if self.designated else [*self.columns, DEFAULT_TIME_COLUMN])
+        if self.upsert and not {*self.upsert.keys, *self.upsert.summed} <= {*self.columns, self.time_column}:
+            raise ModelError("an upsert's keys and summed columns must be columns of its model")
 
     @property
     def columns(self) -> list[str]:
@@ -225,6 +255,11 @@ class Model:
         """A narrower model of the same table."""
         return replace(self, fields=tuple(self.field(name) for name in names))
 
+    def retyped(self, **types: str) -> Model:
+        """This model with other types for the named columns."""
+        changed = {name: replace(self.field(name), type=new_type) for name, new_type in types.items()}
+        return replace(self, fields=tuple(changed.get(field.name, field) for field in self.fields))
+
     def extended(self, fields: Iterable[Field]) -> Model:
         return replace(self, fields=(*self.fields, *fields))
 
@@ -235,8 +270,10 @@ class Model:
         return self.extended([column(DEFAULT_TIME_COLUMN, "timestamp", designated=True)])
 
     def to_dict(self) -> dict[str, Any]:
-        return {**vars(self), "fields": [field.to_dict() for field in self.fields]}
+        fields = [field.to_dict() for field in self.fields]
+        return {**vars(self), "fields": fields, "upsert": self.upsert and vars(self.upsert)}
 
     @classmethod
     def from_dict(cls, saved: dict[str, Any]) -> Model:
-        return cls(**{**saved, "fields": tuple(Field.from_dict(field) for field in saved["fields"])})
+        upsert = saved.get("upsert") and Upsert(**{part: tuple(names) for part, names in saved["upsert"].items()})
+        return cls(**{**saved, "fields": tuple(Field.from_dict(field) for field in saved["fields"]), "upsert": upsert})

@@ -47,20 +47,18 @@ _INDEX_MIN_VALUES = 16
 _INDEX_MIN_PRESENCE = 0.5
 # A column on a smaller share of its table's lines is more likely a sender's slip than part of the model.
 _STRAY_PRESENCE = 0.002
-# The finest unit is chosen whose partitions get this much line text.
-_PARTITION_MIN_BYTES = 256 << 20
+PARTITION_BYTES = 256 << 20
 _UNIT_HOURS = {"HOUR": 1, "DAY": 24, "MONTH": 730, "YEAR": 8766}
-_COMMIT_LAG_SECONDS = (1, 600)
-_UNCOMMITTED_ROWS = (500_000, 50_000_000)
+_LAG_DIGITS = 3
 
 
-def advise_layout(parsed: DataFrame, arrival: str) -> DataFrame:
+def advise_layout(parsed: DataFrame, arrival: str, partition_bytes: int = PARTITION_BYTES) -> DataFrame:
     """One row per table and column of the well-formed lines `parsed`, with the proposal and its evidence.
 
     For the column: `position`, `column_type`, `designated`, `indexed`, `keep_zero`, `n_values`, the `n_misfits`
     that the type would reject, an estimate `n_distinct` for symbols, and perhaps a `remark`. For its table:
-    `partition_by`; a `commit_lag` that covers 95% of the lines' delays; and `max_uncommitted_rows`, twice what the
-    busiest hour sends in that time, but enough for files of a useful size.
+    `partition_by`, the finest unit whose partitions get `partition_bytes` of line text; a `commit_lag` that covers 95%
+    of the lines' delays, however long; and `max_uncommitted_rows`, twice what the busiest hour sends in that time.
     """
     counts = materialised(_count_classes(parsed, F.col(arrival).cast("timestamp")))
     presence, n_distinct = F.col("n_values") / F.col("n_lines"), F.coalesce("n_distinct", F.lit(0))
@@ -70,7 +68,7 @@ def advise_layout(parsed: DataFrame, arrival: str) -> DataFrame:
     )
     return (
         _profile_columns(counts)
-        .join(_profile_tables(counts.where("hour IS NOT NULL")), "table_name")
+        .join(_profile_tables(counts.where("hour IS NOT NULL"), partition_bytes), "table_name")
         .select(
             "table_name",
             column_position().alias("position"),
@@ -107,8 +105,7 @@ def advised_models(advice: DataFrame) -> list[Model]:
 def _count_classes(parsed: DataFrame, arrival: Column) -> DataFrame:
     """The one pass over the feed: values per column and class, and for the time column also per hour and lag."""
     token, is_time = F.col("token"), F.col("token").isNull()
-    # Clamped to whole seconds, lags have so few values that their counts give an exact percentile.
-    lag = _clamp(F.ceil(micros_between(from_nanos(F.col("nanos")), arrival) / 1e6), _COMMIT_LAG_SECONDS)
+    lag = _rounded_up(F.ceil(micros_between(from_nanos(F.col("nanos")), arrival) / 1e6))
     of_line = {"hour": time_bucket(arrival, HOUR), "lag": lag, "n_bytes": F.octet_length("line")}
     values = F.posexplode(F.arrays_zip(F.array_append("names", DEFAULT_TIME_COLUMN).alias("name"), "tokens"))
     return (
@@ -196,7 +193,7 @@ def _choice() -> Column:
     return F.coalesce(*choices)
 
 
-def _profile_tables(line_counts: DataFrame) -> DataFrame:
+def _profile_tables(line_counts: DataFrame, partition_bytes: int) -> DataFrame:
     tables = (
         line_counts.withColumn("n_in_hour", F.sum("n").over(Window.partitionBy("table_name", "hour")))
         .groupBy("table_name")
@@ -207,17 +204,19 @@ def _profile_tables(line_counts: DataFrame) -> DataFrame:
             F.ceil(F.percentile("lag", 0.95, F.col("n"))).alias("lag"),
         )
     )
-    hours_to_fill = _PARTITION_MIN_BYTES / F.col("hourly_bytes")
+    hours_to_fill = partition_bytes / F.col("hourly_bytes")
     units = (F.when(hours_to_fill <= hours, unit) for unit, hours in _UNIT_HOURS.items())
-    row_cap = _clamp(F.ceil(2 * F.col("peak_rate") * F.col("lag")), _UNCOMMITTED_ROWS)
     return tables.select(
         "table_name",
         "n_lines",
         F.coalesce(*units, F.lit("NONE")).alias("partition_by"),
         F.concat(F.col("lag").cast("string"), F.lit("s")).alias("commit_lag"),
-        row_cap.cast("int").alias("max_uncommitted_rows"),
+        F.ceil(2 * F.col("peak_rate") * F.col("lag")).alias("max_uncommitted_rows"),
     )
 
 
-def _clamp(number: Column, bounds: tuple[int, int]) -> Column:
-    return F.least(F.greatest(number, F.lit(bounds[0])), F.lit(bounds[1]))
+def _rounded_up(seconds: Column) -> Column:
+    """A delay to three digits, so that counts give its percentile. A line that is early or untimed waits a second."""
+    waited = F.greatest(seconds, F.lit(1))
+    step = F.pow(10, F.greatest(F.floor(F.log10(waited)) + 1 - _LAG_DIGITS, F.lit(0)))
+    return (F.ceil(waited / step) * step).cast("bigint")

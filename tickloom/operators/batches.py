@@ -23,6 +23,8 @@ from tickloom.operators.record_types import RecordType, describe_record_types
 from tickloom.operators.records import ARRIVAL, cached_expression, conform_to_model, designate_timestamp
 from tickloom.operators.validation import typed_text
 
+TARGET = "#target"
+
 
 def bind_records(records: DataFrame, types: list[RecordType]) -> DataFrame:
     """Add each record's `target` table, its model's `columns` and the `texts` that its cells give them."""
@@ -73,7 +75,7 @@ def encode_batch_records(bound: DataFrame) -> DataFrame:
 
 
 def stored_batch_rows(present: DataFrame, table: Model, places: dict[str, list[str]]) -> DataFrame:
-    """Good records, after `drop_absent`, as rows of the table with the model `table`.
+    """Good records, after `drop_absent`, as rows of the table with the model `table`, each with its `TARGET`.
 
     `places` lists, for each type, the column of the table that each of its own columns goes to.
     """
@@ -84,6 +86,7 @@ def stored_batch_rows(present: DataFrame, table: Model, places: dict[str, list[s
     texts = present.withColumn("slots", constant(slots, "map<string,array<int>>")[F.col("type_name")]).selectExpr(
         *(f"get(texts, slots[{place}]) AS `{name}`" for place, name in enumerate(table.columns)),
         f"received_at AS `{ARRIVAL}`",
+        f"target AS `{TARGET}`",
     )
     typed = texts.withColumns({field.name: typed_text(field.name, field.type) for field in table.fields})
     return designate_timestamp(conform_to_model(typed, table), table, F.col(ARRIVAL)).drop(ARRIVAL)

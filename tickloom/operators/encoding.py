@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import matches, names_where
+from tickloom.functions.json_writing import holds_floats
 from tickloom.functions.text_form import CHARACTER, UUID
 from tickloom.functions.times import fits_nanos, known_time, nanos_text
 from tickloom.functions.tokens import integer_token, to_token
@@ -22,6 +23,7 @@ from tickloom.operators.records import (
     conform_to_model,
     flatten_records,
     quoted,
+    screen_json,
     suppress_zeros,
 )
 
@@ -29,9 +31,18 @@ from tickloom.operators.records import (
 def encode_records(records: DataFrame, model: Model) -> Checked:
     """Add each record's `line`, without the final LF. Absent values, and a time that was never set, are left off.
 
-    A record is rejected if its line would be corrupt: a char is a delimiter, a uuid is none, or the designated
-    time does not fit into nanoseconds.
+    A record is rejected if its line would be corrupt: a char is a delimiter, a uuid is none, a json value holds NaN
+    or infinity, or the designated time does not fit into nanoseconds.
     """
+    types = flatten_records(records, model).schema
+    if not any(field.type == "json" and holds_floats(types[field.name].dataType) for field in model.fields):
+        return _encode_writable(records, model)
+    writable, unwritable = screen_json(records, model)
+    accepted, rejected = _encode_writable(writable, model)
+    return Checked(accepted, rejected.unionByName(unwritable, allowMissingColumns=True))
+
+
+def _encode_writable(records: DataFrame, model: Model) -> Checked:
     flat = suppress_zeros(flatten_records(records, model, {RECORD: F.struct("*")}), model)
     counted = [
         field.name

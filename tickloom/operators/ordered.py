@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tickloom.functions.expressions import evaluated_once
 from tickloom.operators.measures import Measure
 from tickloom.session import parallelism
+from tickloom.sources.folders import Keep, materialised
 
 # A key with fewer rows than this is never cut.
 BUSY_KEY_ROWS_SETTING = "spark.tickloom.busyKeyRows"
@@ -50,8 +51,9 @@ class Series:
         order: Sequence[str],
         guide: DataFrame | None = None,
         eager: bool = False,
+        keep: Keep = materialised,
     ) -> Series:
-        """Slice the large groups of `rows`.
+        """Slice the large groups of `rows`. Sliced rows are computed once, by `keep`, as every step reads them twice.
 
         Args:
             guide: Rows with a like distribution that are cheaper to sample, such as those before a `distinct`.
@@ -61,7 +63,7 @@ class Series:
         cuts = _find_cuts(rows if guide is None else guide, keys, order)
         if cuts is None:
             return cls(rows, keys, order, is_sliced=False, eager=eager)
-        return cls(_assign_slices(rows, cuts, keys, order), keys, order, is_sliced=True, eager=eager)
+        return cls(keep(_assign_slices(rows, cuts, keys, order)), keys, order, is_sliced=True, eager=eager)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE, _IS_CUT)

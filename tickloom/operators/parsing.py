@@ -132,19 +132,27 @@ def line_time(arrival: Column) -> Column:
     return F.coalesce(from_nanos(F.col("nanos")), arrival)
 
 
-def typed_rows(parsed: DataFrame, model: Model, arrival: Column, expected: Model | None = None) -> DataFrame:
+def typed_rows(
+    parsed: DataFrame,
+    model: Model,
+    arrival: Column,
+    expected: Model | None = None,
+    carry: dict[str, Column] | None = None,
+) -> DataFrame:
     """Lines that fit `model` as rows of its table. Explicit zeros stay; names that the model lacks are dropped.
 
     Args:
         expected: The model of this table that `parse_expecting` was given.
+        carry: Further columns to follow those of the model.
     """
+    carried = [value.alias(name) for name, value in (carry or {}).items()]
     fields = [field for field in model.fields if not field.designated]
     slots = {field.name: place for place, field in enumerate(_slot_fields(expected))} if expected else {}
     tokens = (_token(field.name, slots.get(field.name)) for field in fields)
     return (
-        parsed.select(*tokens, line_time(arrival).alias(model.time_column))
+        parsed.select(*tokens, line_time(arrival).alias(model.time_column), *carried)
         .withColumns({field.name: _value(field.name, field.type) for field in fields})
-        .select(*model.with_time_column().columns)
+        .select(*model.with_time_column().columns, *(carry or {}))
     )
 
 
@@ -172,7 +180,7 @@ def symbol_values(parsed: DataFrame) -> DataFrame:
 
 
 def stamp_lines(parsed: DataFrame, arrival: Column) -> DataFrame:
-    """End the lines that have no time with that of their arrival, and mark them as `stamped`."""
-    stamped = F.col("nanos").isNull()
+    """End the well-formed lines that have no time with that of their arrival, and mark them as `stamped`."""
+    stamped = F.col("table_name").isNotNull() & F.col("nanos").isNull()
     line = F.concat_ws(" ", "line", F.when(stamped, nanos_text(arrival)))
     return parsed.withColumns({"stamped": stamped, "line": line})

@@ -2,8 +2,8 @@
 
 The table has a row per type: `type_name`, `declared_table`, `partition_by`, `max_uncommitted_rows`, `commit_lag`
 and `fields`, a list of (`field`, `name`, `type`, `embeds`, `prefix`, `designated`, `keep_zero`, `indexed`).
-Declarations are schema: they decide which tables exist and what the plans look like, so they are collected, under
-a checked limit, and the records that follow them never are.
+Jobs on batches need the models to build their plans, so here the declarations are collected, under a checked limit.
+`type_checks` checks any number of them on the cluster.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tickloom.model import (
 from tickloom.session import collect_bounded, local_frame
 
 MAX_RECORD_TYPES = 10_000
-_IGNORED = "-"
+IGNORED = "-"
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def resolve_record_types(declarations: DataFrame) -> list[RecordType]:
 
 
 def _stored_fields(declaration: Row) -> list[Row | None]:
-    return [field for field in declaration.fields if field is None or field["name"] != _IGNORED]
+    return [field for field in declaration.fields if field is None or field["name"] != IGNORED]
 
 
 def _embedded_types(declaration: Row) -> set[str]:

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tickloom.functions.json_text import from_json_text
+from tickloom.functions.expressions import evaluated_once, names_where
+from tickloom.functions.json_text import from_json_text, has_shape, is_json
+from tickloom.functions.json_writing import holds_floats, unwritable_member
 from tickloom.functions.times import event_time
 from tickloom.functions.values import accepts, is_zero, to_stored, zero_filled
 from tickloom.model import Field, Model, ModelError
@@ -64,6 +66,20 @@ def flatten_records(records: DataFrame, model: Model, carry: dict[str, Column] |
     return records.select(*map(_source, model.fields), *(value.alias(name) for name, value in (carry or {}).items()))
 
 
+def screen_json(records: DataFrame, model: Model) -> Checked:
+    """Set aside the records with NaN or infinity in a json value, naming the first such member as `bad_member`."""
+    types = flatten_records(records, model).schema
+    members = {
+        field.name: unwritable_member(_source(field), types[field.name].dataType)
+        for field in model.fields
+        if field.type == "json"
+    }
+    bad_member = F.coalesce(*members.values(), F.lit(None).cast("string"))
+    failed = names_where({name: member.isNotNull() for name, member in members.items()})
+    rejected = records.where(bad_member.isNotNull()).withColumns({FAILED_COLUMNS: failed, "bad_member": bad_member})
+    return Checked(records.where(bad_member.isNull()), rejected)
+
+
 def suppress_zeros(flat: DataFrame, model: Model) -> DataFrame:
     """Turn zeros into nulls, except in columns that keep them. Zero is that of the input type, so do this first."""
     dropping = (field.name for field in model.fields if not field.keep_zero)
@@ -90,7 +106,7 @@ def nest_records(rows: DataFrame, model: Model, fill_zeros: bool = False) -> Dat
     """Rebuild nested records from flat rows whose columns match the model's by position.
 
     json columns with a shape are decoded and read hooks applied. An embedded struct is built even if all its
-    values are null.
+    values are null. A row that `screen_rows` would reject fails the job, which names the column.
 
     Args:
         fill_zeros: Read null as the type's zero, which restores what writing left out.
@@ -98,6 +114,29 @@ def nest_records(rows: DataFrame, model: Model, fill_zeros: bool = False) -> Dat
     if len(rows.columns) != len(model.fields):
         raise ModelError(f"{model.name} has {len(model.fields)} columns, but the rows have {len(rows.columns)}")
     flat = rows.toDF(*model.columns)
+    for name, fails in _failures(flat, model).items():
+        flat = flat.where(F.assert_true(~fails, f"{model.name}: cannot read the column {name}").isNull())
+    return _records(flat, model, fill_zeros)
+
+
+def screen_rows(rows: DataFrame, model: Model, fill_zeros: bool = False) -> Checked:
+    """The nested records of rows that have the model's columns by name, apart from the unreadable rows.
+
+    A row is unreadable if a read hook `fails` on it, or if stored JSON does not have its declared shape.
+    """
+    checked = rows.select("*", evaluated_once({"#failed": names_where(_failures(rows, model))}))
+    is_good = F.size("#failed") == 0
+    records = _records(select_model_columns(checked.where(is_good), model), model, fill_zeros)
+    return Checked(records, checked.where(~is_good).withColumnRenamed("#failed", FAILED_COLUMNS))
+
+
+def _failures(flat: DataFrame, model: Model) -> dict[str, Column]:
+    """For each column that can be unreadable, whether it is."""
+    fallible = (field for field in model.fields if field.shape is not None or field.codec.fails)
+    return {field.name: _fails(field, flat.schema[field.name].dataType) for field in fallible}
+
+
+def _records(flat: DataFrame, model: Model, fill_zeros: bool) -> DataFrame:
     given = zip(model.fields, flat.schema)
     decoded = flat.withColumns({field.name: _decoded(field, column.dataType) for field, column in given})
     leaves = []
@@ -143,12 +182,28 @@ def _without_zero(name: str, input_type: DataType) -> Column:
 def _stored(field: Field, input_type: DataType) -> Column:
     if not accepts(field.type, input_type):
         raise ModelError(f"{field.source}: the type {field.type} does not take {input_type.simpleString()}")
-    return to_stored(F.col(field.name), input_type, field.type)
+    stored = to_stored(F.col(field.name), input_type, field.type)
+    if field.type == "json" and holds_floats(input_type):
+        member = unwritable_member(F.col(field.name), input_type, field.path)
+        return F.when(member.isNull(), stored).otherwise(F.raise_error(F.concat(member, F.lit(" is not finite"))))
+    return stored
+
+
+def _as_stored(field: Field, given_type: DataType) -> Column:
+    is_json_text = field.type == "json" and given_type.simpleString() == "string"
+    return F.col(field.name) if is_json_text else _stored(field, given_type)
 
 
 @cached_expression
 def _decoded(field: Field, given_type: DataType) -> Column:
-    if field.type != "json":
-        return _stored(field, given_type)
-    text = F.col(field.name) if given_type.simpleString() == "string" else _stored(field, given_type)
-    return text if field.shape is None else from_json_text(text, field.shape)
+    stored = _as_stored(field, given_type)
+    return stored if field.shape is None else from_json_text(stored, field.shape)
+
+
+@cached_expression
+def _fails(field: Field, given_type: DataType) -> Column:
+    by_hook = field.codec.fails(_decoded(field, given_type)).eqNullSafe(True) if field.codec.fails else F.lit(False)
+    if field.shape is None:
+        return by_hook
+    text = _as_stored(field, given_type)
+    return F.when(text.isNull() | (is_json(text) & has_shape(text, field.shape)), by_hook).otherwise(True)

@@ -19,8 +19,9 @@ from tickloom.session import persisted
 _KNOT_QUANTILES = [0.005, 0.15, 0.3, 0.7, 0.995]
 _GRID_STEPS = 200
 _RIDGE = 0.003
-# The ramps are on one scale, so the fit has settled by then.
-_MAX_ITERATIONS = 12
+# The loss is strictly convex, so the fit ends by reaching its tolerance and needs no limit on its iterations.
+_TOLERANCE = 1e-6
+_NO_LIMIT = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,7 @@ class RiskModel:
     knots: dict[str, list[float]]
     weights: list[float]
     intercept: float
+    losses: Sequence[float] = ()
 
     def risk(self) -> Column:
         """The probability of the event for a row that has the feature columns."""
@@ -45,8 +47,8 @@ def train_risk_model(rows: DataFrame, features: Sequence[str], label: str) -> Ri
         examples = labelled.select(
             array_to_vector(F.array(*_basis(knots))).alias("features"), F.col(label).cast("double").alias("label")
         )
-        fitted = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS).fit(examples)
-    return RiskModel(knots, fitted.coefficients.toArray().tolist(), fitted.intercept)
+        fitted = LogisticRegression(regParam=_RIDGE, tol=_TOLERANCE, maxIter=_NO_LIMIT).fit(examples)
+    return RiskModel(knots, fitted.coefficients.toArray().tolist(), fitted.intercept, fitted.summary.objectiveHistory)
 
 
 def _number(feature: str) -> Column:

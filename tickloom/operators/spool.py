@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.measures import Greatest, Total
 from tickloom.operators.ordered import Series
+from tickloom.sources.folders import Keep, materialised
 
 _PIECE = r"(?s)(?:[^\\\n]+|\\.?)++"
 
 
-def split_spool(chunks: DataFrame) -> DataFrame:
+def split_spool(chunks: DataFrame, keep: Keep = materialised) -> DataFrame:
     """Cut each connection's text, its `content` in `chunk_id` order, at every unescaped LF.
 
     Returns the pieces that are not empty: `conn_id`, `line_no` from 1, `line`, and `complete`, which is false for
     a last piece that no LF ends. A connection's text is never put together: running counts tell each chunk what
-    precedes it, and the largest group is one line and the rest of the chunk in which it ends.
+    precedes it, and the largest group is one line and the rest of the chunk in which it ends. The text is read twice:
+    for a few numbers per chunk, which `keep` stores, and to be cut.
     """
+    filled = chunks.select("conn_id", "chunk_id", "content").where("content != ''")
     text, ended, before = F.col("content"), F.col("ended_length"), F.col("lines_before")
     closing = F.struct(before.alias("first"), F.substr(text, F.lit(1), ended).alias("text"), F.lit(True).alias("ends"))
     opening = F.struct(
@@ -25,7 +28,7 @@ def split_spool(chunks: DataFrame) -> DataFrame:
     )
     halves = F.array(F.when(F.col("n_lines") > 0, closing), F.when(ended < F.length(text), opening))
     blocks = (
-        _count_lines(chunks)
+        filled.join(_count_lines(keep(_measured(filled)), keep), ["conn_id", "chunk_id"])
         .select("conn_id", "chunk_id", F.inline(halves))
         .where("text IS NOT NULL")
         .groupBy("conn_id", "first")
@@ -37,11 +40,10 @@ def split_spool(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _count_lines(chunks: DataFrame) -> DataFrame:
-    """Add to each chunk `ended_length`, up to its last unescaped LF; the `n_lines` it ends; and `lines_before`."""
+def _count_lines(measured: DataFrame, keep: Keep) -> DataFrame:
+    """For each chunk its `ended_length`, up to its last unescaped LF; the `n_lines` it ends; and `lines_before`."""
     length, plain_length, offset = F.col("length"), F.col("plain_length"), F.col("offset")
-    filled = chunks.select("conn_id", "chunk_id", "content").where("content != ''")
-    series = _measured(Series.of(filled, ["conn_id"], ["chunk_id"], guide=chunks, eager=True))
+    series = Series.of(measured, ["conn_id"], ["chunk_id"], eager=True, keep=keep)
 
     # The first character is escaped if an odd run of backslashes, which may span chunks, comes before it.
     series = series.with_running(before={"offset": Total(length)})
@@ -55,22 +57,23 @@ def _count_lines(chunks: DataFrame) -> DataFrame:
     series = series.with_columns(
         {"ended_length": length - ends["open_length"], "n_lines": ends["count"] + ends_open_line.cast("int")}
     )
-    return series.with_running(before={"lines_before": Total("n_lines")}).to_frame()
+    counted = series.with_running(before={"lines_before": Total("n_lines")}).to_frame()
+    return counted.select("conn_id", "chunk_id", "ended_length", "n_lines", "lines_before")
 
 
-def _measured(series: Series) -> Series:
-    """Reduce each chunk to the few numbers that the windows need, so that their summaries shuffle no text."""
+def _measured(chunks: DataFrame) -> DataFrame:
+    """Reduce each chunk to the few numbers that the windows need, so that they shuffle no text."""
     text, backslash = F.col("content"), F.lit("\\")
     # What came before matters only to an LF that nothing but backslashes precede.
     is_in_doubt = F.ltrim(text, backslash).startswith("\n")
     masked = {"masked": _masked(text), "masked_if_escaped": F.when(is_in_doubt, _masked(F.concat(backslash, text)))}
-    return series.with_columns(masked).with_columns(
-        {
-            "length": F.length(text),
-            "plain_length": F.length(F.when(text.endswith("\\"), F.rtrim(text, backslash)).otherwise(text)),
-            "ends": _line_ends(F.col("masked")),
-            "ends_if_escaped": F.when(F.isnotnull("masked_if_escaped"), _line_ends(F.col("masked_if_escaped"))),
-        }
+    return chunks.withColumns(masked).select(
+        "conn_id",
+        "chunk_id",
+        F.length(text).alias("length"),
+        F.length(F.when(text.endswith("\\"), F.rtrim(text, backslash)).otherwise(text)).alias("plain_length"),
+        _line_ends(F.col("masked")).alias("ends"),
+        F.when(F.isnotnull("masked_if_escaped"), _line_ends(F.col("masked_if_escaped"))).alias("ends_if_escaped"),
     )
 
 

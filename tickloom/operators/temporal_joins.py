@@ -59,20 +59,23 @@ def summarise_trailing(
     probe_rank = 1 if include_end else -1
     values = [measure.value.alias(f"value_{name}") for name, measure in measures.items()]
 
-    def place(of: Axis, rank: int) -> list[Column]:
-        return [
+    def mark(of: Axis, age: int | None) -> Column:
+        """A row as it is entered `age` blocks after its own, or without an age as a probe."""
+        return F.struct(
             F.col(of.key).alias("key"),
+            (time_bucket(of.time, width) + (age or 0)).alias("block"),
             F.pmod(F.unix_micros(of.time), F.lit(micros(width))).alias("offset"),
-            F.lit(rank).alias("rank"),
+            F.lit(probe_rank if age is None else 0).alias("rank"),
             F.col(of.tie).alias("tie"),
-        ]
+            F.lit(age).cast("int").alias("age"),
+        )
 
     def marks(probe_rows: DataFrame, data_rows: DataFrame) -> DataFrame:
-        block, probe_block = time_bucket(axis.time, width), time_bucket(probe_axis.time, width)
-        both_blocks = F.posexplode(F.array(block, block + 1)).alias("age", "block")
-        asking = [*place(probe_axis, probe_rank), probe_block.alias("block"), F.struct("*").alias("probe")]
-        entered = data_rows.select(*place(axis, 0), both_blocks, *values)
-        return entered.unionByName(probe_rows.select(*asking), allowMissingColumns=True)
+        asking, entering, probe = [mark(probe_axis, None)], [mark(axis, 0), mark(axis, 1)], F.struct("*").alias("probe")
+        if probes is rows:
+            return data_rows.select(F.inline(F.array(*asking, *entering)), *values, probe)
+        entered = data_rows.select(F.inline(F.array(*entering)), *values)
+        return entered.unionByName(probe_rows.select(F.inline(F.array(*asking)), probe), allowMissingColumns=True)
 
     def of_age(age: int) -> dict[str, Measure]:
         is_of_age = F.col("age") == age

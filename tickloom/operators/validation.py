@@ -26,6 +26,12 @@ class ValidationError(ValueError):
     """A strict write met a value that does not fit its column, and stored nothing."""
 
 
+def is_quarantining(on_error: str) -> bool:
+    if on_error not in ("fail", "quarantine"):
+        raise ValueError(f"on_error is 'fail' or 'quarantine', not {on_error!r}")
+    return on_error == "quarantine"
+
+
 @cached_expression
 def typed_text(name: str, column_type: str) -> Column:
     """The value of the text column `name`."""

@@ -10,8 +10,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 
 from tickloom.model import Codec, Model, ModelError
-from tickloom.operators.records import FAILED_COLUMNS, flatten_records, to_stored_form
-from tickloom.operators.validation import ValidationError, convert_text_rows, split_converted
+from tickloom.operators.records import FAILED_COLUMNS, flatten_records, screen_json, to_stored_form
+from tickloom.operators.validation import ValidationError, convert_text_rows, is_quarantining, split_converted
 from tickloom.session import persisted, run_concurrently
 from tickloom.sources.store import Store
 from tickloom.sources.table import Table
@@ -58,14 +58,27 @@ def append_rows(store: Store, rows: DataFrame, model: Model, load: str | None =
 
 
 def append_records(
-    store: Store, records: DataFrame, model: Model, *, arrival: Column | str | None = None, load: str | None = None
+    store: Store,
+    records: DataFrame,
+    model: Model,
+    *,
+    on_error: Literal["fail", "quarantine"] = "fail",
+    arrival: Column | str | None = None,
+    load: str | None = None,
 ) -> Table:
     """Append typed records, creating the table if it is missing. Their types are checked before anything is made.
 
     Args:
+        on_error: What a json value with NaN or infinity does. With `fail` it fails the write and nothing is stored.
+            With `quarantine`, its record goes unchanged to the quarantine `<table>_no_json`; see `screen_json`.
         arrival: The event time of records that carry none. By default, now.
     """
-    return append_rows(store, to_stored_form(records, model, arrival), model, load)
+    if not is_quarantining(on_error):
+        return append_rows(store, to_stored_form(records, model, arrival), model, load)
+    accepted, rejected = screen_json(records, model)
+    append = partial(append_rows, store, to_stored_form(accepted, model, arrival), model, load)
+    quarantine = partial(store.quarantine(f"{model.table}_no_json").append, rejected, load)
+    return run_concurrently(store.spark, [append, quarantine])[0]
 
 
 def append_batch(
@@ -101,12 +114,11 @@ def append_text_rows(
         on_error: With `fail`, any misfit raises a `ValidationError` and nothing is stored. With `quarantine`, the
             rows with a misfit go unchanged to the quarantine named after the table.
     """
-    if on_error not in ("fail", "quarantine"):
-        raise ValueError(f"on_error is 'fail' or 'quarantine', not {on_error!r}")
+    quarantines = is_quarantining(on_error)
     with persisted(convert_text_rows(rows, model, arrival)) as converted:
         accepted, rejected = split_converted(converted, model)
         writes = [partial(append_rows, store, accepted, model, load)]
-        if on_error == "quarantine":
+        if quarantines:
             writes.append(partial(store.quarantine(model.table).append, rejected, load))
         elif example := flatten_records(rejected, model, {"#failed": rejected[FAILED_COLUMNS][0]}).first():
             field = model.field(example["#failed"])

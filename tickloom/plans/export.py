@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,7 +14,8 @@ from tickloom.operators.encoding import encode_records, encode_rows
 from tickloom.operators.parsing import parse_lines, stamp_lines
 from tickloom.operators.records import Checked, arrival_time
 from tickloom.plans.ingest import LINE_QUARANTINE
-from tickloom.session import persisted, run_concurrently
+from tickloom.session import run_concurrently
+from tickloom.sources.folders import materialised, short_name_column
 from tickloom.sources.line_files import line_writer
 from tickloom.sources.loads import LoadFolder, RowLog
 from tickloom.sources.store import Store
@@ -34,9 +36,18 @@ def write_lines(lines: Checked, files: LoadFolder, quarantine: RowLog, load: str
     return lines._replace(rejected=run_concurrently(files.folder.spark, writes)[0])
 
 
-def export_records(store: Store, records: DataFrame, model: Model, load: str | None = None) -> Checked:
-    """Write typed records as line files to `store.exports(model.table)`, and return them with their `line`."""
+def export_records(
+    store: Store, records: DataFrame, model: Model, load: str | None = None, receipt: Sequence[str] = ()
+) -> Checked:
+    """Write typed records as line files to `store.exports(model.table)`, and return them with their `line`.
+
+    Args:
+        receipt: The columns that the caller will read from the accepted records. Naming them keeps a copy, so that
+            reading it does not encode the records again.
+    """
     lines = encode_records(records, model)
+    if receipt:
+        lines = lines._replace(accepted=materialised(lines.accepted.select(*receipt, "line")))
     return write_lines(lines, store.exports(model.table), unwritable_rows(store, model.table), load)
 
 
@@ -53,12 +64,14 @@ def forward_by_table(
 ) -> Checked:
     """Copy the well-formed lines of a feed into one folder per table under `store.exports(name)`.
 
-    A line without a time is stamped with that of its arrival, so that replaying the files gives the same rows.
+    A line without a time is stamped with that of its arrival, so that replaying the files gives the same rows. A folder
+    is called `table_name=` and the `short_name` of its table.
     """
     is_well_formed = F.col("table_name").isNotNull()
-    with persisted(parse_lines(lines).select(*lines.columns, "table_name", "nanos")) as parsed:
-        checked = Checked(
-            accepted=stamp_lines(parsed.where(is_well_formed), arrival_time(arrival)).drop("nanos"),
-            rejected=parsed.where(~is_well_formed).select(*lines.columns, F.lit("malformed").alias("reason")),
-        )
-        return write_lines(checked, store.exports(name), store.quarantine(LINE_QUARANTINE), load, "table_name")
+    stamped = stamp_lines(parse_lines(lines), arrival_time(arrival))
+    parsed = materialised(stamped.select(*lines.columns, "table_name", "stamped"))
+    accepted = parsed.where(is_well_formed)
+    rejected = parsed.where(~is_well_formed).select(*lines.columns, F.lit("malformed").alias("reason"))
+    filed = Checked(accepted.withColumn("table_name", short_name_column(F.col("table_name"))), rejected)
+    written = write_lines(filed, store.exports(name), store.quarantine(LINE_QUARANTINE), load, "table_name")
+    return Checked(accepted, written.rejected)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -10,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.model import DEFAULT_TIME_COLUMN, Model, ModelError, column
+from tickloom.model import DEFAULT_TIME_COLUMN, Field, Model, ModelError, column
 from tickloom.operators.inference import (
     KINDS,
     MAX_COLUMNS,
@@ -22,15 +24,16 @@ from tickloom.operators.inference import (
 )
 from tickloom.operators.parsing import parse_expecting, typed_rows
 from tickloom.operators.records import ARRIVAL, arrival_time
-from tickloom.plans.append import append_rows, prepare_table
+from tickloom.plans.append import prepare_table
 from tickloom.session import collect_bounded, persisted, run_concurrently
 from tickloom.sources.folders import staged_by
 from tickloom.sources.store import Store
-from tickloom.sources.table import Table
+from tickloom.sources.table import Table, append_together
 
 LINE_QUARANTINE = "lines"
 # What a quarantined line gains. Lines that come back from the quarantine lose it again.
 _FINDINGS = ("reason", "table_name", "column_name")
+_TABLE = "#table"
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,8 @@ class FeedRules:
         infer: Also load undeclared tables, with the types that their tokens show: all of them, or those named.
         skip: Undeclared tables to leave out even so.
         partition_by: The partition unit of new undeclared tables.
+        carried: Columns of the feed itself, such as a line's id, to store with each row of a declared table that
+            does not widen.
     """
 
     models: Sequence[Model] = ()
@@ -50,10 +55,13 @@ class FeedRules:
     infer: bool | Collection[str] = False
     skip: Collection[str] = ()
     partition_by: str = "DAY"
+    carried: Sequence[Field] = ()
 
     def __post_init__(self) -> None:
         if len({model.table for model in self.models}) < len(self.models):
             raise ModelError("a feed takes one model per table")
+        if self.carried and self.widen:
+            raise ModelError("a table that widens cannot carry columns of the feed, as a line could name them")
 
     def model_of(self, table: str) -> Model | None:
         return next((model for model in self.models if model.table == table), None)
@@ -99,9 +107,10 @@ def ingest_lines(
 ) -> Ingested:
     """Append the column `line` as typed rows to the tables that it names.
 
-    The feed is parsed once and staged by table, so each table's write reads only its own lines. Rejected lines go
-    unchanged, with `reason`, `table_name` and `column_name`, to the quarantine `lines`. If `lines` has a column
-    `complete`, those for which it is false are rejected as `unfinished`.
+    A feed for several tables is parsed once and staged. Undeclared tables with the same columns then share one write,
+    and each write reads only its own lines. Rejected lines go unchanged, with `reason`, `table_name` and
+    `column_name`, to the quarantine `lines`. If `lines` has a column `complete`, those for which it is false are
+    rejected as `unfinished`.
 
     Args:
         arrival: The event time of lines that carry none. By default, now.
@@ -113,26 +122,52 @@ def ingest_lines(
     # Only a line that may yet be rejected needs its text staged beside its tokens.
     text = F.expr("CASE WHEN table_name IS NULL OR misfit IS NOT NULL OR signature != '' THEN line END")
     classified = _classify(lines, rules, declared).withColumns({ARRIVAL: arrival_time(arrival), "line": text})
-    with staged_by(classified.drop("symbols"), "table_name") as (staged, found):
+    with _by_table(classified.drop("symbols"), rules) as (all_lines, found, lines_of):
         if any(map(rules.is_open, found)):
-            inferred = _with_new_columns(staged, inferred, arrival_order)
-        names = sorted({*found, *(model.table for model in rules.models)})
-        models = [_table_model(name, rules, declared, inferred) for name in names]
-        # Types are saved before any row is written, so a repeated load treats its lines the same way.
-        tables = [prepare_table(store, model)[0] for model in models]
-
-        def append(model: Model) -> None:
-            own = staged.where((F.col("table_name") == model.table) & F.col("misfit").isNull())
+            inferred = _with_new_columns(all_lines, inferred, arrival_order)
+        tables, alike = [], defaultdict(list)
+        for name in sorted({*found, *(model.table for model in rules.models)}):
+            model = _table_model(name, rules, declared, inferred)
+            carried = rules.carried if rules.model_of(name) else ()
+            # Types are saved before any row is written, so a repeated load treats its lines the same way.
+            table, [places] = prepare_table(store, model.extended(carried))
+            tables.append(table)
+            if name in found:
+                likeness = name if name in declared else replace(table.model, name="", table="any")
+                alike[likeness].append((table, model, places, carried))
+
+        def append(group: list[tuple[Table, Model, dict[str, str], Sequence[Field]]]) -> None:
+            members, (_, model, places, carried) = [member[0] for member in group], group[0]
+            own = lines_of([table.name for table in members]).where("misfit IS NULL")
             if rules.is_open(model.table):
-                own = own.where(first_conflict({model.table: inferred.get(model.table, [])}).isNull())
-            rows = typed_rows(own, model, F.col(ARRIVAL), expected=rules.model_of(model.table))
-            append_rows(store, rows, model, load, capped)
+                own = own.where(first_conflict({each.name: inferred.get(each.name, []) for each in members}).isNull())
+            carry = {_TABLE: F.col("table_name"), **{field.name: F.col(field.source) for field in carried}}
+            rows = typed_rows(own, model, F.col(ARRIVAL), rules.model_of(model.table), carry)
+            append_together(members, rows.toDF(*(places.get(name, name) for name in rows.columns)), _TABLE, load, capped)
 
-        quarantine = partial(_quarantine, store, staged, lines.columns, inferred, load)
-        appends = (partial(append, model) for model in models if model.table in found)
+        quarantine = partial(_quarantine, store, all_lines, lines.columns, inferred, load)
+        appends = (partial(append, group) for group in alike.values())
         return Ingested(tables, run_concurrently(store.spark, [quarantine, *appends])[0])
 
 
+def replay_quarantine(store: Store, rules: FeedRules, *, arrival: Column | str | None = None) -> None:
+    """Load the quarantined lines of the declared tables again, under the corrected models of `rules`.
+
+    Columns whose type the models have widened keep their stored values. Lines that now fit leave the quarantine, and
+    all others stay. However often this is run or stopped, each line ends in exactly one place.
+    """
+    quarantine = store.quarantine(LINE_QUARANTINE)
+
+    def replay(lines: DataFrame, load: str) -> None:
+        for model in rules.models:
+            store.create_table(model).widen_columns(model.fields)
+        is_declared = F.col("table_name").isin([model.table for model in rules.models]).eqNullSafe(True)
+        quarantine.append(lines.where(~is_declared), f"{load}-others")
+        ingest_lines(store, lines.where(is_declared), rules, arrival=arrival, load=load)
+
+    quarantine.drain(replay)
+
+
 def screen_lines(
     store: Store,
     lines: DataFrame,
@@ -149,6 +184,18 @@ def screen_lines(
         return _quarantine(store, classified, lines.columns, inferred, load)
 
 
+@contextmanager
+def _by_table(
+    classified: DataFrame, rules: FeedRules
+) -> Iterator[tuple[DataFrame, set[str], Callable[[list[str]], DataFrame]]]:
+    """Yield all lines, the tables to write, and a way to read the lines of some. One table needs no staging."""
+    if len(rules.models) == 1 and not rules.infer and not rules.widen:
+        yield classified, {rules.models[0].table}, lambda names: classified.where(F.col("table_name").isin(names))
+    else:
+        with staged_by(classified, "table_name") as staged:
+            yield staged.rows, set(staged.keys()), staged.only
+
+
 def _known_columns(store: Store, rules: FeedRules) -> tuple[TableFields, TableFields]:
     """The columns whose type is settled: those that lines must fit, and those whose kind they must show."""
     declared: TableFields = {model.table: list(model.fields) for model in rules.models}

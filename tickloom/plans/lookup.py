@@ -4,29 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.model import Model, ModelError
-from tickloom.operators.records import nest_records, select_model_columns
+from tickloom.operators.records import nest_records, screen_rows, select_model_columns
+from tickloom.operators.validation import is_quarantining
+from tickloom.sources.layout import LOAD, PERIOD, folded
 from tickloom.sources.store import Store
-from tickloom.sources.table import LOAD, PERIOD, Table
+from tickloom.sources.table import Table
 
 
 def read_records(
-    store: Store, model: Model, start: datetime | None = None, end: datetime | None = None, fill_zeros: bool = False
+    store: Store,
+    model: Model,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    fill_zeros: bool = False,
+    *,
+    on_error: Literal["fail", "quarantine"] = "fail",
+    load: str | None = None,
 ) -> DataFrame:
-    """The rows of the model's table with an event time in [start, end), as nested records."""
-    return nest_records(select_model_columns(store.table(model.table).read(start, end), model), model, fill_zeros)
+    """The rows of the model's table with an event time in [start, end), as nested records.
+
+    Args:
+        on_error: What a row does on which a read hook fails or whose JSON lacks its shape. With `fail` it fails the
+            job that reads it. With `quarantine` it goes whole, with `failed_columns`, to `<table>_unreadable`.
+    """
+    table = store.table(model.table)
+    rows = table.read(start, end)
+    if not is_quarantining(on_error):
+        return nest_records(select_model_columns(rows, model), model, fill_zeros)
+    records, unreadable = screen_rows(rows, model, fill_zeros)
+    store.quarantine(f"{table.name}_unreadable").append(unreadable, load)
+    return records
 
 
 def query_records(
-    store: Store, statement: str, model: Model, args: dict[str, Any] | list[Any] | None = None
+    store: Store,
+    statement: str,
+    model: Model,
+    args: dict[str, Any] | list[Any] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """Run SQL over the store's tables and map the result's columns, by position, into records of `model`."""
-    return nest_records(store.sql(statement, args).drop(PERIOD, LOAD), model)
+    """Run `Store.sql` and map the result's columns, by position, into records of `model`."""
+    return nest_records(store.sql(statement, args, start, end), model)
 
 
 def symbol_lookup(table: Table, /, **wanted: str) -> DataFrame:
@@ -44,14 +69,16 @@ def latest_rows(table: Table, count: int = 1, where: Column | None = None, ties:
 
     Only as many of the newest periods are read as it takes to find that many rows.
     """
-    matching = table.scan() if where is None else table.scan().where(where)
+    condition, newest_first = F.lit(True) if where is None else where, map(F.desc, [table.model.time_column, *ties])
+    matching = table.read().where(condition)
     periods = sorted({partition.period for partition in table.partitions()}, reverse=True)
     # With partitions of several units, the order of labels says nothing about which rows are newest.
-    n_periods = 1 if len(set(map(len, periods))) == 1 else len(periods)
+    n_periods = 1 if len(set(map(len, periods))) == 1 and not table.has_moving_keys else len(periods)
     while n_periods < len(periods):
-        recent = matching.where(F.col(PERIOD) >= periods[n_periods - 1])
-        if recent.count() >= count:
+        scanned = table.scan().where(F.col(PERIOD) >= periods[n_periods - 1]).drop(PERIOD, LOAD)
+        recent = folded(scanned, table.model).where(condition)
+        if recent.limit(count).count() == count:
             matching = recent
             break
         n_periods *= 4
-    return matching.drop(PERIOD, LOAD).orderBy(*map(F.desc, [table.model.time_column, *ties])).limit(count)
+    return matching.orderBy(*newest_first).limit(count)

@@ -1,4 +1,8 @@
-"""Keep a table at one row per key."""
+"""Keep a table at one row per key by rewriting partitions.
+
+That suits keys which include the event time, as new rows then meet few periods. For other keys, give the model an
+`Upsert` and append.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.periods import overlapping, period_label
+from tickloom.functions.periods import overlapping
 from tickloom.operators.series import latest_by
 from tickloom.session import collect_bounded
-from tickloom.sources.table import LOAD, PERIOD, Partition, Table
-
-MAX_PERIODS = 1_000_000
+from tickloom.sources.layout import LOAD, PERIOD, period_of
+from tickloom.sources.table import MAX_PARTITIONS, Partition, Table
 
 
 def merge_rows(
@@ -38,13 +41,13 @@ def merge_rows(
 def _touched(table: Table, partitions: list[Partition], rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
     """If the event time is a key, the new rows' periods tell; else the table's key columns are searched."""
     if table.model.time_column in keys:
-        labels = rows.select(period_label(F.col(table.model.time_column), table.model.partition_by)).distinct()
-        incoming = {row[0] for row in collect_bounded(labels, MAX_PERIODS, "periods")}
+        labels = rows.select(period_of(table.model)).distinct()
+        incoming = {row[0] for row in collect_bounded(labels, MAX_PARTITIONS, "periods")}
         periods = overlapping({partition.period for partition in partitions}, incoming)
         return [partition for partition in partitions if partition.period in periods]
     key = F.struct(*keys).alias("key")
     holding = table.scan().select(key, PERIOD, LOAD).join(rows.select(key).distinct(), "key", "semi")
-    return [Partition(*row) for row in collect_bounded(holding.drop("key").distinct(), len(partitions), "partitions")]
+    return table.partitions_of(holding)
 
 
 def upsert_rows(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,25 +13,30 @@ from pyspark.sql import functions as F
 from tickloom.functions.periods import ends_by, has_unit, overlapping, starts_before
 from tickloom.functions.times import in_range
 from tickloom.operators.encoding import encode_rows
-from tickloom.operators.parsing import typed_rows, well_formed
+from tickloom.operators.inference import classify_lines
+from tickloom.operators.parsing import parse_expecting, typed_rows
+from tickloom.operators.validation import ValidationError, is_quarantining
 from tickloom.plans.export import unwritable_rows
+from tickloom.sources.layout import LOAD, PERIOD
 from tickloom.sources.line_files import line_writer, read_line_files
 from tickloom.sources.loads import LoadFolder
 from tickloom.sources.store import Store
-from tickloom.sources.table import LOAD, PERIOD, Partition, Table
+from tickloom.sources.table import Partition, Table
 
 
 def compact(table: Table, unit: str | None = None) -> None:
     """Rewrite the periods that several loads have written to as few files, optionally under a new unit.
 
-    Rows are put in time order, within each value of the indexed symbols if there are any. The table keeps its name
-    and rows throughout, and running this again finds nothing to do.
+    Rows are put in time order, within each value of the indexed symbols if there are any. The versions that an upsert
+    has outdated go. The table keeps its name and reads the same throughout, and running this again finds nothing to do.
     """
     unit = unit or table.model.partition_by
     table.set_partition_unit(unit)
     partitions = table.committed_partitions()
     n_loads = Counter(partition.period for partition in partitions)
-    if untidy := {period for period, count in n_loads.items() if count > 1 or not has_unit(period, unit)}:
+    if table.has_moving_keys and len({partition.load for partition in partitions}) > 1:
+        table.rewrite(partitions)
+    elif untidy := {period for period, count in n_loads.items() if count > 1 or not has_unit(period, unit)}:
         affected = overlapping(set(n_loads), untidy)
         table.rewrite([partition for partition in partitions if partition.period in affected])
 
@@ -40,6 +46,8 @@ def expire_partitions(store: Store, table: Table, before: datetime) -> list[Part
 
     A partition is dropped only once its lines are written, and one that is already archived is not written again.
     """
+    if table.model.upsert:
+        compact(table)
     archive = store.archive(table.name)
     expired = {partition for partition in table.committed_partitions() if ends_by(partition.period, before)}
     if waiting := sorted(expired - _archived(archive).keys()):
@@ -52,14 +60,35 @@ def expire_partitions(store: Store, table: Table, before: datetime) -> list[Part
     return sorted(expired)
 
 
-def read_archive(store: Store, table: Table, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """A table's archived rows with an event time in [start, end). Only the files of those periods are parsed."""
+def read_archive(
+    store: Store,
+    table: Table,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    on_error: Literal["fail", "quarantine"] = "fail",
+) -> DataFrame:
+    """A table's archived rows with an event time in [start, end). Only the files of those periods are parsed.
+
+    Args:
+        on_error: What a line does that the table cannot have written: one that is cut off, malformed or untimed, or
+            has a misfit or a foreign name. With `fail` it raises a `ValidationError`, and with `quarantine` it goes to
+            the quarantine `<table>_damaged`.
+    """
     paths = [
         path
         for (period, _), path in _archived(store.archive(table.name)).items()
         if not (start and ends_by(period, start)) and (not end or starts_before(period, end))
     ]
-    rows = typed_rows(well_formed(read_line_files(store.spark, paths)), table.model, arrival=F.lit(None))
+    parsed = parse_expecting(read_line_files(store.spark, paths), [table.model])
+    lines = classify_lines(parsed, {table.name: list(table.model.fields)}, is_open=F.lit(True))
+    fits = F.expr("complete AND nanos IS NOT NULL AND misfit IS NULL AND signature = ''")
+    is_sound = (fits & (F.col("table_name") == table.name)).eqNullSafe(True)
+    damaged = lines.where(~is_sound).select("file", "offset", "line")
+    if is_quarantining(on_error):
+        store.quarantine(f"{table.name}_damaged").append(damaged)
+    elif example := damaged.first():
+        raise ValidationError(f"{example.file} has a damaged line at byte {example.offset}")
+    rows = typed_rows(lines.where(is_sound), table.model, arrival=F.lit(None), expected=table.model)
     return rows.where(in_range(F.col(table.model.time_column), start, end))
 
 

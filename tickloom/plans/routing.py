@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tickloom.model import Model
 from tickloom.operators.batches import (
+    TARGET,
     batch_verdicts,
     bind_records,
     check_records,
@@ -21,40 +25,35 @@ from tickloom.operators.records import Checked
 from tickloom.plans.append import prepare_table
 from tickloom.plans.export import write_lines
 from tickloom.session import collect_bounded, run_concurrently
-from tickloom.sources.folders import staged_by
+from tickloom.sources.folders import materialised, staged_by
 from tickloom.sources.store import Store
-from tickloom.sources.table import Table
+from tickloom.sources.table import Table, append_together
 
 BATCH_QUARANTINE = "batches"
 BATCH_EXPORTS = "batches"
 # The most pairs of a record type and a target table that one call serves.
 MAX_ROUTES = 100_000
-# A batch with more records is exported by several tasks, into files that follow each other.
-MAX_UNSPLIT_RECORDS = 100_000
 # What a quarantined record gains. Records that come back from the quarantine lose it again.
 _FINDINGS = ("first_bad_id", "reason", "path")
 
 
-def create_declared_tables(store: Store, types: list[RecordType]) -> list[Table]:
-    """Create the table of every valid type if it is missing. Of types that share a table, the first decides it."""
-    return list(dict.fromkeys(store.create_table(each.model) for each in types if each.model))
+def create_declared_tables(store: Store, models: Iterable[Model]) -> list[Table]:
+    """Create the table of every model if it is missing. Of models that share a table, the first decides it."""
+    return list(dict.fromkeys(map(store.create_table, models)))
 
 
 def _screen(store: Store, records: DataFrame, types: list[RecordType], load: str | None) -> Checked:
-    """Divide `records` by the verdict on their batch, and mark those of `oversized` batches.
+    """Divide `records` by the verdict on their batch.
 
-    Only the verdicts on rejected and oversized batches are joined back. They are written first, so Spark knows
-    their true size: it broadcasts them while they are small, and else shuffles and splits the skewed batches.
+    Only the verdicts on rejected batches are joined back. They are written first, so Spark knows their true size: it
+    broadcasts them while they are small, and else shuffles and splits the skewed batches.
     """
     records = records.drop(*_FINDINGS)
     verdicts = batch_verdicts(check_records(bind_records(records, types)))
-    notable = store.row_log("batch_verdicts").append(
-        verdicts.withColumn("oversized", F.col("n_records") > MAX_UNSPLIT_RECORDS).where("oversized OR NOT accepted"),
-        load,
-    )
-    with_verdict = records.join(notable, "batch_id", "left")
+    rejections = store.row_log("batch_verdicts").append(verdicts.where("NOT accepted"), load)
+    with_verdict = records.join(rejections, "batch_id", "left")
     return Checked(
-        accepted=with_verdict.where("reason IS NULL").select(*records.columns, "oversized"),
+        accepted=with_verdict.where("reason IS NULL").select(*records.columns),
         rejected=with_verdict.where("reason IS NOT NULL").select(*records.columns, *_FINDINGS),
     )
 
@@ -65,39 +64,39 @@ def route_batches(
     """Append each record of an accepted batch to its target table, and quarantine the other batches whole.
 
     Types that meet in one table share its time column and their columns of equal name; a clashing type is stored
-    as `<name>__<type>`.
+    as `<name>__<type>`. Tables with the same columns that take the same types share one write.
     """
     models = {each.name: each.model for each in types}
     accepted, rejected = _screen(store, records, types, load)
     present = drop_absent(bind_records(accepted, types)).select("type_name", "texts", "received_at", "target")
-    with staged_by(present, "target") as (staged, _):
-        routes = collect_bounded(staged.select("target", "type_name").distinct(), MAX_ROUTES, "routes")
+    with staged_by(present, "target") as staged:
+        routes = collect_bounded(staged.rows.select("target", "type_name").distinct(), MAX_ROUTES, "routes")
         places: dict[Table, dict[str, list[str]]] = {}
+        alike: dict[tuple, list[Table]] = defaultdict(list)
         for target, of_target in groupby(sorted(routes), key=lambda route: route.target):
             sharing = [models[route.type_name].into(target) for route in of_target]
             table, placements = prepare_table(store, *sharing, keep_clashes=True)
             places[table] = {
                 model.name: [names[name] for name in model.columns] for model, names in zip(sharing, placements)
             }
+            alike[replace(table.model, name="", table="any"), tuple(places[table])].append(table)
 
-        def append(table: Table) -> None:
-            own = staged.where(F.col("target") == table.name)
-            table.append(stored_batch_rows(own, table.model, places[table]), load, capped=capped)
+        def append(tables: list[Table]) -> None:
+            own = staged.only([table.name for table in tables])
+            append_together(tables, stored_batch_rows(own, tables[0].model, places[tables[0]]), TARGET, load, capped)
 
         quarantine = partial(store.quarantine(BATCH_QUARANTINE).append, rejected, load)
-        run_concurrently(store.spark, [quarantine, *(partial(append, table) for table in places)])
+        run_concurrently(store.spark, [quarantine, *(partial(append, tables) for tables in alike.values())])
         return list(places)
 
 
 def export_batches(store: Store, records: DataFrame, types: list[RecordType], load: str | None = None) -> Checked:
-    """Write the accepted batches as line files, each batch's lines together and in `record_id` order."""
-
-    def with_lines(good: DataFrame) -> DataFrame:
-        return encode_batch_records(bind_records(good, types)).select(*good.columns, "line").drop("oversized")
+    """Write the accepted batches as line files, each batch in one file with its lines in `record_id` order.
 
+    The accepted records are returned as `record_id`, `batch_id` and `line`.
+    """
     accepted, rejected = _screen(store, records, types, load)
-    part = F.when(F.col("oversized"), F.col("record_id"))
-    in_order = with_lines(accepted.repartitionByRange("batch_id", part)).sortWithinPartitions("batch_id", "record_id")
+    lines = materialised(encode_batch_records(bind_records(accepted, types)).select("record_id", "batch_id", "line"))
+    in_order = lines.repartition("batch_id").sortWithinPartitions("batch_id", "record_id")
     files, quarantine = store.exports(BATCH_EXPORTS), store.quarantine(BATCH_QUARANTINE)
-    written = write_lines(Checked(in_order, rejected), files, quarantine, load)
-    return Checked(with_lines(accepted), written.rejected)
+    return Checked(lines, write_lines(Checked(in_order, rejected), files, quarantine, load).rejected)

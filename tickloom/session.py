@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps no usable statistics for the default INT96, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Writes rely on it to merge small shares of a period and to split busy ones.
+    "spark.sql.adaptive.enabled": "true",
 }
 MAX_CONCURRENT_JOBS = 16
 

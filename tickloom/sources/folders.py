@@ -2,20 +2,53 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Collection, Iterator
 from contextlib import closing, contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.session import collect_bounded
+
+MAX_STAGED_KEYS = 200_000
+
+# File systems allow 255 bytes in a name, and some metastores 128.
+_MAX_PLAIN_NAME = 100
+_STEM_LENGTH = 70
+_STAGING_FOLDER = "0_staged"
+_STAGING_FOLDERS = 32
+_ROW_GROUP_BYTES = 32 << 20
+
+# Computes rows once into the shared folder and returns them as read from there.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def short_name(name: str) -> str:
+    """What a name of any length is called as a folder and in the catalog.
+
+    A long name gives its stem and a digest, which together are longer than any name that stands for itself.
+    """
+    if len(name) <= _MAX_PLAIN_NAME:
+        return name
+    return f"{name[:_STEM_LENGTH]}_{hashlib.sha256(name.encode()).hexdigest()[:32]}"
+
+
+def short_name_column(name: Column) -> Column:
+    """`short_name` as an expression."""
+    shortened = F.concat_ws("_", F.substring(name, 1, _STEM_LENGTH), F.substring(F.sha2(name, 256), 1, 32))
+    return F.when(F.length(name) > _MAX_PLAIN_NAME, shortened).otherwise(name)
+
+
 class Folder:
     """Lists a folder and keeps small JSON notes in it. Rows are only ever read and written by Spark."""
 
@@ -71,14 +104,26 @@ class NewFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
         super().__init__(spark, f"{parent}/{prefix}{unique_name()}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._hadoop_path(self.path), True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or only its member `name`."""
+        self._fs.delete(self._at(name), True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._at(""))
+
+    def move(self, name: str, target: NewFolder) -> None:
+        """Let the subfolder `name` become `target`, which must not exist yet."""
+        self._fs.mkdirs(target._at("").getParent())
+        self._rename(name, target._at(""))
 
     def change_suffix(self, old: str, new: str) -> None:
         """Name the files that Spark has written here after their format."""
         for name in self.glob(f"*{old}"):
-            if not self._fs.rename(self._at(name), self._at(name.removesuffix(old) + new)):
-                raise OSError(f"could not rename {self.path}/{name}")
+            self._rename(name, self._at(name.removesuffix(old) + new))
+
+    def _rename(self, name: str, target: Any) -> None:
+        if not self._fs.rename(self._at(name), target):
+            raise OSError(f"could not rename {self.path}/{name}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
@@ -86,24 +131,58 @@ def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
 
 
 def materialised(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for a lazy result that reads them more than once."""
+    """Compute `rows` once into the shared folder, for a lazy result. The files go when the application ends.
+
+    This cuts the lineage, survives the loss of executors and tells Spark the size of the rows: a later join
+    broadcasts them only if they are small, and can otherwise split its skewed partitions.
+    """
     scratch = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(scratch.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)
+    written = _written(rows, scratch.path)
+    scratch.remove_at_exit()
+    return written
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a function like `materialised` whose files go when the block ends."""
+    scratch = scratch_folder(spark, "work")
+    try:
+        yield lambda rows: _written(rows, f"{scratch.path}/{unique_name()}")
+    finally:
+        scratch.remove()
+
+
+def _written(rows: DataFrame, path: str, *folder_by: str) -> DataFrame:
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*folder_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Staged(NamedTuple):
+    """Rows that were written so that those of a few values of the text column `key` can be read on their own."""
+
+    rows: DataFrame
+    key: str
+
+    def keys(self) -> list[str]:
+        """The values other than null that occur, in order."""
+        distinct = self.rows.select(self.key).dropna().distinct()
+        return sorted(row[0] for row in collect_bounded(distinct, MAX_STAGED_KEYS, f"values of {self.key}"))
+
+    def only(self, keys: Collection[str]) -> DataFrame:
+        folders = sorted({zlib.crc32(key.encode()) % _STAGING_FOLDERS for key in keys})
+        return self.rows.where(F.col(_STAGING_FOLDER).isin(folders) & F.col(self.key).isin(list(keys)))
 
 
 @contextmanager
-def staged_by(rows: DataFrame, key: str) -> Iterator[tuple[DataFrame, list[str]]]:
-    """Compute `rows` once into scratch files divided by `key`, so that each key's rows can be read on their own.
+def staged_by(rows: DataFrame, key: str) -> Iterator[Staged]:
+    """Compute `rows` once into scratch files, which go when the block ends.
 
-    `key` is a text column of names or dates. Yields the staged rows and the keys other than null that occur.
+    However many keys there are, a task writes to a fixed number of folders. Keys that share a folder are sorted, so
+    a rare one skips the row groups of a busy one.
     """
-    spark = rows.sparkSession
-    scratch = scratch_folder(spark, "staging")
+    scratch = scratch_folder(rows.sparkSession, "staging")
+    divided = rows.withColumn(_STAGING_FOLDER, F.crc32(key) % _STAGING_FOLDERS)
     try:
-        rows.write.partitionBy(key).parquet(scratch.path)
-        keys = [name.partition("=")[2] for name in scratch.glob(f"{key}=*")]
-        staged = spark.read.schema(rows.schema).parquet(scratch.path)
-        yield staged, [name for name in keys if name != "__HIVE_DEFAULT_PARTITION__"]
+        yield Staged(_written(divided.sortWithinPartitions(_STAGING_FOLDER, key), scratch.path, _STAGING_FOLDER), key)
     finally:
         scratch.remove()

@@ -1,14 +1,15 @@
 """Folders of line-protocol text files.
 
-An escaped line break is a backslash and a real LF, so `spark.read.text` would cut records apart, and reading whole
-files would put a large file into one task. Instead Spark lists the files and deals out byte ranges, and each task
-finds the records that start in its ranges. The text itself is never shuffled.
+An escaped line break is a backslash and a real LF, so `spark.read.text` would cut records apart. Spark reads small
+and compressed files whole. A large file would then be one task's, so its byte ranges are dealt out, and each task
+opens it through PyArrow and finds the records that start in its ranges. The text itself is never shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import posixpath
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -24,6 +25,12 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tickloom.session import collect_bounded
+
+# The most files that one call reads. Spark has listed their names in one place anyway.
+MAX_FILES = 1_000_000
+
+_WHOLE_FILE_BYTES = 16 << 20
 _TASK_BYTES = 128 << 20
 _RANGES_PER_TASK = 16
 _MIN_RANGE_BYTES = 256 << 10
@@ -31,6 +38,10 @@ _LOOKAHEAD_BYTES = 1 << 16
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Hadoop's URI schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_LINE_SCHEMA = "file string, offset bigint, line binary, complete boolean"
+# Codecs by the suffix of a file's name, and how the files of gzip, bzip2, zstd, lz4, xz and zip begin.
+_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+_COMPRESSED = re.compile(rb"\x1f\x8b|BZh[1-9]1AY&SY|\x28\xb5\x2f\xfd|\x04\x22\x4d\x18|\xfd7zXZ|PK\x03\x04")
 _LF, _BACKSLASH = b"\n\\"
 
 # The task code travels with the job, so executors do not need this package installed.
@@ -49,7 +60,7 @@ def list_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str
 
 
 def read_line_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The lines of all uncompressed files under `paths`; see `lines_of_files`."""
+    """The lines of all files under `paths`; see `lines_of_files`."""
     return lines_of_files(list_files(spark.read, paths))
 
 
@@ -57,19 +68,36 @@ def lines_of_files(files: DataFrame, range_bytes: int | None = None) -> DataFram
     """The lines of the listed files.
 
     Columns: `file`, the line's byte `offset`, the `line` without its LF, and `complete`, which is false for text
-    at the end of a file that no unescaped LF ends.
+    at the end of a file that no unescaped LF ends. Files whose names end in `.gz`, `.bz2` or `.zst` are decompressed,
+    and may have up to 2 GB. Any other compressed file fails the job.
     """
-    total_bytes = files.agg(F.sum("length")).first()[0] or 0
+    spark, listed = files.sparkSession, dict(collect_bounded(files, MAX_FILES, "line files"))
+    large = {
+        path: length
+        for path, length in listed.items()
+        if length > (range_bytes or _WHOLE_FILE_BYTES) and not path.endswith(tuple(_CODECS))
+    }
+    contents = _exact_files(spark, listed.keys() - large.keys()).select("path", "content")
+    lines = contents.mapInArrow(_read_whole_files, _LINE_SCHEMA)
+    if large:
+        lines = lines.union(_lines_by_range(_exact_files(spark, large), sum(large.values()), range_bytes))
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
+def _exact_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)]
+    return spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(literal)
+
+
+def _lines_by_range(files: DataFrame, total_bytes: int, range_bytes: int | None) -> DataFrame:
     n_tasks = max(math.ceil(total_bytes / _TASK_BYTES), files.sparkSession.sparkContext.defaultParallelism)
     range_bytes = range_bytes or max(total_bytes // (n_tasks * _RANGES_PER_TASK), _MIN_RANGE_BYTES)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
     return (
-        files.where("length > 0")
-        .withColumn("start", F.explode(starts))
+        files.select("path", "length", F.explode(starts).alias("start"))
         .withColumn("stop", F.col("start") + range_bytes)
         .repartition(min(n_tasks, total_bytes // range_bytes + 1))
-        .mapInArrow(_read_ranges, "file string, offset bigint, line binary, complete boolean")
-        .withColumn("line", F.col("line").cast("string"))
+        .mapInArrow(_read_ranges, _LINE_SCHEMA)
     )
 
 
@@ -79,6 +107,19 @@ def open_file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def _read_whole_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            stream = pa.input_stream(content.as_buffer(), compression=_CODECS.get(posixpath.splitext(path)[1]))
+            offset, data = 0, stream.read(_WHOLE_FILE_BYTES)
+            while more := stream.read(_WHOLE_FILE_BYTES):
+                if n_ended := int(_line_ends(data).max(initial=0)):
+                    yield _split(path, offset, data[:n_ended])
+                offset, data = offset + n_ended, data[n_ended:] + more
+            if data:
+                yield _split(path, offset, data)
+
+
 def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     connect = cache(open_file_system)
     for batch in batches:
@@ -124,6 +165,8 @@ def _line_ends(data: bytes) -> np.ndarray:
 
 def _split(path: str, offset: int, data: bytes) -> pa.RecordBatch:
     """Cut `data`, which begins with a line, into lines."""
+    if offset == 0 and _COMPRESSED.match(data):
+        raise ValueError(f"{path} is compressed, but its name does not end in one of {list(_CODECS)}")
     bounds = np.concatenate([[0], _line_ends(data)])
     n_complete = len(bounds) - 1
     if bounds[-1] < len(data):

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tickloom.sources.folders import Folder, NewFolder, unique_name
 
 _SUCCESS = "_SUCCESS"
+# The loads that `RowLog.drain` names begin with this.
+DRAIN_PREFIX = "drain-"
+_BEGUN, _ENDED = ".begun.json", ".ended.json"
 
 
 class LoadFolder:
@@ -67,9 +71,41 @@ class RowLog(LoadFolder):
         written = self.write(rows.hint("rebalance").write.format("parquet"), load)
         return self.folder.spark.read.schema(rows.schema).parquet(written.path)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished loads."""
-        paths = self.paths()
-        if not paths:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+    def finished(self) -> dict[str, str]:
+        """The finished loads without those that have been drained, and without those of a drain that has not ended."""
+        loads, (ended, unfinished) = super().finished(), self._drains()
+        drained = {load for drain in ended for load in self.folder.read_json(drain + _BEGUN)}
+        return {load: path for load, path in loads.items() if load not in drained and not load.startswith(unfinished)}
+
+    def read(self, *loads: str) -> DataFrame:
+        """The rows of the named loads, by default of all that are finished."""
+        paths = [found.path for found in map(self.find, loads) if found] if loads else self.paths()
+        if len(paths) < max(len(loads), 1):
+            raise FileNotFoundError(f"{self.folder.path} lacks {loads or 'any load'}")
         return self.folder.spark.read.option("mergeSchema", "true").parquet(*paths)
+
+    def drain(self, handle: Callable[[DataFrame, str], None]) -> None:
+        """Pass all rows to `handle`, and let the rows that it appends here take their place in one step.
+
+        `handle` also gets a name, with which the names of all its loads must begin. A drain that was stopped is first
+        repeated with the same rows and name, so no row is handled twice, even if others have come since.
+        """
+        for drain in self._drains()[1]:
+            self._run_drain(drain, handle)
+        if loads := list(self.finished()):
+            drain = f"{DRAIN_PREFIX}{len(self._drains()[0]):06d}"
+            self.folder.write_json(drain + _BEGUN, loads)
+            self._run_drain(drain, handle)
+
+    def has_drained(self) -> bool:
+        """Whether a drain has ever begun."""
+        return any(self._drains())
+
+    def _run_drain(self, drain: str, handle: Callable[[DataFrame, str], None]) -> None:
+        handle(self.read(*self.folder.read_json(drain + _BEGUN)), drain)
+        self.folder.write_json(drain + _ENDED, None)
+
+    def _drains(self) -> tuple[set[str], tuple[str, ...]]:
+        """The names of the drains that have ended, and of those that have only begun."""
+        begun, ended = ({note.removesuffix(end) for note in self.folder.glob(f"*{end}")} for end in (_BEGUN, _ENDED))
+        return ended, tuple(begun - ended)

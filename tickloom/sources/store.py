@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import threading
 from collections.abc import Iterable
+from contextlib import ExitStack
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.model import Model, ModelError, is_name
 from tickloom.session import configure, local_frame
-from tickloom.sources.folders import Folder, scratch_folder
+from tickloom.sources.folders import Folder, scratch_folder, short_name
 from tickloom.sources.loads import LoadFolder, RowLog
 from tickloom.sources.table import MODEL_NOTES, Table, sql_literal
 
@@ -46,7 +49,11 @@ class Store:
         return self._open(_checked(name), None)
 
     def table_names(self) -> list[str]:
-        return sorted({note.split("/")[1] for note in self.folder.glob(f"tables/*/{MODEL_NOTES}")})
+        notes = {note.split("/")[1]: note for note in self.folder.glob(f"tables/*/{MODEL_NOTES}")}
+        return sorted(
+            folder if short_name(folder) == folder else self.folder.read_json(note)["table"]
+            for folder, note in notes.items()
+        )
 
     def describe(self, names: Iterable[str] | None = None) -> DataFrame:
         """One row per column of the named tables, or of all: its `position` from 1, type and roles."""
@@ -65,42 +72,50 @@ class Store:
     def _open(self, name: str, model_if_missing: Model | None) -> Table:
         with _CATALOG_LOCK:
             if name not in self._tables:
-                self._tables[name] = Table(self.folder / f"tables/{name}", self.database, model_if_missing)
+                self._tables[name] = Table(self._place("tables", name), self.database, model_if_missing)
             return self._tables[name]
 
+    def _place(self, kind: str, name: str) -> Folder:
+        return self.folder / f"{kind}/{short_name(_checked(name))}"
+
     def quarantine(self, name: str) -> RowLog:
         """The place for rejected input of one kind."""
-        return RowLog(self.folder / f"quarantine/{_checked(name)}")
+        return RowLog(self._place("quarantine", name))
 
     def row_log(self, name: str) -> RowLog:
         """The place for rows that belong in no table, such as nested records."""
-        return RowLog(self.folder / f"rows/{_checked(name)}")
+        return RowLog(self._place("rows", name))
 
     def exports(self, name: str) -> LoadFolder:
         """The place for line files of one kind."""
-        return LoadFolder(self.folder / f"exports/{_checked(name)}")
+        return LoadFolder(self._place("exports", name))
 
     def archive(self, table: str) -> LoadFolder:
         """The place for the line files of a table's expired partitions."""
-        return LoadFolder(self.folder / f"archive/{_checked(table)}")
+        return LoadFolder(self._place("archive", table))
 
     def checkpoint(self, stream: str) -> Folder:
-        return self.folder / f"checkpoints/{_checked(stream)}"
-
-    def sql(self, statement: str, args: dict[str, Any] | list[Any] | None = None) -> DataFrame:
-        """Run Spark SQL in which the store's tables go by their bare names.
-
-        `args` are bound to the markers `:name` or `?` as values; they never become part of the text.
+        return self._place("checkpoints", stream)
+
+    def sql(
+        self,
+        statement: str,
+        args: dict[str, Any] | list[Any] | None = None,
+        start: datetime | None = None,
+        end: datetime | None = None,
+    ) -> DataFrame:
+        """Run Spark SQL in which the bare name of each of the store's tables stands for its `read(start, end)`.
+
+        So the statement sees only that time range, and partitions outside of it are not listed. `args` are bound to
+        the markers `:name` or `?` as values; they never become part of the text. A temporary view that has the name
+        of a table which the statement mentions is an error.
         """
-        with _CATALOG_LOCK:
-            for name in self.table_names():
-                self.table(name)
-            previous = self.spark.catalog.currentDatabase()
-            self.spark.catalog.setCurrentDatabase(self.database)
-            try:
-                return self.spark.sql(statement, args)
-            finally:
-                self.spark.catalog.setCurrentDatabase(previous)
+        catalog, words = self.spark.catalog, set(re.findall(r"\w+", f"{statement} {args}".lower()))
+        with _CATALOG_LOCK, ExitStack() as afterwards:
+            for name in words.intersection(self.table_names()):
+                self.table(name).read(start, end).createTempView(f"`{name}`")
+                afterwards.callback(catalog.dropTempView, name)
+            return self.spark.sql(statement, args)
 
 
 def _checked(name: str) -> str:

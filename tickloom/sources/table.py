@@ -4,31 +4,30 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tickloom.functions.periods import overlaps_range, period_label
+from tickloom.functions.periods import ALL_TIME, overlaps_range
 from tickloom.functions.times import in_range
-from tickloom.model import Field, Model, ModelError
-from tickloom.session import parallelism
-from tickloom.sources.folders import Folder, unique_name
+from tickloom.model import WIDER_TYPES, Field, Model, ModelError
+from tickloom.session import collect_bounded, parallelism, run_concurrently
+from tickloom.sources.folders import Folder, NewFolder, short_name, short_name_column, unique_name
+from tickloom.sources.layout import LOAD, PERIOD, folded, load_writer, period_of, sorted_writer
 from tickloom.sources.loads import LoadFolder
 
-# The partition columns. Their names begin with a digit, which no column of a model or a line can.
-PERIOD = "0_period"
-LOAD = "0_load"
-
-# Over how many tasks a load spreads each period at least. The longer the period, the more of the load it may hold.
-_SHARES_PER_PERIOD = {"YEAR": 8, "MONTH": 8, "DAY": 4, "HOUR": 1}
-
+# A table with more partitions than this is refused. Compaction and expiry keep their number down.
+MAX_PARTITIONS = 1_000_000
 MODEL_NOTES = "model-*.json"
+
 _REPLACES_NOTE = "_replaces.json"
 _FOLDER_PROPERTY, _MODEL_PROPERTY = "tickloom.folder", "tickloom.model"
+_TABLE_FOLDER = "0_table"
 
 
 class Partition(NamedTuple):
@@ -47,6 +46,11 @@ class Partition(NamedTuple):
         return f"PARTITION (`{PERIOD}` = {sql_literal(self.period)}, `{LOAD}` = {sql_literal(self.load)})"
 
 
+# The catalog cannot add and drop partitions in one step. This empty one comes with the new partitions and goes with
+# the old, so whoever lists both also lists this one, and knows to leave the old ones out.
+_REPLACING = Partition(ALL_TIME, "_replacing")
+
+
 def sql_literal(text: str) -> str:
     """Quote text for the places in DDL that take no parameters, safe also from the substitution of `${...}`."""
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
@@ -73,45 +77,78 @@ class Table:
         else:
             raise FileNotFoundError(f"there is no table in {folder.path}")
         self.name = self.model.table
-        self.identifier = f"`{database}`.`{self.name}`"
+        self.identifier = f"`{database}`.`{short_name(self.name)}`"
+        self._written_here: dict[str, NewFolder] = {}
         self._is_recovered = False
         listed = self._catalog_properties()
         if not notes or not self._properties().items() <= listed.items():
             self._register(replacing=bool(listed))
 
     def scan(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows of all partitions or of the given ones, with the partition columns."""
+        """The stored rows of all partitions or of the given ones, with the partition columns.
+
+        No row is ever seen twice. A query that was built before a replacement began, and then starts in the instant
+        between its two steps, fails and can be run again.
+        """
         rows = self.spark.table(self.identifier)
-        if partitions is None:
-            return rows
-        in_periods = F.col(PERIOD).isin(sorted({partition.period for partition in partitions}))
-        return rows.where(in_periods & F.concat_ws("/", PERIOD, LOAD).isin(list(map("/".join, partitions))))
+        if partitions is not None:
+            return rows.where(F.col(PERIOD).isin(sorted({each.period for each in partitions})) & _is_among(partitions))
+        if self._listed(_REPLACING.spec):
+            return rows.where(~_is_among(self._dropped(self._loads.finished())))
+        return rows.where(F.assert_true(F.col(LOAD) != _REPLACING.load, "partitions are being replaced").isNull())
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The rows with an event time in [start, end). Partitions outside of it are not even listed."""
-        is_wanted = overlaps_range(F.col(PERIOD), start, end) & in_range(F.col(self.model.time_column), start, end)
-        return self.scan().where(is_wanted).drop(PERIOD, LOAD)
+        """The rows with an event time in [start, end).
+
+        Partitions outside of it are not even listed, unless they may hold other versions of an upsert's keys.
+        """
+        rows = self.scan()
+        if not self.has_moving_keys:
+            rows = rows.where(overlaps_range(F.col(PERIOD), start, end))
+        return folded(rows.drop(PERIOD, LOAD), self.model).where(in_range(F.col(self.model.time_column), start, end))
+
+    @property
+    def has_moving_keys(self) -> bool:
+        """Whether the versions of one key can lie in different periods."""
+        return self.model.upsert is not None and self.model.time_column not in self.model.upsert.keys
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         return self.scan(partitions).drop(PERIOD, LOAD)
 
     def partitions(self) -> list[Partition]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        return sorted(Partition.parse(row.partition) for row in listed)
+        listed = self._listed()
+        if _REPLACING in listed:
+            listed -= {_REPLACING, *self._dropped(self._loads.finished())}
+        return sorted(listed)
+
+    def partitions_of(self, scanned: DataFrame) -> list[Partition]:
+        """The partitions that some rows of `scan` come from."""
+        found = collect_bounded(scanned.select(PERIOD, LOAD).distinct(), MAX_PARTITIONS, "partitions")
+        return sorted(Partition(*row) for row in found)
 
     def committed_partitions(self) -> list[Partition]:
-        """`partitions` for a writer that will replace them, which first completes what a stopped writer left."""
-        self._recover_once()
+        """`partitions` for a writer that will replace them, after `catch_up`."""
+        self.catch_up()
         return self.partitions()
 
     def has_load(self, load: str) -> bool:
         return self._loads.find(load) is not None
 
     def dropped_folders(self) -> list[str]:
-        """The folders of dropped and replaced partitions. The library leaves it to their owner to delete them."""
-        finished = self._loads.finished()
-        dropped = self._dropped(finished)
-        return sorted(path for partition, path in self._written(finished).items() if partition in dropped)
+        """The folders of dropped and replaced partitions that are still there."""
+        return sorted(self._dropped_paths().values())
+
+    def vacuum(self) -> list[str]:
+        """Free the dropped and replaced partitions that were written through this object.
+
+        The library removes nothing that an earlier run wrote, so it returns the `dropped_folders` that remain for
+        their owner to delete. Queries that started before the partitions were dropped must have ended.
+        """
+        self.catch_up()
+        for period, load in self._dropped_paths():
+            if load in self._written_here:
+                self._written_here[load].remove(f"{PERIOD}={period}")
+        return self.dropped_folders()
 
     def append(
         self, rows: DataFrame, load: str | None = None, replacing: Collection[Partition] = (), capped: bool = False
@@ -123,23 +160,25 @@ class Table:
             replacing: Partitions that leave the table when the load is finished.
             capped: Keep each file within the table's `max_uncommitted_rows`, as streams do.
         """
-        writer = self._writer(self._gathered(self._labelled(rows)))
-        if capped and self.model.max_uncommitted_rows:
-            writer = writer.option("maxRecordsPerFile", self.model.max_uncommitted_rows)
-        self._commit(writer, load, replacing)
+        self._write(load_writer(rows, self.model, capped), load, replacing)
 
     def rewrite(self, partitions: Collection[Partition]) -> None:
         """Replace `partitions` by files that each have a range of indexed symbols, or else of time, to themselves."""
-        # The place in the old file divides even rows that share one instant, and is the same in a retried task.
-        rows = self.read_partitions(partitions).withColumn("#place", F.col("_metadata.row_index"))
-        order = [self._period(), *self.model.indexed_columns, self.model.time_column, "#place"]
+        rows = self.scan(partitions)
         n_splits = rows.rdd.getNumPartitions()
-        ranged = rows.repartitionByRange(*([n_splits] if n_splits > parallelism(self.spark) else []), *order)
-        self._commit(self._writer(self._labelled(ranged.drop("#place"))), None, partitions)
+        # The place divides even rows that share one instant, and is the same in a retried task.
+        if self.model.upsert:
+            rows = folded(rows, self.model).withColumn("#place", F.xxhash64(*self.model.upsert.keys))
+        else:
+            rows = rows.withColumn("#place", rows.metadataColumn("_metadata")["row_index"])
+        labelled = rows.drop(LOAD).withColumn(PERIOD, period_of(self.model))
+        order = [PERIOD, *self.model.indexed_columns, self.model.time_column, "#place"]
+        ranged = labelled.repartitionByRange(*([n_splits] if n_splits > parallelism(self.spark) else []), *order)
+        self._write(sorted_writer(ranged.drop("#place"), self.model), None, partitions)
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         if partitions:
-            self._commit(None, None, partitions)
+            self._write(None, None, partitions)
 
     def add_columns(self, fields: Collection[Field]) -> None:
         """Widen the table. No file is rewritten: rows already stored read null in the new columns."""
@@ -148,6 +187,20 @@ class Table:
             self._alter(f"ADD COLUMNS ({_column_list(fields)})")
             self._alter(f"SET TBLPROPERTIES ({self._property_list()})")
 
+    def widen_columns(self, fields: Iterable[Field]) -> None:
+        """Give the table's columns the types of the `fields` of their names, which must be `WIDER_TYPES` or the same.
+
+        No file is rewritten: stored values are converted as they are read.
+        """
+        held = {field.name: field for field in self.model.fields}
+        changed = {field.name: field for field in fields if held.get(field.name, field).type != field.type}
+        for name, field in changed.items():
+            if field.type not in WIDER_TYPES.get(held[name].type, ()):
+                raise ModelError(f"{name}: a stored {held[name].type} cannot become a {field.type}")
+        if changed:
+            self._save_model(replace(self.model, fields=tuple({**held, **changed}.values())))
+            self._register(replacing=True)
+
     def set_partition_unit(self, unit: str) -> None:
         """Divide later writes by `unit`. Existing partitions stay readable as they are."""
         if unit != self.model.partition_by:
@@ -157,75 +210,53 @@ class Table:
     def recover_partitions(self) -> None:
         """Make the catalog list exactly the partitions of finished loads that have not been dropped since."""
         if finished := self._loads.finished():
-            dropped, listed = self._dropped(finished), set(self.partitions())
+            dropped, listed = self._dropped(finished) | {_REPLACING}, self._listed()
             known = dropped | listed
             missing = {partition: path for partition, path in self._written(finished).items() if partition not in known}
             self._update_catalog(missing, listed & dropped)
         self._is_recovered = True
 
-    def _recover_once(self) -> None:
+    def catch_up(self) -> None:
+        """Complete what a stopped writer left. A writer does this before it decides anything from the table's rows."""
         if not self._is_recovered:
             self.recover_partitions()
 
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        """`rows` with all the table's columns and their period."""
-        given = dict(rows.dtypes)
-        if self.model.time_column not in given:
-            raise ModelError(f"rows for {self.name} need its time column {self.model.time_column}")
-        for name, data_type in given.items():
-            if data_type != self.model.field(name).storage_type:
-                raise ModelError(f"{name}: {self.name} stores {self.model.field(name).storage_type}, not {data_type}")
-        columns = [
-            f"`{field.name}`" if field.name in given else f"CAST(NULL AS {field.storage_type}) AS `{field.name}`"
-            for field in self.model.fields
-        ]
-        return rows.selectExpr(*columns).withColumn(PERIOD, self._period())
-
-    def _period(self) -> Column:
-        return period_label(F.col(self.model.time_column), self.model.partition_by)
-
-    def _gathered(self, labelled: DataFrame) -> DataFrame:
-        """Bring each period's rows to a few tasks, or every task would write a small file for every period.
-
-        Adaptive execution then merges small shares and splits large ones. Sharing out by an indexed symbol keeps
-        each of its values out of most files.
-        """
-        if self.model.partition_by == "NONE":
-            return labelled
-        shared_by = next(iter(self.model.indexed_columns), self.model.time_column)
-        share = F.pmod(F.xxhash64(shared_by), F.lit(_SHARES_PER_PERIOD[self.model.partition_by]))
-        return labelled.withColumn("#share", share).hint("rebalance", PERIOD, "`#share`").drop("#share")
-
-    def _writer(self, labelled: DataFrame) -> DataFrameWriter:
-        """Sorting by the indexed symbols lets a lookup skip pages by their statistics; bloom filters skip files."""
-        indexed = self.model.indexed_columns
-        in_order = labelled.sortWithinPartitions(PERIOD, *indexed, self.model.time_column)
-        # A filter takes the smallest of ten sizes that holds its values, or even a one-row file would get a megabyte.
-        options = {"parquet.bloom.filter.adaptive.enabled": True}
-        for name in indexed:
-            options[f"parquet.bloom.filter.enabled#{name}"] = True
-            options[f"parquet.bloom.filter.candidates.number#{name}"] = 10
-        return in_order.write.format("parquet").partitionBy(PERIOD).options(**options)
-
-    def _commit(self, writer: DataFrameWriter | None, load: str | None, replacing: Collection[Partition]) -> None:
+    def _listed(self, spec: str = "") -> set[Partition]:
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.identifier} {spec}")
+        return {Partition.parse(row.partition) for row in collect_bounded(listing, MAX_PARTITIONS, "partitions")}
+
+    def _write(self, writer: DataFrameWriter | None, load: str | None, replacing: Collection[Partition]) -> None:
+        self._commit(lambda attempt: self._loads.finish(attempt, writer), load, replacing)
+
+    def _commit(self, finish: Callable[[NewFolder], object], load: str | None, replacing: Collection[Partition]) -> None:
+        """Add a load, whose new attempt `finish` fills and marks as successful."""
         if load and self.has_load(load):
-            self._recover_once()
+            self.catch_up()
             return
         load = load or unique_name()
-        attempt = self._loads.begin(load)
+        attempt = self._written_here[load] = self._loads.begin(load)
         if replacing:
             # The note takes effect with the attempt's success marker, so a stop leaves the old rows or the new.
             attempt.write_json(_REPLACES_NOTE, list(replacing))
         try:
-            self._loads.finish(attempt, writer)
+            finish(attempt)
             self._update_catalog(_partitions_in(attempt, load), replacing)
         except BaseException:
             self._is_recovered = False
             raise
 
     def _written(self, finished: dict[str, str]) -> dict[Partition, str]:
-        by_load = (_partitions_in(self._loads.folder / attempt, load) for load, attempt in finished.items())
-        return {partition: path for partitions in by_load for partition, path in partitions.items()}
+        folder, paths = self._loads.folder, {}
+        for path in folder.glob(f"*/*/{PERIOD}=*"):
+            load, attempt, period = path.split("/")
+            if finished.get(load) == f"{load}/{attempt}":
+                paths[Partition(period.partition("=")[2], load)] = f"{folder.path}/{path}"
+        return paths
+
+    def _dropped_paths(self) -> dict[Partition, str]:
+        finished = self._loads.finished()
+        dropped = self._dropped(finished)
+        return {partition: path for partition, path in self._written(finished).items() if partition in dropped}
 
     def _dropped(self, finished: dict[str, str]) -> set[Partition]:
         folder, attempts = self._loads.folder, set(finished.values())
@@ -233,11 +264,14 @@ class Table:
         return {Partition(*partition) for note in notes for partition in folder.read_json(note)}
 
     def _update_catalog(self, added: dict[Partition, str], dropped: Collection[Partition]) -> None:
+        if added and dropped:
+            added, dropped = {_REPLACING: f"{self.folder.path}/{_REPLACING.load}", **added}, {*dropped, _REPLACING}
         if added:
             located = (f"{partition.spec} LOCATION {sql_literal(path)}" for partition, path in added.items())
             self._alter("ADD IF NOT EXISTS " + " ".join(located))
         if dropped:
-            self._alter("DROP IF EXISTS " + ", ".join(partition.spec for partition in dropped))
+            marker_last = sorted(dropped, key=lambda partition: partition == _REPLACING)
+            self._alter("DROP IF EXISTS " + ", ".join(partition.spec for partition in marker_last))
         self.spark.catalog.refreshTable(self.identifier)
 
     def _alter(self, change: str) -> None:
@@ -277,6 +311,37 @@ class Table:
         self.recover_partitions()
 
 
+def append_together(
+    tables: Sequence[Table], rows: DataFrame, key: str, load: str | None = None, capped: bool = False
+) -> None:
+    """`Table.append` for tables whose models differ only in name. The column `key` names each row's table.
+
+    One plan and one job serve them all, and each table then takes its own folder of the result as its load.
+    """
+    first = tables[0]
+    if len(tables) == 1:
+        first.append(rows.drop(key), load, capped=capped)
+        return
+    written = NewFolder(first.spark, first.folder.path, "_writing-")
+
+    def finish(table: Table, attempt: NewFolder) -> None:
+        for own in written.glob(f"{_TABLE_FOLDER}={short_name(table.name)}"):
+            written.move(own, attempt)
+        LoadFolder.finish(attempt, None)
+
+    try:
+        if waiting := [table.name for table in tables if not (load and table.has_load(load))]:
+            named = rows.where(F.col(key).isin(waiting)).withColumn(_TABLE_FOLDER, short_name_column(F.col(key)))
+            load_writer(named.drop(key), first.model, capped, _TABLE_FOLDER).save(written.path)
+        run_concurrently(first.spark, (partial(table._commit, partial(finish, table), load, ()) for table in tables))
+    finally:
+        written.remove()
+
+
+def _is_among(partitions: Iterable[Partition]) -> Column:
+    return F.concat_ws("/", PERIOD, LOAD).isin(list(map("/".join, partitions)))
+
+
 def _column_list(fields: Iterable[Field]) -> str:
     return ", ".join(f"`{field.name}` {field.storage_type}" for field in fields)
 

@@ -76,8 +76,5 @@ class CarriedState:
             raise FileNotFoundError(f"{self._versions.folder.path} lacks the state before batch {batch.number}")
         return self._read([saved.path])
 
-    def latest(self) -> DataFrame:
-        return self._read(self._versions.paths()[-1:])
-
     def _read(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._ddl).parquet(*paths) if paths else local_frame(self._spark, [], self._ddl)

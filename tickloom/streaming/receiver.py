@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.model import Model, column
+from tickloom.model import Model, Upsert, column
 from tickloom.operators.resends import first_sendings, group_sightings, recent_sightings
 from tickloom.operators.spool import split_spool
-from tickloom.session import persisted, run_concurrently
+from tickloom.session import run_concurrently
+from tickloom.sources.folders import scratch_tables
+from tickloom.sources.layout import folded
 from tickloom.sources.store import Store
 from tickloom.streaming.micro_batches import CarriedState, MicroBatch, start_stream
 
@@ -31,41 +33,46 @@ KEPT_LINE = Model(
     ),
     partition_by="DAY",
 )
-_CONNECTION_COLUMNS = "conn_id bigint, chunk_id bigint, n_lines bigint, tail string"
+SPOOL_CONNECTION = Model(
+    "SpoolConnection",
+    (*(column(name, "long") for name in ("conn_id", "chunk_id", "n_lines")), column("tail", "string")),
+    upsert=Upsert(keys=("conn_id",), order=("chunk_id",), summed=("n_lines",)),
+)
 _SIGHTING_COLUMNS = "sender string, line string, last_seen timestamp"
 
 
 def stream_spool(store: Store, name: str, chunks: DataFrame, follow: bool = False) -> StreamingQuery:
     """Append the finished lines of connections to the table `spool_lines`. Chunks must come in `chunk_id` order.
 
-    A connection's unfinished tail is carried along and enters the next batch as its first chunk.
+    The table `spool_connections` has each connection's last `chunk_id`, `n_lines` and unfinished `tail`, which enters
+    its next batch as the first chunk. A batch writes a row only for the connections that it has chunks of.
     """
-    table, state = store.create_table(SPOOL_LINE), CarriedState(store, name, _CONNECTION_COLUMNS)
+    lines, connections = store.create_table(SPOOL_LINE), store.create_table(SPOOL_CONNECTION)
 
     def split(batch: MicroBatch) -> None:
-        waiting = state.before(batch)
-        tails = waiting.select("conn_id", "chunk_id", F.col("tail").alias("content"))
-        with persisted(split_spool(tails.unionByName(batch.rows))) as pieces:
+        # The connections are written last, so a batch that is replayed finds them as it did before, or is done.
+        connections.catch_up()
+        if connections.has_load(batch.load):
+            return
+        now = F.current_timestamp().alias("timestamp")
+        with scratch_tables(store.spark) as keep:
+            versions = connections.scan().join(batch.rows.select("conn_id").distinct(), "conn_id", "semi")
+            waiting = keep(folded(versions.select(*SPOOL_CONNECTION.columns), SPOOL_CONNECTION))
+            tails = waiting.select("conn_id", "chunk_id", F.col("tail").alias("content"))
+            pieces = keep(split_spool(tails.unionByName(batch.rows), keep))
             line_no = F.col("line_no") + F.coalesce("n_lines", F.lit(0))
-            lines = pieces.where("complete").join(waiting.select("conn_id", "n_lines"), "conn_id", "left")
-            rows = lines.select("conn_id", line_no.alias("line_no"), "line", F.current_timestamp().alias("timestamp"))
-            save = partial(state.save, batch, _connections_after(waiting, batch.rows, pieces))
-            run_concurrently(store.spark, [partial(table.append, rows, batch.load), save])
+            finished = pieces.where("complete").join(waiting.select("conn_id", "n_lines"), "conn_id", "left")
+            lines.append(finished.select("conn_id", line_no.alias("line_no"), "line", now), batch.load)
+            connections.append(_progress(batch.rows, pieces).select("*", now), batch.load)
 
     return start_stream(store, name, chunks.select("conn_id", "chunk_id", "content"), split, follow)
 
 
-def spool_connections(store: Store, name: str) -> DataFrame:
-    """Every connection that the `stream_spool` called `name` has seen: its last `chunk_id`, `n_lines` and `tail`."""
-    return CarriedState(store, name, _CONNECTION_COLUMNS).latest()
-
-
-def _connections_after(waiting: DataFrame, chunks: DataFrame, pieces: DataFrame) -> DataFrame:
-    progress = pieces.selectExpr("conn_id", "bigint(complete) AS n_lines", "if(complete, NULL, line) AS tail")
+def _progress(chunks: DataFrame, pieces: DataFrame) -> DataFrame:
+    """For each connection of a batch, its last chunk, the lines that the batch has finished, and its new tail."""
     return (
-        waiting.drop("tail")
+        pieces.selectExpr("conn_id", "bigint(complete) AS n_lines", "if(complete, NULL, line) AS tail")
         .unionByName(chunks.drop("content"), allowMissingColumns=True)
-        .unionByName(progress, allowMissingColumns=True)
         .groupBy("conn_id")
         .agg(F.max("chunk_id").alias("chunk_id"), F.sum("n_lines").alias("n_lines"), F.max("tail").alias("tail"))
         .fillna({"n_lines": 0, "tail": ""})
@@ -82,7 +89,8 @@ def stream_without_resends(
     table, state = store.create_table(KEPT_LINE), CarriedState(store, name, _SIGHTING_COLUMNS)
 
     def drop_resends(batch: MicroBatch) -> None:
-        with persisted(group_sightings(batch.rows, within, state.before(batch))) as sightings:
+        with scratch_tables(store.spark) as keep:
+            sightings = keep(group_sightings(batch.rows, within, state.before(batch)))
             append = partial(table.append, first_sendings(sightings, within), batch.load)
             run_concurrently(store.spark, [append, partial(state.save, batch, recent_sightings(sightings, within))])
 

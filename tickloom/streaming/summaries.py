@@ -1,7 +1,8 @@
 """Tables of current figures that a stream keeps up to date.
 
 The table is the only state. A state store could never let go of a key here, as any key may be revised however late;
-in the table, periods that a batch does not touch rest on disk and cost nothing.
+in the table, periods that a batch does not touch rest on disk and cost nothing. To keep each key's newest row, give
+the model an `Upsert` and use `stream_records`.
 """
 
 from __future__ import annotations
@@ -12,30 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.model import Model
-from tickloom.plans.merge import merge_rows, upsert_rows
+from tickloom.plans.merge import merge_rows
 from tickloom.sources.store import Store
 from tickloom.streaming.micro_batches import MicroBatch, start_stream
 
 
-def stream_upserts(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    model: Model,
-    keys: Sequence[str],
-    order: Sequence[str],
-    summed: Sequence[str] = (),
-    follow: bool = False,
-) -> StreamingQuery:
-    """Keep each key's last row in `order`, and the totals of its `summed` columns, however rows arrive."""
-    table = store.create_table(model)
-
-    def upsert(batch: MicroBatch) -> None:
-        upsert_rows(table, batch.rows, keys, order, summed, batch.load)
-
-    return start_stream(store, name, rows, upsert, follow, model.commit_interval)
-
-
 def stream_rollup(
     store: Store,
     name: str,
