@@ -18,6 +18,8 @@ START = datetime(2023, 12, 25)
 ZERO_TIME = datetime.min
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 UUID = "123e4567-E89b-12d3-a456-426614174000"
+# Too long for the name of a folder.
+LONG_NAME = "x" * 300
 
 TEXTS = [None, "", " ", "plain", "a b,c=d", 'q"uote', "back\\slash\\", "\\b\\u001F", "two\nlines\r", "<&>\u2028\u2029"]
 TEXTS += ["\x00\x08\x0b\x0c\x1f\x7f\t", "İß😀\u0085", "\ufeffmark", "x 12", "\\\n", "long " * 3000]
@@ -77,6 +79,7 @@ LINE_COLUMNS = {
     "queue_stats": ("queue", "depth:long oldest:timestamp drained:boolean"),
     "app_logs": ("host level job", "message:string code:long"),
     "_odd": ("line names _part", "tokens:long nanos:double select:string table_name:boolean never:none"),
+    **dict.fromkeys((LONG_NAME, f"{LONG_NAME}y"), ("host", "v:long")),
 }
 BROKEN_LINES = ["", " ", "t ", ",s=a v=1i", "t v=1i abc", "t junk,v=1i", 't v="open 1', "t v=1i\n", "t,s=a\\", "t v="]
 BROKEN_LINES += ["t,a=1 A=2", "t timestamp=1t", f"t v=1 {LONG_MAX + 1}", "1t v=1", "t  v=1", 't v="a"b', "t,s=a 1 2"]
@@ -280,7 +283,7 @@ class _Maker:
                     "overrides": self.sometimes(
                         2 * bad_share,
                         [["a b"], ["ok", "1st"], ["x\n"]],
-                        self.pick([None, [], ["a b", "Shared", "", None]]),
+                        self.pick([None, [], ["a b", "Shared", "", None], [LONG_NAME], [f"{LONG_NAME}y"]]),
                     ),
                     "cells": self.sometimes(0.05, [None, []], cells),
                 }

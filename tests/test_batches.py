@@ -3,13 +3,11 @@
 from itertools import groupby
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.helpers import frame, local_path
-from tickloom import export_batches, read_line_files, resolve_record_types, route_batches
+from tickloom import check_record_types, export_batches, resolve_record_types, route_batches, valid_models
 from tickloom.operators import record_types
-from tickloom.plans import routing
 
 
 @pytest.fixture
@@ -22,7 +20,7 @@ def records(spark, odd_dir):
     return spark.read.parquet(str(odd_dir / "batch_records.parquet"))
 
 
-def chain(declarations, length, prefixes):
+def chained(declarations, length, prefixes):
     """Types of which each has a column and embeds the one before it under all of `prefixes`."""
 
     def fields(level):
@@ -31,7 +29,11 @@ def chain(declarations, length, prefixes):
         return [{"field": "x", "name": "x", "type": "long"}, *(inner if level else [])]
 
     rows = [(f"T{level}", None, None, None, None, fields(level)) for level in range(length + 1)]
-    types = resolve_record_types(frame(declarations.sparkSession, declarations.schema.toDDL(), rows))
+    return frame(declarations.sparkSession, declarations.schema.toDDL(), rows)
+
+
+def chain(declarations, length, prefixes):
+    types = resolve_record_types(chained(declarations, length, prefixes))
     return next(each for each in types if each.name == f"T{length}")
 
 
@@ -44,6 +46,14 @@ def test_columns_that_double_at_every_level_are_refused_early(declarations):
     assert "comes twice" in chain(declarations, 200, "ab").problem
 
 
+@pytest.mark.parametrize("prefixes", ["a", "ab"])
+def test_checks_on_the_cluster_agree_with_the_resolved_models(declarations, prefixes):
+    declarations = declarations.union(chained(declarations, 70, prefixes))
+    checked, resolved = check_record_types(declarations), resolve_record_types(declarations)
+    assert valid_models(checked) == [each.model for each in resolved if each.model]
+    assert rows_of(checked.select("type_name", "table_name", "depth")) == [(it.name, it.table, it.depth) for it in resolved]
+
+
 def test_too_many_types_are_an_error_and_not_cut_short(declarations, monkeypatch):
     monkeypatch.setattr(record_types, "MAX_RECORD_TYPES", 3)
     with pytest.raises(ValueError, match="more than 3 record types"):
@@ -67,17 +77,14 @@ def test_quarantined_batch_loads_once_its_type_is_declared(store, declarations,
     assert sum(table.read().count() for table in tables) == batch.count() > 0
 
 
-@pytest.mark.parametrize("largest_unsplit", [50, 10_000])
-def test_exported_batches_stand_together_in_order(spark, store, declarations, records, monkeypatch, largest_unsplit):
-    monkeypatch.setattr(routing, "MAX_UNSPLIT_RECORDS", largest_unsplit)
+def test_each_exported_batch_lies_in_one_file_in_order(spark, store, declarations, records):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         accepted, _ = export_batches(store, records, resolve_record_types(declarations))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [file.read_bytes() for path in store.exports("batches").paths() for file in local_path(path).glob("part-*")]
     in_order = rows_of(accepted.select("batch_id", "record_id", "line"))
-    written = rows_of(read_line_files(spark, store.exports("batches").paths()).where(F.col("complete")))
-    assert [row[2] for row in written] == [row[2] for row in in_order]
-    for _, of_batch in groupby(zip(in_order, written), key=lambda pair: pair[0][0]):
-        files = [local_path(line[0]) for _, line in of_batch]
-        assert (len(set(files)) > 1) == (len(files) > largest_unsplit)
+    messages = ["".join(f"{row[2]}\n" for row in rows).encode() for _, rows in groupby(in_order, lambda row: row[0])]
+    assert len(files) > 1 and sum(map(len, files)) == sum(map(len, messages))
+    assert all(any(message in file for file in files) for message in messages)

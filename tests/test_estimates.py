@@ -15,6 +15,7 @@ from tickloom.jobs import JOBS
 from tickloom.jobs.sql import with_shared
 from tickloom.operators.advice import advise_layout, advised_models
 from tickloom.operators.parsing import well_formed
+from tickloom.operators.risk import train_risk_model
 from tickloom.operators.statistics import estimate_distinct, frequent_values
 
 HELD_OUT_FROM = datetime(2024, 1, 5)
@@ -159,6 +160,21 @@ def test_advice_picks_the_narrowest_types(spark):
         assert (row["n_misfits"], row["commit_lag"], row["partition_by"]) == (0, "30s", "YEAR")
 
 
+def test_commit_options_and_partition_unit_follow_the_feed(spark):
+    an_hour_ago = (1704067200 - 3600) * 10**9
+    lines = lines_frame(spark, *[f"late v=1i {an_hour_ago}"] * 1800, *["untimed v=1i"] * 10)
+    parsed = well_formed(lines.withColumn("received", F.expr("timestamp'2024-01-01'")))
+    advice = advise_layout(parsed, "received", partition_bytes=2000)
+    options = advice.select("table_name", "commit_lag", "max_uncommitted_rows", "partition_by").distinct()
+    assert rows_of(options) == [("late", "3600s", 3600, "HOUR"), ("untimed", "1s", 1, "DAY")]
+
+
+def test_risk_fit_ends_by_converging(spark, sample_dir):
+    readings = spark.read.parquet(str(sample_dir / "sensor_readings.parquet"))
+    *_, before_last, last = train_risk_model(readings, ["temperature", "humidity", "rpm", "battery"], "alarm").losses
+    assert last == pytest.approx(before_last, rel=1e-7)
+
+
 def test_advised_models_reject_no_more_than_they_said(spark, store, odd_dir):
     advice = JOBS["layout_advice"](spark, str(odd_dir))
     lines = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")

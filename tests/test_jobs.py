@@ -6,7 +6,9 @@ import pytest
 
 from tests.comparing import assert_matches, dicts_of
 from tests.helpers import local_path, reopened
+from tests.odd_tables import add_file, odd_rows
 from tickloom.jobs import JOBS
+from tickloom.jobs.delivery import ChangedInputError
 from tickloom.jobs.sql import stated_jobs, statement
 from tickloom.operators.ordered import BUSY_KEY_ROWS_SETTING
 
@@ -75,6 +77,9 @@ def test_compaction_leaves_fewer_files_than_days(spark, sample_dir):
         "declared_tables_create",
         "lines_widen_table",
         "mixed_batch_route",
+        "clock_fault_repair",
+        "dormant_users_erase",
+        "read_hook_errors",
     ],
 )
 def test_running_a_job_again_changes_nothing(spark, store, tiny_dir, name):
@@ -86,3 +91,14 @@ def test_running_a_job_again_changes_nothing(spark, store, tiny_dir, name):
     again = JOBS[name](spark, str(tiny_dir), reopened(store))
     assert_matches(again.drop(*UNSTATED_COLUMNS), statement(name), tiny_dir)
     assert files() == written
+
+
+def test_grown_input_folder_is_an_error_and_a_new_folder_adds_its_rows(spark, store, tmp_path, tiny_dir):
+    reports = odd_rows("status_reports")
+    for folder, rows in (("monday", reports[:30]), ("tuesday", reports[30:60])):
+        add_file(tmp_path / folder, tiny_dir, "status_reports", rows)
+        stored = JOBS["statuses_append"](spark, str(tmp_path / folder), store)
+    assert stored.count() == 60
+    add_file(tmp_path / "monday", tiny_dir, "status_reports", reports[60:90])
+    with pytest.raises(ChangedInputError, match="monday"):
+        JOBS["statuses_append"](spark, str(tmp_path / "monday"), reopened(store))

@@ -73,3 +73,31 @@ def test_busy_keys_are_sliced_and_no_pairs_are_formed(spark, odd_dir, small_slic
     plan = plan_of(JOBS[name](spark, str(odd_dir)))
     assert re.search(r"hashpartitioning\(.*#slice", plan)
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan)
+
+
+def test_sql_prunes_the_partitions_of_both_tables(spark, tiny_dir):
+    filters = re.findall("PartitionFilters: (.*)", plan_of(JOBS["sql_with_parameters"](spark, str(tiny_dir))))
+    assert len(filters) == 2 and all(">= 2024-01-01" in each for each in filters)
+
+
+@pytest.mark.parametrize("name", ["readings_export_lines", "mixed_batch_export", "lines_split_by_table"])
+def test_reading_an_export_does_not_encode_again(spark, tiny_dir, name):
+    assert "regexp" not in plan_of(JOBS[name](spark, str(tiny_dir)))
+
+
+@pytest.mark.parametrize("name, most", [("spool_split_records", 2), ("rolling_outliers", 3), ("mode_episodes", 3)])
+def test_sliced_jobs_scan_their_source_few_times(spark, odd_dir, small_slices, monkeypatch, name, most):
+    scans, read = spark.sparkContext.accumulator(0), Delivery.read
+
+    def counting(batches):
+        scans.add(1)
+        yield from batches
+
+    def read_counted(delivery, table):
+        rows = read(delivery, table)
+        return rows.coalesce(1).mapInArrow(counting, rows.schema)
+
+    monkeypatch.setattr(Delivery, "read", read_counted)
+    result = JOBS[name](spark, str(odd_dir))
+    result.write.format("noop").mode("append").save()
+    assert "#slice" in plan_of(result) and 1 <= scans.value <= most

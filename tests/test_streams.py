@@ -69,7 +69,20 @@ def test_spool_lines_keep_their_numbers_over_many_batches(spark, store, tmp_path
     stream_spool(store, "spool", chunks).awaitTermination()
     whole = split_spool(spark.read.parquet(folder)).where("complete").drop("complete")
     assert rows_of(store.table("spool_lines").read().drop("timestamp")) == rows_of(whole)
-    assert len(store.checkpoint("spool").glob("carried/*/*/_SUCCESS")) == 2
+    n_touched = spark.read.parquet(folder).select("conn_id", "_metadata.file_name").distinct().count()
+    assert store.table("spool_connections").scan().count() == n_touched
+
+
+@pytest.mark.parametrize("name", ["stream_inferred_tables", "stream_drop_resends", "stream_mixed_batches"])
+def test_ordered_backlog_can_be_taken_in_bounded_batches(spark, store, tmp_path, tiny_dir, name):
+    (table, order), data = FEEDS[name], tmp_path / "data"
+    add_file(data, tiny_dir, "record_types", odd_rows("record_types"))
+    for part in in_parts(table, order, [0.3, 0.6]):
+        add_file(data, tiny_dir, table, part)
+        time.sleep(0.02)
+    assert_matches(JOBS[name](spark, str(data), store, files_per_batch=1), statement(name), data)
+    assert len(store.folder.glob("checkpoints/*/commits/[0-9]*")) == 3
+    assert len(store.folder.glob("checkpoints/*/carried/*/*/_SUCCESS")) == (2 if name == "stream_drop_resends" else 0)
 
 
 def test_open_feed_commits_within_its_lag_in_capped_files(spark, store, tmp_path, tiny_dir):

@@ -12,15 +12,18 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.helpers import frame, local_path, plan_of, reopened, stopping_at
+from tests.helpers import frame, lines_frame, local_path, plan_of, reopened, stopping_at
 from tickloom import (
     Model,
     ModelError,
     Store,
     Table,
+    Upsert,
+    ValidationError,
     column,
     compact,
     expire_partitions,
+    ingest_lines,
     latest_rows,
     read_archive,
     symbol_lookup,
@@ -49,6 +52,10 @@ def data_files(table, rows=None):
     return {local_path(row[0]) for row in rows_of(files)}
 
 
+def rows_on_disk(table):
+    return sum(pq.read_metadata(file).num_rows for file in local_path(table.folder.path).rglob("*.parquet"))
+
+
 @pytest.fixture
 def table(spark, store):
     table = store.create_table(POINT)
@@ -216,6 +223,70 @@ def test_stopped_compaction_keeps_every_row_once(spark, store, table, step):
     assert len(table.dropped_folders()) == 8
 
 
+@pytest.mark.parametrize("replacement", ["merge", "compaction"])
+def test_readers_see_each_row_once_between_adding_and_dropping(spark, store, table, replacement):
+    table.append(points(spark, [1]))
+    built_earlier = table.read()
+    with stopping_at(Table, "_alter", 2):
+        if replacement == "merge":
+            upsert_rows(table, points(spark, [1]), ["key", "ts"], ["n"])
+        else:
+            compact(table)
+    expected, reader = rows_of(points(spark, [1, *range(0, 96, 8)])), Store(spark, store.folder.path)
+    assert spark.table(table.identifier).count() > len(expected)
+    for rows in (table.read(), reader.table("points").read(), reader.sql("SELECT * FROM points")):
+        assert rows_of(rows) == expected
+    with pytest.raises(Exception, match="being replaced"):
+        built_earlier.count()
+    table.catch_up()
+    assert spark.table(table.identifier).count() == built_earlier.count() == len(expected)
+
+
+def test_small_upsert_writes_only_its_batch_and_vacuum_leaves_only_live_rows(spark, store):
+    def versions(count, day):
+        return spark.range(count).selectExpr("string(id) AS key", f"timestamp'2024-01-0{day}' AS ts", "1L AS n")
+
+    table = store.create_table(replace(POINT, upsert=Upsert(("key",), ("ts",), summed=("n",))))
+    for rows in (versions(10_000, day=2), versions(10, day=3).union(versions(10, day=3)), versions(5, day=1)):
+        table.append(rows)
+    assert rows_on_disk(table) == 10_015
+    expected = [(datetime(2024, 1, 2), 1, 9990), (datetime(2024, 1, 3), 3, 5), (datetime(2024, 1, 3), 4, 5)]
+    assert rows_of(reopened(store).sql("SELECT ts, n, count(*) FROM points GROUP BY ALL")) == expected
+    assert table.read(end=datetime(2024, 1, 3)).count() == 9990
+    assert rows_of(latest_rows(table, ties=["key"])) == [("9", datetime(2024, 1, 3), 3)]
+    compact(table)
+    assert table.vacuum() == [] and rows_on_disk(table) == 10_000
+    assert rows_of(table.read().groupBy("ts", "n").count()) == expected
+
+
+def test_vacuum_leaves_what_an_earlier_run_wrote_to_its_owner(store, table):
+    later = reopened(store).table("points")
+    compact(later, "YEAR")
+    assert len(later.vacuum()) == 4 and rows_on_disk(later) == 24
+
+
+def test_column_called_metadata_compacts(spark, store):
+    for _ in range(2):
+        [table] = ingest_lines(store, lines_frame(spark, "t _metadata=1i 5")).tables
+    compact(table)
+    assert rows_of(table.read().select("_metadata")) == [(1,), (1,)] and len(table.partitions()) == 1
+
+
+@pytest.mark.parametrize("damage", [("n=1i", "n=1"), ("n=1i", "n 1i"), ("n=1i", "m=1i"), ("points", "pints"), ("0\n", "")])
+def test_damaged_archive_line_is_reported(spark, store, damage):
+    table = store.create_table(POINT)
+    table.append(points(spark, [0, 24]))
+    expire_partitions(store, table, datetime(2025, 1, 1))
+    # One line is corrupted on purpose, and its checksum file goes so that the damage reaches the parser.
+    file = min(local_path(store.archive("points").folder.path).rglob("part-*"))
+    file.write_text(file.read_text().replace(*damage))
+    file.with_name(f".{file.name}.crc").unlink()
+    with pytest.raises(ValidationError, match="damaged line at byte 0"):
+        read_archive(store, table)
+    assert rows_of(read_archive(store, table, on_error="quarantine")) == rows_of(points(spark, [24]))
+    assert store.quarantine("points_damaged").read().count() == 1
+
+
 @pytest.mark.parametrize("indexed", [False, True])
 def test_compacted_files_are_in_time_order_within_the_index(spark, store, indexed):
     table = store.create_table(replace(POINT, fields=(column("key", "symbol", indexed=indexed), *POINT.fields[1:])))
@@ -248,8 +319,8 @@ def test_stopped_expiry_leaves_each_row_in_one_place(spark, store, table, step):
 def test_staging_lies_in_the_shared_folder_and_is_removed(spark):
     shared = local_path(shared_folder(spark))
     assert str(shared) == spark.conf.get("spark.checkpoint.dir")
-    with staged_by(points(spark, range(3)), "key") as (staged, keys):
-        assert keys == ["k0", "k1", "k2"] and staged.count() == 3
+    with staged_by(points(spark, range(3)), "key") as staged:
+        assert staged.keys() == ["k0", "k1", "k2"] and staged.only(["k0", "k2"]).count() == 2
         assert len(list(shared.glob("staging-*"))) == 1
     assert list(shared.glob("staging-*")) == []
 
