@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import Keep
+from tickloom.sources.folders import Keep
 
 
 def spanning_stars(links: np.ndarray) -> np.ndarray:

@@ -10,12 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import let
-from tickloom.sources.folders import scratch_folder, unique_name
+from tickloom.sources.folders import Keep, materialised, scratch_tables
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ROW_GROUP_BYTES = 32 << 20
-
-Keep = Callable[[DataFrame], DataFrame]
 
 
 def whole_text() -> Column:
@@ -58,23 +55,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the cluster's shared folder, for a lazy result to read.
-
-    This cuts the lineage, survives the loss of executors and tells Spark the size of the rows: a later join
-    broadcasts them only if they are small, and can otherwise split its skewed partitions.
-    """
-    return _written(rows, scratch_folder(rows.sparkSession, "rows").path)
+def stored(rows: DataFrame, keep: Keep = materialised) -> DataFrame:
+    """Compute `rows` once into the cluster's shared folder, and free the shuffle files that this took."""
+    with freeing_shuffles(rows.sparkSession):
+        return keep(rows)
 
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function like `stored` whose files are removed when the block ends."""
-    folder = scratch_folder(spark, "work")
-    try:
-        yield lambda rows: _written(rows, f"{folder.path}/{unique_name()}")
-    finally:
-        folder.remove()
+    with scratch_tables(spark) as keep:
+        yield lambda rows: stored(rows, keep)
 
 
 @contextmanager
@@ -86,9 +77,3 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    with freeing_shuffles(rows.sparkSession):
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import constant
 from tickloom.llm.components import spanning_stars
-from tickloom.llm.frames import Keep
+from tickloom.sources.folders import Keep
 
 TILE_ROWS = 50_000
 

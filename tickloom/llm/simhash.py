@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tickloom.llm.components import connected_components
-from tickloom.llm.frames import Keep, document_key, spare_name, stored, working_tables
+from tickloom.llm.frames import document_key, spare_name, stored, working_tables
 from tickloom.llm.hamming import TILE_ROWS, hamming_links
+from tickloom.sources.folders import Keep
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -73,7 +74,9 @@ def drop_near_duplicates(
     with working_tables(docs.sparkSession) as keep:
         labelled = _labelled_fingerprints(_fingerprinted(docs, shingle_words), max_distance, tile_rows, keep)
         keepers = stored(_first_documents(labelled).select(F.col("key").alias(key)))
-    return docs.withColumn(key, document_key()).join(keepers, key, "semi").dropDuplicates([key]).drop(key)
+    # With keys of just the same type, the join needs no cast and its shuffle serves the next step too.
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
+    return keyed.join(keepers, key, "semi").dropDuplicates([key]).drop(key)
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

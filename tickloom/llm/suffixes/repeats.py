@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import Keep, document_key, stored, working_tables
+from tickloom.llm.frames import document_key, stored, working_tables
 from tickloom.llm.suffixes.anchors import ANCHOR_COLUMNS, AnchorFinder
 from tickloom.llm.suffixes.buckets import repeated_ranges
+from tickloom.sources.folders import Keep
 
 MIN_REPEAT_BYTES = 400
 BUCKET_CONTEXTS = 1024

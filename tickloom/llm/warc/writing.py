@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import Keep, freeing_shuffles, working_tables
+from tickloom.llm.frames import freeing_shuffles, working_tables
 from tickloom.llm.warc.framing import digest_text, http_response, record_member
-from tickloom.sources.folders import NewFolder
+from tickloom.sources.folders import Keep, NewFolder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\s\x00-\x1f\x7f]")
