@@ -99,8 +99,10 @@ def _captures(pages: DataFrame, min_revisit_bytes: int, keep: Keep) -> DataFrame
     numbered = rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
     is_response = F.col("original").isNull() | ((F.col("original") == F.col("page")) & (F.col("repeat") == 1))
     own = ["page", "sha1", _record_id(F.col("page"), F.col("repeat")).alias("record_id")]
-    payloads = pages.select(page.alias("page"), payload.alias("payload")).dropDuplicates(["page"])
-    responses = numbered.where(is_response).select(*own).join(payloads, "page")
+    page_key = _record_id(F.col("page"), F.lit(1)).alias("page_key")
+    payloads = pages.select(page.alias("page"), payload.alias("payload")).select(page_key, "payload")
+    wanted = numbered.where(is_response).select(*own, page_key)
+    responses = wanted.join(payloads.dropDuplicates(["page_key"]), "page_key").drop("page_key")
     original_id = _record_id(F.col("original"), F.lit(1)).alias("original_id")
     revisits = numbered.where(~is_response).select(*own, "original", original_id)
     return responses.unionByName(revisits, allowMissingColumns=True)
