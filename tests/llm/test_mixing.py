@@ -29,7 +29,8 @@ def docs(spark):
 def test_copies_invert_the_poisson_distribution_and_meet_the_targets(docs):
     weights = {"web": 1, "books": 4, None: 2, "rare": 3, "absent": 5}
     rates = {"web": 800 / 6000, "books": 3200 / 1000, None: 1600 / 500, "rare": 2400 / 2}
-    assert dict(repetition_rates(docs, fixed_weights(weights)).select("source", "rate").collect()) == pytest.approx(rates)
+    found = repetition_rates(docs, fixed_weights(weights)).select("source", "rate")
+    assert dict(found.collect()) == pytest.approx(rates)
     mixture = mix_sources(docs, fixed_weights(weights), seed=7).collect()
     expected = [
         (doc_id, copy)

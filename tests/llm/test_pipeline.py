@@ -22,8 +22,8 @@ def stages(spark, tiny_dir, tmp_path_factory):
         (None, " ".join(words[::-7]), None, None, None),
         *[(-3, " ".join(words[:2000:40]) + " someone@mail.example", "en", "src1", 0)] * 2,
     ]
-    docs, folder = with_clashing_columns(sample.union(frame(spark, COLUMNS, odd)), "copy"), tmp_path_factory.mktemp("stages")
-    results = {"input": docs}
+    docs = with_clashing_columns(sample.union(frame(spark, COLUMNS, odd)), "copy")
+    results, folder = {"input": docs}, tmp_path_factory.mktemp("stages")
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, str(tiny_dir)).write.parquet(str(folder / name))
         docs = results[name] = spark.read.parquet(str(folder / name))
@@ -47,7 +47,8 @@ def test_dedup_stage_leaves_one_of_each_text(stages):
 
 
 def test_redaction_stage_changes_only_texts_with_personal_data(stages):
-    before, after = ({row.doc_id: row for row in stages[name].collect()} for name in ("simhash_near_dedup", "pii_redaction"))
+    before = {row.doc_id: row for row in stages["simhash_near_dedup"].collect()}
+    after = {row.doc_id: row for row in stages["pii_redaction"].collect()}
     changed = [row for row in after.values() if row != before[row.doc_id]]
     assert after.keys() == before.keys() and after[-3].text.endswith(" <EMAIL>")
     assert all(re.search("<[A-Z_]+>", row.text) and row.n_chars == len(row.text) for row in changed)

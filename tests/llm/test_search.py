@@ -71,7 +71,9 @@ def test_short_vectors_win_when_all_scores_are_negative(spark):
 def test_scores_beyond_double_precision_are_exact(spark):
     vectors = [(1, [2**30, 0]), (2, [2**30, 1])]
     assert search(spark, [(0, [2**30, 1])], vectors, 5) == [(0, 1, 2, 2**60 + 1), (0, 2, 1, 2**60)]
-    with pytest.raises(ValueError, match="64 bits"):
+    huge = [(0, [2**40]), (1, [3])]
+    assert search(spark, huge, huge, 5, exclude_own_id=True) == [(0, 1, 1, 3 * 2**40), (1, 1, 0, 3 * 2**40)]
+    with pytest.raises(Exception, match="64 bits"):
         search(spark, [(0, [2**40])], vectors, 5)
 
 

@@ -19,7 +19,8 @@ def signed(bits):
 
 def fingerprint_of(text):
     words = (text or "").encode().lower().split()
-    hashes = [xxh64_intdigest(b" ".join(words[at : at + 4]), 42) for at in range(max(len(words) - 3, 1) if words else 0)]
+    starts = range(max(len(words) - 3, 1) if words else 0)
+    hashes = [xxh64_intdigest(b" ".join(words[at : at + 4]), 42) for at in starts]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 

@@ -1,4 +1,5 @@
 import math
+import runpy
 from random import Random
 
 import pytest
@@ -41,7 +42,8 @@ def test_ranked_pieces_get_probabilities(piece_scores):
 @pytest.mark.parametrize("trie_nodes", [50, 1_000_000])
 def test_odd_and_long_texts(spark, piece_scores, trie_nodes):
     texts = [*ODD_TEXTS, prose(Random(1), 2000) * 500, "x" * 20_000, "𒀀𒀁a\x0bb"]
-    counted = count_tokens(with_clashing_columns(documents(spark, texts), "n_tokens").coalesce(1), piece_scores, trie_nodes)
+    docs = with_clashing_columns(documents(spark, texts), "n_tokens").coalesce(1)
+    counted = count_tokens(docs, piece_scores, trie_nodes)
     assert [row.n_tokens for row in counted.select("n_tokens").collect()] == by_tokenizers_library(texts, piece_scores)
     assert kept_extra_columns(counted.drop("text", "n_tokens"))
 
@@ -50,7 +52,9 @@ def test_no_documents(spark, piece_scores):
     assert count_tokens(documents(spark, []), piece_scores).collect() == []
 
 
-def test_job_on_the_sample(spark, tiny_dir, piece_scores):
+def test_job_from_the_command_line(spark, tiny_dir, tmp_path, monkeypatch, piece_scores):
+    monkeypatch.setattr("sys.argv", ["", "document_token_counts", str(tiny_dir), str(tmp_path / "counts")])
+    runpy.run_module("tickloom.llm")
     texts = read_column(tiny_dir, "documents", "text")
-    counts = dict(jobs.document_token_counts(spark, str(tiny_dir)).collect())
+    counts = dict(spark.read.parquet(str(tmp_path / "counts")).collect())
     assert counts == dict(zip(texts, by_tokenizers_library(texts.values(), piece_scores)))

@@ -129,3 +129,19 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id that links of up to 4 bits lead to."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(lower_hex(F.col("fingerprint")), 16, "0"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        packed_documents,
+        documents_without_repeats,
+        personal_data_report,
+        nearest_embeddings,
+        document_token_counts,
+        document_languages,
+        archived_pages,
+        mixed_documents,
+        simhash_components,
+    )
+}

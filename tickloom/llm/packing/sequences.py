@@ -7,11 +7,12 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType
+from pyspark.sql.types import NumericType
 
 from tickloom.llm.frames import spare_name, stored
 from tickloom.llm.packing.patterns import Pattern, plan_bins
 from tickloom.llm.packing.pieces import SEQUENCE_TOKENS
+from tickloom.operators.records import quoted
 from tickloom.session import collect_bounded, parallelism
 
 _SLOT_NUMBERS = ("length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "first_offset")
@@ -23,7 +24,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Sets `sequence_id` (from 0, without gaps), `offset` and `dominant`, which marks the sequences that the dominance
     reduction proved optimal; best fit decreasing made the others. Other columns stay, and an empty table stays
-    empty. Repeated rows each get a place, and a hash of the row orders pieces of equal length.
+    empty. Repeated rows each get a place, and a hash orders pieces of equal length.
 
     Only the counts by length are collected, at most `capacity` rows. The result is thus as tight as if one machine
     had packed everything, while the pieces are shuffled once.
@@ -59,14 +60,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
-    """Each piece as `row`, with its `rank` from 0 among those of its `length`. All tasks share a common length."""
-    plain = (BinaryType, NumericType, StringType)
-    hashed = [F.col("row")[field.name] for field in pieces.schema if isinstance(field.dataType, plain)]
-    dealt = (
-        pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"))
-        .withColumn("order", F.xxhash64(*hashed))
-        .withColumn("share", F.pmod("order", F.lit(parallelism(pieces.sparkSession))))
-    )
+    """Each stored piece as `row`, with its `rank` from 0 among those of its `length`.
+
+    All tasks share a common length. A row's place in its file parts even equal rows, and is the same in a retry.
+    """
+    numbers = (F.col(quoted(field.name)) for field in pieces.schema if isinstance(field.dataType, NumericType))
+    origin = pieces.metadataColumn("_metadata")
+    order = F.struct(F.xxhash64(*numbers, origin["row_index"]).alias("hash"), F.xxhash64(origin["file_name"]))
+    ordered = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), order.alias("order"))
+    dealt = ordered.withColumn("share", F.pmod("order.hash", F.lit(parallelism(pieces.sparkSession))))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     shares = dealt.groupBy("length", "share").count().select("length", "share", earlier.alias("earlier"))
     within_share = F.row_number().over(Window.partitionBy("length", "share").orderBy("order")) - 1

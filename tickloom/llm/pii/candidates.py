@@ -42,16 +42,18 @@ RULES = (
 
 _AT = r"(?: ?@ ?| ?[\[(](?:at|AT)[\])] ?| at | AT )"
 _DOT = r"(?:\.| ?[\[(](?:dot|DOT|\.)[\])] ?| dot | DOT )"
+_MAILBOX = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+"
 _LABEL = r"[\p{L}0-9-]{1,63}+"
+_REST_OF_CARD = r"(?:(?:[0-9*xX]{4}[ .-]?){2}[0-9]{4}|[0-9]{6}[ .-]?[0-9]{5})"
 
 GENERATORS = (
     # Addresses in any script, also spaced out or spelled out.
-    Finder("email", "any_at", rf"(?<![\p{{L}}0-9._%+-])[\p{{L}}0-9._%+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,6}}"),
+    Finder("email", "any_at", rf"{_MAILBOX}{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,6}}"),
     # Four numbers with plain or bracketed dots, and groups of hex digits with colons.
     Finder("ip", "digit", r"(?<![0-9.])[0-9]{1,3}+(?:(?:\.|[\[(]\.[\])])[0-9]{1,3}+){3}(?![0-9])"),
     Finder("ip", "colon", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}+(?![\w:])"),
     # Groups as on a card, also masked or followed by other numbers.
-    Finder("card", "digit", r"(?<![0-9])[0-9]{4}[ .-]?(?:(?:[0-9*xX]{4}[ .-]?){2}[0-9]{4}|[0-9]{6}[ .-]?[0-9]{5})(?![0-9])"),
+    Finder("card", "digit", rf"(?<![0-9])[0-9]{{4}}[ .-]?{_REST_OF_CARD}(?![0-9])"),
     # Seven to fifteen digits with any of the usual separators.
     Finder("phone", "digit", r"(?<![\w+(])\(?\+?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
     Finder("national_id", "digit", r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])"),

@@ -21,6 +21,7 @@ _QUERIES_PER_STEP = 256
 # Every bound is loosened by far more than rounding can tighten it, so that ties are never pruned.
 _SLACK = 1e-6
 _EXACT_IN_DOUBLES = 2.0**52
+_MAX_SCORE = 2.0**63 * (1 - _SLACK)
 
 
 class Leaders:
@@ -88,13 +89,17 @@ def search_shard(
     """Find each query's `k` best `vectors` that score at least its floor and do not have its own id."""
     leaders, everyone = Leaders(floors, k), np.arange(len(queries))
     query_lengths, lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1)
-    if query_lengths.max() * lengths.max() < _EXACT_IN_DOUBLES:
+    score_bound = query_lengths.max() * lengths.max()
+    if score_bound < _EXACT_IN_DOUBLES:
         queries, vectors = queries.astype(float), vectors.astype(float)
 
     def verify(askers: np.ndarray, bucket: Bucket, candidates: slice | np.ndarray) -> None:
-        scores = (queries[askers] @ bucket.vectors[candidates].T).astype(np.int64)
-        if own_ids is not None:
-            scores[own_ids[askers, None] == bucket.ids[candidates]] = NO_SCORE
+        asked, offered = queries[askers], bucket.vectors[candidates].T
+        scores = (asked @ offered).astype(np.int64)
+        is_own = np.False_ if own_ids is None else own_ids[askers, None] == bucket.ids[candidates]
+        if score_bound >= _MAX_SCORE and np.any((np.abs(asked.astype(float) @ offered) >= _MAX_SCORE) & ~is_own):
+            raise OverflowError("a score does not fit in 64 bits")
+        scores[is_own] = NO_SCORE
         leaders.offer(askers, bucket.ids[candidates], scores)
 
     longest_first = np.lexsort((ids, -lengths))

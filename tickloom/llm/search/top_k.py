@@ -19,9 +19,8 @@ from tickloom.session import collect_bounded
 SHARD_VECTORS = 32_768
 BLOCK_QUERIES = 16_384
 
-# Within a band, lengths differ by less than this factor. Below the limit, every score fits in a long.
+# Within a band, lengths differ by less than this factor.
 _BAND_RATIO = 1.1
-_MAX_LENGTH = 2.0**31
 _MAX_BANDS = math.ceil(math.log(2.0**128, _BAND_RATIO))
 
 
@@ -53,7 +52,7 @@ def top_inner_products(
     `queries` has `query_id` and `vector`, and `vectors` has `vec_id` and `vector`, arrays of integers; other columns
     are left out. Ties go to the smaller `vec_id`, and a query with fewer candidates gets them all. Rows with a null
     id, vector or component take no part. Missing components count as 0. A repeated vector is a candidate each time;
-    a repeated query is asked once, with its smallest vector. A length from 2^31 on raises ValueError.
+    a repeated query is asked once, with its smallest vector. A score beyond 64 bits fails the job.
 
     Vectors are dealt into shards, longest first. The first shard gives every query a floor, and the query then
     travels only to the shards whose vectors are long enough to reach it. A task holds about `shard_vectors` vectors
@@ -66,11 +65,7 @@ def top_inner_products(
     vectors = _usable(vectors, "vec_id").withColumn("length", _length())
     vectors = vectors.withColumn("band", F.floor(F.log(_BAND_RATIO, F.col("length") + 1)))
     bands = _bands(vectors)
-    n_queries, longest_query = queries.agg(F.count("*"), F.max("length")).first()
-    if max([longest_query or 0, *(band.longest for band in bands)]) >= _MAX_LENGTH:
-        raise ValueError("vectors this long could have scores that do not fit in 64 bits")
-
-    n_blocks = max(math.ceil(n_queries / block_queries), 1)
+    n_blocks = max(math.ceil(queries.count() / block_queries), 1)
     band_table = constant(
         [band._asdict() for band in bands], "array<struct<number: long, start: long, size: long, longest: double>>"
     )
