@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences. This file belongs to `tickloom.llm`.
 
-Each stage takes all that the one before it kept. All but the last return the columns of `documents`.
+Each stage takes all that the one before it kept. All but the last return the columns that they were given, extra
+ones included and whatever their names, and an empty table passes through all stages as an empty one.
 """
 
 from __future__ import annotations
@@ -15,18 +16,27 @@ from tickloom.session import spread
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that have no letter or resemble none."""
+    """Learn the languages from the labelled documents, and drop texts that have no letter or resemble none.
+
+    So null and empty texts go. A document without a label is judged like any other, and repeated rows stay.
+    """
     docs = spread(docs)
     return llm.keep_known_languages(docs, llm.fit_language_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints of 4-word shingles link within 4 bits."""
+    """Keep the first document of each group whose SimHash fingerprints of 4-word shingles link within 4 bits.
+
+    The first has the smallest `doc_id`, and a null one comes last. Of repeated rows one stays.
+    """
     return llm.drop_near_duplicates(spread(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and count the changed texts' characters anew. Every document stays."""
+    """Replace personal data by markers and count the changed texts' characters anew.
+
+    Every row stays, and one without personal data, such as one with a null text, is unchanged.
+    """
     model = llm.fit_span_model(llm.example_sentences(spark))
     original = spare_name(docs, "original")
     redacted = llm.redact_personal_data(spread(docs).withColumn(original, F.col("text")), model)
@@ -35,12 +45,18 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch with tempered source weights. The copies of a document keep its `doc_id`."""
+    """Draw one shuffled epoch with tempered source weights. The copies of a document keep its `doc_id`.
+
+    Null is a source of its own, and repeated rows get the same number of copies each.
+    """
     return llm.mix_sources(docs, llm.tempered_weights(MIXING_EXPONENT), numbered=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every copy and place its pieces, with their token `ids`, in sequences of 2,048 tokens."""
+    """Tokenise every copy and place its pieces, with their token `ids`, in sequences of 2,048 tokens.
+
+    A long text is cut into pieces, and a null or empty one is a piece of just the end token.
+    """
     return llm.pack_pieces(checksummed_pieces(spread(docs)))
 
 
