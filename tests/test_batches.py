@@ -51,7 +51,8 @@ def test_checks_on_the_cluster_agree_with_the_resolved_models(declarations, pref
     declarations = declarations.union(chained(declarations, 70, prefixes))
     checked, resolved = check_record_types(declarations), resolve_record_types(declarations)
     assert valid_models(checked) == [each.model for each in resolved if each.model]
-    assert rows_of(checked.select("type_name", "table_name", "depth")) == [(it.name, it.table, it.depth) for it in resolved]
+    depths = [(each.name, each.table, each.depth) for each in resolved]
+    assert rows_of(checked.select("type_name", "table_name", "depth")) == depths
 
 
 def test_too_many_types_are_an_error_and_not_cut_short(declarations, monkeypatch):

@@ -75,7 +75,8 @@ def test_episodes_skip_blank_modes_and_may_have_no_length(run):
 
 
 def test_status_in_force_is_the_last_at_or_before_the_reading(run):
-    statuses = reports((8, "a", at(2), "idle", 1.0), (9, "a", at(2), "", 0.5), (7, "a", at(50), "fault"), (6, "", at(0)))
+    statuses = reports((8, "a", at(2), "idle", 1.0), (9, "a", at(2), "", 0.5))
+    statuses += reports((7, "a", at(50), "fault"), (6, "", at(0)))
     rows = [(1, "a", at(1), 20.0), (2, "a", at(2), 20.0), (3, "a", None, 20.0), (4, "", at(9), None)]
     assert run("readings_asof_status", sensor_readings=readings("temperature", *rows), status_reports=statuses) == [
         (1, at(1), None, None, 20.0),

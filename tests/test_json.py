@@ -41,7 +41,8 @@ def written(spark, ddl, values):
 def test_floats_are_the_shortest_decimals_of_their_width(spark, ddl, kind):
     random = np.random.default_rng(0)
     edges = [0.0, -0.0, 21, 100, 0.1, 1e7, 1e-3, 1e-6, 9.9e-7, 1e20, 1e21, 1.5e21, 2e23, 2e-9, 123456789.125]
-    any_bits, everyday = np.frombuffer(random.bytes(8000), kind), random.normal(size=999) * 10.0 ** (np.arange(999) % 32 - 8)
+    any_bits = np.frombuffer(random.bytes(8000), kind)
+    everyday = random.normal(size=999) * 10.0 ** (np.arange(999) % 32 - 8)
     values = [*kind(edges), *kind(everyday), *any_bits[np.isfinite(any_bits)]]
     values += [kind(n) * np.finfo(kind).smallest_subnormal for n in range(1, 1500)]
     assert written(spark, ddl, map(float, values)) == list(map(number_text, values))

@@ -272,7 +272,7 @@ def test_column_called_metadata_compacts(spark, store):
     assert rows_of(table.read().select("_metadata")) == [(1,), (1,)] and len(table.partitions()) == 1
 
 
-@pytest.mark.parametrize("damage", [("n=1i", "n=1"), ("n=1i", "n 1i"), ("n=1i", "m=1i"), ("points", "pints"), ("0\n", "")])
+@pytest.mark.parametrize("damage", [("1i", "1"), ("n=", "n "), ("n=", "m="), ("points", "pints"), ("0\n", "")])
 def test_damaged_archive_line_is_reported(spark, store, damage):
     table = store.create_table(POINT)
     table.append(points(spark, [0, 24]))

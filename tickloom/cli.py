@@ -66,7 +66,7 @@ def _describe(args: Namespace) -> None:
 
 def _sql(args: Namespace) -> None:
     """run Spark SQL over a store's tables"""
-    _emit(_store(args).sql(args.statement, dict(args.arg)), args)
+    _emit(_store(args).sql(args.statement, dict(args.arg), args.start, args.end), args)
 
 
 def _export(args: Namespace) -> None:
@@ -122,9 +122,9 @@ def _parser() -> ArgumentParser:
     sql = add(_sql, "store", "statement", has_result=True)
     sql.add_argument("--arg", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="binds :NAME")
 
-    export = add(_export, "store", "table")
-    export.add_argument("--start", type=datetime.fromisoformat)
-    export.add_argument("--end", type=datetime.fromisoformat)
+    for ranged in (sql, add(_export, "store", "table")):
+        ranged.add_argument("--start", type=datetime.fromisoformat, help="read only rows from this time on")
+        ranged.add_argument("--end", type=datetime.fromisoformat, help="read only rows before this time")
     add(_compact, "store", "table").add_argument("--partition-by", choices=PARTITION_UNITS)
     add(_expire, "store", "table").add_argument("before", type=datetime.fromisoformat)
     add(_dropped, "store", "table")

@@ -8,11 +8,12 @@ WITH misfitting AS (
     FROM feed_misfits JOIN feed_values USING (line_id, table_name, column_name)
     GROUP BY line_id
 ), by_name AS (
-    SELECT line_id, map(list(column_name), list(struct_pack(text, whole, number))) AS v FROM feed_values GROUP BY line_id
+    SELECT line_id, map(list(column_name), list(struct_pack(text, whole, number))) AS v
+    FROM feed_values GROUP BY line_id
 ), outcomes AS (
     SELECT line_id, table_name, event_time, v,
-           CASE WHEN table_name IS NULL OR NOT fits_now THEN 'quarantined' WHEN fits_now THEN 'replayed' ELSE 'loaded' END
-               AS outcome
+           CASE WHEN table_name IS NULL OR NOT fits_now THEN 'quarantined'
+                WHEN fits_now THEN 'replayed' ELSE 'loaded' END AS outcome
     FROM feed_lines LEFT JOIN parsed_feed USING (line_id) LEFT JOIN misfitting USING (line_id)
     LEFT JOIN by_name USING (line_id)
     WHERE table_name IS NULL OR table_name IN ('readings', 'http_requests')

@@ -251,6 +251,10 @@ class Model:
         """This model aimed at another table. The last override that is not empty wins."""
         return replace(self, table=next(filter(None, reversed(overrides)), self.table))
 
+    def anonymous(self) -> Model:
+        """This model without its names, to find the tables that are laid out alike."""
+        return replace(self, name="", table="")
+
     def select(self, *names: str) -> Model:
         """A narrower model of the same table."""
         return replace(self, fields=tuple(self.field(name) for name in names))

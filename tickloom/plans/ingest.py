@@ -66,6 +66,9 @@ class FeedRules:
     def model_of(self, table: str) -> Model | None:
         return next((model for model in self.models if model.table == table), None)
 
+    def carried_by(self, table: str) -> Sequence[Field]:
+        return self.carried if self.model_of(table) else ()
+
     def is_open(self, table: str) -> bool:
         """Whether the table takes columns that no model declares."""
         return self._openness().get(table, self.infer is True)
@@ -95,6 +98,14 @@ class Ingested(NamedTuple):
     rejected: DataFrame
 
 
+class _Target(NamedTuple):
+    """A table, the model under which its lines are read, and the table's name for each column that it is given."""
+
+    table: Table
+    model: Model
+    places: dict[str, str]
+
+
 def ingest_lines(
     store: Store,
     lines: DataFrame,
@@ -125,29 +136,27 @@ def ingest_lines(
     with _by_table(classified.drop("symbols"), rules) as (all_lines, found, lines_of):
         if any(map(rules.is_open, found)):
             inferred = _with_new_columns(all_lines, inferred, arrival_order)
-        tables, alike = [], defaultdict(list)
-        for name in sorted({*found, *(model.table for model in rules.models)}):
-            model = _table_model(name, rules, declared, inferred)
-            carried = rules.carried if rules.model_of(name) else ()
-            # Types are saved before any row is written, so a repeated load treats its lines the same way.
-            table, [places] = prepare_table(store, model.extended(carried))
-            tables.append(table)
-            if name in found:
-                likeness = name if name in declared else replace(table.model, name="", table="any")
-                alike[likeness].append((table, model, places, carried))
-
-        def append(group: list[tuple[Table, Model, dict[str, str], Sequence[Field]]]) -> None:
-            members, (_, model, places, carried) = [member[0] for member in group], group[0]
-            own = lines_of([table.name for table in members]).where("misfit IS NULL")
+        # Types are saved before any row is written, so a repeated load treats its lines the same way.
+        names = sorted({*found, *(model.table for model in rules.models)})
+        targets = {name: _prepared(store, _table_model(name, rules, declared, inferred), rules) for name in names}
+        alike = defaultdict(list)
+        for name in sorted(found):
+            alike[name if name in declared else targets[name].table.model.anonymous()].append(targets[name])
+
+        def append(group: list[_Target]) -> None:
+            tables, (_, model, places) = [target.table for target in group], group[0]
+            own = lines_of([table.name for table in tables]).where("misfit IS NULL")
             if rules.is_open(model.table):
-                own = own.where(first_conflict({each.name: inferred.get(each.name, []) for each in members}).isNull())
-            carry = {_TABLE: F.col("table_name"), **{field.name: F.col(field.source) for field in carried}}
+                own = own.where(first_conflict({table.name: inferred.get(table.name, []) for table in tables}).isNull())
+            carry = {field.name: F.col(field.source) for field in rules.carried_by(model.table)}
+            carry[_TABLE] = F.col("table_name")
             rows = typed_rows(own, model, F.col(ARRIVAL), rules.model_of(model.table), carry)
-            append_together(members, rows.toDF(*(places.get(name, name) for name in rows.columns)), _TABLE, load, capped)
+            placed = rows.toDF(*(places.get(name, name) for name in rows.columns))
+            append_together(tables, placed, _TABLE, load, capped)
 
         quarantine = partial(_quarantine, store, all_lines, lines.columns, inferred, load)
-        appends = (partial(append, group) for group in alike.values())
-        return Ingested(tables, run_concurrently(store.spark, [quarantine, *appends])[0])
+        rejected, *_ = run_concurrently(store.spark, [quarantine, *(partial(append, each) for each in alike.values())])
+        return Ingested([target.table for target in targets.values()], rejected)
 
 
 def replay_quarantine(store: Store, rules: FeedRules, *, arrival: Column | str | None = None) -> None:
@@ -235,6 +244,11 @@ def _table_model(table: str, rules: FeedRules, declared: TableFields, inferred:
     return Model(table, fields, table, rules.partition_by)
 
 
+def _prepared(store: Store, model: Model, rules: FeedRules) -> _Target:
+    table, [places] = prepare_table(store, model.extended(rules.carried_by(model.table)))
+    return _Target(table, model, places)
+
+
 def _quarantine(
     store: Store, classified: DataFrame, given: list[str], inferred: TableFields, load: str | None
 ) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import replace
 from functools import partial
 from itertools import groupby
 
@@ -79,7 +78,7 @@ def route_batches(
             places[table] = {
                 model.name: [names[name] for name in model.columns] for model, names in zip(sharing, placements)
             }
-            alike[replace(table.model, name="", table="any"), tuple(places[table])].append(table)
+            alike[table.model.anonymous(), tuple(places[table])].append(table)
 
         def append(tables: list[Table]) -> None:
             own = staged.only([table.name for table in tables])

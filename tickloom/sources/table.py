@@ -228,8 +228,8 @@ class Table:
     def _write(self, writer: DataFrameWriter | None, load: str | None, replacing: Collection[Partition]) -> None:
         self._commit(lambda attempt: self._loads.finish(attempt, writer), load, replacing)
 
-    def _commit(self, finish: Callable[[NewFolder], object], load: str | None, replacing: Collection[Partition]) -> None:
-        """Add a load, whose new attempt `finish` fills and marks as successful."""
+    def _commit(self, fill: Callable[[NewFolder], object], load: str | None, replacing: Collection[Partition]) -> None:
+        """Add a load, whose new attempt `fill` writes and marks as successful."""
         if load and self.has_load(load):
             self.catch_up()
             return
@@ -239,7 +239,7 @@ class Table:
             # The note takes effect with the attempt's success marker, so a stop leaves the old rows or the new.
             attempt.write_json(_REPLACES_NOTE, list(replacing))
         try:
-            finish(attempt)
+            fill(attempt)
             self._update_catalog(_partitions_in(attempt, load), replacing)
         except BaseException:
             self._is_recovered = False
