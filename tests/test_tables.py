@@ -133,6 +133,12 @@ def test_catalog_catches_up_with_a_widened_model(spark, store, table):
     assert rows.where("note IS NULL").count() == 12
 
 
+def test_stopped_registration_does_not_leave_an_empty_table(store, table):
+    with stopping_at(Table, "recover_partitions"):
+        reopened(store).table("points")
+    assert reopened(store).table("points").read().count() == 12
+
+
 def test_unrelated_catalog_table_is_left_alone(spark, store, tmp_path):
     spark.sql(f"CREATE TABLE {store.database}.points (x int) USING parquet LOCATION '{tmp_path}/other'")
     with pytest.raises(ModelError, match="unrelated"):

@@ -51,6 +51,7 @@ def readings_upsert(
     for part, records in split_at(delivery.read("sensor_readings"), second_run_from).items():
         rows = to_stored_form(records, MERGED_READING, "received_at")
         upsert_rows(table, rows, ["device", "ts"], ["received_at", "reading_id"], load=delivery.load(part))
+    table.vacuum()
     return table.read().select("reading_id", "device", "ts", "received_at", "temperature", "pulses")
 
 
@@ -97,6 +98,7 @@ def expire_old_partitions(
     delivery = Delivery(spark, data_dir, store)
     table = delivery.append(delivery.read("status_reports"), DEVICE_STATUS)
     expire_partitions(delivery.store, table, before)
+    table.vacuum()
     archived = read_archive(delivery.store, table).withColumn("location", F.lit("archive"))
     return (
         archived.unionByName(table.read().withColumn("location", F.lit("table")))
@@ -129,6 +131,7 @@ def compact_daily_appends(spark: SparkSession, data_dir: str, store: Store | Non
     with staged_by(records, "day") as staged:
         run_concurrently(spark, (partial(delivery.append, staged.only([day]), USER, day) for day in staged.keys()))
     compact(table, "MONTH")
+    table.vacuum()
     return (
         table.scan()
         .groupBy(F.col(PERIOD).alias("label"))

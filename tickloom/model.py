@@ -257,7 +257,7 @@ class Model:
 
     def select(self, *names: str) -> Model:
         """A narrower model of the same table."""
-        return replace(self, fields=tuple(self.field(name) for name in names))
+        return replace(self, fields=tuple(self.field(name) for name in names), upsert=None)
 
     def retyped(self, **types: str) -> Model:
         """This model with other types for the named columns."""

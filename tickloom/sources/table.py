@@ -185,7 +185,7 @@ class Table:
         if fields:
             self._save_model(self.model.extended(fields))
             self._alter(f"ADD COLUMNS ({_column_list(fields)})")
-            self._alter(f"SET TBLPROPERTIES ({self._property_list()})")
+            self._publish_model()
 
     def widen_columns(self, fields: Iterable[Field]) -> None:
         """Give the table's columns the types of the `fields` of their names, which must be `WIDER_TYPES` or the same.
@@ -205,7 +205,7 @@ class Table:
         """Divide later writes by `unit`. Existing partitions stay readable as they are."""
         if unit != self.model.partition_by:
             self._save_model(replace(self.model, partition_by=unit))
-            self._alter(f"SET TBLPROPERTIES ({self._property_list()})")
+            self._publish_model()
 
     def recover_partitions(self) -> None:
         """Make the catalog list exactly the partitions of finished loads that have not been dropped since."""
@@ -243,6 +243,8 @@ class Table:
             self._update_catalog(_partitions_in(attempt, load), replacing)
         except BaseException:
             self._is_recovered = False
+            if not self.has_load(load):
+                attempt.remove()
             raise
 
     def _written(self, finished: dict[str, str]) -> dict[Partition, str]:
@@ -286,8 +288,9 @@ class Table:
     def _properties(self) -> dict[str, str]:
         return {_FOLDER_PROPERTY: self.folder.path, _MODEL_PROPERTY: json.dumps(self.model.to_dict())}
 
-    def _property_list(self) -> str:
-        return ", ".join(f"{sql_literal(key)} = {sql_literal(value)}" for key, value in self._properties().items())
+    def _publish_model(self) -> None:
+        """The last step of any change to the catalog's entry, as an entry with the current model counts as complete."""
+        self._alter(f"SET TBLPROPERTIES ({_property_list(self._properties())})")
 
     def _catalog_properties(self) -> dict[str, str]:
         """The properties of the catalog's entry; none if there is no entry."""
@@ -300,15 +303,19 @@ class Table:
 
     def _register(self, replacing: bool) -> None:
         """Enter the table into the catalog. Replacing an outdated entry of an external table touches no file."""
+        has_loads = bool(self._loads.finished())
+        properties = {_FOLDER_PROPERTY: self.folder.path} if has_loads else self._properties()
         if replacing:
             self.spark.sql(f"DROP TABLE {self.identifier}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier}"
             f" ({_column_list(self.model.fields)}, `{PERIOD}` string, `{LOAD}` string)"
             f" USING parquet PARTITIONED BY (`{PERIOD}`, `{LOAD}`)"
-            f" LOCATION {sql_literal(self._loads.folder.path)} TBLPROPERTIES ({self._property_list()})"
+            f" LOCATION {sql_literal(self._loads.folder.path)} TBLPROPERTIES ({_property_list(properties)})"
         )
-        self.recover_partitions()
+        if has_loads:
+            self.recover_partitions()
+            self._publish_model()
 
 
 def append_together(
@@ -342,6 +349,10 @@ def _is_among(partitions: Iterable[Partition]) -> Column:
     return F.concat_ws("/", PERIOD, LOAD).isin(list(map("/".join, partitions)))
 
 
+def _property_list(properties: dict[str, str]) -> str:
+    return ", ".join(f"{sql_literal(key)} = {sql_literal(value)}" for key, value in properties.items())
+
+
 def _column_list(fields: Iterable[Field]) -> str:
     return ", ".join(f"`{field.name}` {field.storage_type}" for field in fields)
 
