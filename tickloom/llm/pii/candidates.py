@@ -13,7 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import let
+from tickloom.llm.frames import whole_text
 from tickloom.llm.pii.matching import digit_count, has_only_octets, located_matches, passes_iban_check, passes_luhn
+from tickloom.operators.records import cached_expression
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "account", "secret")
 
@@ -82,8 +84,10 @@ _HARMLESS_CUES = (
 _KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|glpat-|[sr]k[_-]|xox[abprs]-|eyJ"
 
 
-def certain_spans(text: Column) -> Column:
-    """The `kind`, `start` and `end` of all matches of the `RULES`."""
+@cached_expression
+def certain_spans() -> Column:
+    """The `kind`, `start` and `end` of all matches of the `RULES` in the column `text`."""
+    text = whole_text()
 
     def spans(rule: Finder, clues: Column) -> Column:
         return F.transform(rule.matches(text, clues), lambda match: _span(F.lit(rule.kind), match))
@@ -91,8 +95,10 @@ def certain_spans(text: Column) -> Column:
     return let(_clues(text, RULES), lambda clues: F.concat(*(spans(rule, clues) for rule in RULES)))
 
 
-def candidate_spans(text: Column) -> Column:
-    """The `kind`, `start`, `end` and `features` of all that the `GENERATORS` propose. Candidates may overlap."""
+@cached_expression
+def candidate_spans() -> Column:
+    """The `kind`, `start`, `end` and `features` of all that the `GENERATORS` propose in `text`. They may overlap."""
+    text = whole_text()
 
     def proposals(number: int, clues: Column) -> Column:
         generator = GENERATORS[number]

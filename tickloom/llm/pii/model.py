@@ -8,7 +8,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import whole_text
 from tickloom.llm.pii import boosting
 from tickloom.llm.pii.candidates import KINDS, candidate_spans
 
@@ -50,7 +49,7 @@ def fit_span_model(
         miss_cost: How many needless redactions one missed span is worth.
         max_candidates: The bound on the sample, chosen by hash, that is collected for fitting.
     """
-    proposed = annotated.select("text", "spans", F.inline(candidate_spans(whole_text())))
+    proposed = annotated.select("text", "spans", F.inline(candidate_spans()))
     labelled = proposed.select(
         "kind",
         "features",

@@ -40,7 +40,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 def _with_spans(docs: DataFrame, model: SpanModel, name: str) -> DataFrame:
     by_rules, proposed = spare_name(docs, "certain"), spare_name(docs, "candidates")
-    found = evaluated_once({by_rules: certain_spans(whole_text()), proposed: candidate_spans(whole_text())})
+    found = evaluated_once({by_rules: certain_spans(), proposed: candidate_spans()})
     probability = model.probability_sql("it.features")
     scored = F.expr(f"transform({proposed}, it -> struct(it.kind, it.start, it.end, {probability} AS probability))")
     thresholds = constant(model.thresholds, "map<string, double>")
