@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from tests.helpers import frame, plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, kept_extra_columns, prose, with_clashing_columns
-from tickloom.llm import containment, downscaled, merged, scaled_sketch, sketch_documents
+from tickloom.llm import containment, containment_in_corpus, downscaled, merged, scaled_sketch, sketch_documents
 from tickloom.llm.fingerprints import sketch_text
 
 LEFT, RIGHT = "left", "right"
@@ -46,6 +46,15 @@ def test_containment_in_a_much_longer_text(spark):
     assert estimates == [1, pytest.approx(0.5, abs=0.1), 0, pytest.approx(0.005, abs=0.002)]
 
 
+def test_containment_in_the_merged_sketches_of_a_corpus(spark):
+    first, second, own = (prose(Random(seed), 1500) for seed in range(3))
+    corpus = sketch_documents(documents(spark, [first, first, second, None]))
+    docs = documents(spark, [f"{first} {second} {own}", first, first, own, None], ids=[0, 1, 1, None, 2])
+    found = containment_in_corpus(sketch_documents(with_clashing_columns(docs, "hash")), corpus)
+    shares = dict(found.select("doc_id", "containment").collect())
+    assert shares == {0: pytest.approx(2 / 3, abs=0.07), 1: 1, None: 0, 2: None}
+
+
 def test_empty_sketch_resembles_only_an_empty_one(spark):
     pairs = sketched(spark, (None, ""), ("", prose(Random(2), 300)), (prose(Random(2), 300), None))
     assert [row[0] for row in pairs.select(containment(F.col(LEFT), F.col(RIGHT))).collect()] == [1, 0, 0]

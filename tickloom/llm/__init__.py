@@ -4,7 +4,14 @@ import sys
 
 from pyspark import cloudpickle
 
-from tickloom.llm.fingerprints import containment, downscaled, merged, scaled_sketch, sketch_documents
+from tickloom.llm.fingerprints import (
+    containment,
+    containment_in_corpus,
+    downscaled,
+    merged,
+    scaled_sketch,
+    sketch_documents,
+)
 from tickloom.llm.languages import fit_language_profiles, identify_languages, keep_known_languages
 from tickloom.llm.mixing import fixed_weights, mix_sources, repetition_rates, tempered_weights
 from tickloom.llm.packing.pieces import tokenise_into_pieces
@@ -22,6 +29,7 @@ from tickloom.llm.warc.writing import write_archives
 __all__ = [
     "assemble_sequences",
     "containment",
+    "containment_in_corpus",
     "count_tokens",
     "downscaled",
     "drop_near_duplicates",

@@ -1,4 +1,4 @@
-"""Threshold-scaled sketches of texts, as built-in column expressions.
+"""Threshold-scaled sketches of texts, made and compared with built-in functions only.
 
 A sketch keeps every shingle hash that lies in the lowest `fraction` of all hashes (FracMinHash). It grows with its
 text, and a shingle that one sketch keeps is kept by all. So sketches merge without loss, and they estimate how much
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import let
-from tickloom.llm.frames import whole_text
+from tickloom.llm.frames import stored, whole_text
 
 SHINGLE_WORDS = 5
 KEPT_FRACTION = 1 / 8
@@ -61,6 +61,19 @@ def containment(part: Column, whole: Column) -> Column:
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
+def containment_in_corpus(sketched: DataFrame, corpus: DataFrame) -> DataFrame:
+    """For each `doc_id` of `sketched`, its `n_hashes` and its `containment` in all sketches of `corpus` merged.
+
+    The merged sketch is a table with a row per hash, so it can have any size. Rows that share a `doc_id` are merged
+    too. The containment of an empty or null sketch is null, and other columns are left out.
+    """
+    merged_sketch = stored(corpus.select(F.explode("sketch").alias("hash")).distinct())
+    hashes = sketched.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct()
+    looked_up = hashes.join(merged_sketch.withColumn("is_found", F.lit(True)), "hash", "left")
+    share = F.try_divide(F.count("is_found"), F.count("hash"))
+    return looked_up.groupBy("doc_id").agg(F.count("hash").alias("n_hashes"), share.alias("containment"))
+
+
 def sketch_text(sketch: Column) -> Column:
     """A sketch as 16 lower-case hex digits per hash."""
     return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
