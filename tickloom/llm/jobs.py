@@ -29,6 +29,8 @@ COUNTING_VOCABULARY = "piece_bpe_32k.model"
 # A source's target weight is the square root of its size, which tames large sources and lifts small ones.
 MIXING_EXPONENT = 0.5
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What `nearest_embeddings` returns, in DuckDB's SQL.
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
@@ -46,9 +48,18 @@ QUALIFY rank <= 5
 """
 
 
+def portioned(rows: DataFrame) -> DataFrame:
+    """Share a scan among all cores, and pass its texts to Python 8 MiB at a time unless the session says otherwise.
+
+    A batch exists in several copies on either side, which with Spark's default take hundreds of megabytes per task.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "8m"))
+    return spread(rows)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder, shared among all cores even if it is one small file."""
-    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    return portioned(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def checksummed_pieces(docs: DataFrame) -> DataFrame:
