@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom import llm
 from tickloom.llm.frames import spare_name, stored, working_tables
-from tickloom.llm.jobs import MIXING_EXPONENT, checksummed_pieces
-from tickloom.session import spread
+from tickloom.llm.jobs import MIXING_EXPONENT, checksummed_pieces, portioned
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,7 +19,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     So null and empty texts go. A document without a label is judged like any other, and repeated rows stay.
     """
-    docs = spread(docs)
+    docs = portioned(docs)
     return llm.keep_known_languages(docs, llm.fit_language_profiles(docs))
 
 
@@ -29,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The first has the smallest `doc_id`, and a null one comes last. Of repeated rows one stays.
     """
-    return llm.drop_near_duplicates(spread(docs))
+    return llm.drop_near_duplicates(portioned(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = llm.fit_span_model(llm.example_sentences(spark))
     original = spare_name(docs, "original")
-    redacted = llm.redact_personal_data(spread(docs).withColumn(original, F.col("text")), model)
+    redacted = llm.redact_personal_data(portioned(docs).withColumn(original, F.col("text")), model)
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(original)
 
@@ -57,7 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A long text is cut into pieces, and a null or empty one is a piece of just the end token.
     """
-    return llm.pack_pieces(checksummed_pieces(spread(docs)))
+    return llm.pack_pieces(checksummed_pieces(portioned(docs)))
 
 
 STAGES = [
