@@ -53,11 +53,9 @@ def read_archives(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
-    """Join the segments of each origin in the order of their numbers. A group is as large as its one record."""
-    # Segments that were archived twice are equal but for their file.
-    distinct = segments.groupBy(*(name for name in _RECORD.names if name != "file")).agg(F.min("file").alias("file"))
-    in_order = F.sort_array(F.collect_list(F.struct("segment", F.col("data").cast("string").alias("data"))))
-    groups = distinct.groupBy("origin_id").agg(
+    """Join the distinct segments of each origin by number. A group is as large as its one record."""
+    in_order = F.sort_array(F.collect_set(F.struct("segment", F.col("data").cast("string").alias("data"))))
+    groups = segments.groupBy("origin_id").agg(
         in_order.alias("parts"),
         F.min_by(F.struct(*(name for name in _RECORD.names if name != "data")), "segment").alias("first"),
         F.max_by("total_length", "segment").alias("stated_length"),
