@@ -118,7 +118,7 @@ def ingest_lines(
 ) -> Ingested:
     """Append the column `line` as typed rows to the tables that it names.
 
-    A feed for several tables is parsed once and staged. Undeclared tables with the same columns then share one write,
+    The feed is parsed once, and staged if it has several tables. Undeclared ones with the same columns share a write,
     and each write reads only its own lines. Rejected lines go unchanged, with `reason`, `table_name` and
     `column_name`, to the quarantine `lines`. If `lines` has a column `complete`, those for which it is false are
     rejected as `unfinished`.
@@ -197,9 +197,10 @@ def screen_lines(
 def _by_table(
     classified: DataFrame, rules: FeedRules
 ) -> Iterator[tuple[DataFrame, set[str], Callable[[list[str]], DataFrame]]]:
-    """Yield all lines, the tables to write, and a way to read the lines of some. One table needs no staging."""
+    """Yield all lines, the tables to write, and a way to read the lines of some. For one table a cache will do."""
     if len(rules.models) == 1 and not rules.infer and not rules.widen:
-        yield classified, {rules.models[0].table}, lambda names: classified.where(F.col("table_name").isin(names))
+        with persisted(classified):
+            yield classified, {rules.models[0].table}, lambda names: classified.where(F.col("table_name").isin(names))
     else:
         with staged_by(classified, "table_name") as staged:
             yield staged.rows, set(staged.keys()), staged.only
