@@ -35,6 +35,15 @@ def test_shared_prefix_is_scored_once():
     assert len(trie) == 1 + len("token") + len("s") + len("ise")
 
 
+@pytest.mark.parametrize("max_nodes", [1, 7, 100])
+def test_pre_token_longer_than_the_trie_is_counted_in_bounded_memory(piece_scores, max_nodes):
+    words = ["internationalisation" * 200, "inter", prose(Random(2), 2000).replace(" ", "𒀀"), "international"]
+    trie = ScoredTrie(pieces_by_ending(piece_scores), min(piece_scores.values()) - 10, max_nodes)
+    for word, expected in zip(words, by_tokenizers_library(words, piece_scores)):
+        assert trie.insert(WORD_START + word) == expected
+        assert len(trie) <= max(max_nodes, max(map(len, piece_scores)) + 3)
+
+
 def test_ranked_pieces_get_probabilities(piece_scores):
     assert sum(map(math.exp, piece_scores.values())) == pytest.approx(1)
 

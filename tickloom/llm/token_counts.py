@@ -49,7 +49,8 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float], trie_nodes:
 
     Args:
         piece_scores: Log probabilities, for example from `read_piece_scores`.
-        trie_nodes: The size at which a task starts a new trie. It bounds memory and does not change results.
+        trie_nodes: The size at which a task starts a new trie, if need be within a very long pre-token. It bounds
+            memory and does not change results.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(pieces_by_ending(piece_scores))
     unknown_score = min(piece_scores.values(), default=0.0) - _UNKNOWN_PENALTY
@@ -85,28 +86,36 @@ class ScoredTrie:
     def __init__(self, endings: Mapping[str, list[tuple[int, float]]], unknown_score: float, max_nodes: int) -> None:
         self._endings, self._unknown_score, self._max_nodes = endings, unknown_score, max_nodes
         self._shared_tails = {tail: tail for tail in endings}
-        self._clear()
+        self._children: dict[int, int] = {}
+        self._scores, self._counts, self._tails = array("d", [0.0]), array("q", [0]), [""]
 
     def __len__(self) -> int:
         return len(self._tails)
 
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._counts, self._tails = array("d", [0.0]), array("q", [0]), [""]
-
     def insert(self, pre_token: str) -> int:
         """Add a pre-token and return the token count at its terminal node."""
-        if len(self._tails) > self._max_nodes:
-            self._clear()
         children, node, path = self._children, 0, [0]
         for character in pre_token:
-            edge = node << _CODE_POINT_BITS | ord(character)
-            node = children.get(edge)
+            node = children.get(node << _CODE_POINT_BITS | ord(character))
             if node is None:
-                node = children[edge] = self._extend(path, character)
+                if len(self._tails) >= self._max_nodes:
+                    path = self._restart(path)
+                node = children[path[-1] << _CODE_POINT_BITS | ord(character)] = self._extend(path, character)
             path.append(node)
         return self._counts[node]
 
+    def _restart(self, path: list[int]) -> list[int]:
+        """Keep only the root and the end of `path` at which a piece can still begin, and return that end.
+
+        No edge leads to it, so it serves just the pre-token that is being inserted.
+        """
+        kept = [0, *path[-len(self._tails[path[-1]]) - 1 :]]
+        self._children.clear()
+        self._scores = array("d", (self._scores[node] for node in kept))
+        self._counts = array("q", (self._counts[node] for node in kept))
+        self._tails = [self._tails[node] for node in kept]
+        return list(range(1, len(kept)))
+
     def _extend(self, path: list[int], character: str) -> int:
         scores, parent = self._scores, path[-1]
         tail = self._tails[parent] + character
