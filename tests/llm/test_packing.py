@@ -6,6 +6,7 @@ from functools import cache
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, kept_extra_columns, prose, re
 from tickloom.llm import assemble_sequences, jobs, pack_pieces, tokenise_into_pieces
 from tickloom.llm.frames import tokenizer_file
 from tickloom.llm.packing.patterns import best_fit_decreasing, plan_bins, reduce_by_dominance
+from tickloom.llm.packing.pieces import _WordEncoder
 
 
 def fewest_bins(lengths, capacity):
@@ -112,6 +114,17 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, name, by_word):
     assert Counter(map(tuple, pieces.collect())) == Counter(expected_pieces(zip(ids, texts), tokenizer_file(name), 16))
 
 
+def test_very_long_words_do_not_pile_up_in_a_worker(monkeypatch):
+    monkeypatch.setattr("tickloom.llm.packing.pieces._CACHED_BYTES", 20_000)
+    tokenizer = Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER))
+    encoder = _WordEncoder(tokenizer.to_str())
+    for seed in range(40):
+        text = "known words " + prose(Random(seed % 30), 400).replace(" ", ",")
+        [ids] = encoder.encode(pa.array([text]))
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder._words.nbytes + encoder._word_ids.nbytes < 30_000
+
+
 def test_repeated_rows_and_a_common_length_each_get_a_place(spark):
     rows = [(None, 3), (None, 3), *[(1, 5)] * 40, *((n, n % 10 + 1) for n in range(200))]
     pieces = with_clashing_columns(frame(spark, "doc_id bigint, length int", rows), "offset", "first_rank")

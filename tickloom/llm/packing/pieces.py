@@ -21,6 +21,7 @@ SEQUENCE_TOKENS = 2048
 
 _ID_BYTES = 4
 _CACHED_WORDS = 2_000_000
+_CACHED_BYTES = 128 << 20
 _WORDS_PER_CALL = 512
 _PIECES_PER_BATCH = 1024
 
@@ -82,7 +83,7 @@ class _Encoder:
 
 
 class _WordEncoder(_Encoder):
-    """Remembers the ids of a bounded number of words."""
+    """Remembers the ids of words. Their bytes are bounded too, as a script without spaces has very long ones."""
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
@@ -90,6 +91,7 @@ class _WordEncoder(_Encoder):
         self._tokenizer.add_special_tokens(["\n"])
         self._break_id = self._tokenizer.token_to_id("\n")
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._n_cached = 0
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         for distinct, indices, bounds in split_words(texts):
@@ -99,7 +101,7 @@ class _WordEncoder(_Encoder):
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode those of `words` that are new, and return the places of all. The first words met are kept longest."""
-        known, known_ids = self._words[:_CACHED_WORDS], self._word_ids[:_CACHED_WORDS]
+        known, known_ids = self._words[: self._n_cached], self._word_ids[: self._n_cached]
         # Looking the many known words up among the few given ones keeps the hash table small.
         given_at = pc.index_in(known, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
@@ -109,6 +111,8 @@ class _WordEncoder(_Encoder):
         steps = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
         self._words = pa.concat_arrays([known, new])
         self._word_ids = pa.concat_arrays([known_ids, *map(self._ids_of_each, steps)])
+        if self._words.nbytes + self._word_ids.nbytes <= _CACHED_BYTES:
+            self._n_cached = min(len(self._words), _CACHED_WORDS)
         return places
 
     def _ids_of_each(self, words: pa.Array) -> pa.Array:
