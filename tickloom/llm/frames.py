@@ -55,6 +55,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave half of the cores idle. One of many files or row groups is not shuffled.
+
+    Only splits with rows count, which the files' footers tell: a large row group spans several but is read by one.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores or 2 * scan.select(F.spark_partition_id()).distinct().count() > cores:
+        return scan
+    return scan.repartition(cores)
+
+
 def stored(rows: DataFrame, keep: Keep = materialised) -> DataFrame:
     """Compute `rows` once into the cluster's shared folder, and free the shuffle files that this took."""
     with freeing_shuffles(rows.sparkSession):

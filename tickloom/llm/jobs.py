@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import lower_hex
-from tickloom.llm.frames import tokenizer_file
+from tickloom.llm.frames import over_all_cores, tokenizer_file
 from tickloom.llm.languages import fit_language_profiles, identify_languages
 from tickloom.llm.mixing import mix_sources, tempered_weights
 from tickloom.llm.packing.pieces import tokenise_into_pieces
@@ -21,7 +21,6 @@ from tickloom.llm.suffixes.repeats import remove_repeats
 from tickloom.llm.token_counts import count_tokens, read_piece_scores
 from tickloom.llm.warc.reading import read_archives
 from tickloom.llm.warc.writing import write_archives
-from tickloom.session import spread
 from tickloom.sources.folders import shared_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -55,7 +54,7 @@ def portioned(rows: DataFrame) -> DataFrame:
     """
     settings = rows.sparkSession.conf
     settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "8m"))
-    return spread(rows)
+    return over_all_cores(rows)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,7 +92,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = find_personal_data(read_table(spark, data_dir, "documents"), fit_span_model(example_sentences(spark)))
+    docs = over_all_cores(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    found = find_personal_data(docs, fit_span_model(example_sentences(spark)))
     certain = F.filter("spans", lambda span: span["probability"].isNull())
     return found.select(
         "doc_id",
