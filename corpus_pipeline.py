@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import llm
-from tickloom.llm.frames import spare_name, stored, working_tables
+from tickloom.llm.frames import over_all_cores, spare_name, stored, working_tables
 from tickloom.llm.jobs import MIXING_EXPONENT, checksummed_pieces, portioned
 
 
@@ -38,7 +38,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = llm.fit_span_model(llm.example_sentences(spark))
     original = spare_name(docs, "original")
-    redacted = llm.redact_personal_data(portioned(docs).withColumn(original, F.col("text")), model)
+    redacted = llm.redact_personal_data(over_all_cores(docs).withColumn(original, F.col("text")), model)
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(original)
 
